@@ -1,0 +1,40 @@
+"""A backtest of the moving-average crossovers."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quotemill.functions.numeric import pct_change
+from quotemill.operators.ranking import medians
+from quotemill.operators.rolling import RollingWindows, with_crossovers, with_rolling_metrics
+from quotemill.operators.series import later
+from quotemill.session import checkpointed
+
+# A week, a month and a quarter, in bars.
+HORIZONS = (5, 21, 63)
+
+
+def forward_returns(closes: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """How stocks did in the bars after a crossover. Only crossings of filled windows count."""
+    group = ["signal", "horizon"]
+    crossings = with_crossovers(with_rolling_metrics(closes, RollingWindows(full_only=True)))
+    ahead = [
+        F.struct(F.lit(horizon).alias("horizon"), later("close", horizon).alias("later_close"))
+        for horizon in horizons
+    ]
+    outcomes = checkpointed(
+        crossings.select("signal", "close", F.array(*ahead).alias("ahead"))
+        .dropna(subset="signal")
+        .select("signal", "close", F.inline("ahead"))
+        .select(*group, pct_change(F.col("later_close"), F.col("close")).alias("return_pct"))
+        .dropna(subset="return_pct")
+    )
+    totals = outcomes.groupBy(group).agg(
+        F.count("*").alias("signals"),
+        F.avg("return_pct").alias("mean_return_pct"),
+        F.avg((F.col("return_pct") > 0).cast("double")).alias("share_positive"),
+    )
+    return totals.join(medians(outcomes, ["return_pct"], group), group).select(
+        *group, "signals", "mean_return_pct", "median_return_pct", "share_positive"
+    )
