@@ -1 +1,12 @@
-"""Statistical models fitted to the stocks' returns."""
+"""Statistical models fitted to the stocks' returns.
+
+This is the only package that runs Python on executors: matrix products and recurrences, in NumPy,
+on Arrow batches whose size Spark has bounded beforehand.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The NumPy kernels travel with their tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

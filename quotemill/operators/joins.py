@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.session import checkpointed
+
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _BYTES_PER_BROADCAST_ROW = 64
@@ -17,6 +19,18 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def fits_broadcast(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure the frame, generously, in one pass."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_BROADCAST_ROW
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Compute a join side once, and mark it for broadcast only if it has turned out small."""
+    stored = checkpointed(frame)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -30,8 +44,7 @@ def join_lookup(
     which there are at most a thousand, get just their lookup rows by broadcast, and only the
     remaining facts are shuffled.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_BROADCAST_ROW
-    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes:
+    if fits_broadcast(lookup, max_broadcast_bytes):
         return facts.join(F.broadcast(lookup), key, how)
 
     frequent = facts.dropna(subset=key).freqItems([key], _HOT_KEY_SHARE).first()[0]
