@@ -71,7 +71,7 @@ def weighted_volatility(closes: DataFrame, decay: float = EWMA_DECAY) -> DataFra
     if not 0 < decay < 1:
         raise ValueError("The decay must lie between 0 and 1.")
     block_length = max(1, int(_MAX_LOG_WEIGHT / -math.log(decay)))
-    index, step, own = F.col("index"), F.col("step"), F.col("own_variance")
+    index, step, faded, own = map(F.col, ("index", "step", "faded", "own_variance"))
     term = F.when(index == 0, 1.0).otherwise(1 - decay) * F.col("return_pct") * F.col("return_pct")
     block_so_far = (
         Window.partitionBy("ticker", index - step)
@@ -82,13 +82,13 @@ def weighted_volatility(closes: DataFrame, decay: float = EWMA_DECAY) -> DataFra
     one_back = F.last(F.when(step == block_length, own), ignorenulls=True).over(bars_before)
     two_back = F.coalesce(earlier("one_back", block_length), F.lit(0.0))
     inherited = F.col("one_back") + two_back * decay**block_length
-    volatility = annualized(F.sqrt(own + inherited * F.col("faded")))
+    volatility = annualized(F.sqrt(own + inherited * faded))
     return (
         unrounded_returns(closes)
         .withColumn("index", F.row_number().over(by_date()) - 1)
         .withColumn("step", index % block_length + 1)
         .withColumn("faded", F.exp(step * math.log(decay)))
-        .withColumn("own_variance", F.sum(term / F.col("faded")).over(block_so_far) * F.col("faded"))
+        .withColumn("own_variance", F.sum(term / faded).over(block_so_far) * faded)
         .withColumn("one_back", F.coalesce(one_back, F.lit(0.0)))
         .select("ticker", "date", volatility.alias("ewma_volatility"))
     )

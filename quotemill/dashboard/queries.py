@@ -8,7 +8,7 @@ from quotemill.dashboard import charts, overview, rankings
 from quotemill.dataset import Dataset
 from quotemill.defaults import CURRENT_YEAR, REBASE_DAY, SELECTED_TICKER
 from quotemill.layers.performance import BENCHMARK_ROW, STOCK_ROW
-from quotemill.layers.summary import summary_mart
+from quotemill.layers.summary import summary_of_closes
 from quotemill.operators.rolling import with_rolling_metrics
 from quotemill.operators.series import with_returns
 from quotemill.sources.schemas import INDICES
@@ -28,8 +28,7 @@ def period_return_ranking(
     spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR
 ) -> DataFrame:
     """All stocks ranked by recent return, overall and within their sector."""
-    data = Dataset(spark, data_dir)
-    return rankings.return_ranking(data.closes(), data.sectors(), year)
+    return rankings.return_ranking(_summary(Dataset(spark, data_dir), year))
 
 
 def monthly_volatility_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,4 +76,4 @@ def sector_risk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary(data: Dataset, year: int = CURRENT_YEAR) -> DataFrame:
-    return summary_mart(with_rolling_metrics(data.closes()), data.sectors(), year)
+    return summary_of_closes(data.closes(), data.sectors(), year)

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.layers.summary import PERIODS, recent_returns
+from quotemill.layers.summary import PERIODS
 from quotemill.operators.bars import with_price_names
 from quotemill.operators.ranking import with_rank
-from quotemill.operators.sectors import with_sector
 from quotemill.operators.series import has_return, on_last_bar
 from quotemill.session import checkpointed
 
@@ -40,13 +39,11 @@ def drawdown_ranking(metrics: DataFrame) -> DataFrame:
     return with_rank(checkpointed(stocks), F.col("max_drawdown_pct"), "drawdown_rank")
 
 
-def return_ranking(closes: DataFrame, sectors: DataFrame, year: int) -> DataFrame:
-    """All stocks by their return in each period, overall and within their sector, the best first."""
-    stocks = recent_returns(closes, year).where(F.col("total_rows") > 1)
+def return_ranking(summary: DataFrame) -> DataFrame:
+    """All stocks by their return in each period, overall and in their sector, the best first."""
     periods = [F.col(f"return_{period}_pct").alias(period) for period in PERIODS]
     returns = checkpointed(
-        with_sector(stocks, sectors)
-        .unpivot(["ticker", "sector"], periods, "period", "return_pct")
+        summary.unpivot(["ticker", "sector"], periods, "period", "return_pct")
         .dropna(subset="return_pct")
         .select("period", "ticker", "sector", "return_pct")
     )

@@ -31,6 +31,10 @@ class Dataset:
     def raw_tables(self) -> dict[Feed, DataFrame]:
         return {feed: self.raw(feed) for feed in FEEDS}
 
+    def offer(self, feed: Feed = STOCKS) -> tuple[DataFrame, DataFrame]:
+        """What a load chooses from: the vendor's landed bars, and the tickers that are tracked."""
+        return self.read(feed.vendor_table), self.read(feed.tracked_table)
+
     def sectors(self) -> DataFrame:
         return self.read("sectors")
 

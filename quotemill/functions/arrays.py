@@ -4,22 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def array_mean(values: Column) -> Column:
-    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda a, b: a + b), F.size(values))
-
-
-def array_stddev(values: Column) -> Column:
-    """The sample standard deviation, in two passes; null for a single value."""
-
-    def squares_around(mean: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda total, x: total + (x - mean) * (x - mean))
-
-    # Passing the mean through a one-element array computes it once, not once per element.
-    squares = F.transform(F.array(array_mean(values)), squares_around)[0]
-    return F.sqrt(F.try_divide(squares, F.size(values) - 1))
-
-
 def size_quantile(values: Column, fraction: float) -> Column:
-    """The absolute value that ``fraction`` of the values stay below: a scale that outliers spare."""
+    """The size that ``fraction`` of the values stay below: a scale that outliers can't move."""
     sizes = F.sort_array(F.transform(values, lambda value: F.abs(value)))
     return F.get(sizes, (F.size(values) * fraction).cast("int"))

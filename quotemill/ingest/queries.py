@@ -63,7 +63,7 @@ def backfill_missing_bars(
     """The rows that a backfill appends for failed days and newly tracked stocks."""
     data, warehouse = _trial(spark, data_dir)
     table = warehouse.raw(STOCKS)
-    backfill.backfill(table, data.read("vendor_bars"), data.read("tracked_stocks"), run_time)
+    backfill.backfill(table, *data.offer(), run_time)
     return table.appended()
 
 

@@ -67,7 +67,7 @@ def price_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_returns(spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR) -> DataFrame:
     """Each stock's return over its last 21 and 63 bars, and since its first close of the year."""
-    return summary.recent_returns(Dataset(spark, data_dir).closes(), year).drop("total_rows")
+    return summary.recent_returns(Dataset(spark, data_dir).closes(), year)
 
 
 def stock_performance(
@@ -76,10 +76,9 @@ def stock_performance(
     """Rebuild the daily mart of prices, trend, risk and benchmark comparison."""
     data = Dataset(spark, data_dir)
     mart = performance.performance_mart(
-        with_rolling_metrics(data.bars()),
+        performance.with_stock_columns(with_rolling_metrics(data.bars()), data.sectors()),
         data.bars(INDICES, named=True),
         benchmarks.benchmark_levels(data.raw(INDICES)),
-        data.sectors(),
     )
     warehouse = Warehouse.working_copy(data, warehouse_dir)
     return warehouse.publish_table("marts", "stock_performance", mart)
@@ -94,7 +93,7 @@ def risk_return_summary(
 ) -> DataFrame:
     """Rebuild the summary mart of growth, risk and recent returns per stock."""
     data = Dataset(spark, data_dir)
-    mart = summary.summary_mart(with_rolling_metrics(data.closes()), data.sectors(), year)
+    mart = summary.summary_of_closes(data.closes(), data.sectors(), year)
     warehouse = Warehouse.working_copy(data, warehouse_dir)
     return warehouse.publish_table("marts", "risk_return_summary", mart)
 

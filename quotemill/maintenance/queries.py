@@ -19,8 +19,7 @@ def current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_vendor_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current bars after merging in the vendor's new days and corrections."""
     data = Dataset(spark, data_dir)
-    vendor, tracked = data.read("vendor_bars"), data.read("tracked_stocks")
-    return current.merge_vendor_batch(Warehouse.working_copy(data), vendor, tracked)
+    return current.merge_vendor_batch(Warehouse.working_copy(data), *data.offer())
 
 
 def incremental_metrics_refresh(

@@ -8,8 +8,7 @@ WITH known_then AS (
 SELECT
     ticker, date, close_then,
     close AS close_now,
-    CASE WHEN close_then IS NULL THEN 'late' WHEN close_then = close THEN 'same' ELSE 'corrected' END
-        AS change_type,
+    if(close_then IS NULL, 'late', if(close_then = close, 'same', 'corrected')) AS change_type,
     100 * (close - close_then) / close_then AS change_pct
 FROM bars
 LEFT JOIN known_then USING (ticker, date)

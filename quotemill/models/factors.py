@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.arrays import array_mean, array_stddev
 from quotemill.models.histories import (
     BLOCK_SIZE,
     MIN_RETURNS,
@@ -33,7 +32,12 @@ def factor_loadings(
     """Each stock's ``loading`` on its country's factor, and the share of variance it explains."""
     listed = classifications(sectors).select("ticker", "country").dropna()
     members = with_blocks(listed, ["country"], block_size)
-    stocks = _standardized(return_histories(closes)).join(members, "ticker")
+    stocks = (
+        return_histories(closes)
+        .where(F.size("returns") >= MIN_RETURNS)
+        .where(F.array_min("returns") < F.array_max("returns"))
+        .join(members, "ticker")
+    )
     is_large = F.col("blocks") > 1
     if members.where(is_large).isEmpty():
         return _solved_in_one_task(stocks)
@@ -42,17 +46,6 @@ def factor_loadings(
     return _solved_in_one_task(small).unionByName(_solved_over_blocks(large))
 
 
-def _standardized(histories: DataFrame) -> DataFrame:
-    returns = F.col("returns")
-    scores = F.transform(returns, lambda value: (value - F.col("mean")) / F.col("deviation"))
-    return (
-        histories.where(F.size(returns) >= MIN_RETURNS)
-        .where(F.array_min(returns) < F.array_max(returns))
-        .withColumns({"mean": array_mean(returns), "deviation": array_stddev(returns)})
-        .select("ticker", "days", scores.alias("returns"))
-    )
-
-
 def _solved_in_one_task(stocks: DataFrame) -> DataFrame:
     return stocks.groupBy("country").applyInArrow(_country_loadings, _LOADINGS_SCHEMA)
 
@@ -78,6 +71,13 @@ def _solved_over_blocks(stocks: DataFrame) -> DataFrame:
     )
 
 
+def _standardized(stocks: pa.Table, calendar: np.ndarray) -> np.ndarray:
+    """Z: each stock's returns in its own standard deviations, and 0 on the days that it lacks."""
+    returns = return_matrix(stocks, calendar, missing=np.nan)
+    centered = returns - np.nanmean(returns, axis=1, keepdims=True)
+    return np.nan_to_num(centered / np.nanstd(centered, axis=1, ddof=1, keepdims=True))
+
+
 def _top_eigenpair(gram: np.ndarray) -> tuple[float, np.ndarray]:
     """Only the lower triangle of the matrix is read."""
     values, vectors = np.linalg.eigh(gram)
@@ -86,7 +86,7 @@ def _top_eigenpair(gram: np.ndarray) -> tuple[float, np.ndarray]:
 
 def _country_loadings(stocks: pa.Table) -> pa.Table:
     stocks = stocks.sort_by("ticker")
-    scores = return_matrix(stocks, calendar_of(stocks))
+    scores = _standardized(stocks, calendar_of(stocks))
     gram = scores @ scores.T
     value, loadings = _top_eigenpair(gram)
     return pa.table(
@@ -102,7 +102,7 @@ def _country_loadings(stocks: pa.Table) -> pa.Table:
 def _day_products(block: pa.Table) -> pa.Table:
     """The block's share of the lower triangle of Z'Z, and of each day's total score."""
     calendar = calendar_of(block)
-    scores = return_matrix(block, calendar)
+    scores = _standardized(block, calendar)
     day, other_day = np.tril_indices(len(calendar))
     return pa.table(
         {

@@ -48,7 +48,7 @@ def usable_rows(raw: DataFrame, feed: Feed = STOCKS) -> DataFrame:
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """Per key, the greatest values of ``precedence`` (null least), and the count of ``versions``."""
+    """Per key, the greatest values of ``precedence`` (null least) and a count of ``versions``."""
     winners = rows.groupBy(*keys).agg(
         F.max(F.struct(*precedence)).alias("winner"), F.count("*").alias("versions")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numeric import TICKS_PER_UNIT, annualized, in_ticks, pct_change, rounded
-from quotemill.operators.series import by_date, earlier, has_return, last_bars, with_returns
+from quotemill.operators.series import earlier, has_return, last_bars, with_returns
 
 
 @dataclass(frozen=True)

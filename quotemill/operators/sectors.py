@@ -13,10 +13,11 @@ _PROFILE = ("sector", "industry", "company_name")
 
 
 def company_profiles(sectors: DataFrame) -> DataFrame:
-    """Each ticker's least entry by sector, industry and name, a filled field before a null."""
+    """Each ticker's ``profile``: its least entry by sector, industry and name, nulls last."""
     nulls_last = [part for name in _PROFILE for part in (F.isnull(name), F.col(name))]
     least = sectors.groupBy("ticker").agg(F.min(F.struct(*nulls_last)).alias("entry"))
-    return least.select("ticker", *[f"entry.{name}" for name in _PROFILE])
+    profile = F.struct(*[f"entry.{name}" for name in _PROFILE])
+    return least.select("ticker", profile.alias("profile"))
 
 
 def classifications(sectors: DataFrame) -> DataFrame:

@@ -28,9 +28,9 @@ def weekday_refresh(
 ) -> DataFrame:
     """The summary mart after the scheduled job has loaded, rebuilt and tested everything."""
     data = Dataset(spark, data_dir)
-    report = refresh.refresh(data, Warehouse.working_copy(data), data.sectors(), run_time)
+    report = refresh.refresh(data, Warehouse.working_copy(data), run_time, data.sectors())
     return report.relations["risk_return_summary"]
 
 
 def _built(data: Dataset, year: int) -> dict[str, DataFrame]:
-    return build.build(Warehouse.working_copy(data), data.sectors(), year)
+    return build.build(Warehouse.working_copy(data), year, data.sectors())

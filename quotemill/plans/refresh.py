@@ -36,8 +36,8 @@ class RefreshReport:
 def refresh(
     landing: Dataset,
     warehouse: Warehouse,
-    sectors: DataFrame,
     run_time: datetime,
+    sectors: DataFrame | None = None,
     benchmarks: Mapping[str, str] = BENCHMARKS,
 ) -> RefreshReport:
     """Run the whole day's work. After a stop at any point, run it again.
@@ -48,7 +48,7 @@ def refresh(
     loads = ingest(landing, warehouse, run_time)
     ages = table_freshness(warehouse.raw_tables(), [run_time])
     freshness = warehouse.publish_table("audit", "source_freshness", ages).collect()
-    relations = build(warehouse, sectors, as_utc(run_time).year, benchmarks)
+    relations = build(warehouse, as_utc(run_time).year, sectors, benchmarks)
     tests = warehouse.publish_table("audit", "data_tests", run_tests(relations)).collect()
 
     report = RefreshReport(loads, freshness, tests, relations)

@@ -14,6 +14,7 @@ class CommitFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         folder = self._hadoop_path(path)
         self._files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -40,6 +41,9 @@ class CommitFolder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def subfolders(self) -> list["CommitFolder"]:
+        return [CommitFolder(self._spark, self.path_of(name)) for name in self.names()]
+
     def commit(self, rows: DataFrame, name: str) -> bool:
         """Publish ``rows`` as ``name``; if that name is taken, change nothing and return False."""
         if self.has(name):

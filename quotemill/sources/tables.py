@@ -4,6 +4,7 @@ Every write is one commit, so a job that is stopped leaves the table as it was,
 repeated recognizes its own earlier commit.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,10 @@ from quotemill.sources.commits import CommitFolder
 
 MAX_MICRO_BATCH_BYTES = 1024**4
 
+# A versioned commit holds either changes or, with this suffix, a full copy of its table.
+_FULL = "-full"
+_VERSIONED = re.compile(rf"v(\d+)(?:{_FULL})?")
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table between this job's read and its write."""
@@ -96,7 +101,7 @@ class SnapshotTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the table's new content and return them as read back."""
         names = self.folder.names()
-        name = _commit_name(_version_of(names[-1]) + 1 if names else 0)
+        name = _commit_name(_version_of(names[-1]) + 1 if names else 0) + _FULL
         if not self.folder.commit(rows, name):
             raise ConcurrentWriteError(self.folder.path)
         return self.spark.read.schema(rows.schema).parquet(self.folder.path_of(name))
@@ -124,8 +129,6 @@ class KeyedTable:
     Once ``max_changes`` upserts have piled up, the next one writes a new full copy.
     """
 
-    _FULL = "-full"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -164,7 +167,7 @@ class KeyedTable:
             written = self.folder.commit(changes, _commit_name(version))
         else:
             merged = self._overlaid(self.read(), changes)
-            written = self.folder.commit(merged, _commit_name(version) + self._FULL)
+            written = self.folder.commit(merged, _commit_name(version) + _FULL)
         if not written:
             raise ConcurrentWriteError(self.folder.path)
 
@@ -188,8 +191,17 @@ class KeyedTable:
     def _live_paths(self) -> list[str]:
         """The last full copy, then the changes since."""
         names = self.folder.names()
-        start = max((at for at, name in enumerate(names) if name.endswith(self._FULL)), default=0)
-        return [self.folder.path_of(name) for name in names[start:]]
+        return [self.folder.path_of(name) for name in names[_last_full_copy(names) :]]
+
+
+def superseded(folder: CommitFolder) -> list[str]:
+    """The paths of a table's commits that no read needs any more. Appended loads never are."""
+    versions = [name for name in folder.names() if _VERSIONED.fullmatch(name)]
+    return [folder.path_of(name) for name in versions[: _last_full_copy(versions)]]
+
+
+def _last_full_copy(names: Sequence[str]) -> int:
+    return max((at for at, name in enumerate(names) if name.endswith(_FULL)), default=0)
 
 
 def _commit_name(version: int) -> str:
@@ -197,4 +209,4 @@ def _commit_name(version: int) -> str:
 
 
 def _version_of(name: str) -> int:
-    return int(name.removeprefix("v").partition("-")[0])
+    return int(_VERSIONED.fullmatch(name)[1])

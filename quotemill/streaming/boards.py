@@ -34,7 +34,7 @@ class Board(StreamJob):
 
     @abstractmethod
     def figures(self) -> list[Column]:
-        """Aggregates over a stock's recent bars, which have a ``prev_close`` and an ``age`` from 1."""
+        """Aggregates over a stock's recent bars, each with ``prev_close`` and ``age`` from 1."""
 
     def source(self) -> DataFrame:
         return self.arriving_closes()

@@ -37,7 +37,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def source(self) -> DataFrame:
-        """The streaming rows, already filtered and narrowed: nothing is pushed down from a batch."""
+        """The streaming rows, filtered and narrowed: nothing is pushed down from a batch."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:

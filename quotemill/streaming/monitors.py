@@ -1,4 +1,4 @@
-"""Watching the loads as they run. Rows are counted per slot of time, so state grows by the clock."""
+"""Watching the loads as they run. Rows are counted per time slot, so state grows by the clock."""
 
 from datetime import timedelta
 

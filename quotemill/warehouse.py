@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quotemill.dataset import Dataset
 from quotemill.session import scratch_folder
 from quotemill.sources.commits import CommitFolder
 from quotemill.sources.schemas import FEEDS, Feed
-from quotemill.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from quotemill.sources.tables import AppendTable, KeyedTable, SnapshotTable, superseded
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,14 @@ class Warehouse:
         """Replace a table, point the catalog at the new snapshot and return it as read back."""
         snapshot = self.snapshot(layer, table)
         stored = snapshot.replace(rows)
-        self._list_table(layer, table, stored.schema.toDDL(), snapshot.location())
+        self._list_table(layer, table, stored.schema, snapshot.location())
+        return stored
+
+    def attach_table(self, layer: str, table: str) -> DataFrame:
+        """Point the catalog at a table that an earlier run has stored, and return it."""
+        snapshot = self.snapshot(layer, table)
+        stored = snapshot.read()
+        self._list_table(layer, table, stored.schema, snapshot.location())
         return stored
 
     def publish_view(self, layer: str, view: str, query: str) -> None:
@@ -76,20 +84,31 @@ class Warehouse:
         if table.history:
             locations[f"{feed.raw_table}_history"] = table.history
         for part, location in locations.items():
-            self._list_table("raw", part, feed.raw_schema, location)
+            self._list_table("raw", part, table.schema, location)
         parts = [f"SELECT * FROM {self.identifier('raw', part)}" for part in locations]
         self.publish_view("raw", feed.raw_table, " UNION ALL ".join(parts))
         return self.identifier("raw", feed.raw_table)
 
-    def _list_table(self, layer: str, table: str, schema: str, path: str) -> None:
+    def superseded_paths(self) -> list[str]:
+        """Old snapshots and merged changes, for a retention policy to remove.
+
+        No job removes them itself, since it can't know who is still reading them.
+        """
+        layers = CommitFolder(self.spark, self.path()).subfolders()
+        tables = [table for layer in layers for table in layer.subfolders()]
+        return [path for table in tables for path in superseded(table)]
+
+    def _list_table(self, layer: str, table: str, schema: StructType, path: str) -> None:
         self._create_namespace(layer)
-        identifier, location = self.identifier(layer, table), self._location(path)
-        if self.spark.catalog.tableExists(identifier):
-            self.spark.sql(f"ALTER TABLE {identifier} SET {location}")
-            self.spark.catalog.refreshTable(identifier)
+        catalog, identifier = self.spark.catalog, self.identifier(layer, table)
+        if catalog.tableExists(identifier):
+            if self.spark.table(identifier).schema.simpleString() != schema.simpleString():
+                raise ValueError(f"{identifier} is listed with other columns; drop it and rerun.")
+            self.spark.sql(f"ALTER TABLE {identifier} SET {self._location(path)}")
+            catalog.refreshTable(identifier)
         else:
-            source = "USING parquet OPTIONS (recursiveFileLookup true)"
-            self.spark.sql(f"CREATE TABLE {identifier} ({schema}) {source} {location}")
+            source = f"USING parquet OPTIONS (recursiveFileLookup true) {self._location(path)}"
+            self.spark.sql(f"CREATE TABLE {identifier} ({schema.toDDL()}) {source}")
 
     def _create_namespace(self, layer: str) -> None:
         location = self._location(self.path(layer))

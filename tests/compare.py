@@ -26,7 +26,7 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """The same columns, types and rows, in any order. Doubles may differ by summation noise only."""
+    """The same columns, types and rows, in any order. Doubles may differ by rounding noise."""
     actual, expected = _normalized(actual), _normalized(expected)
     assert actual.schema == expected.schema, f"{actual.schema}\n-- instead of --\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} of {expected.num_rows} rows"
