@@ -55,7 +55,8 @@ def runaway_tickers(raw: DataFrame, share: float = 0.01) -> DataFrame:
             F.call_function("approx_top_k_accumulate", clean_ticker(), size).alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Combining no sketches fails. With a grouping key, an empty table has no group to combine.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("row_count").alias("total_rows"),
         F.call_function("approx_top_k_combine", F.col("sketch"), size).alias("sketch"),
     )
