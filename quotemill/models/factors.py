@@ -22,8 +22,12 @@ from quotemill.operators.sectors import classifications
 from quotemill.session import checkpointed
 
 _LOADINGS_SCHEMA = "ticker string, country string, loading double, explained_share double"
-_PRODUCTS_SCHEMA = "country string, day int, other_day int, product double, day_total double"
-_FACTOR_SCHEMA = "country string, day int, weight double, explained_share double"
+_PRODUCTS_SCHEMA = (
+    "country string, blocks bigint, day int, other_day int, product double, day_total double"
+)
+_FACTOR_SCHEMA = (
+    "country string, blocks bigint, days array<int>, weights array<double>, explained_share double"
+)
 
 
 def factor_loadings(
@@ -51,24 +55,18 @@ def _solved_in_one_task(stocks: DataFrame) -> DataFrame:
 
 
 def _solved_over_blocks(stocks: DataFrame) -> DataFrame:
+    """Find each country's factor as a weight per day, and hand a copy of it to each block."""
     factors = (
         stocks.groupBy("country", "block")
         .applyInArrow(_day_products, _PRODUCTS_SCHEMA)
-        .groupBy("country", "day", "other_day")
+        .groupBy("country", "blocks", "day", "other_day")
         .agg(F.sum("product").alias("product"), F.sum("day_total").alias("day_total"))
         .groupBy("country")
         .applyInArrow(_daily_factor, _FACTOR_SCHEMA)
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
-    entries = F.inline(F.arrays_zip("days", "returns")).alias("day", "score")
-    return (
-        stocks.select("ticker", "country", entries)
-        .join(factors, ["country", "day"])
-        .groupBy("ticker", "country")
-        .agg(
-            F.sum(F.col("score") * F.col("weight")).alias("loading"),
-            F.max("explained_share").alias("explained_share"),
-        )
-    )
+    by_block = stocks.groupBy("country", "block").cogroup(factors.groupBy("country", "block"))
+    return by_block.applyInArrow(_block_loadings, _LOADINGS_SCHEMA)
 
 
 def _standardized(stocks: pa.Table, calendar: np.ndarray) -> np.ndarray:
@@ -84,21 +82,31 @@ def _top_eigenpair(gram: np.ndarray) -> tuple[float, np.ndarray]:
     return values[-1], vectors[:, -1]
 
 
-def _country_loadings(stocks: pa.Table) -> pa.Table:
-    stocks = stocks.sort_by("ticker")
-    scores = _standardized(stocks, calendar_of(stocks))
-    gram = scores @ scores.T
-    value, loadings = _top_eigenpair(gram)
+def _as_rows(stocks: pa.Table, loadings: np.ndarray, explained_share: float) -> pa.Table:
     return pa.table(
         {
             "ticker": stocks["ticker"],
             "country": stocks["country"],
-            "loading": loadings * np.copysign(1, loadings.sum()),
-            "explained_share": np.full(len(loadings), value / np.trace(gram)),
+            "loading": loadings,
+            "explained_share": np.full(len(loadings), explained_share),
         }
     )
 
 
+def _country_loadings(stocks: pa.Table) -> pa.Table:
+    stocks = stocks.sort_by("ticker")
+    scores = _standardized(stocks, calendar_of(stocks))
+    gram = scores @ scores.T
+    value, loadings = _top_eigenpair(gram)
+    return _as_rows(stocks, loadings * np.copysign(1, loadings.sum()), value / np.trace(gram))
+
+
+def _block_loadings(block: pa.Table, factors: pa.Table) -> pa.Table:
+    (factor,) = factors.to_pylist()
+    scores = _standardized(block, np.array(factor["days"]))
+    return _as_rows(block, scores @ factor["weights"], factor["explained_share"])
+
+
 def _day_products(block: pa.Table) -> pa.Table:
     """The block's share of the lower triangle of Z'Z, and of each day's total score."""
     calendar = calendar_of(block)
@@ -107,6 +115,7 @@ def _day_products(block: pa.Table) -> pa.Table:
     return pa.table(
         {
             "country": pa.repeat(block["country"][0], len(day)),
+            "blocks": pa.repeat(block["blocks"][0], len(day)),
             "day": calendar[day],
             "other_day": calendar[other_day],
             "product": (scores.T @ scores)[day, other_day],
@@ -125,9 +134,10 @@ def _daily_factor(products: pa.Table) -> pa.Table:
     day_totals = np.bincount(day, weights=products["day_total"].to_numpy())
     return pa.table(
         {
-            "country": pa.repeat(products["country"][0], len(calendar)),
-            "day": calendar,
-            "weight": direction * np.copysign(1 / np.sqrt(value), day_totals @ direction),
-            "explained_share": np.full(len(calendar), value / np.trace(gram)),
+            "country": products["country"][:1],
+            "blocks": products["blocks"][:1],
+            "days": [calendar],
+            "weights": [direction * np.copysign(1 / np.sqrt(value), day_totals @ direction)],
+            "explained_share": [value / np.trace(gram)],
         }
     )

@@ -44,7 +44,8 @@ def risk_scores(closes: DataFrame) -> DataFrame:
 def risk_profiles(closes: DataFrame, profiles: int = 4) -> DataFrame:
     """Each stock's scores and ``profile``. Profiles are numbered from the calmest up."""
     scores = checkpointed(risk_scores(closes))
-    if scores.isEmpty():
+    all_alike = scores.where(F.greatest(*SCORES) > 0).isEmpty()
+    if all_alike:
         return scores.withColumn("profile", F.lit(0))
     points = scores.withColumn("features", array_to_vector(F.array(*SCORES)))
     model = KMeans(k=profiles, maxIter=100, tol=1e-3, seed=1).fit(points)

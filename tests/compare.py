@@ -4,9 +4,11 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from quotemill.catalog import defining_sql
 from quotemill.sources.schemas import INPUT_SCHEMAS
 
 
@@ -25,6 +27,11 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     return pa.table(duckdb_over(data_dir).sql(statement))
 
 
+def sql_part(data_dir: str | Path, name: str) -> pd.DataFrame:
+    """One of the library's SQL statements as a pandas frame, to do brute force on."""
+    return run_sql(data_dir, defining_sql(name)).to_pandas()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, in any order. Doubles may differ by rounding noise."""
     actual, expected = _normalized(actual), _normalized(expected)
