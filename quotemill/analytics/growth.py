@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numeric import pct_change
-from quotemill.operators.actions import with_actions, with_split_factor
+from quotemill.operators.actions import holding_value, with_actions, with_split_factor
 from quotemill.operators.bars import BAR_KEY, CLOSE_PRECEDENCE, usable_rows
 from quotemill.operators.series import earlier, on_first_bar, on_last_bar
 
@@ -27,7 +27,7 @@ def total_returns(closes: DataFrame, actions: DataFrame) -> DataFrame:
     The daily price ratios cancel out in the product, which leaves the price growth times the
     growth in shares held. So a stock without actions has exactly equal growths.
     """
-    share_growth = F.col("split_ratio") * (1 + F.col("dividend") / F.col("close"))
+    share_growth = holding_value() / F.col("close")
     price_growth = on_last_bar("close") / on_first_bar("prev_close")
     return (
         with_actions(closes, actions)

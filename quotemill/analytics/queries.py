@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.analytics import growth, market, relative, risk, signals
+from quotemill.analytics import backtests, growth, market, ratios, relative, risk
 from quotemill.dataset import Dataset
-from quotemill.defaults import AS_OF_DAY
-from quotemill.operators.actions import latest_actions
+from quotemill.defaults import AS_OF_DAY, CURRENT_YEAR
+from quotemill.layers.summary import summary_of_closes
 from quotemill.operators.rolling import with_rolling_metrics
 from quotemill.sources.schemas import INDICES
 
@@ -15,13 +15,29 @@ from quotemill.sources.schemas import INDICES
 def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every close restated for the splits that came after it."""
     data = Dataset(spark, data_dir)
-    return growth.adjusted_closes(data.closes(), latest_actions(data.read("vendor_actions")))
+    return growth.adjusted_closes(data.closes(), data.actions())
+
+
+def split_adjusted_summary(
+    spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR
+) -> DataFrame:
+    """The summary mart's figures from restated closes, so that no split looks like a crash."""
+    closes = split_adjusted_closes(spark, data_dir).withColumnRenamed("adjusted_close", "close")
+    return summary_of_closes(closes, Dataset(spark, data_dir).sectors(), year)
+
+
+def risk_adjusted_returns(
+    spark: SparkSession, data_dir: str, *, risk_free_pct: float = 0.0
+) -> DataFrame:
+    """Each stock's Sharpe, Sortino and Calmar ratio, from its total returns."""
+    data = Dataset(spark, data_dir)
+    return ratios.reward_to_risk(data.closes(), data.actions(), risk_free_pct)
 
 
 def total_return_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's growth with splits and reinvested dividends."""
     data = Dataset(spark, data_dir)
-    return growth.total_returns(data.closes(), latest_actions(data.read("vendor_actions")))
+    return growth.total_returns(data.closes(), data.actions())
 
 
 def calendar_period_returns(
@@ -41,6 +57,11 @@ def historical_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.value_at_risk(Dataset(spark, data_dir).closes())
 
 
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each stock lost more than its 30-day volatility had led one to expect."""
+    return backtests.loss_limit_breaches(Dataset(spark, data_dir).closes())
+
+
 def ewma_volatility(
     spark: SparkSession, data_dir: str, *, decay: float = risk.EWMA_DECAY
 ) -> DataFrame:
@@ -62,7 +83,7 @@ def beta_to_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crossover_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stocks did a week, a month and a quarter after golden and death crosses."""
-    return signals.forward_returns(Dataset(spark, data_dir).closes())
+    return backtests.forward_returns(Dataset(spark, data_dir).closes())
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:

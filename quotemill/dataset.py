@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.operators.actions import latest_actions
 from quotemill.operators.bars import latest_bars, latest_closes
 from quotemill.sources.schemas import FEEDS, INPUT_SCHEMAS, STOCKS, Feed
 from quotemill.sources.tables import as_pattern, stream_parquet
@@ -38,6 +39,9 @@ class Dataset:
     def sectors(self) -> DataFrame:
         return self.read("sectors")
 
+    def actions(self) -> DataFrame:
+        return latest_actions(self.read("vendor_actions"))
+
     def closes(self, feed: Feed = STOCKS) -> DataFrame:
         return latest_closes(self.raw(feed), feed)
 

@@ -17,8 +17,13 @@ _WHITE_SPACE = (
 
 
 def trimmed_sql(column: str) -> str:
+    """Trimming a set of characters is slow, so text with visible ASCII at both ends skips it."""
     escapes = "".join(f"\\u{code_point:04X}" for code_point in _WHITE_SPACE)
-    return f"btrim(`{column}`, '{escapes}')"
+    is_bare = " AND ".join(
+        f"substr(binary(`{column}`), {end}, 1) BETWEEN binary('!') AND binary('~')"
+        for end in (1, -1)
+    )
+    return f"if({is_bare}, `{column}`, btrim(`{column}`, '{escapes}'))"
 
 
 def clean_ticker_sql(column: str = "ticker") -> str:

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from quotemill.dataset import Dataset
 from quotemill.defaults import RUN_TIME
-from quotemill.ingest import backfill, daily, responses, seed
+from quotemill.functions.dates import as_utc
+from quotemill.ingest import backfill, daily, requests, responses, seed
+from quotemill.layers.benchmarks import BENCHMARKS
 from quotemill.operators.joins import stacked
+from quotemill.quality.bar_checks import gaps
 from quotemill.sources.schemas import FEEDS, INDICES, STOCKS
 from quotemill.warehouse import Warehouse
 
@@ -67,6 +70,20 @@ def backfill_missing_bars(
     return table.appended()
 
 
+def vendor_fetch_plan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = RUN_TIME,
+    calendar_ticker: str = BENCHMARKS["home_index"],
+) -> DataFrame:
+    """The date ranges to request for each tracked stock: new days, gaps or a whole history."""
+    data = Dataset(spark, data_dir)
+    missed = gaps(data.closes(), data.closes(INDICES), calendar_ticker)
+    tracked = data.read(STOCKS.tracked_table)
+    return requests.fetch_windows(data.raw(), missed, tracked, as_utc(run_time).date())
+
+
 def load_sector_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seed table after loading the company list's CSV lines."""
     data, warehouse = _trial(spark, data_dir)

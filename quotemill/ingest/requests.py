@@ -1,0 +1,39 @@
+"""What to ask the vendor for. The fetching itself is left to a client that can reach the vendor."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quotemill.functions.dates import day_after
+from quotemill.functions.text import clean_ticker
+from quotemill.ingest.daily import HISTORY
+from quotemill.operators.bars import usable_rows
+
+
+def fetch_windows(raw: DataFrame, gaps: DataFrame, tracked: DataFrame, run_day: date) -> DataFrame:
+    """The days from ``start_date`` until before ``end_date`` that each tracked stock lacks.
+
+    The ``reason`` is 'history' for a stock without a usable bar, 'new_days' for the days since its
+    own last one, and 'gap' for missed trading days. No window reaches further back than a first
+    load does, or beyond the run day.
+    """
+    wanted = tracked.select(F.col("ticker").alias("symbol"), clean_ticker().alias("ticker"))
+    last_dates = usable_rows(raw).groupBy("ticker").agg(F.max("date").alias("last_date"))
+    open_ends = wanted.join(last_dates, "ticker", "left").select(
+        "symbol",
+        F.when(F.isnull("last_date"), "history").otherwise("new_days").alias("reason"),
+        F.date_add("last_date", 1).alias("start_date"),
+    )
+    missed = wanted.join(gaps, "ticker").select(
+        "symbol",
+        F.lit("gap").alias("reason"),
+        F.col("gap_start").alias("start_date"),
+        F.date_add("gap_end", 1).alias("end_date"),
+    )
+    return (
+        open_ends.unionByName(missed, allowMissingColumns=True)
+        .withColumn("start_date", F.greatest("start_date", F.lit(run_day - HISTORY)))
+        .withColumn("end_date", F.least("end_date", F.lit(day_after(run_day))))
+        .where(F.col("start_date") < F.col("end_date"))
+    )

@@ -1,4 +1,8 @@
-"""A stored rolling metrics table, brought up to date without a full rebuild."""
+"""A stored rolling metrics table, brought up to date without a full rebuild.
+
+The table holds every bar's close, so a refresh reads only the new raw rows and takes the rest of
+each window from the table itself.
+"""
 
 from datetime import UTC, datetime, timedelta
 
@@ -6,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import as_utc
-from quotemill.layers.intermediate import view_rows
-from quotemill.operators.bars import BAR_KEY, latest_bars, usable_rows
+from quotemill.operators.bars import BAR_KEY, greatest_per_key, latest_bars, usable_rows
+from quotemill.operators.joins import fits_broadcast
 from quotemill.operators.rolling import STANDARD_WINDOWS, with_rolling_metrics
 from quotemill.operators.series import bars_so_far, by_date, later
 from quotemill.sources.tables import KeyedTable
@@ -27,6 +31,11 @@ def metrics_table(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed("curated", "rolling_metrics", _SCHEMA, BAR_KEY)
 
 
+def stored_metrics(table: KeyedTable) -> DataFrame:
+    """The table without each ticker's first bar, which is kept only for the return after it."""
+    return table.read().where(F.isnotnull("daily_return_pct"))
+
+
 def refresh_metrics(table: KeyedTable, raw: DataFrame, until: datetime | None = None) -> None:
     """Take in the raw rows stamped since the last refresh and before ``until`` (default: all).
 
@@ -34,26 +43,39 @@ def refresh_metrics(table: KeyedTable, raw: DataFrame, until: datetime | None =
     committed together: a stopped refresh is redone, and a finished one is not. Rows must reach the
     raw table in the order of their ``ingested_at``, as the daily load and the backfill stamp them.
     """
+    stamp, since = F.col("ingested_at"), table.version()
+    unseen = raw if since is None else raw.where(stamp >= F.timestamp_micros(F.lit(since)))
     if until is None:
-        newest = raw.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
+        newest = unseen.agg(F.unix_micros(F.max(stamp))).first()[0]
         if newest is None:
             return
         cutoff = newest + 1
     else:
         cutoff = (as_utc(until) - _EPOCH) // _MICROSECOND
 
-    stamp = F.col("ingested_at")
-    known = raw.where(stamp < F.timestamp_micros(F.lit(cutoff)))
-    bars = latest_bars(known, named=True)
-    previous_cutoff = table.version()
-    if previous_cutoff is None:
-        metrics = with_rolling_metrics(bars)
+    batch = unseen.where(stamp < F.timestamp_micros(F.lit(cutoff)))
+    if since is None:
+        metrics = with_rolling_metrics(latest_bars(batch, named=True))
     else:
-        is_new = stamp >= F.timestamp_micros(F.lit(previous_cutoff))
-        touched = usable_rows(known.where(is_new)).select("ticker").distinct()
-        histories = bars.join(touched, "ticker", "left_semi")
-        metrics = _affected_metrics(histories.withColumn("is_new", is_new))
-    table.upsert(view_rows("rolling_metrics", metrics), cutoff)
+        metrics = _affected_metrics(_updated_histories(table.read(), batch))
+    table.upsert(metrics.withColumnRenamed("close", "close_price"), cutoff)
+
+
+def _updated_histories(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored bars, overwritten and extended by the batch's, which are marked ``is_new``.
+
+    If only a few tickers are touched, the others are dropped before the shuffle. If many are, that
+    would take a shuffle of its own, and the others are left for ``_affected_metrics`` to drop.
+    """
+    touched = usable_rows(batch).select("ticker").distinct()
+    if fits_broadcast(touched):
+        stored = stored.join(F.broadcast(touched), "ticker", "left_semi")
+    precedence = ("is_new", "close", "company_name")
+    old = stored.withColumns({"is_new": F.lit(False), "close": F.col("close_price")})
+    new = latest_bars(batch, named=True).withColumn("is_new", F.lit(True))
+    # With at most two rows per key, one shuffle by ticker serves this step and the windows.
+    both = old.unionByName(new, allowMissingColumns=True).repartition("ticker")
+    return greatest_per_key(both, BAR_KEY, precedence)
 
 
 def _affected_metrics(histories: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def incremental_metrics_refresh(
     table = metrics.metrics_table(Warehouse.working_copy(data))
     for until in (*cutoffs, None):
         metrics.refresh_metrics(table, data.raw(), until)
-    return table.read()
+    return metrics.stored_metrics(table)
 
 
 def closes_as_known_then(

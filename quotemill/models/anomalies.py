@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numeric import log_change
-from quotemill.operators.actions import with_actions
+from quotemill.operators.actions import holding_value, with_actions
 from quotemill.operators.bars import BAR_KEY, latest_bars, latest_closes
 from quotemill.operators.joins import broadcast_if_small
 from quotemill.operators.sectors import with_sector
@@ -49,9 +49,9 @@ def bar_scores(
         unrounded_returns(market_closes).groupBy("date").agg(_capped_mean().alias("market_move"))
     )
     bars = with_actions(latest_bars(raw).select(*BAR_KEY, *BAR_VALUES), actions)
-    holding = (F.col("close") + F.col("dividend")) * F.col("split_ratio")
+    returns = bars.withColumn("return_pct", log_change(holding_value(), earlier("close")))
     compared = (
-        with_sector(bars.withColumn("return_pct", log_change(holding, earlier("close"))), sectors)
+        with_sector(returns, sectors)
         .join(sector_moves, ["sector", "date"], "left")
         .join(F.broadcast(market_moves), "date", "left")
         .withColumn("peer_move", F.coalesce("sector_move", "market_move", F.lit(0.0)))

@@ -16,7 +16,6 @@ from quotemill.models import (
     sector_classifier,
     similarity,
 )
-from quotemill.operators.actions import latest_actions
 from quotemill.sources.schemas import INDICES
 
 
@@ -72,5 +71,4 @@ def bad_bar_scores(
     """A score for every bar of how likely it is a vendor's error."""
     data = Dataset(spark, data_dir)
     market = data.closes(INDICES).where(F.col("ticker") == market_ticker)
-    actions = latest_actions(data.read("vendor_actions"))
-    return anomalies.bar_scores(data.raw(), actions, data.sectors(), market)
+    return anomalies.bar_scores(data.raw(), data.actions(), data.sectors(), market)

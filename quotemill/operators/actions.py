@@ -47,6 +47,11 @@ def with_actions(bars: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
+def holding_value() -> Column:
+    """After ``with_actions``: what one share held since the previous bar has become."""
+    return (F.col("close") + F.col("dividend")) * F.col("split_ratio")
+
+
 def with_split_factor(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """Add ``split_factor``, the product of all of the ticker's splits after the bar's date."""
     timeline = bars.unionByName(actions.where(F.col("kind") == SPLIT), allowMissingColumns=True)

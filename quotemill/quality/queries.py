@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.dataset import Dataset
 from quotemill.defaults import FRESHNESS_CHECKS
 from quotemill.layers.benchmarks import BENCHMARKS
-from quotemill.operators.actions import latest_actions
 from quotemill.quality import bar_checks, coverage, freshness, raw_audits, sketches, vendor_audits
 from quotemill.sources.schemas import INDICES
 from quotemill.warehouse import Warehouse
@@ -67,7 +66,7 @@ def flat_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_jump_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extreme one-day jumps, with splits told apart from bad ticks."""
     data = Dataset(spark, data_dir)
-    return bar_checks.price_jumps(data.closes(), latest_actions(data.read("vendor_actions")))
+    return bar_checks.price_jumps(data.closes(), data.actions())
 
 
 def sector_seed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.bars import BAR_KEY, merged_closes, with_price_names
+from quotemill.operators.joins import fits_broadcast
 from quotemill.operators.rolling import with_rolling_metrics
 from quotemill.operators.series import earlier
 from quotemill.sources.tables import AppendTable
@@ -50,6 +51,9 @@ class DrawdownAlerts(StreamJob):
         load_name = f"batch-{batch_id:09d}"
         self.closes.append(merged_closes(batch), load_name)
         touched = self.closes.read_load(load_name).select("ticker").distinct()
+        # As a broadcast, the join moves down to the scan, and other stocks are never shuffled.
+        if fits_broadcast(touched):
+            touched = F.broadcast(touched)
 
         histories = merged_closes(self.closes.read()).join(touched, "ticker", "left_semi")
         standing = self.table.read().join(touched, "ticker", "left_semi")

@@ -65,7 +65,7 @@ def _revisions(ticker: str) -> list[dict]:
     late = evening(weekday(DAYS - 3))
     return [
         bar(ticker, 20, 90.5, ingested_at=late),
-        bar(f"\t{ticker.lower()} ", 21, 91.5, ingested_at=late, company_name=" Zürich "),
+        bar(f"\t{ticker.lower()}\u00a0", 21, 91.5, ingested_at=late, company_name="\u2003Zürich "),
         *[bar(ticker, 22, price, ingested_at=late) for price in (92.0, 93.0, 93.0)],
         bar(ticker, 23, 94.0, ingested_at=late, volume=None),
         bar(ticker, 23, 94.0, ingested_at=late, company_name=None, index_name=None),
@@ -109,7 +109,8 @@ def _stock_rows() -> list[dict]:
 
 
 def _index_rows() -> list[dict]:
-    home, world = history("^HOMEX", random_walk(DAYS - 2, 6)), history("^WRLDX", random_walk(400, 7))
+    home = history("^HOMEX", random_walk(DAYS - 2, seed=6))
+    world = history("^WRLDX", random_walk(400, seed=7))
     return [
         *[row for day, row in enumerate(home) if day % 40 != 39],
         *[row for day, row in enumerate(world) if day > 4 and day % 25],
@@ -120,15 +121,15 @@ def _index_rows() -> list[dict]:
 
 
 def _companies() -> list[dict]:
+    countries = ["North"] * 12 + ["South"] * 5
     entries = [
         *[
-            (ticker, f"Company {number}", SECTORS[number % 3], f"Trade {number % 6}", country, "EUR")
-            for number, ticker in enumerate(REGULAR[:-1])
-            for country in ["North" if number < 12 else "South"]
+            (REGULAR[at], f"Company {at}", SECTORS[at % 3], f"Trade {at % 6}", country, "EUR")
+            for at, country in enumerate(countries)
         ],
         (REGULAR[0], "Company 0", "Energy", "Trade 0", "North", "EUR"),
         (REGULAR[1], None, "Banks", None, None, None),
-        (REGULAR[2], "A, \"quoted\" name", None, "Trade 0", "East", "EUR"),
+        (REGULAR[2], 'A, "quoted" name', None, "Trade 0", "East", "EUR"),
         (REGULAR[-1].lower(), "Misspelled", "Retail", "Trade 5", "South", "EUR"),
         ("FLAT.X", "Flat", "Energy", "All", "North", "EUR"),
         ("TIES.X", "Ties", "Unknown", None, "Island", "EUR"),

@@ -99,4 +99,5 @@ def column(rows: DataFrame, name: str, order: str = "date") -> list:
 
 def failing(rows: DataFrame, name: str) -> DataFrame:
     """The same frame, except that computing the column ``name`` fails the task."""
-    return rows.withColumn(name, F.when(F.isnull(name), F.col(name)).otherwise(F.raise_error("lost")))
+    value = F.when(F.isnotnull(name), F.raise_error("lost")).otherwise(F.col(name))
+    return rows.withColumn(name, value)

@@ -4,7 +4,7 @@ import pytest
 
 from quotemill.layers.intermediate import view_rows
 from quotemill.maintenance.current import corrected_bars_table, merge_vendor_batch
-from quotemill.maintenance.metrics import metrics_table, refresh_metrics
+from quotemill.maintenance.metrics import metrics_table, refresh_metrics, stored_metrics
 from quotemill.operators.bars import latest_bars
 from quotemill.operators.rolling import with_rolling_metrics
 from quotemill.sources.schemas import STOCKS
@@ -42,15 +42,15 @@ def test_refresh_rewrites_only_what_a_batch_affects_and_equals_a_full_build(spar
     refresh_metrics(table, raw)
 
     full_build = view_rows("rolling_metrics", with_rolling_metrics(latest_bars(raw, named=True)))
-    assert_same_rows(table.read(), full_build)
+    assert_same_rows(stored_metrics(table), full_build)
     _, upsert = table.folder.names()
     rewritten = spark.read.parquet(table.folder.path_of(upsert)).groupBy("ticker").count()
     assert dict(rewritten.collect()) == {
         "NEW_DAY": 1,
         "CORRECTED": 253 + 10,
-        "EARLIER_START": 252,
+        "EARLIER_START": 253,
         "FILLED": 253,
-        "FRESH": 1,
+        "FRESH": 2,
     }
 
 
