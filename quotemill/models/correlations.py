@@ -25,6 +25,7 @@ from quotemill.models.histories import (
     with_blocks,
 )
 from quotemill.operators.components import component_roots
+from quotemill.operators.joins import join_lookup
 from quotemill.operators.sectors import classifications
 from quotemill.session import checkpointed
 
@@ -96,7 +97,7 @@ def linked_clusters(
     )
     followers = roots.groupBy(F.col("root").alias("cluster_id")).count()
     size = F.coalesce("count", F.lit(0)) + 1
-    return stocks.join(followers, "cluster_id", "left").select(
+    return join_lookup(stocks, followers, "cluster_id", "left").select(
         "ticker", "country", "cluster_id", size.alias("cluster_size"), "links"
     )
 

@@ -7,6 +7,7 @@ its longest chain, and the number of edges never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.joins import join_lookup
 from quotemill.session import checkpointed
 
 
@@ -40,12 +41,13 @@ def _large_star(pointers: DataFrame) -> DataFrame:
     """Point each node's greater neighbors at the least node that it knows."""
     neighbors = _both_ways(pointers)
     least = neighbors.groupBy("node").agg(F.least(F.min("neighbor"), "node").alias("root"))
-    greater = neighbors.where(F.col("neighbor") > F.col("node"))
-    return greater.join(least, "node").select(F.col("neighbor").alias("node"), "root").distinct()
+    greater = join_lookup(neighbors.where(F.col("neighbor") > F.col("node")), least, "node")
+    return greater.select(F.col("neighbor").alias("node"), "root").distinct()
 
 
 def _small_star(pointers: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbors at the least of them."""
     least = pointers.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return pointers.join(least, "node").select(moved, "least").toDF("node", "root").distinct()
+    repointed = join_lookup(pointers, least, "node").select(moved, "least")
+    return repointed.toDF("node", "root").distinct()

@@ -4,9 +4,10 @@ Spark's CSV reader repairs stray and unclosed quotes without a word. In a list t
 these are mistakes that somebody should see, so each line is held to a strict pattern instead.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotemill.session import checkpointed
 from quotemill.sources.schemas import SECTOR_COLUMNS
 
 # Possessive quantifiers keep the match linear, and off the stack, however long a field is.
@@ -15,12 +16,26 @@ _LINE = r"\A" + ",".join([_FIELD] * len(SECTOR_COLUMNS)) + r"\z"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, line_no, line`` of the files at ``path``; a task reads whole files."""
-    files = spark.read.text(path, wholetext=True)
-    lines = files.select(
-        "_metadata.file_name", F.posexplode(F.split("value", r"\r?\n")).alias("index", "line")
+    """``file_name, line_no, line`` of the files at ``path``.
+
+    Each task numbers the lines of its own piece of a file, and the pieces are then lined up.
+    """
+    piece = ["file_path", "file_block_start"]
+    lines = checkpointed(
+        spark.read.text(path).select(
+            *[f"_metadata.{name}" for name in (*piece, "file_name")],
+            F.monotonically_increasing_id().alias("id"),
+            F.col("value").alias("line"),
+        )
     )
-    return lines.select("file_name", (F.col("index") + 1).cast("bigint").alias("line_no"), "line")
+    so_far = Window.partitionBy("file_path").orderBy("file_block_start")
+    shifts = (
+        lines.groupBy(piece)
+        .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
+        .select(*piece, (F.sum("lines").over(so_far) - F.col("last_id")).alias("shift"))
+    )
+    line_no = (F.col("id") + F.col("shift")).alias("line_no")
+    return lines.join(shifts, piece).select("file_name", line_no, "line")
 
 
 def companies(lines: DataFrame) -> DataFrame:
