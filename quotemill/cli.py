@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from quotemill import catalog
-from quotemill.dataset import Dataset
+from quotemill.dataset import FORMATS, Dataset
 from quotemill.functions.dates import as_utc
 from quotemill.ingest.backfill import backfill
 from quotemill.ingest.daily import ingest
@@ -151,7 +151,7 @@ def _warehouse(options: Namespace) -> Warehouse:
 
 
 def _landing(options: Namespace) -> Dataset:
-    return Dataset(build_session(), options.landing)
+    return Dataset(build_session(), options.landing, options.format)
 
 
 def _moment(text: str) -> datetime:
@@ -175,6 +175,7 @@ def _parser() -> ArgumentParser:
         "--name": {"default": "quotemill", "help": "the prefix of the catalog namespaces"},
         "--history": {"help": "a folder of earlier raw tables, which are read in place"},
         "--landing": {"required": True, "help": "the folder of vendor bars and tracked tickers"},
+        "--format": {"choices": FORMATS, "default": "parquet", "help": "of the landed files"},
         "--at": {"type": _moment, "default": datetime.now(UTC), "help": "ISO time; default: now"},
         "--benchmark": {"type": _benchmark, "action": "append", "metavar": "COLUMN_PREFIX=TICKER"},
         "--csv": {"required": True, "help": "a CSV file, or a folder of them"},
@@ -185,19 +186,20 @@ def _parser() -> ArgumentParser:
         "query": {"choices": catalog.named_queries(), "metavar": "QUERY"},
     }
     warehouse = ("--warehouse", "--name", "--history")
+    landing = ("--landing", "--format")
     commands = {
-        _ingest: (*warehouse, "--landing", "--at"),
-        _backfill: (*warehouse, "--landing", "--at"),
+        _ingest: (*warehouse, *landing, "--at"),
+        _backfill: (*warehouse, *landing, "--at"),
         _seed: (*warehouse, "--csv"),
         _build: (*warehouse, "--at", "--benchmark"),
         _test: warehouse,
         _freshness: (*warehouse, "--at"),
-        _refresh: (*warehouse, "--landing", "--at", "--benchmark"),
+        _refresh: (*warehouse, *landing, "--at", "--benchmark"),
         _extracts: warehouse,
         _compact: warehouse,
-        _merge: (*warehouse, "--landing"),
+        _merge: (*warehouse, *landing),
         _metrics: warehouse,
-        _land: (*warehouse, "--landing", "--every"),
+        _land: (*warehouse, *landing, "--every"),
         _follow: ("table", *warehouse, "--every"),
         _superseded: warehouse,
         _query: ("query", "--data", "--output"),

@@ -1,4 +1,4 @@
-"""A folder of input tables, each stored as ``<name>.parquet`` (one file or a folder of files)."""
+"""A folder of input tables, each stored as ``<name>.<format>`` (one file or a folder of files)."""
 
 from dataclasses import dataclass
 
@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.operators.actions import latest_actions
 from quotemill.operators.bars import latest_bars, latest_closes
 from quotemill.sources.schemas import FEEDS, INPUT_SCHEMAS, STOCKS, Feed
-from quotemill.sources.tables import as_pattern, stream_parquet
+from quotemill.sources.tables import as_pattern, file_stream
+
+# The file formats, with their reader options. A line that doesn't fit the schema fails the read,
+# since loading it as nulls would lose a bar without anyone noticing.
+FORMATS = {
+    "parquet": {},
+    "csv": {"mode": "FAILFAST", "header": True, "enforceSchema": False, "escape": '"'},
+    "json": {"mode": "FAILFAST"},
+}
 
 
 @dataclass(frozen=True)
@@ -16,15 +24,18 @@ class Dataset:
 
     spark: SparkSession
     folder: str
+    format: str = "parquet"
 
     def path(self, table: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{table}.parquet"
+        return f"{str(self.folder).rstrip('/')}/{table}.{self.format}"
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self.path(table))
+        reader = self.spark.read.schema(INPUT_SCHEMAS[table])
+        return reader.load(self.path(table), self.format, **FORMATS[self.format])
 
     def stream(self, table: str) -> DataFrame:
-        return stream_parquet(self.spark, as_pattern(self.path(table)), INPUT_SCHEMAS[table])
+        reader = file_stream(self.spark, INPUT_SCHEMAS[table])
+        return reader.load(as_pattern(self.path(table)), self.format, **FORMATS[self.format])
 
     def raw(self, feed: Feed = STOCKS) -> DataFrame:
         return self.read(feed.raw_table)

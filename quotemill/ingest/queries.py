@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotemill.dataset import Dataset
 from quotemill.defaults import RUN_TIME
 from quotemill.functions.dates import as_utc
-from quotemill.ingest import backfill, daily, requests, responses, seed
+from quotemill.ingest import backfill, daily, fetch_plan, responses, seed
 from quotemill.layers.benchmarks import BENCHMARKS
 from quotemill.operators.joins import stacked
 from quotemill.quality.bar_checks import gaps
@@ -81,7 +81,7 @@ def vendor_fetch_plan(
     data = Dataset(spark, data_dir)
     missed = gaps(data.closes(), data.closes(INDICES), calendar_ticker)
     tracked = data.read(STOCKS.tracked_table)
-    return requests.fetch_windows(data.raw(), missed, tracked, as_utc(run_time).date())
+    return fetch_plan.fetch_windows(data.raw(), missed, tracked, as_utc(run_time).date())
 
 
 def load_sector_seed(spark: SparkSession, data_dir: str) -> DataFrame:

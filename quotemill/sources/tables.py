@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from quotemill.sources.commits import CommitFolder
@@ -24,11 +25,11 @@ class ConcurrentWriteError(RuntimeError):
     """Another job changed the table between this job's read and its write."""
 
 
-def stream_parquet(spark: SparkSession, pattern: str, schema: StructType | str) -> DataFrame:
-    """Follow the Parquet files under a glob pattern, in micro-batches of bounded size."""
+def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader that follows files as they appear, in micro-batches of bounded size."""
     # By default Spark would skip a file that is a week older than the newest one it has seen.
     options = {"maxFileAge": "36500d", "maxBytesPerTrigger": MAX_MICRO_BATCH_BYTES}
-    return spark.readStream.schema(schema).options(**options).parquet(pattern)
+    return spark.readStream.schema(schema).options(**options)
 
 
 def as_pattern(path: str) -> str:
@@ -81,10 +82,11 @@ class AppendTable:
 
     def stream(self) -> DataFrame:
         """The history and then each load as it is committed; pending loads aren't matched."""
-        loads = stream_parquet(self.spark, self.folder.path_of("[^_.]*"), self.schema)
+        loads = file_stream(self.spark, self.schema).parquet(self.folder.path_of("[^_.]*"))
         if self.history is None:
             return loads
-        return stream_parquet(self.spark, as_pattern(self.history), self.schema).unionByName(loads)
+        history = file_stream(self.spark, self.schema).parquet(as_pattern(self.history))
+        return history.unionByName(loads)
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)

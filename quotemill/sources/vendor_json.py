@@ -22,11 +22,12 @@ _INTEGER = r"\A[+-]?\d+\z"
 
 def parsed_responses(responses: DataFrame) -> DataFrame:
     """Add ``bars``, null unless the response is usable, and ``reason``, which then says why not."""
-    # from_json stops after the first value and overlooks whatever follows it. As the only element
-    # of an array, the body has to be well-formed up to its last character.
-    in_array = F.concat(F.lit("["), F.col("body"), F.lit(",null]"))
+    # from_json stops after the first value and overlooks whatever follows it. So the body is put
+    # into an array, whose closing marker is reached only if the body is well-formed to its end.
+    marker = F.xxhash64("body").cast("string")
+    in_array = F.concat(F.lit("["), F.col("body"), F.lit(","), marker, F.lit("]"))
     values = F.from_json(in_array, "array<string>", _STRICT_JSON)
-    is_one_object = F.col("body").rlike(r"\A\s*\{") & (F.size(values) == 2)
+    is_one_object = F.col("body").rlike(r"\A\s*\{") & (F.get(values, 1) == marker)
     bars = F.from_json("body", ANSWER_SCHEMA, _STRICT_JSON)["bars"]
     succeeded = F.col("http_status") == HTTPStatus.OK.value
     reason = first_label_that_applies(

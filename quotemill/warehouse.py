@@ -18,8 +18,8 @@ from quotemill.sources.tables import AppendTable, KeyedTable, SnapshotTable, sup
 class Warehouse:
     """Tables lie in ``<root>/<layer>/<table>`` and are listed as ``<name>_<layer>.<table>``.
 
-    With a ``history``, the raw tables begin with that dataset's raw rows, which are read in place
-    and never changed.
+    With a ``history``, the raw tables begin with the raw rows of that Parquet dataset, which are
+    read in place and never changed.
     """
 
     spark: SparkSession
