@@ -6,12 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.session import checkpointed
+from quotemill.session import broadcast_limit, checkpointed
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# What a row takes up in a hash table beyond its own values.
+_ROW_OVERHEAD_BYTES = 64
 
-_BYTES_PER_BROADCAST_ROW = 64
-_HOT_KEY_SHARE = 0.001
+_HOT_KEYS = 1000
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
@@ -19,10 +19,14 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def fits_broadcast(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure the frame, generously, in one pass."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_BROADCAST_ROW
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure the frame in one pass, generously, against the session's broadcast threshold.
+
+    Spark's own choice rests on estimates, or is made only after the other side has been shuffled.
+    """
+    limit = broadcast_limit(frame.sparkSession)
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    return limit > 0 and (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -31,26 +35,22 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
-def join_lookup(
-    facts: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str = "inner",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
+def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Inner or left join of facts, whose keys may be very uneven, to one lookup row per key.
 
-    The lookup is measured first and broadcast if it is small. Otherwise the frequent keys, of
-    which there are at most a thousand, get just their lookup rows by broadcast, and only the
-    remaining facts are shuffled.
+    The lookup is measured first and broadcast if it is small. Otherwise only the rows of the
+    thousand most frequent keys are broadcast, and the remaining facts are shuffled. No key among
+    those can have more than a thousandth of the facts.
     """
-    if fits_broadcast(lookup, max_broadcast_bytes):
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
 
-    frequent = facts.dropna(subset=key).freqItems([key], _HOT_KEY_SHARE).first()[0]
-    is_hot = F.col(key).isNull() | F.col(key).isin(frequent)
-    hot = facts.where(is_hot).join(F.broadcast(lookup.where(F.col(key).isin(frequent))), key, how)
-    return hot.unionByName(facts.where(~is_hot).join(lookup.hint("merge"), key, how))
+    counts = facts.dropna(subset=key).groupBy(key).count()
+    hot_keys = [row[key] for row in counts.orderBy(F.desc("count")).take(_HOT_KEYS)]
+    is_hot = F.col(key).isin(hot_keys)
+    stays = F.col(key).isNull() | is_hot
+    in_place = facts.where(stays).join(F.broadcast(lookup.where(is_hot)), key, how)
+    return in_place.unionByName(facts.where(~stays).join(lookup.hint("merge"), key, how))
 
 
 def join_as_of(

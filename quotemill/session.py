@@ -1,5 +1,6 @@
 """Spark sessions, and the shared folder that checkpoints and trial runs write to."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -32,6 +33,13 @@ def build_session(
     return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative where it is turned off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """A folder that every executor can reach and that outlives any one of them.
 

@@ -28,6 +28,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def large_spark(spark):
+    """A session in which no table counts as small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.operators.components import component_roots
-from quotemill.operators.joins import join_as_of, join_lookup
+from quotemill.operators.joins import fits_broadcast, join_as_of, join_lookup
 from quotemill.operators.ranking import medians, with_position, with_rank
 from tests.compare import assert_same_rows
 from tests.rows import column, weekday
@@ -49,14 +49,21 @@ def test_positions_follow_code_point_order(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_lookup_too_large_to_broadcast_gives_the_rows_of_a_plain_join(spark, how):
+def test_lookup_too_large_to_broadcast_gives_the_rows_of_a_plain_join(large_spark, how):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 50 != 1, F.col("id"))
-    facts = spark.range(9000).select(key.alias("key"), "id")
-    lookup = spark.range(1, 9000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    facts = large_spark.range(9000).select(key.alias("key"), "id")
+    lookup = large_spark.range(1, 9000, 2).selectExpr("id AS key", "-id AS value")
 
-    joined = join_lookup(facts, lookup, "key", how, max_broadcast_bytes=1000)
+    assert_same_rows(join_lookup(facts, lookup, "key", how), facts.join(lookup, "key", how))
 
-    assert_same_rows(joined, facts.join(lookup, "key", how))
+
+@pytest.mark.parametrize(
+    ("threshold", "fits"), [("-1", False), ("5000", False), ("5k", False), ("1MB", True)]
+)
+def test_a_side_is_measured_against_the_threshold_of_the_session(spark, threshold, fits):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert fits_broadcast(session.range(10).selectExpr("repeat('x', 1000) AS name")) == fits
 
 
 def test_as_of_join_carries_values_forward_but_never_back(spark):

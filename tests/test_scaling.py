@@ -14,19 +14,18 @@ from quotemill.layers.summary import summary_of_closes
 from quotemill.operators.bars import latest_closes
 from quotemill.operators.rolling import with_rolling_metrics
 from quotemill.sources.schemas import INDICES
+from tests.compare import assert_same_rows
 from tests.rows import FIRST_DAY
 
 QUERIES = catalog.named_queries()
 
 
 @pytest.fixture
-def large(spark):
-    """A session that plans as if no table were small enough to broadcast unasked."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    return session
+def large(large_spark):
+    """A session whose plans are final, and are shown in full, before they run."""
+    large_spark.conf.set("spark.sql.adaptive.enabled", "false")
+    large_spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    return large_spark
 
 
 @pytest.fixture
@@ -89,6 +88,22 @@ def test_the_daily_mart_reads_prices_once_and_broadcasts_only_dates(large, sampl
     assert not re.search("NestedLoop|Cartesian", plan)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "load_daily_prices",
+        "incremental_metrics_refresh",
+        "correlation_clusters",
+        "sector_suggestions",
+        "bad_bar_scores",
+        "stream_land_vendor_bars",
+        "stream_drawdown_alerts",
+    ],
+)
+def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, large_spark, odd_dir, name):
+    assert_same_rows(QUERIES[name](large_spark, odd_dir), QUERIES[name](spark, odd_dir))
+
+
 def test_copies_of_one_bar_are_combined_before_they_are_shuffled(large):
     tasks, rows = 8, 90_000
     raw = large.range(rows, numPartitions=tasks).select(
