@@ -23,6 +23,13 @@ def declared_data_tests(
     return expectations.run_tests(_built(Dataset(spark, data_dir), year))
 
 
+def data_test_failures_by_ticker(
+    spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR
+) -> DataFrame:
+    """Build every layer, and name the tickers behind each failing data test."""
+    return expectations.failing_tickers(_built(Dataset(spark, data_dir), year))
+
+
 def weekday_refresh(
     spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:

@@ -38,23 +38,37 @@ def run_tests(
     relations: Mapping[str, DataFrame], tests: Mapping[str, Expectations] = DECLARED_TESTS
 ) -> DataFrame:
     """One row per test with its number of ``failures`` and its ``status``."""
-    results = stacked(
-        outcome.select(F.lit(relation).alias("relation"), F.inline("outcomes"))
+    status = F.when(F.col("failures") == 0, "pass").otherwise("fail")
+    return _failure_counts(relations, tests, groups=[]).withColumn("status", status)
+
+
+def failing_tickers(
+    relations: Mapping[str, DataFrame], tests: Mapping[str, Expectations] = DECLARED_TESTS
+) -> DataFrame:
+    """Where to look when a test fails: one row per test and ticker with ``failures``."""
+    return _failure_counts(relations, tests, groups=["ticker"]).where(F.col("failures") > 0)
+
+
+def _failure_counts(
+    relations: Mapping[str, DataFrame], tests: Mapping[str, Expectations], groups: list[str]
+) -> DataFrame:
+    return stacked(
+        outcome.select(F.lit(relation).alias("relation"), *groups, F.inline("outcomes"))
         for relation, expected in tests.items()
-        for outcome in _outcomes(relations[relation], expected)
+        for outcome in _outcomes(relations[relation], expected, groups)
     )
-    return results.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
-def _outcomes(rows: DataFrame, expected: Expectations) -> Iterable[DataFrame]:
+def _outcomes(rows: DataFrame, expected: Expectations, groups: list[str]) -> Iterable[DataFrame]:
     """All row-by-row tests of a relation share one scan; each uniqueness test needs a grouping."""
     row_tests = [_outcome(name, "not_null", F.isnull(name)) for name in expected.not_null]
     row_tests += [_outcome(name, "positive", F.col(name) <= 0) for name in expected.positive]
     if row_tests:
-        yield rows.agg(F.array(*row_tests).alias("outcomes"))
+        yield rows.groupBy(groups).agg(F.array(*row_tests).alias("outcomes"))
     for name in expected.unique:
-        counts = rows.where(F.isnotnull(name)).groupBy(name).agg(F.count("*").alias("_rows"))
-        yield counts.agg(F.array(_outcome(name, "unique", F.col("_rows") > 1)).alias("outcomes"))
+        copies = rows.where(F.isnotnull(name)).groupBy(*groups, F.col(name).alias("_value")).count()
+        is_repeated = _outcome(name, "unique", F.col("count") > 1)
+        yield copies.groupBy(groups).agg(F.array(is_repeated).alias("outcomes"))
 
 
 def _outcome(column: str, test: str, fails: Column) -> Column:
