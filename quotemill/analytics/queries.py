@@ -1,103 +1,103 @@
-"""Named queries for return and risk analysis, over a folder of input tables."""
+"""Named queries for return and risk analysis, over the input tables."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.analytics import backtests, growth, market, ratios, relative, risk
-from quotemill.dataset import Dataset
+from quotemill.dataset import Dataset, Tables
 from quotemill.defaults import AS_OF_DAY, CURRENT_YEAR
 from quotemill.layers.summary import summary_of_closes
 from quotemill.operators.rolling import with_rolling_metrics
 from quotemill.sources.schemas import INDICES
 
 
-def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_adjusted_closes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every close restated for the splits that came after it."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     return growth.adjusted_closes(data.closes(), data.actions())
 
 
 def split_adjusted_summary(
-    spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR
+    spark: SparkSession, tables: Tables, *, year: int = CURRENT_YEAR
 ) -> DataFrame:
     """The summary mart's figures from restated closes, so that no split looks like a crash."""
-    closes = split_adjusted_closes(spark, data_dir).withColumnRenamed("adjusted_close", "close")
-    return summary_of_closes(closes, Dataset(spark, data_dir).sectors(), year)
+    closes = split_adjusted_closes(spark, tables).withColumnRenamed("adjusted_close", "close")
+    return summary_of_closes(closes, Dataset.of(spark, tables).sectors(), year)
 
 
 def risk_adjusted_returns(
-    spark: SparkSession, data_dir: str, *, risk_free_pct: float = 0.0
+    spark: SparkSession, tables: Tables, *, risk_free_pct: float = 0.0
 ) -> DataFrame:
     """Each stock's Sharpe, Sortino and Calmar ratio, from its total returns."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     return ratios.reward_to_risk(data.closes(), data.actions(), risk_free_pct)
 
 
-def total_return_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_return_by_ticker(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each stock's growth with splits and reinvested dividends."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     return growth.total_returns(data.closes(), data.actions())
 
 
 def calendar_period_returns(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF_DAY
+    spark: SparkSession, tables: Tables, *, as_of: date = AS_OF_DAY
 ) -> DataFrame:
     """Each stock's returns over calendar periods that end on one shared day."""
-    return growth.calendar_returns(Dataset(spark, data_dir).raw(), as_of)
+    return growth.calendar_returns(Dataset.of(spark, tables).raw(), as_of)
 
 
-def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def drawdown_episodes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every fall of a stock below its all-time high, with its depth and recovery."""
-    return risk.underwater_episodes(Dataset(spark, data_dir).closes())
+    return risk.underwater_episodes(Dataset.of(spark, tables).closes())
 
 
-def historical_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def historical_value_at_risk(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each stock's one-day value at risk and expected shortfall."""
-    return risk.value_at_risk(Dataset(spark, data_dir).closes())
+    return risk.value_at_risk(Dataset.of(spark, tables).closes())
 
 
-def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_at_risk_backtest(spark: SparkSession, tables: Tables) -> DataFrame:
     """How often each stock lost more than its 30-day volatility had led one to expect."""
-    return backtests.loss_limit_breaches(Dataset(spark, data_dir).closes())
+    return backtests.loss_limit_breaches(Dataset.of(spark, tables).closes())
 
 
 def ewma_volatility(
-    spark: SparkSession, data_dir: str, *, decay: float = risk.EWMA_DECAY
+    spark: SparkSession, tables: Tables, *, decay: float = risk.EWMA_DECAY
 ) -> DataFrame:
     """Exponentially weighted volatility per stock and day."""
-    return risk.weighted_volatility(Dataset(spark, data_dir).closes(), decay)
+    return risk.weighted_volatility(Dataset.of(spark, tables).closes(), decay)
 
 
-def relative_strength_vs_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def relative_strength_vs_index(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each stock's performance against both benchmarks, day by day."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     return relative.relative_strength(data.closes(), data.closes(INDICES))
 
 
-def beta_to_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+def beta_to_benchmarks(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each stock's beta, alpha, correlation and tracking error against both benchmarks."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     return relative.betas(data.closes(), data.closes(INDICES))
 
 
-def crossover_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def crossover_forward_returns(spark: SparkSession, tables: Tables) -> DataFrame:
     """How stocks did a week, a month and a quarter after golden and death crosses."""
-    return backtests.forward_returns(Dataset(spark, data_dir).closes())
+    return backtests.forward_returns(Dataset.of(spark, tables).closes())
 
 
-def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_breadth(spark: SparkSession, tables: Tables) -> DataFrame:
     """Advancers, decliners, new highs and deep drawdowns per trading day."""
-    return market.breadth(with_rolling_metrics(Dataset(spark, data_dir).closes()))
+    return market.breadth(with_rolling_metrics(Dataset.of(spark, tables).closes()))
 
 
-def sector_daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_daily_index(spark: SparkSession, tables: Tables) -> DataFrame:
     """An equal-weighted daily index for every sector."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     return market.sector_indices(data.closes(), data.sectors())
 
 
-def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_return_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """The approximate tails and median of each sector's daily returns."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     return market.return_quantiles(data.closes(), data.sectors())

@@ -1,6 +1,6 @@
 """The named queries, and the SQL that states what each of them must return.
 
-A query is a public function ``(spark, data_dir)`` in a package's ``queries`` module. Its statement
+A query is a public function ``(spark, tables)`` in a package's ``queries`` module. Its statement
 in DuckDB's SQL lies beside it as ``sql/<name>.sql``. The statements are written for plainness and
 never run in a job: they are the exact definitions that the tests hold the queries to. A statement
 may use others as tables by listing them in a line ``-- needs: a, b``.

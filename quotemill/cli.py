@@ -7,23 +7,27 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 from quotemill import catalog
-from quotemill.dataset import FORMATS, Dataset
+from quotemill.dataset import Dataset
 from quotemill.functions.dates import as_utc
 from quotemill.ingest.backfill import backfill
 from quotemill.ingest.daily import ingest
+from quotemill.ingest.responses import load_responses
 from quotemill.ingest.seed import load_sectors
 from quotemill.layers.benchmarks import BENCHMARKS
-from quotemill.maintenance.current import compact, merge_vendor_batch
+from quotemill.maintenance.current import compact, compacted, merge_vendor_batch
 from quotemill.maintenance.metrics import metrics_table, refresh_metrics
 from quotemill.plans.build import attach, build, inventory
 from quotemill.plans.extracts import publish_extracts
 from quotemill.plans.refresh import refresh
 from quotemill.quality.expectations import run_tests
 from quotemill.quality.freshness import table_freshness
+from quotemill.quality.raw_audits import quarantine_rejected_rows
 from quotemill.session import build_session
+from quotemill.sources.files import FORMATS
 from quotemill.sources.schemas import STOCKS
 from quotemill.sources.sector_csv import read_lines
 from quotemill.streaming.alerts import DrawdownAlerts
@@ -57,6 +61,11 @@ def _backfill(options: Namespace) -> None:
     backfill(_warehouse(options).raw(STOCKS), *_landing(options).offer(), options.at)
 
 
+def _responses(options: Namespace) -> None:
+    """Rebuild the second vendor's bars from its stored JSON answers."""
+    load_responses(_landing(options).read("vendor_responses"), _warehouse(options))
+
+
 def _seed(options: Namespace) -> None:
     """Replace the company list with the one in CSV files."""
     warehouse = _warehouse(options)
@@ -86,6 +95,11 @@ def _freshness(options: Namespace) -> int:
     return int(any(age.status == "error" for age in ages))
 
 
+def _rejects(options: Namespace) -> None:
+    """Quarantine the raw rows that staging removes."""
+    quarantine_rejected_rows(_warehouse(options))
+
+
 def _refresh(options: Namespace) -> None:
     """Do the weekday's work: ingest, check freshness, build and test."""
     benchmarks = dict(options.benchmark or BENCHMARKS)
@@ -99,7 +113,7 @@ def _extracts(options: Namespace) -> None:
 
 def _compact(options: Namespace) -> None:
     """Store one current bar per stock and day."""
-    compact(_warehouse(options))
+    compact(_warehouse(options), options.buckets)
 
 
 def _merge(options: Namespace) -> None:
@@ -130,8 +144,13 @@ def _superseded(options: Namespace) -> None:
 
 
 def _query(options: Namespace) -> None:
-    """Run a named query over a folder of input tables."""
-    rows = catalog.named_queries()[options.query](build_session(), options.data)
+    """Run a named query over a folder of input tables, or over a warehouse."""
+    tables = Dataset(build_session(), options.data, options.format)
+    if options.warehouse:
+        warehouse = _warehouse(options)
+        bars = compacted(warehouse, options.buckets) if options.buckets else None
+        tables = replace(warehouse.as_dataset(tables), current_bars=bars)
+    rows = catalog.named_queries()[options.query](tables.spark, tables)
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -180,6 +199,7 @@ def _parser() -> ArgumentParser:
         "--benchmark": {"type": _benchmark, "action": "append", "metavar": "COLUMN_PREFIX=TICKER"},
         "--csv": {"required": True, "help": "a CSV file, or a folder of them"},
         "--every": {"type": _seconds, "help": "keep running, a batch every so many seconds"},
+        "--buckets": {"type": int, "help": "keep the current bars in so many buckets by ticker"},
         "--data": {"required": True, "help": "the folder of input tables"},
         "--output": {"help": "a new folder for the whole result; default: show the first rows"},
         "table": {"choices": _LIVE_TABLES},
@@ -190,19 +210,21 @@ def _parser() -> ArgumentParser:
     commands = {
         _ingest: (*warehouse, *landing, "--at"),
         _backfill: (*warehouse, *landing, "--at"),
+        _responses: (*warehouse, *landing),
         _seed: (*warehouse, "--csv"),
         _build: (*warehouse, "--at", "--benchmark"),
         _test: warehouse,
         _freshness: (*warehouse, "--at"),
+        _rejects: warehouse,
         _refresh: (*warehouse, *landing, "--at", "--benchmark"),
         _extracts: warehouse,
-        _compact: warehouse,
+        _compact: (*warehouse, "--buckets"),
         _merge: (*warehouse, *landing),
         _metrics: warehouse,
         _land: (*warehouse, *landing, "--every"),
         _follow: ("table", *warehouse, "--every"),
         _superseded: warehouse,
-        _query: ("query", "--data", "--output"),
+        _query: ("query", "--data", "--format", "--output", *warehouse, "--buckets"),
         _queries: (),
     }
     parser = ArgumentParser(prog="quotemill", description=__doc__)
@@ -212,5 +234,7 @@ def _parser() -> ArgumentParser:
         subparser = subparsers.add_parser(command.__name__[1:], help=summary, description=summary)
         subparser.set_defaults(command=command)
         for name in names:
-            subparser.add_argument(name, **arguments[name])
+            argument = subparser.add_argument(name, **arguments[name])
+            if command is _query and name == "--warehouse":
+                argument.required = False
     return parser

@@ -1,11 +1,11 @@
-"""Named queries for the dashboard, over a folder of input tables."""
+"""Named queries for the dashboard, over the input tables."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.dashboard import charts, overview, rankings
-from quotemill.dataset import Dataset
+from quotemill.dataset import Dataset, Tables
 from quotemill.defaults import CURRENT_YEAR, REBASE_DAY, SELECTED_TICKER
 from quotemill.layers.performance import BENCHMARK_ROW, STOCK_ROW
 from quotemill.layers.summary import summary_of_closes
@@ -14,65 +14,65 @@ from quotemill.operators.series import with_returns
 from quotemill.sources.schemas import INDICES
 
 
-def top_movers_by_day(spark: SparkSession, data_dir: str, *, places: int = 5) -> DataFrame:
+def top_movers_by_day(spark: SparkSession, tables: Tables, *, places: int = 5) -> DataFrame:
     """The biggest gainers and losers of every trading day."""
-    return rankings.top_movers(with_returns(Dataset(spark, data_dir).closes()), places)
+    return rankings.top_movers(with_returns(Dataset.of(spark, tables).closes()), places)
 
 
-def max_drawdown_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_drawdown_ranking(spark: SparkSession, tables: Tables) -> DataFrame:
     """All stocks ranked by their worst fall from the 52-week high."""
-    return rankings.drawdown_ranking(with_rolling_metrics(Dataset(spark, data_dir).closes()))
+    return rankings.drawdown_ranking(with_rolling_metrics(Dataset.of(spark, tables).closes()))
 
 
 def period_return_ranking(
-    spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR
+    spark: SparkSession, tables: Tables, *, year: int = CURRENT_YEAR
 ) -> DataFrame:
     """All stocks ranked by recent return, overall and within their sector."""
-    return rankings.return_ranking(_summary(Dataset(spark, data_dir), year))
+    return rankings.return_ranking(_summary(Dataset.of(spark, tables), year))
 
 
-def monthly_volatility_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_volatility_heatmap(spark: SparkSession, tables: Tables) -> DataFrame:
     """The mean 30-day volatility of every stock in every month."""
-    return charts.volatility_heatmap(with_rolling_metrics(Dataset(spark, data_dir).closes()))
+    return charts.volatility_heatmap(with_rolling_metrics(Dataset.of(spark, tables).closes()))
 
 
 def ticker_deep_dive(
-    spark: SparkSession, data_dir: str, *, ticker: str = SELECTED_TICKER
+    spark: SparkSession, tables: Tables, *, ticker: str = SELECTED_TICKER
 ) -> DataFrame:
     """One stock's daily candles, moving averages and crossovers."""
-    return charts.deep_dive(Dataset(spark, data_dir).bars(), ticker)
+    return charts.deep_dive(Dataset.of(spark, tables).bars(), ticker)
 
 
-def weekly_monthly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_monthly_candles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every stock's weekly and monthly candles."""
-    return charts.candles(Dataset(spark, data_dir).bars())
+    return charts.candles(Dataset.of(spark, tables).bars())
 
 
-def volume_range_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_range_spikes(spark: SparkSession, tables: Tables) -> DataFrame:
     """The days on which a stock had both unusual volume and an unusually wide range."""
-    return charts.activity_spikes(Dataset(spark, data_dir).bars())
+    return charts.activity_spikes(Dataset.of(spark, tables).bars())
 
 
-def common_date_rebase(spark: SparkSession, data_dir: str, *, day: date = REBASE_DAY) -> DataFrame:
+def common_date_rebase(spark: SparkSession, tables: Tables, *, day: date = REBASE_DAY) -> DataFrame:
     """All stocks and indices as lines that start from 100 on one shared day."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     stocks = charts.lines_from_day(data.closes(), day, STOCK_ROW)
     return stocks.unionByName(charts.lines_from_day(data.closes(INDICES), day, BENCHMARK_ROW))
 
 
-def risk_return_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_return_scatter(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every stock's quadrant on the risk and return chart."""
-    return overview.quadrants(_summary(Dataset(spark, data_dir)))
+    return overview.quadrants(_summary(Dataset.of(spark, tables)))
 
 
-def kpi_tiles(spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR) -> DataFrame:
+def kpi_tiles(spark: SparkSession, tables: Tables, *, year: int = CURRENT_YEAR) -> DataFrame:
     """The headline figures over all stocks, in one row."""
-    return overview.headline_figures(_summary(Dataset(spark, data_dir), year))
+    return overview.headline_figures(_summary(Dataset.of(spark, tables), year))
 
 
-def sector_risk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_risk_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
     """Risk and return per industry, per sector and for the whole market."""
-    return overview.risk_rollup(_summary(Dataset(spark, data_dir)))
+    return overview.risk_rollup(_summary(Dataset.of(spark, tables)))
 
 
 def _summary(data: Dataset, year: int = CURRENT_YEAR) -> DataFrame:

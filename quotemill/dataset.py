@@ -1,41 +1,45 @@
-"""A folder of input tables, each stored as ``<name>.<format>`` (one file or a folder of files)."""
+"""The input tables that a job or a query reads."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quotemill.operators.actions import latest_actions
-from quotemill.operators.bars import latest_bars, latest_closes
+from quotemill.operators.bars import BAR_KEY, CLOSE_PRECEDENCE, latest_bars, latest_closes
+from quotemill.sources.files import read_files, stream_files
 from quotemill.sources.schemas import FEEDS, INPUT_SCHEMAS, STOCKS, Feed
-from quotemill.sources.tables import as_pattern, file_stream
-
-# The file formats, with their reader options. A line that doesn't fit the schema fails the read,
-# since loading it as nulls would lose a bar without anyone noticing.
-FORMATS = {
-    "parquet": {},
-    "csv": {"mode": "FAILFAST", "header": True, "enforceSchema": False, "escape": '"'},
-    "json": {"mode": "FAILFAST"},
-}
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads the input tables with their declared schemas, and the bars that most jobs start at."""
+    """Reads the input tables with their declared schemas, and the bars that most jobs start at.
+
+    A table lies in ``folder`` as ``<name>.<format>``, one file or a folder of files, unless
+    ``elsewhere`` lists Parquet paths for it. ``current_bars`` are stock bars that have been
+    compacted before; without them, the bars are worked out from the raw rows.
+    """
 
     spark: SparkSession
     folder: str
     format: str = "parquet"
+    elsewhere: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    current_bars: DataFrame | None = None
+
+    @classmethod
+    def of(cls, spark: SparkSession, tables: "Tables") -> "Dataset":
+        return tables if isinstance(tables, cls) else cls(spark, tables)
 
-    def path(self, table: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{table}.{self.format}"
+    def paths(self, table: str) -> Sequence[str]:
+        in_folder = f"{str(self.folder).rstrip('/')}/{table}.{self.format}"
+        return self.elsewhere.get(table, [in_folder])
 
     def read(self, table: str) -> DataFrame:
-        reader = self.spark.read.schema(INPUT_SCHEMAS[table])
-        return reader.load(self.path(table), self.format, **FORMATS[self.format])
+        return read_files(self.spark, *self._files(table))
 
     def stream(self, table: str) -> DataFrame:
-        reader = file_stream(self.spark, INPUT_SCHEMAS[table])
-        return reader.load(as_pattern(self.path(table)), self.format, **FORMATS[self.format])
+        return stream_files(self.spark, *self._files(table))
 
     def raw(self, feed: Feed = STOCKS) -> DataFrame:
         return self.read(feed.raw_table)
@@ -51,10 +55,25 @@ class Dataset:
         return self.read("sectors")
 
     def actions(self) -> DataFrame:
+        """One row per split or dividend."""
         return latest_actions(self.read("vendor_actions"))
 
     def closes(self, feed: Feed = STOCKS) -> DataFrame:
+        """One close per ticker and day."""
+        if feed is STOCKS and self.current_bars is not None:
+            return self.current_bars.select(*BAR_KEY, *CLOSE_PRECEDENCE)
         return latest_closes(self.raw(feed), feed)
 
     def bars(self, feed: Feed = STOCKS, named: bool = False) -> DataFrame:
+        """One whole bar per ticker and day."""
+        if feed is STOCKS and self.current_bars is not None:
+            return self.current_bars if named else self.current_bars.drop(feed.name_column)
         return latest_bars(self.raw(feed), feed, named)
+
+    def _files(self, table: str) -> tuple[Sequence[str], StructType, str]:
+        file_format = "parquet" if table in self.elsewhere else self.format
+        return self.paths(table), StructType.fromDDL(INPUT_SCHEMAS[table]), file_format
+
+
+# What a named query reads: a folder of Parquet tables, or any dataset.
+Tables = str | Dataset

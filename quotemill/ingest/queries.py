@@ -1,6 +1,6 @@
-"""Named queries that run a load on a working copy of a folder's tables and return its outcome.
+"""Named queries that run a load on a working copy of the input tables and return its outcome.
 
-The folder itself is only read, so these double as dry runs of the scheduled loads.
+The inputs are only read, so these double as dry runs of the scheduled loads.
 """
 
 from dataclasses import replace
@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.dataset import Dataset
+from quotemill.dataset import Dataset, Tables
 from quotemill.defaults import RUN_TIME
 from quotemill.functions.dates import as_utc
 from quotemill.ingest import backfill, daily, fetch_plan, responses, seed
@@ -21,38 +21,38 @@ from quotemill.warehouse import Warehouse
 
 
 def load_daily_prices(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME
+    spark: SparkSession, tables: Tables, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The stock rows that the daily load appends."""
-    data, warehouse = _trial(spark, data_dir)
+    data, warehouse = _trial(spark, tables)
     daily.load_feed(data, warehouse, STOCKS, run_time)
     return warehouse.raw(STOCKS).appended()
 
 
 def load_benchmark_prices(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME
+    spark: SparkSession, tables: Tables, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The index rows that the daily load appends."""
-    data, warehouse = _trial(spark, data_dir)
+    data, warehouse = _trial(spark, tables)
     daily.load_feed(data, warehouse, INDICES, run_time)
     return warehouse.raw(INDICES).appended()
 
 
 def first_load_history(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME
+    spark: SparkSession, tables: Tables, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The raw stock table that a first load creates, with two years of history."""
-    data, warehouse = _trial(spark, data_dir)
+    data, warehouse = _trial(spark, tables)
     empty_warehouse = replace(warehouse, history=None)
     daily.load_feed(data, empty_warehouse, STOCKS, run_time)
     return empty_warehouse.raw(STOCKS).read()
 
 
 def ingest_both_tables(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME, runs: int = 2
+    spark: SparkSession, tables: Tables, *, run_time: datetime = RUN_TIME, runs: int = 2
 ) -> DataFrame:
     """The loader's reports over repeated runs, of which only the first finds anything to do."""
-    data, warehouse = _trial(spark, data_dir)
+    data, warehouse = _trial(spark, tables)
     report_rows = []
     for run_number in range(1, runs + 1):
         for feed, report in zip(FEEDS, daily.ingest(data, warehouse, run_time), strict=True):
@@ -61,10 +61,10 @@ def ingest_both_tables(
 
 
 def backfill_missing_bars(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME
+    spark: SparkSession, tables: Tables, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The rows that a backfill appends for failed days and newly tracked stocks."""
-    data, warehouse = _trial(spark, data_dir)
+    data, warehouse = _trial(spark, tables)
     table = warehouse.raw(STOCKS)
     backfill.backfill(table, *data.offer(), run_time)
     return table.appended()
@@ -72,32 +72,32 @@ def backfill_missing_bars(
 
 def vendor_fetch_plan(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     *,
     run_time: datetime = RUN_TIME,
     calendar_ticker: str = BENCHMARKS["home_index"],
 ) -> DataFrame:
     """The date ranges to request for each tracked stock: new days, gaps or a whole history."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     missed = gaps(data.closes(), data.closes(INDICES), calendar_ticker)
     tracked = data.read(STOCKS.tracked_table)
     return fetch_plan.fetch_windows(data.raw(), missed, tracked, as_utc(run_time).date())
 
 
-def load_sector_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_sector_seed(spark: SparkSession, tables: Tables) -> DataFrame:
     """The seed table after loading the company list's CSV lines."""
-    data, warehouse = _trial(spark, data_dir)
+    data, warehouse = _trial(spark, tables)
     return seed.load_sectors(data.read("sector_csv_lines"), warehouse)
 
 
-def load_json_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_json_responses(spark: SparkSession, tables: Tables) -> DataFrame:
     """The daily bars in the second vendor's JSON answers."""
-    data, warehouse = _trial(spark, data_dir)
+    data, warehouse = _trial(spark, tables)
     return responses.load_responses(data.read("vendor_responses"), warehouse)
 
 
-def _trial(spark: SparkSession, data_dir: str) -> tuple[Dataset, Warehouse]:
-    data = Dataset(spark, data_dir)
+def _trial(spark: SparkSession, tables: Tables) -> tuple[Dataset, Warehouse]:
+    data = Dataset.of(spark, tables)
     return data, Warehouse.working_copy(data)
 
 

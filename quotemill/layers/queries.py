@@ -1,4 +1,4 @@
-"""Named queries for the relations of each layer, over a folder of input tables.
+"""Named queries for the relations of each layer, over the input tables.
 
 Staging and intermediate relations are also left in the session as ``<layer>_<name>`` views. Marts
 are written to ``warehouse_dir``, or to a fresh trial folder.
@@ -6,7 +6,7 @@ are written to ``warehouse_dir``, or to a fresh trial folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.dataset import Dataset
+from quotemill.dataset import Dataset, Tables
 from quotemill.defaults import CURRENT_YEAR
 from quotemill.layers import benchmarks, intermediate, performance, staging, summary
 from quotemill.operators.bars import with_price_names
@@ -16,65 +16,65 @@ from quotemill.sources.schemas import INDICES, STOCKS
 from quotemill.warehouse import Warehouse
 
 
-def stage_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_daily_prices(spark: SparkSession, tables: Tables) -> DataFrame:
     """The raw stock rows that have four sound prices, with clean text and decimal prices."""
-    rows = staging.staged(Dataset(spark, data_dir).raw(STOCKS), STOCKS)
+    rows = staging.staged(Dataset.of(spark, tables).raw(STOCKS), STOCKS)
     return _as_session_view(rows, "staging_daily_prices")
 
 
-def stage_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_benchmarks(spark: SparkSession, tables: Tables) -> DataFrame:
     """The raw index rows that have a positive close, with clean text and decimal prices."""
-    rows = staging.staged(Dataset(spark, data_dir).raw(INDICES), INDICES)
+    rows = staging.staged(Dataset.of(spark, tables).raw(INDICES), INDICES)
     return _as_session_view(rows, "staging_benchmarks")
 
 
-def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_returns(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each bar's simple and log return against the stock's previous bar."""
-    returns = with_returns(Dataset(spark, data_dir).bars(named=True))
+    returns = with_returns(Dataset.of(spark, tables).bars(named=True))
     rows = intermediate.view_rows("daily_returns", returns)
     return _as_session_view(rows, "intermediate_daily_returns")
 
 
-def rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_metrics(spark: SparkSession, tables: Tables) -> DataFrame:
     """Volatility, moving averages, 52-week high and drawdown per stock and day."""
-    metrics = with_rolling_metrics(Dataset(spark, data_dir).bars(named=True))
+    metrics = with_rolling_metrics(Dataset.of(spark, tables).bars(named=True))
     rows = intermediate.view_rows("rolling_metrics", metrics)
     return _as_session_view(rows, "intermediate_rolling_metrics")
 
 
-def crossover_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def crossover_signals(spark: SparkSession, tables: Tables) -> DataFrame:
     """The days on which a stock's 30-day average crosses its 90-day average."""
-    crossings = with_crossovers(with_rolling_metrics(Dataset(spark, data_dir).closes()))
+    crossings = with_crossovers(with_rolling_metrics(Dataset.of(spark, tables).closes()))
     signals = with_price_names(crossings.dropna(subset="signal"))
     return signals.select("ticker", "date", "signal", "close_price", "sma_30d", "sma_90d")
 
 
-def benchmark_levels_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_levels_by_date(spark: SparkSession, tables: Tables) -> DataFrame:
     """The home and world index per date, as levels and rebased to the first benchmark date."""
-    return benchmarks.benchmark_levels(Dataset(spark, data_dir).raw(INDICES))
+    return benchmarks.benchmark_levels(Dataset.of(spark, tables).raw(INDICES))
 
 
-def rebased_comparison_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebased_comparison_series(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every stock and index as a line that starts from 100 at its own first close."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     return performance.comparison_series(data.closes(), data.closes(INDICES))
 
 
-def price_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_endpoints(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each stock's first and last close, and its compound annual growth."""
-    return summary.endpoints(Dataset(spark, data_dir).closes())
+    return summary.endpoints(Dataset.of(spark, tables).closes())
 
 
-def period_returns(spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR) -> DataFrame:
+def period_returns(spark: SparkSession, tables: Tables, *, year: int = CURRENT_YEAR) -> DataFrame:
     """Each stock's return over its last 21 and 63 bars, and since its first close of the year."""
-    return summary.recent_returns(Dataset(spark, data_dir).closes(), year)
+    return summary.recent_returns(Dataset.of(spark, tables).closes(), year)
 
 
 def stock_performance(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, tables: Tables, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the daily mart of prices, trend, risk and benchmark comparison."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     mart = performance.performance_mart(
         performance.with_stock_columns(with_rolling_metrics(data.bars()), data.sectors()),
         data.bars(INDICES, named=True),
@@ -86,13 +86,13 @@ def stock_performance(
 
 def risk_return_summary(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     *,
     year: int = CURRENT_YEAR,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild the summary mart of growth, risk and recent returns per stock."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     mart = summary.summary_of_closes(data.closes(), data.sectors(), year)
     warehouse = Warehouse.working_copy(data, warehouse_dir)
     return warehouse.publish_table("marts", "risk_return_summary", mart)

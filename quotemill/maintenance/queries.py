@@ -1,32 +1,32 @@
-"""Named queries that maintain a table in a working copy of a folder's tables, and return it."""
+"""Named queries that maintain a table in a working copy of the input tables, and return it."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.dataset import Dataset
+from quotemill.dataset import Dataset, Tables
 from quotemill.defaults import KNOWN_AT, METRICS_CUTOFFS
 from quotemill.maintenance import current, metrics, revisions
 from quotemill.warehouse import Warehouse
 
 
-def current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_bars(spark: SparkSession, tables: Tables) -> DataFrame:
     """Compact the raw table into one current bar per stock and day."""
-    return current.compact(Warehouse.working_copy(Dataset(spark, data_dir)))
+    return current.compact(Warehouse.working_copy(Dataset.of(spark, tables)))
 
 
-def upsert_vendor_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_vendor_corrections(spark: SparkSession, tables: Tables) -> DataFrame:
     """The current bars after merging in the vendor's new days and corrections."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     return current.merge_vendor_batch(Warehouse.working_copy(data), *data.offer())
 
 
 def incremental_metrics_refresh(
-    spark: SparkSession, data_dir: str, *, cutoffs: Sequence[datetime] = METRICS_CUTOFFS
+    spark: SparkSession, tables: Tables, *, cutoffs: Sequence[datetime] = METRICS_CUTOFFS
 ) -> DataFrame:
     """The stored rolling metrics after a refresh at each cutoff, and a last one for the rest."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     table = metrics.metrics_table(Warehouse.working_copy(data))
     for until in (*cutoffs, None):
         metrics.refresh_metrics(table, data.raw(), until)
@@ -34,7 +34,7 @@ def incremental_metrics_refresh(
 
 
 def closes_as_known_then(
-    spark: SparkSession, data_dir: str, *, known_at: datetime = KNOWN_AT
+    spark: SparkSession, tables: Tables, *, known_at: datetime = KNOWN_AT
 ) -> DataFrame:
     """The closes as known at a past moment, and which came late or were corrected since."""
-    return revisions.revised_closes(Dataset(spark, data_dir).raw(), known_at)
+    return revisions.revised_closes(Dataset.of(spark, tables).raw(), known_at)

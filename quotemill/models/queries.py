@@ -1,9 +1,9 @@
-"""Named queries that fit a model to a folder of input tables."""
+"""Named queries that fit a model to the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.dataset import Dataset
+from quotemill.dataset import Dataset, Tables
 from quotemill.defaults import CURRENT_YEAR
 from quotemill.layers.benchmarks import BENCHMARKS
 from quotemill.models import (
@@ -19,56 +19,56 @@ from quotemill.models import (
 from quotemill.sources.schemas import INDICES
 
 
-def peer_correlations(spark: SparkSession, data_dir: str, *, places: int = 3) -> DataFrame:
+def peer_correlations(spark: SparkSession, tables: Tables, *, places: int = 3) -> DataFrame:
     """For each stock, the peers in its sector and country that move most like it."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     return correlations.closest_peers(data.closes(), data.sectors(), places)
 
 
-def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_clusters(spark: SparkSession, tables: Tables) -> DataFrame:
     """The groups of a country's stocks that move together and so diversify little."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     return correlations.linked_clusters(data.closes(), data.sectors())
 
 
-def common_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+def common_factor_loadings(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each stock's exposure to the one factor that explains most of its country's moves."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     return factors.factor_loadings(data.closes(), data.sectors())
 
 
-def approx_similar_tickers(spark: SparkSession, data_dir: str, *, places: int = 5) -> DataFrame:
+def approx_similar_tickers(spark: SparkSession, tables: Tables, *, places: int = 5) -> DataFrame:
     """For each stock, about the most similar stocks anywhere in the market."""
-    return similarity.nearest_neighbors(Dataset(spark, data_dir).closes(), places)
+    return similarity.nearest_neighbors(Dataset.of(spark, tables).closes(), places)
 
 
-def risk_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_profile_clusters(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each stock's risk profile, one of four learned from volatility, drawdown and growth."""
-    return profiles.risk_profiles(Dataset(spark, data_dir).closes())
+    return profiles.risk_profiles(Dataset.of(spark, tables).closes())
 
 
 def volatility_forecast(
-    spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR
+    spark: SparkSession, tables: Tables, *, year: int = CURRENT_YEAR
 ) -> DataFrame:
     """Month-end forecasts of each stock's coming volatility, beside what came true."""
-    return forecast.volatility_forecasts(Dataset(spark, data_dir).closes(), year)
+    return forecast.volatility_forecasts(Dataset.of(spark, tables).closes(), year)
 
 
-def sector_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_suggestions(spark: SparkSession, tables: Tables) -> DataFrame:
     """A sector for each stock, learned from price moves, for those that the list misses."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     return sector_classifier.suggest_sectors(data.closes(), data.sectors())
 
 
-def garch_volatility_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def garch_volatility_fit(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each stock's GARCH(1,1) parameters and its volatility for the next day."""
-    return garch.garch_fits(Dataset(spark, data_dir).closes())
+    return garch.garch_fits(Dataset.of(spark, tables).closes())
 
 
 def bad_bar_scores(
-    spark: SparkSession, data_dir: str, *, market_ticker: str = BENCHMARKS["home_index"]
+    spark: SparkSession, tables: Tables, *, market_ticker: str = BENCHMARKS["home_index"]
 ) -> DataFrame:
     """A score for every bar of how likely it is a vendor's error."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     market = data.closes(INDICES).where(F.col("ticker") == market_ticker)
     return anomalies.bar_scores(data.raw(), data.actions(), data.sectors(), market)

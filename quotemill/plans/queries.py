@@ -1,40 +1,40 @@
-"""Named queries that run a whole job on a working copy of a folder's tables."""
+"""Named queries that run a whole job on a working copy of the input tables."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.dataset import Dataset
+from quotemill.dataset import Dataset, Tables
 from quotemill.defaults import CURRENT_YEAR, RUN_TIME
 from quotemill.plans import build, refresh
 from quotemill.quality import expectations
 from quotemill.warehouse import Warehouse
 
 
-def build_all_layers(spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR) -> DataFrame:
+def build_all_layers(spark: SparkSession, tables: Tables, *, year: int = CURRENT_YEAR) -> DataFrame:
     """Build the seed, staging, intermediate and mart layers, and list what each relation holds."""
-    return build.inventory(_built(Dataset(spark, data_dir), year))
+    return build.inventory(_built(Dataset.of(spark, tables), year))
 
 
 def declared_data_tests(
-    spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR
+    spark: SparkSession, tables: Tables, *, year: int = CURRENT_YEAR
 ) -> DataFrame:
     """Build every layer, and count the failures of each declared data test."""
-    return expectations.run_tests(_built(Dataset(spark, data_dir), year))
+    return expectations.run_tests(_built(Dataset.of(spark, tables), year))
 
 
 def data_test_failures_by_ticker(
-    spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR
+    spark: SparkSession, tables: Tables, *, year: int = CURRENT_YEAR
 ) -> DataFrame:
     """Build every layer, and name the tickers behind each failing data test."""
-    return expectations.failing_tickers(_built(Dataset(spark, data_dir), year))
+    return expectations.failing_tickers(_built(Dataset.of(spark, tables), year))
 
 
 def weekday_refresh(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME
+    spark: SparkSession, tables: Tables, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The summary mart after the scheduled job has loaded, rebuilt and tested everything."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     report = refresh.refresh(data, Warehouse.working_copy(data), run_time, data.sectors())
     return report.relations["risk_return_summary"]
 

@@ -1,11 +1,11 @@
-"""Named queries that check a folder of input tables."""
+"""Named queries that check the input tables."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.dataset import Dataset
+from quotemill.dataset import Dataset, Tables
 from quotemill.defaults import FRESHNESS_CHECKS
 from quotemill.layers.benchmarks import BENCHMARKS
 from quotemill.quality import bar_checks, coverage, freshness, raw_audits, sketches, vendor_audits
@@ -14,83 +14,83 @@ from quotemill.warehouse import Warehouse
 
 
 def source_freshness(
-    spark: SparkSession, data_dir: str, *, checks: Sequence[datetime] = FRESHNESS_CHECKS
+    spark: SparkSession, tables: Tables, *, checks: Sequence[datetime] = FRESHNESS_CHECKS
 ) -> DataFrame:
     """The age of each raw table's newest row: a warning after three days, an error after seven."""
-    return freshness.table_freshness(Dataset(spark, data_dir).raw_tables(), checks)
+    return freshness.table_freshness(Dataset.of(spark, tables).raw_tables(), checks)
 
 
 def stale_tickers(
-    spark: SparkSession, data_dir: str, *, checked_at: datetime = FRESHNESS_CHECKS[0]
+    spark: SparkSession, tables: Tables, *, checked_at: datetime = FRESHNESS_CHECKS[0]
 ) -> DataFrame:
     """The freshness of each tracked stock."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     return freshness.ticker_freshness(data.raw(), data.read("tracked_stocks"), checked_at)
 
 
-def rejected_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_price_rows(spark: SparkSession, tables: Tables) -> DataFrame:
     """Quarantine the raw rows that staging removes, each with its reason."""
-    return raw_audits.quarantine_rejected_rows(Warehouse.working_copy(Dataset(spark, data_dir)))
+    return raw_audits.quarantine_rejected_rows(Warehouse.working_copy(Dataset.of(spark, tables)))
 
 
-def duplicate_bar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_bar_keys(spark: SparkSession, tables: Tables) -> DataFrame:
     """The tickers and dates that a raw table holds more than once."""
-    raw = Dataset(spark, data_dir).raw_tables()
+    raw = Dataset.of(spark, tables).raw_tables()
     return raw_audits.for_each_table(raw_audits.repeated_keys, raw)
 
 
-def load_audit_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_audit_by_day(spark: SparkSession, tables: Tables) -> DataFrame:
     """What each day's loading stored, and how much of it was new, repeated or late."""
-    raw = Dataset(spark, data_dir).raw_tables()
+    raw = Dataset.of(spark, tables).raw_tables()
     return raw_audits.for_each_table(lambda rows, _: raw_audits.daily_load_counts(rows), raw)
 
 
 def missing_trading_days(
-    spark: SparkSession, data_dir: str, *, calendar_ticker: str = BENCHMARKS["home_index"]
+    spark: SparkSession, tables: Tables, *, calendar_ticker: str = BENCHMARKS["home_index"]
 ) -> DataFrame:
     """The stretches of trading days on which a stock has no usable bar."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     return bar_checks.gaps(data.closes(), data.closes(INDICES), calendar_ticker)
 
 
-def ohlc_consistency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def ohlc_consistency_violations(spark: SparkSession, tables: Tables) -> DataFrame:
     """The bars that can't be true, such as a high below the low."""
-    return bar_checks.impossible_bars(Dataset(spark, data_dir).bars())
+    return bar_checks.impossible_bars(Dataset.of(spark, tables).bars())
 
 
-def flat_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def flat_price_runs(spark: SparkSession, tables: Tables) -> DataFrame:
     """Halts and frozen quotes: five or more bars in a row with the same close."""
-    return bar_checks.flat_runs(Dataset(spark, data_dir).bars())
+    return bar_checks.flat_runs(Dataset.of(spark, tables).bars())
 
 
-def price_jump_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_jump_causes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Extreme one-day jumps, with splits told apart from bad ticks."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     return bar_checks.price_jumps(data.closes(), data.actions())
 
 
-def sector_seed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_seed_coverage(spark: SparkSession, tables: Tables) -> DataFrame:
     """The tickers that the company list misses, repeats, leaves incomplete or lists in vain."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     return coverage.seed_problems(data.raw(), data.sectors())
 
 
-def vendor_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_reconciliation(spark: SparkSession, tables: Tables) -> DataFrame:
     """The second vendor's closes against the stored ones, stock by stock."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, tables)
     return vendor_audits.reconciliation(data.read("vendor_responses"), data.closes())
 
 
-def fetch_retry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_retry_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """How the attempts to fetch each stock from the second vendor ended."""
-    return vendor_audits.fetch_outcomes(Dataset(spark, data_dir).read("vendor_responses"))
+    return vendor_audits.fetch_outcomes(Dataset.of(spark, tables).read("vendor_responses"))
 
 
-def approx_active_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_tickers(spark: SparkSession, tables: Tables) -> DataFrame:
     """About how many stocks had prices in each month, each year and overall."""
-    return sketches.active_tickers(Dataset(spark, data_dir).raw())
+    return sketches.active_tickers(Dataset.of(spark, tables).raw())
 
 
-def approx_runaway_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_runaway_tickers(spark: SparkSession, tables: Tables) -> DataFrame:
     """The tickers that flood the raw table through polling or reloading."""
-    return sketches.runaway_tickers(Dataset(spark, data_dir).raw())
+    return sketches.runaway_tickers(Dataset.of(spark, tables).raw())

@@ -1,9 +1,20 @@
 """All-or-nothing Parquet writes."""
 
 import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.sources.files import file_system, hadoop_path
+
+# Writes rows to a path that doesn't exist yet.
+Writer = Callable[[DataFrame, str], None]
+
+
+def write_parquet(rows: DataFrame, path: str) -> None:
+    rows.write.parquet(path)
+
 
 class CommitFolder:
     """A folder of named Parquet subfolders, each of which appears whole or not at all.
@@ -15,14 +26,17 @@ class CommitFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        folder = self._hadoop_path(path)
-        self._files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path = self._files.makeQualified(folder).toString()
+        self._hadoop_path = partial(hadoop_path, spark)
+        self._files = file_system(spark, path)
+        self.path = self._files.makeQualified(self._hadoop_path(path)).toString()
 
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def pattern(self) -> str:
+        """A glob that matches the published commits."""
+        return self.path_of("[^_.]*")
+
     def create(self) -> None:
         """Make the folder if it is missing, for readers that can't start on a missing path."""
         self._files.mkdirs(self._hadoop_path(self.path))
@@ -44,12 +58,12 @@ class CommitFolder:
     def subfolders(self) -> list["CommitFolder"]:
         return [CommitFolder(self._spark, self.path_of(name)) for name in self.names()]
 
-    def commit(self, rows: DataFrame, name: str) -> bool:
+    def commit(self, rows: DataFrame, name: str, write: Writer = write_parquet) -> bool:
         """Publish ``rows`` as ``name``; if that name is taken, change nothing and return False."""
         if self.has(name):
             return False
         pending = f"_pending-{uuid.uuid4().hex}"
-        rows.write.parquet(self.path_of(pending))
+        write(rows, self.path_of(pending))
         return self._publish(pending, name)
 
     def _publish(self, pending: str, name: str) -> bool:

@@ -9,12 +9,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from quotemill.sources.commits import CommitFolder
-
-MAX_MICRO_BATCH_BYTES = 1024**4
+from quotemill.sources.commits import CommitFolder, Writer, write_parquet
+from quotemill.sources.files import no_rows, read_files, stream_files
 
 # A versioned commit holds either changes or, with this suffix, a full copy of its table.
 _FULL = "-full"
@@ -25,37 +23,19 @@ class ConcurrentWriteError(RuntimeError):
     """Another job changed the table between this job's read and its write."""
 
 
-def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
-    """A reader that follows files as they appear, in micro-batches of bounded size."""
-    # By default Spark would skip a file that is a week older than the newest one it has seen.
-    options = {"maxFileAge": "36500d", "maxBytesPerTrigger": MAX_MICRO_BATCH_BYTES}
-    return spark.readStream.schema(schema).options(**options)
-
-
-def as_pattern(path: str) -> str:
-    """A glob that matches just ``path``. A stream takes a single file only in this form."""
-    parent, slash, name = path.rpartition("/")
-    return f"{parent}{slash}{{{name}}}"
-
-
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and with its types."""
     return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(nulls).limit(0)
-
-
 class AppendTable:
     """An append-only table: one commit per load, after an optional history that is only read.
 
-    Naming an existing table as ``history`` gives a working copy of it without copying a byte.
+    The paths of an existing table as ``history`` give a working copy without copying a byte.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, history: str | None = None
+        self, spark: SparkSession, path: str, schema: str, history: Sequence[str] = ()
     ) -> None:
         self.spark = spark
         self.folder = CommitFolder(spark, path)
@@ -70,26 +50,22 @@ class AppendTable:
         """The rows of all loads, without the history. A table never written to has none."""
         if not self.folder.exists():
             return no_rows(self.spark, self.schema)
-        return self._scan(self.folder.path)
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
     def read(self) -> DataFrame:
-        if self.history is None:
-            return self.appended()
-        return self._scan(self.history).unionByName(self.appended())
+        return read_files(self.spark, self.history, self.schema).unionByName(self.appended())
 
     def read_load(self, load_name: str) -> DataFrame:
-        return self._scan(self.folder.path_of(load_name))
+        return read_files(self.spark, [self.folder.path_of(load_name)], self.schema)
 
     def stream(self) -> DataFrame:
-        """The history and then each load as it is committed; pending loads aren't matched."""
-        loads = file_stream(self.spark, self.schema).parquet(self.folder.path_of("[^_.]*"))
-        if self.history is None:
-            return loads
-        history = file_stream(self.spark, self.schema).parquet(as_pattern(self.history))
-        return history.unionByName(loads)
+        """The history, and each load as it is committed."""
+        return stream_files(self.spark, [*self.history, self.folder.pattern()], self.schema)
 
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)
+    def paths(self) -> list[str]:
+        """Where the table's rows are, for use as the ``history`` of a working copy."""
+        return [*self.history, self.folder.pattern()] if self.folder.names() else [*self.history]
 
 
 class SnapshotTable:
@@ -100,11 +76,11 @@ class SnapshotTable:
         self.folder = CommitFolder(spark, path)
         self.schema = schema
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, write: Writer = write_parquet) -> DataFrame:
         """Store ``rows`` as the table's new content and return them as read back."""
         names = self.folder.names()
         name = _commit_name(_version_of(names[-1]) + 1 if names else 0) + _FULL
-        if not self.folder.commit(rows, name):
+        if not self.folder.commit(rows, name, write):
             raise ConcurrentWriteError(self.folder.path)
         return self.spark.read.schema(rows.schema).parquet(self.folder.path_of(name))
 

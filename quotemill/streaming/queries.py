@@ -1,10 +1,10 @@
-"""Named queries that run a streaming job over a folder's tables and return its table at the end."""
+"""Named queries that run a streaming job over the input tables and return its table at the end."""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.dataset import Dataset
+from quotemill.dataset import Dataset, Tables
 from quotemill.streaming.alerts import DrawdownAlerts
 from quotemill.streaming.benchmark_join import BenchmarkJoin
 from quotemill.streaming.boards import QuoteBoard, RiskBoard
@@ -13,41 +13,41 @@ from quotemill.streaming.monitors import HourlyLoadMonitor, LoadRuns
 from quotemill.warehouse import Warehouse
 
 
-def stream_land_vendor_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_land_vendor_bars(spark: SparkSession, tables: Tables) -> DataFrame:
     """A new raw stock table, filled from the vendor's files as a stream."""
-    empty_warehouse = replace(_trial(spark, data_dir), history=None)
-    return VendorLanding(empty_warehouse, Dataset(spark, data_dir)).catch_up()
+    empty_warehouse = replace(_trial(spark, tables), history=None)
+    return VendorLanding(empty_warehouse, Dataset.of(spark, tables)).catch_up()
 
 
-def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_quote(spark: SparkSession, tables: Tables) -> DataFrame:
     """The live board of each stock's newest close and daily return."""
-    return QuoteBoard(_trial(spark, data_dir)).catch_up()
+    return QuoteBoard(_trial(spark, tables)).catch_up()
 
 
-def stream_rolling_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rolling_risk(spark: SparkSession, tables: Tables) -> DataFrame:
     """The live board of each stock's volatility, moving averages and drawdown."""
-    return RiskBoard(_trial(spark, data_dir)).catch_up()
+    return RiskBoard(_trial(spark, tables)).catch_up()
 
 
-def stream_drawdown_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drawdown_alerts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The standing alerts for falls of more than 20 percent below the 52-week high."""
-    return DrawdownAlerts(_trial(spark, data_dir)).catch_up()
+    return DrawdownAlerts(_trial(spark, tables)).catch_up()
 
 
-def stream_join_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_join_benchmark(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every close with the index levels of its day, joined as both arrive."""
-    return BenchmarkJoin(_trial(spark, data_dir)).catch_up()
+    return BenchmarkJoin(_trial(spark, tables)).catch_up()
 
 
-def stream_hourly_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_load_monitor(spark: SparkSession, tables: Tables) -> DataFrame:
     """The rows stored, rejected and late in each hour."""
-    return HourlyLoadMonitor(_trial(spark, data_dir)).catch_up()
+    return HourlyLoadMonitor(_trial(spark, tables)).catch_up()
 
 
-def stream_load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_sessions(spark: SparkSession, tables: Tables) -> DataFrame:
     """When the loader ran and what each run stored."""
-    return LoadRuns(_trial(spark, data_dir)).catch_up()
+    return LoadRuns(_trial(spark, tables)).catch_up()
 
 
-def _trial(spark: SparkSession, data_dir: str) -> Warehouse:
-    return Warehouse.working_copy(Dataset(spark, data_dir))
+def _trial(spark: SparkSession, tables: Tables) -> Warehouse:
+    return Warehouse.working_copy(Dataset.of(spark, tables))

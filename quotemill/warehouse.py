@@ -2,14 +2,16 @@
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotemill.dataset import Dataset
+from quotemill.operators.bars import BAR_KEY
 from quotemill.session import scratch_folder
-from quotemill.sources.commits import CommitFolder
+from quotemill.sources.commits import CommitFolder, write_parquet
 from quotemill.sources.schemas import FEEDS, Feed
 from quotemill.sources.tables import AppendTable, KeyedTable, SnapshotTable, superseded
 
@@ -39,12 +41,20 @@ class Warehouse:
         return "/".join((str(self.root).rstrip("/"), *parts))
 
     def raw(self, feed: Feed) -> AppendTable:
-        history = self.history.path(feed.raw_table) if self.history else None
+        history = self.history.paths(feed.raw_table) if self.history else ()
         return AppendTable(self.spark, self.path("raw", feed.raw_table), feed.raw_schema, history)
 
     def raw_tables(self) -> dict[Feed, DataFrame]:
         return {feed: self.raw(feed).read() for feed in FEEDS}
 
+    def as_dataset(self, landing: Dataset) -> Dataset:
+        """For named queries: this warehouse's raw tables and company list, and the landed rest."""
+        stored = {feed.raw_table: self.raw(feed).paths() for feed in FEEDS}
+        seed = self.snapshot("seed", "sectors")
+        if seed.folder.names():
+            stored["sectors"] = [seed.location()]
+        return replace(landing, elsewhere=stored)
+
     def snapshot(self, layer: str, table: str, schema: str | None = None) -> SnapshotTable:
         return SnapshotTable(self.spark, self.path(layer, table), schema)
 
@@ -58,19 +68,24 @@ class Warehouse:
         """A published table or view, as SQL users see it."""
         return self.spark.table(self.identifier(layer, relation))
 
-    def publish_table(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table, point the catalog at the new snapshot and return it as read back."""
+    def publish_table(
+        self, layer: str, table: str, rows: DataFrame, buckets: int | None = None
+    ) -> DataFrame:
+        """Replace a table, point the catalog at the new snapshot and return it as read back.
+
+        With ``buckets``, bars are stored by ticker and read as already partitioned that way.
+        """
         snapshot = self.snapshot(layer, table)
-        stored = snapshot.replace(rows)
-        self._list_table(layer, table, stored.schema, snapshot.location())
-        return stored
+        write = partial(self._write_buckets, layer, buckets) if buckets else write_parquet
+        stored = snapshot.replace(rows, write)
+        self._list_table(layer, table, stored.schema, snapshot.location(), buckets)
+        return self.relation(layer, table)
 
-    def attach_table(self, layer: str, table: str) -> DataFrame:
+    def attach_table(self, layer: str, table: str, buckets: int | None = None) -> DataFrame:
         """Point the catalog at a table that an earlier run has stored, and return it."""
         snapshot = self.snapshot(layer, table)
-        stored = snapshot.read()
-        self._list_table(layer, table, stored.schema, snapshot.location())
-        return stored
+        self._list_table(layer, table, snapshot.read().schema, snapshot.location(), buckets)
+        return self.relation(layer, table)
 
     def publish_view(self, layer: str, view: str, query: str) -> None:
         self._create_namespace(layer)
@@ -78,15 +93,13 @@ class Warehouse:
 
     def publish_raw(self, feed: Feed) -> str:
         """List a raw table, history included, in the catalog, and return its identifier."""
-        table = self.raw(feed)
+        table, loads = self.raw(feed), f"{feed.raw_table}_loads"
         table.folder.create()
-        locations = {f"{feed.raw_table}_loads": table.folder.path}
-        if table.history:
-            locations[f"{feed.raw_table}_history"] = table.history
-        for part, location in locations.items():
-            self._list_table("raw", part, table.schema, location)
-        parts = [f"SELECT * FROM {self.identifier('raw', part)}" for part in locations]
-        self.publish_view("raw", feed.raw_table, " UNION ALL ".join(parts))
+        self._list_table("raw", loads, table.schema, table.folder.path)
+        parts = [self.identifier("raw", loads), *[f"parquet.`{path}`" for path in table.history]]
+        columns = ", ".join(table.schema.names)
+        selects = [f"SELECT {columns} FROM {part}" for part in parts]
+        self.publish_view("raw", feed.raw_table, " UNION ALL ".join(selects))
         return self.identifier("raw", feed.raw_table)
 
     def superseded_paths(self) -> list[str]:
@@ -98,7 +111,17 @@ class Warehouse:
         tables = [table for layer in layers for table in layer.subfolders()]
         return [path for table in tables for path in superseded(table)]
 
-    def _list_table(self, layer: str, table: str, schema: StructType, path: str) -> None:
+    def _write_buckets(self, layer: str, buckets: int, rows: DataFrame, path: str) -> None:
+        """Spark writes buckets only for a listed table. Dropping it again leaves the files."""
+        self._create_namespace(layer)
+        scaffold = self.identifier(layer, f"writing_{uuid.uuid4().hex}")
+        writer = rows.repartition(buckets, "ticker").write.bucketBy(buckets, "ticker")
+        writer.sortBy(*BAR_KEY).saveAsTable(scaffold, "parquet", path=path)
+        self.spark.sql(f"DROP TABLE {scaffold}")
+
+    def _list_table(
+        self, layer: str, table: str, schema: StructType, path: str, buckets: int | None = None
+    ) -> None:
         self._create_namespace(layer)
         catalog, identifier = self.spark.catalog, self.identifier(layer, table)
         if catalog.tableExists(identifier):
@@ -107,8 +130,11 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {identifier} SET {self._location(path)}")
             catalog.refreshTable(identifier)
         else:
-            source = f"USING parquet OPTIONS (recursiveFileLookup true) {self._location(path)}"
-            self.spark.sql(f"CREATE TABLE {identifier} ({schema.toDDL()}) {source}")
+            layout = f"CLUSTERED BY (ticker) INTO {buckets} BUCKETS" if buckets else ""
+            self.spark.sql(
+                f"CREATE TABLE {identifier} ({schema.toNullable().toDDL()}) USING parquet "
+                f"OPTIONS (recursiveFileLookup true) {layout} {self._location(path)}"
+            )
 
     def _create_namespace(self, layer: str) -> None:
         location = self._location(self.path(layer))

@@ -47,6 +47,18 @@ def test_streams_land_files_and_follow_the_raw_table(warehouse, landing, run):
     assert column(warehouse.relation("curated", "current_bars"), "close") == [10, 11, 12, 13]
 
 
+@pytest.mark.parametrize("source", [[], ["--buckets", "3"]])
+def test_a_named_query_reads_what_a_warehouse_has_loaded(spark, landing, run, tmp_path, source):
+    output = str(tmp_path / "result")
+    run("seed", "--csv", f"{landing}/sectors.csv")
+    run("ingest", "--landing", landing, "--at", "2024-01-03T17:00")
+    run("compact", "--buckets", "3", "--name", f"earlier_{len(source)}")
+
+    run("query", "risk_return_summary", "--data", landing, "--output", output, *source)
+
+    assert spark.read.parquet(output).select("sector", "last_close").collect() == [("Energy", 12)]
+
+
 def test_a_named_query_is_written_to_a_folder(spark, odd_dir, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "source_freshness", "--data", odd_dir, "--output", output]) == 0

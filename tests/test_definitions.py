@@ -3,6 +3,7 @@
 import pytest
 
 from quotemill import catalog
+from quotemill.dataset import Dataset
 from tests.compare import assert_same_rows, run_sql
 
 QUERIES = catalog.named_queries()
@@ -33,5 +34,37 @@ def test_session_time_zone_changes_no_result(spark, odd_dir, name):
     assert_same_rows(result, run_sql(odd_dir, catalog.defining_sql(name)))
 
 
+@pytest.fixture(scope="module")
+def partitioned_dirs(spark, odd_dir, tmp_path_factory) -> tuple[str, str]:
+    """The last days of the raw tables, stored flat and stored with a folder per year and date."""
+    flat, partitioned = (str(tmp_path_factory.mktemp(name)) for name in ("flat", "partitioned"))
+    data = Dataset(spark, odd_dir)
+    for folder, columns in {flat: [], partitioned: ["year", "date"]}.items():
+        data.sectors().write.parquet(f"{folder}/sectors.parquet")
+        for feed, rows in data.raw_tables().items():
+            recent = rows.where("date > '2025-08-20' OR date IS NULL")
+            recent = recent.selectExpr("*", "year(date) AS year") if columns else recent
+            recent.write.parquet(f"{folder}/{feed.raw_table}.parquet", partitionBy=columns)
+    return flat, partitioned
+
+
+@pytest.mark.parametrize("name", ["current_bars", "build_all_layers", "stream_join_benchmark"])
+def test_raw_tables_may_be_partitioned(spark, partitioned_dirs, name):
+    flat, partitioned = partitioned_dirs
+    assert_same_rows(QUERIES[name](spark, partitioned), run_sql(flat, catalog.defining_sql(name)))
+
+
+@pytest.mark.parametrize("name", ["daily_returns", "build_all_layers", "stream_load_sessions"])
+def test_queries_read_a_warehouse_as_they_read_a_folder(spark, warehouse, odd_dir, empty_dir, name):
+    data = Dataset(spark, odd_dir)
+    warehouse.publish_table("seed", "sectors", data.sectors())
+    for feed, rows in data.raw_tables().items():
+        warehouse.raw(feed).append(rows, "everything")
+
+    result = QUERIES[name](spark, warehouse.as_dataset(Dataset(spark, empty_dir)))
+
+    assert_same_rows(result, run_sql(odd_dir, catalog.defining_sql(name)))
+
+
 def test_every_query_says_what_it_does():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []

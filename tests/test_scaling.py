@@ -1,6 +1,7 @@
 """Properties of the plans that small data doesn't need and large data can't do without."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,14 +12,31 @@ from quotemill.dataset import Dataset
 from quotemill.layers.benchmarks import benchmark_levels
 from quotemill.layers.performance import performance_mart, with_stock_columns
 from quotemill.layers.summary import summary_of_closes
+from quotemill.maintenance.current import compact
 from quotemill.operators.bars import latest_closes
 from quotemill.operators.rolling import with_rolling_metrics
 from quotemill.sources.schemas import INDICES
-from tests.compare import assert_same_rows
+from quotemill.warehouse import Warehouse
+from tests.compare import assert_same_rows, run_sql
 from tests.rows import FIRST_DAY
 
 QUERIES = catalog.named_queries()
 
+# Queries that look at each stock by itself.
+PER_STOCK = [
+    "daily_returns",
+    "rolling_metrics",
+    "crossover_signals",
+    "period_returns",
+    "monthly_volatility_heatmap",
+    "weekly_monthly_candles",
+    "volume_range_spikes",
+    "flat_price_runs",
+    "drawdown_episodes",
+    "ewma_volatility",
+    "historical_value_at_risk",
+]
+
 
 @pytest.fixture
 def large(large_spark):
@@ -47,22 +65,7 @@ def test_staging_is_one_scan_with_its_filters_pushed_down(large, sample_dir, pla
     assert "GreaterThan(close,0.0)" in plan
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "daily_returns",
-        "rolling_metrics",
-        "crossover_signals",
-        "period_returns",
-        "monthly_volatility_heatmap",
-        "weekly_monthly_candles",
-        "volume_range_spikes",
-        "flat_price_runs",
-        "drawdown_episodes",
-        "ewma_volatility",
-        "historical_value_at_risk",
-    ],
-)
+@pytest.mark.parametrize("name", PER_STOCK)
 def test_bars_move_once_to_lose_repeats_and_once_by_ticker(large, sample_dir, plan_of, name):
     plan = plan_of(QUERIES[name](large, sample_dir))
     assert shuffle_keys(plan) == ["ticker", "ticker, date"]
@@ -70,6 +73,15 @@ def test_bars_move_once_to_lose_repeats_and_once_by_ticker(large, sample_dir, pl
     assert not re.search("Python|Join|SinglePartition", plan)
 
 
+def test_bucketed_bars_give_the_same_results_without_any_shuffle(spark, odd_dir, plan_of):
+    data = Dataset(spark, odd_dir)
+    bucketed = replace(data, current_bars=compact(Warehouse.working_copy(data), buckets=8))
+    for name in PER_STOCK:
+        rows = QUERIES[name](spark, bucketed)
+        assert "Exchange" not in plan_of(rows), name
+        assert_same_rows(rows, run_sql(odd_dir, catalog.defining_sql(name)))
+
+
 def test_the_summary_reads_no_names_and_moves_bars_no_more_than_that(large, sample_dir, plan_of):
     data = Dataset(large, sample_dir)
     plan = plan_of(summary_of_closes(data.closes(), data.sectors(), 2025))

@@ -35,6 +35,19 @@ def test_a_load_is_appended_once_and_a_failed_one_not_at_all(spark, tmp_path, pa
     assert content(table) == [("a", 1), ("b", 2), ("c", 3)]
 
 
+def test_a_write_that_was_never_published_is_hidden_from_streams_too(spark, tmp_path, pairs):
+    table = AppendTable(spark, str(tmp_path / "table"), SCHEMA)
+    table.append(pairs(a=1), "first")
+    pairs(b=2).write.parquet(table.folder.path_of("_pending-left-behind"))
+
+    streamed = []
+    writer = table.stream().writeStream.option("checkpointLocation", str(tmp_path / "progress"))
+    writer = writer.foreachBatch(lambda batch, _: streamed.extend(batch.collect()))
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+    assert streamed == content(table) == [("a", 1)]
+
+
 def test_a_replaced_table_stays_whole_for_old_readers_and_after_a_failure(warehouse, pairs):
     before = warehouse.publish_table("marts", "example", pairs(a=1))
     warehouse.publish_table("marts", "example", pairs(b=2))
