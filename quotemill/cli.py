@@ -19,7 +19,6 @@ from quotemill.ingest.responses import load_responses
 from quotemill.ingest.seed import load_sectors
 from quotemill.layers.benchmarks import BENCHMARKS
 from quotemill.maintenance.current import compact, compacted, merge_vendor_batch
-from quotemill.maintenance.metrics import metrics_table, refresh_metrics
 from quotemill.plans.build import attach, build, inventory
 from quotemill.plans.extracts import publish_extracts
 from quotemill.plans.refresh import refresh
@@ -34,13 +33,20 @@ from quotemill.streaming.alerts import DrawdownAlerts
 from quotemill.streaming.benchmark_join import BenchmarkJoin
 from quotemill.streaming.boards import QuoteBoard, RiskBoard
 from quotemill.streaming.landing import VendorLanding
+from quotemill.streaming.metrics import LiveMetrics
 from quotemill.streaming.monitors import HourlyLoadMonitor, LoadRuns
 from quotemill.warehouse import Warehouse
 
-_LIVE_TABLES = {
-    job.name: job
-    for job in (QuoteBoard, RiskBoard, DrawdownAlerts, BenchmarkJoin, HourlyLoadMonitor, LoadRuns)
-}
+_LIVE_JOBS = (
+    QuoteBoard,
+    RiskBoard,
+    LiveMetrics,
+    DrawdownAlerts,
+    BenchmarkJoin,
+    HourlyLoadMonitor,
+    LoadRuns,
+)
+_LIVE_TABLES = {job.name: job for job in _LIVE_JOBS}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -121,12 +127,6 @@ def _merge(options: Namespace) -> None:
     merge_vendor_batch(_warehouse(options), *_landing(options).offer())
 
 
-def _metrics(options: Namespace) -> None:
-    """Bring the stored rolling metrics up to date without a full rebuild."""
-    warehouse = _warehouse(options)
-    refresh_metrics(metrics_table(warehouse), warehouse.raw(STOCKS).read())
-
-
 def _land(options: Namespace) -> None:
     """Stream the vendor's files into the raw stock table."""
     VendorLanding(_warehouse(options), _landing(options)).start(options.every).awaitTermination()
@@ -220,7 +220,6 @@ def _parser() -> ArgumentParser:
         _extracts: warehouse,
         _compact: (*warehouse, "--buckets"),
         _merge: (*warehouse, *landing),
-        _metrics: warehouse,
         _land: (*warehouse, *landing, "--every"),
         _follow: ("table", *warehouse, "--every"),
         _superseded: warehouse,

@@ -27,8 +27,8 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MICROSECOND = timedelta(microseconds=1)
 
 
-def metrics_table(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed("curated", "rolling_metrics", _SCHEMA, BAR_KEY)
+def metrics_table(warehouse: Warehouse, layer: str = "curated") -> KeyedTable:
+    return warehouse.keyed(layer, "rolling_metrics", _SCHEMA, BAR_KEY)
 
 
 def stored_metrics(table: KeyedTable) -> DataFrame:
@@ -42,6 +42,7 @@ def refresh_metrics(table: KeyedTable, raw: DataFrame, until: datetime | None =
     The cutoff is the version of the upsert, so the rows and the record of how far they reach are
     committed together: a stopped refresh is redone, and a finished one is not. Rows must reach the
     raw table in the order of their ``ingested_at``, as the daily load and the backfill stamp them.
+    Where they may not, use the streaming job ``LiveMetrics``, which keeps its progress by file.
     """
     stamp, since = F.col("ingested_at"), table.version()
     unseen = raw if since is None else raw.where(stamp >= F.timestamp_micros(F.lit(since)))
@@ -53,12 +54,16 @@ def refresh_metrics(table: KeyedTable, raw: DataFrame, until: datetime | None =
     else:
         cutoff = (as_utc(until) - _EPOCH) // _MICROSECOND
 
-    batch = unseen.where(stamp < F.timestamp_micros(F.lit(cutoff)))
-    if since is None:
+    take_in(table, unseen.where(stamp < F.timestamp_micros(F.lit(cutoff))), cutoff)
+
+
+def take_in(table: KeyedTable, batch: DataFrame, version: int) -> None:
+    """Upsert every row that a batch of raw rows affects. The batch's bars replace stored ones."""
+    if table.version() is None:
         metrics = with_rolling_metrics(latest_bars(batch, named=True))
     else:
         metrics = _affected_metrics(_updated_histories(table.read(), batch))
-    table.upsert(metrics.withColumnRenamed("close", "close_price"), cutoff)
+    table.upsert(metrics.withColumnRenamed("close", "close_price"), version)
 
 
 def _updated_histories(stored: DataFrame, batch: DataFrame) -> DataFrame:

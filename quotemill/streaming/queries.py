@@ -9,6 +9,7 @@ from quotemill.streaming.alerts import DrawdownAlerts
 from quotemill.streaming.benchmark_join import BenchmarkJoin
 from quotemill.streaming.boards import QuoteBoard, RiskBoard
 from quotemill.streaming.landing import VendorLanding
+from quotemill.streaming.metrics import LiveMetrics
 from quotemill.streaming.monitors import HourlyLoadMonitor, LoadRuns
 from quotemill.warehouse import Warehouse
 
@@ -29,6 +30,11 @@ def stream_rolling_risk(spark: SparkSession, tables: Tables) -> DataFrame:
     return RiskBoard(_trial(spark, tables)).catch_up()
 
 
+def stream_rolling_metrics(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The rolling metrics of every stock and day, refreshed as raw rows arrive in any order."""
+    return LiveMetrics(_trial(spark, tables)).catch_up()
+
+
 def stream_drawdown_alerts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The standing alerts for falls of more than 20 percent below the 52-week high."""
     return DrawdownAlerts(_trial(spark, tables)).catch_up()
