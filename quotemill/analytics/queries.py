@@ -1,5 +1,6 @@
 """Named queries for return and risk analysis, over the input tables."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,16 +70,20 @@ def ewma_volatility(
     return risk.weighted_volatility(Dataset.of(spark, tables).closes(), decay)
 
 
-def relative_strength_vs_index(spark: SparkSession, tables: Tables) -> DataFrame:
+def relative_strength_vs_index(
+    spark: SparkSession, tables: Tables, *, index_tickers: Sequence[str] = relative.INDEX_TICKERS
+) -> DataFrame:
     """Each stock's performance against both benchmarks, day by day."""
     data = Dataset.of(spark, tables)
-    return relative.relative_strength(data.closes(), data.closes(INDICES))
+    return relative.relative_strength(data.closes(), data.closes(INDICES), index_tickers)
 
 
-def beta_to_benchmarks(spark: SparkSession, tables: Tables) -> DataFrame:
+def beta_to_benchmarks(
+    spark: SparkSession, tables: Tables, *, index_tickers: Sequence[str] = relative.INDEX_TICKERS
+) -> DataFrame:
     """Each stock's beta, alpha, correlation and tracking error against both benchmarks."""
     data = Dataset.of(spark, tables)
-    return relative.betas(data.closes(), data.closes(INDICES))
+    return relative.betas(data.closes(), data.closes(INDICES), index_tickers)
 
 
 def crossover_forward_returns(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -30,6 +30,7 @@ _NEEDS = re.compile(r"^-- needs: (.+)$", re.MULTILINE)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every named query, package by package."""
     modules = [import_module(f"quotemill.{package}.queries") for package in PACKAGES]
     return {
         name: function

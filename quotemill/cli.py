@@ -6,9 +6,9 @@ Every command that writes can be run again after a stop. The checks exit with 1
 import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from quotemill import catalog
 from quotemill.dataset import Dataset
@@ -80,8 +80,7 @@ def _seed(options: Namespace) -> None:
 
 def _build(options: Namespace) -> None:
     """Rebuild the staging, intermediate and mart layers."""
-    benchmarks = dict(options.benchmark or BENCHMARKS)
-    relations = build(_warehouse(options), options.at.year, benchmarks=benchmarks)
+    relations = build(_warehouse(options), options.at.year, benchmarks=_benchmarks(options))
     inventory(relations).show(truncate=False)
 
 
@@ -108,8 +107,7 @@ def _rejects(options: Namespace) -> None:
 
 def _refresh(options: Namespace) -> None:
     """Do the weekday's work: ingest, check freshness, build and test."""
-    benchmarks = dict(options.benchmark or BENCHMARKS)
-    refresh(_landing(options), _warehouse(options), options.at, benchmarks=benchmarks)
+    refresh(_landing(options), _warehouse(options), options.at, benchmarks=_benchmarks(options))
 
 
 def _extracts(options: Namespace) -> None:
@@ -134,7 +132,9 @@ def _land(options: Namespace) -> None:
 
 def _follow(options: Namespace) -> None:
     """Keep a live table up to date with the raw tables."""
-    _LIVE_TABLES[options.table](_warehouse(options)).start(options.every).awaitTermination()
+    job = _LIVE_TABLES[options.table]
+    choices = {"benchmarks": _benchmarks(options)} if job is BenchmarkJoin else {}
+    job(_warehouse(options), **choices).start(options.every).awaitTermination()
 
 
 def _superseded(options: Namespace) -> None:
@@ -145,12 +145,14 @@ def _superseded(options: Namespace) -> None:
 
 def _query(options: Namespace) -> None:
     """Run a named query over a folder of input tables, or over a warehouse."""
+    query = catalog.named_queries()[options.query]
+    keywords = _keywords(options.set, query.__kwdefaults__ or {})
     tables = Dataset(build_session(), options.data, options.format)
     if options.warehouse:
         warehouse = _warehouse(options)
         bars = compacted(warehouse, options.buckets) if options.buckets else None
         tables = replace(warehouse.as_dataset(tables), current_bars=bars)
-    rows = catalog.named_queries()[options.query](tables.spark, tables)
+    rows = query(tables.spark, tables, **keywords)
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -173,6 +175,10 @@ def _landing(options: Namespace) -> Dataset:
     return Dataset(build_session(), options.landing, options.format)
 
 
+def _benchmarks(options: Namespace) -> dict[str, str]:
+    return dict(options.benchmark or BENCHMARKS)
+
+
 def _moment(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
@@ -188,6 +194,26 @@ def _benchmark(text: str) -> tuple[str, str]:
     return prefix, ticker.strip().upper()
 
 
+def _keywords(settings: Sequence[str], defaults: Mapping[str, object]) -> dict[str, object]:
+    texts = {name: text for name, _, text in (setting.partition("=") for setting in settings)}
+    if not texts.keys() <= defaults.keys():
+        raise SystemExit(f"The options of this query are: {', '.join(defaults) or 'none'}.")
+    return {name: _parsed_like(defaults[name], text) for name, text in texts.items()}
+
+
+def _parsed_like(default: object, text: str) -> object:
+    match default:
+        case None:
+            return text
+        case tuple():
+            return tuple(_parsed_like(default[0], part) for part in text.split(","))
+        case dict():
+            return dict(map(_benchmark, text.split(",")))
+        case date():
+            return type(default).fromisoformat(text)
+    return type(default)(text)
+
+
 def _parser() -> ArgumentParser:
     arguments = {
         "--warehouse": {"required": True, "help": "the folder that holds the layers"},
@@ -201,6 +227,7 @@ def _parser() -> ArgumentParser:
         "--every": {"type": _seconds, "help": "keep running, a batch every so many seconds"},
         "--buckets": {"type": int, "help": "keep the current bars in so many buckets by ticker"},
         "--data": {"required": True, "help": "the folder of input tables"},
+        "--set": {"action": "append", "default": [], "metavar": "OPTION=VALUE"},
         "--output": {"help": "a new folder for the whole result; default: show the first rows"},
         "table": {"choices": _LIVE_TABLES},
         "query": {"choices": catalog.named_queries(), "metavar": "QUERY"},
@@ -221,9 +248,9 @@ def _parser() -> ArgumentParser:
         _compact: (*warehouse, "--buckets"),
         _merge: (*warehouse, *landing),
         _land: (*warehouse, *landing, "--every"),
-        _follow: ("table", *warehouse, "--every"),
+        _follow: ("table", *warehouse, "--every", "--benchmark"),
         _superseded: warehouse,
-        _query: ("query", "--data", "--format", "--output", *warehouse, "--buckets"),
+        _query: ("query", "--data", "--format", "--set", "--output", *warehouse, "--buckets"),
         _queries: (),
     }
     parser = ArgumentParser(prog="quotemill", description=__doc__)

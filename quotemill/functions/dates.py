@@ -35,6 +35,7 @@ def floor_time(instant: Column, step: timedelta) -> Column:
 
 
 def utc_date(instant: Column) -> Column:
+    """The instant's day in UTC. A cast would take it in the session's time zone."""
     day = timedelta(days=1)
     days = F.unix_micros(floor_time(instant, day)) / _in_micros(day)
     return F.date_from_unix_date(days.cast("int"))

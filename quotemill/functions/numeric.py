@@ -69,6 +69,7 @@ def rebased(value: Column, base: Column) -> Column:
 
 
 def annualized(daily_deviation: Column) -> Column:
+    """A daily standard deviation scaled to a year of independent trading days."""
     return daily_deviation * math.sqrt(TRADING_DAYS_PER_YEAR)
 
 

@@ -4,11 +4,14 @@ Staging and intermediate relations are also left in the session as ``<layer>_<na
 are written to ``warehouse_dir``, or to a fresh trial folder.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.dataset import Dataset, Tables
 from quotemill.defaults import CURRENT_YEAR
-from quotemill.layers import benchmarks, intermediate, performance, staging, summary
+from quotemill.layers import intermediate, performance, staging, summary
+from quotemill.layers.benchmarks import BENCHMARKS, benchmark_levels
 from quotemill.operators.bars import with_price_names
 from quotemill.operators.rolling import with_crossovers, with_rolling_metrics
 from quotemill.operators.series import with_returns
@@ -49,9 +52,11 @@ def crossover_signals(spark: SparkSession, tables: Tables) -> DataFrame:
     return signals.select("ticker", "date", "signal", "close_price", "sma_30d", "sma_90d")
 
 
-def benchmark_levels_by_date(spark: SparkSession, tables: Tables) -> DataFrame:
+def benchmark_levels_by_date(
+    spark: SparkSession, tables: Tables, *, benchmarks: Mapping[str, str] = BENCHMARKS
+) -> DataFrame:
     """The home and world index per date, as levels and rebased to the first benchmark date."""
-    return benchmarks.benchmark_levels(Dataset.of(spark, tables).raw(INDICES))
+    return benchmark_levels(Dataset.of(spark, tables).raw(INDICES), benchmarks)
 
 
 def rebased_comparison_series(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -71,14 +76,18 @@ def period_returns(spark: SparkSession, tables: Tables, *, year: int = CURRENT_Y
 
 
 def stock_performance(
-    spark: SparkSession, tables: Tables, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    benchmarks: Mapping[str, str] = BENCHMARKS,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild the daily mart of prices, trend, risk and benchmark comparison."""
     data = Dataset.of(spark, tables)
     mart = performance.performance_mart(
         performance.with_stock_columns(with_rolling_metrics(data.bars()), data.sectors()),
         data.bars(INDICES, named=True),
-        benchmarks.benchmark_levels(data.raw(INDICES)),
+        benchmark_levels(data.raw(INDICES), benchmarks),
     )
     warehouse = Warehouse.working_copy(data, warehouse_dir)
     return warehouse.publish_table("marts", "stock_performance", mart)

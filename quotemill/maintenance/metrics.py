@@ -28,6 +28,7 @@ _MICROSECOND = timedelta(microseconds=1)
 
 
 def metrics_table(warehouse: Warehouse, layer: str = "curated") -> KeyedTable:
+    """The table that refreshes write to. Read it through ``stored_metrics``."""
     return warehouse.keyed(layer, "rolling_metrics", _SCHEMA, BAR_KEY)
 
 

@@ -13,6 +13,7 @@ from quotemill.functions.numeric import log_change, pct_change, rounded
 
 
 def by_date() -> WindowSpec:
+    """The ticker's bars from the oldest on. With one bar per day, the calendar bounds its size."""
     return Window.partitionBy("ticker").orderBy("date")
 
 
@@ -31,6 +32,7 @@ def earlier(column: Column | str, bars: int = 1) -> Column:
 
 
 def later(column: Column | str, bars: int = 1) -> Column:
+    """The value ``bars`` bars ahead."""
     return F.lead(column, bars).over(by_date())
 
 
@@ -63,6 +65,7 @@ def with_returns(bars: DataFrame) -> DataFrame:
 
 
 def has_return() -> Column:
+    """After ``with_returns``: true for every bar but a ticker's first."""
     return F.col("bar_no") > 1
 
 

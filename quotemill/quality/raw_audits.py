@@ -47,6 +47,7 @@ def rejected_rows(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def rejection_counts(rejected: DataFrame) -> DataFrame:
+    """How many rows each table lost for each reason."""
     return rejected.groupBy("table_name", "reason").agg(F.count("*").alias("row_count"))
 
 

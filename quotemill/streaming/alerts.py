@@ -8,14 +8,13 @@ from quotemill.operators.joins import fits_broadcast
 from quotemill.operators.rolling import with_rolling_metrics
 from quotemill.operators.series import earlier
 from quotemill.sources.tables import AppendTable
-from quotemill.streaming.job import LAYER, StreamJob
+from quotemill.streaming.job import CLOSE_SCHEMA, LAYER, StreamJob
 from quotemill.warehouse import Warehouse
 
 ALERT_BELOW_PCT = -20
 
 _FIGURES = ("close_price", "high_52w", "drawdown_pct")
 _ALERT_SCHEMA = "ticker string, date date, close_price double, high_52w double, drawdown_pct double"
-_CLOSE_SCHEMA = "ticker string, date date, ingested_at timestamp, close double"
 
 
 def breaches(closes: DataFrame, limit_pct: float = ALERT_BELOW_PCT) -> DataFrame:
@@ -42,7 +41,7 @@ class DrawdownAlerts(StreamJob):
         super().__init__(warehouse)
         self.table = warehouse.keyed(LAYER, self.name, _ALERT_SCHEMA, BAR_KEY)
         closes_path = warehouse.path(LAYER, f"{self.name}_closes")
-        self.closes = AppendTable(warehouse.spark, closes_path, _CLOSE_SCHEMA)
+        self.closes = AppendTable(warehouse.spark, closes_path, CLOSE_SCHEMA)
 
     def source(self) -> DataFrame:
         return self.arriving_closes()

@@ -1,5 +1,7 @@
 """Stock closes joined to the day's index levels, whichever of the two arrives first."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +9,9 @@ from quotemill.layers.benchmarks import BENCHMARKS, closes_side_by_side
 from quotemill.operators.bars import BAR_KEY, CLOSE_PRECEDENCE, greatest_per_key, with_price_names
 from quotemill.session import cached
 from quotemill.sources.schemas import INDICES
-from quotemill.streaming.job import LAYER, StreamJob
+from quotemill.streaming.job import CLOSE_SCHEMA, LAYER, StreamJob
 from quotemill.warehouse import Warehouse
 
-_LEVELS = [f"{name}_close" for name in BENCHMARKS]
-_LEVELS_SCHEMA = ", ".join(f"{level} double" for level in _LEVELS)
-_JOINED_SCHEMA = f"ticker string, date date, ingested_at timestamp, close double, {_LEVELS_SCHEMA}"
-
 
 class BenchmarkJoin(StreamJob):
     """Upserts a row whenever its close or one of its index levels changes.
@@ -24,17 +22,20 @@ class BenchmarkJoin(StreamJob):
 
     name = "closes_with_benchmarks"
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse, benchmarks: Mapping[str, str] = BENCHMARKS) -> None:
         super().__init__(warehouse)
-        self.table = warehouse.keyed(LAYER, self.name, _JOINED_SCHEMA, BAR_KEY)
-        self.levels = warehouse.snapshot(LAYER, "index_levels", f"date date, {_LEVELS_SCHEMA}")
+        self.benchmarks = benchmarks
+        self.columns = [f"{name}_close" for name in benchmarks]
+        levels_schema = ", ".join(f"{column} double" for column in self.columns)
+        self.table = warehouse.keyed(LAYER, self.name, f"{CLOSE_SCHEMA}, {levels_schema}", BAR_KEY)
+        self.levels = warehouse.snapshot(LAYER, "index_levels", f"date date, {levels_schema}")
 
     def source(self) -> DataFrame:
         stocks = self.arriving_closes().withColumn("is_index", F.lit(False))
         # Without their stamps, the highest of an index's closes wins, as in the daily mart.
         indices = (
             self.arriving_closes(INDICES)
-            .where(F.col("ticker").isin(*BENCHMARKS.values()))
+            .where(F.col("ticker").isin(*self.benchmarks.values()))
             .withColumns({"is_index": F.lit(True), "ingested_at": F.lit(None).cast("timestamp")})
         )
         return stocks.unionByName(indices)
@@ -49,13 +50,13 @@ class BenchmarkJoin(StreamJob):
 
     def _raise_levels(self, index_closes: DataFrame) -> DataFrame:
         """Taking a maximum twice changes nothing, so this is safe to repeat after a stop."""
-        known = self.levels.read().unionByName(closes_side_by_side(index_closes))
-        highest = known.groupBy("date").agg(*[F.max(level).alias(level) for level in _LEVELS])
+        known = self.levels.read().unionByName(closes_side_by_side(index_closes, self.benchmarks))
+        highest = known.groupBy("date").agg(*[F.max(level).alias(level) for level in self.columns])
         return self.levels.replace(highest)
 
     def _changes(self, arrived: DataFrame, levels: DataFrame) -> DataFrame:
         """Only stored rows on the batch's dates are compared. Both broadcasts are of dates."""
-        bar, row = F.struct(*CLOSE_PRECEDENCE), F.struct(*CLOSE_PRECEDENCE, *_LEVELS)
+        bar, row = F.struct(*CLOSE_PRECEDENCE), F.struct(*CLOSE_PRECEDENCE, *self.columns)
         stored = (
             self.table.read()
             .join(F.broadcast(arrived.select("date").distinct()), "date", "left_semi")

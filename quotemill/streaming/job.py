@@ -13,6 +13,9 @@ from quotemill.warehouse import Warehouse
 
 LAYER = "live"
 
+# The columns of ``StreamJob.arriving_closes``.
+CLOSE_SCHEMA = "ticker string, date date, ingested_at timestamp, close double"
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 

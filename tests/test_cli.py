@@ -41,12 +41,29 @@ def test_a_new_warehouse_is_seeded_refreshed_and_checked(warehouse, landing, run
 def test_streams_land_files_and_follow_the_raw_table(warehouse, landing, run):
     run("land", "--landing", landing)
     run("follow", "load_runs")
+    run("follow", "closes_with_benchmarks", "--benchmark", "local=^X")
     run("compact")
 
     assert warehouse.snapshot("live", "load_runs").read().count() == 4
+    assert warehouse.snapshot("live", "index_levels").read().columns == ["date", "local_close"]
     assert column(warehouse.relation("curated", "current_bars"), "close") == [10, 11, 12, 13]
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("backfill", "raw/raw_daily_prices"),
+        ("responses", "staging/second_vendor_bars"),
+        ("merge", "curated/corrected_bars"),
+        ("rejects", "quarantine/price_rows"),
+    ],
+)
+def test_commands_continue_from_existing_raw_tables(spark, warehouse, odd_dir, run, command, table):
+    landing = [] if command == "rejects" else ["--landing", odd_dir]
+    assert run(command, "--history", odd_dir, *landing) == 0
+    assert not spark.read.parquet(warehouse.path(table, "*")).isEmpty()
+
+
 @pytest.mark.parametrize("source", [[], ["--buckets", "3"]])
 def test_a_named_query_reads_what_a_warehouse_has_loaded(spark, landing, run, tmp_path, source):
     output = str(tmp_path / "result")
@@ -59,10 +76,24 @@ def test_a_named_query_reads_what_a_warehouse_has_loaded(spark, landing, run, tm
     assert spark.read.parquet(output).select("sector", "last_close").collect() == [("Energy", 12)]
 
 
-def test_a_named_query_is_written_to_a_folder(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("query", "setting", "measure", "expected"),
+    [
+        ("source_freshness", "checks=2025-09-01,2025-09-02T08:00Z,2026-01-01", "count(*)", 6),
+        ("top_movers_by_day", "places=2", "max(place)", 2),
+        ("common_date_rebase", "day=2025-08-01", "string(min(date))", "2025-08-01"),
+        ("benchmark_levels_by_date", "benchmarks=small=^SMALL", "count(small_close)", 30),
+    ],
+)
+def test_a_named_query_takes_options(spark, odd_dir, tmp_path, query, setting, measure, expected):
     output = str(tmp_path / "result")
-    assert main(["query", "source_freshness", "--data", odd_dir, "--output", output]) == 0
-    assert spark.read.parquet(output).count() == 4
+    assert main(["query", query, "--data", odd_dir, "--set", setting, "--output", output]) == 0
+    assert spark.read.parquet(output).selectExpr(measure).first()[0] == expected
+
+
+def test_an_unknown_option_is_answered_with_the_known_ones(odd_dir):
+    with pytest.raises(SystemExit, match="places"):
+        main(["query", "top_movers_by_day", "--data", odd_dir, "--set", "top=2"])
 
 
 def test_all_queries_are_listed(capsys):
