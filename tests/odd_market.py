@@ -17,6 +17,7 @@ DAYS = 435
 
 SECTORS = ("Energy", "Health", "Retail")
 REGULAR = [f"S{number:02d}.X" for number in range(18)]
+TWINS = ("TWIN1.X", "TWIN2.X", "TWIN3.X")
 FLOODING = "VELQ.ZQ"
 
 _BAD_PRICES = (None, math.nan, math.inf, -math.inf, 0.0, -1.0)
@@ -60,6 +61,25 @@ def _regular_rows() -> list[dict]:
     return rows
 
 
+def _coarse_twins() -> list[dict]:
+    """Identical stocks with few prices and stamps, so that ties and exact limits are the rule."""
+    random = np.random.default_rng(9)
+    prices = (2.4, 3.0, 3.2, 4.0, 4.0, 4.0, 5.0, 6.0)
+    rows = [
+        bar(
+            None,
+            day,
+            random.choice(prices),
+            high=random.choice(prices),
+            volume=random.choice([0, 1, 1, 1, 30, None]),
+            ingested_at=evening(weekday(day + 90 * random.integers(2))),
+        )
+        for day in range(220, 330)
+        for _ in range(3)
+    ]
+    return [{**row, "ticker": ticker} for ticker in TWINS for row in rows]
+
+
 def _revisions(ticker: str) -> list[dict]:
     """Later rows for one ticker: corrections, ties, other spellings and unusable ones."""
     late = evening(weekday(DAYS - 3))
@@ -93,6 +113,7 @@ def _stock_rows() -> list[dict]:
     half_an_hour_later = evening(weekday(50)) + timedelta(minutes=30)
     return [
         *_regular_rows(),
+        *_coarse_twins(),
         *_revisions(REGULAR[0]),
         *history(FLOODING, random_walk(DAYS, seed=2)),
         *polls,
@@ -131,6 +152,7 @@ def _companies() -> list[dict]:
         (REGULAR[1], None, "Banks", None, None, None),
         (REGULAR[2], 'A, "quoted" name', None, "Trade 0", "East", "EUR"),
         (REGULAR[-1].lower(), "Misspelled", "Retail", "Trade 5", "South", "EUR"),
+        *[(ticker, "Twin", "Energy", "Trade 0", "North", "EUR") for ticker in TWINS],
         ("FLAT.X", "Flat", "Energy", "All", "North", "EUR"),
         ("TIES.X", "Ties", "Unknown", None, "Island", "EUR"),
         ("HALT.X", "Halt", None, None, "North", None),
