@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,9 @@ CLOSE_SCHEMA = "ticker string, date date, ingested_at timestamp, close double"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# A stream copies the session's settings as it starts, and two must not change them at once.
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A stream whose micro-batches are applied to stored tables.
@@ -64,12 +68,13 @@ class StreamJob(ABC):
             writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
 
         settings = self.warehouse.spark.conf
-        usual_partitions = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual_partitions)
-        try:
-            return writer.start()
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual_partitions)
+        with _STARTING:
+            usual_partitions = settings.get(_SHUFFLE_PARTITIONS)
+            settings.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual_partitions)
+            try:
+                return writer.start()
+            finally:
+                settings.set(_SHUFFLE_PARTITIONS, usual_partitions)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, and return the result."""

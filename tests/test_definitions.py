@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that statement."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from quotemill import catalog
@@ -10,11 +12,22 @@ QUERIES = catalog.named_queries()
 STATED = [name for name in QUERIES if name in catalog.sql_files()]
 
 
-@pytest.mark.parametrize("data", ["odd_dir", "sample_dir", "empty_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_statement_defines(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, catalog.defining_sql(name)))
+@pytest.fixture(scope="module", params=STATED)
+def outcomes(request, spark, odd_dir, sample_dir, empty_dir) -> dict[str, Future]:
+    """One query's rows and its statement's, per dataset. Tiny jobs mostly wait, so all overlap."""
+    query, statement = QUERIES[request.param], catalog.defining_sql(request.param)
+
+    def both_results(data_dir):
+        return query(spark, data_dir).toArrow(), run_sql(data_dir, statement)
+
+    folders = {"odd": odd_dir, "sample": sample_dir, "empty": empty_dir}
+    with ThreadPoolExecutor() as pool:
+        return {data: pool.submit(both_results, folder) for data, folder in folders.items()}
+
+
+@pytest.mark.parametrize("data", ["odd", "sample", "empty"])
+def test_query_returns_what_its_statement_defines(outcomes, data):
+    assert_same_rows(*outcomes[data].result())
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
