@@ -58,16 +58,17 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFra
 class WordCache:
     """Encodes texts word by word, and each distinct word once until a memory limit is reached."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]) -> None:
-        self._encode_words = encode_words
+    def __init__(self) -> None:
         self._ids: dict[str, bytes] = {}
         self._bytes = 0
 
-    def encode(self, texts: Sequence[Sequence[str]]) -> list[bytes]:
+    def encode(
+        self, texts: Sequence[Sequence[str]], encode_words: Callable[[list[str]], list[bytes]]
+    ) -> list[bytes]:
         if self._bytes > _CACHE_BYTES:
             self._ids, self._bytes = {}, 0
         unseen = list(set(chain.from_iterable(texts)).difference(self._ids))
-        encoded = self._encode_words(unseen)
+        encoded = encode_words(unseen)
         self._ids.update(zip(unseen, encoded, strict=True))
         self._bytes += sum(map(len, chain(unseen, encoded))) + _ENTRY_OVERHEAD_BYTES * len(unseen)
         return [b"".join(map(self._ids.__getitem__, words)) for words in texts]
@@ -95,12 +96,12 @@ class TextEncoder:
         )
         added = self._tokenizer.get_added_tokens_decoder()
         self._special_tokens = [token.content for token in added.values()]
-        self._later_words = WordCache(partial(_library_ids, self._tokenizer, " "))
+        self._later_words = WordCache()
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         parts = [self._words(text) for text in texts]
-        heads = _library_ids(self._tokenizer, "", [words.pop(0) for words in parts])
-        tails = self._later_words.encode(parts)
+        heads = self._library_ids("", [words.pop(0) for words in parts])
+        tails = self._later_words.encode(parts, partial(self._library_ids, " "))
         return [head + tail for head, tail in zip(heads, tails, strict=True)]
 
     def _words(self, text: str) -> list[str]:
@@ -108,11 +109,10 @@ class TextEncoder:
             return _WORD_START.split(text)
         return [text]
 
-
-def _library_ids(tokenizer: Tokenizer, prefix: str, texts: Sequence[str]) -> list[bytes]:
-    encoded = []
-    for first in range(0, len(texts), _TEXTS_AT_ONCE):
-        some = [prefix + text for text in texts[first : first + _TEXTS_AT_ONCE]]
-        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        encoded += [struct.pack(f"<{len(each)}I", *each.ids) for each in encodings]
-    return encoded
+    def _library_ids(self, prefix: str, texts: Sequence[str]) -> list[bytes]:
+        encoded = []
+        for first in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = [prefix + text for text in texts[first : first + _TEXTS_AT_ONCE]]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            encoded += [struct.pack(f"<{len(each)}I", *each.ids) for each in encodings]
+        return encoded
