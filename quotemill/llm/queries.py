@@ -4,17 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.credentials import scan_credentials
+from quotemill.llm.embeddings import embedding_classes
 from quotemill.llm.expressions import words
 from quotemill.llm.jaccard import jaccard_classes
 from quotemill.llm.line_quality import RULES, clean_documents
 from quotemill.llm.packing import cut_pieces, pack_pieces
+from quotemill.llm.sentence_pieces import PieceModel, with_decoded_text, with_piece_ids
 from quotemill.llm.substrings import remove_repeats
 from quotemill.llm.tables import read_table
 from quotemill.llm.token_files import read_token_files, write_token_files
-from quotemill.llm.tokenizer import tokenizer_file, with_token_ids
+from quotemill.llm.tokenizer import ID_TYPE, tokenizer_file, with_token_ids
+from quotemill.llm.toxicity import fit_toxicity, with_toxicity
 from quotemill.session import scratch_folder
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 END_ID = 2
 
 # The findings that a single pattern settles, which ``credential_findings`` counts and digests.
@@ -45,6 +49,18 @@ def shingle_classes(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_classes(_texts(spark, folder), shingle_words=4, threshold=0.85)
 
 
+def piece_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = PieceModel(tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir))
+    return with_decoded_text(with_piece_ids(_texts(spark, folder), model), model).select(
+        "doc_id",
+        (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+        "ids",
+    )
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when runs of 13 words that an earlier one has are cut out."""
     cut = remove_repeats(_texts(spark, folder), min_words=13)
@@ -52,6 +68,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of embeddings of one label that cosines of 0.93 or more chain together."""
+    return embedding_classes(read_table(spark, folder, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the labels of the ``held_out`` third."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = _texts(spark, folder)
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    return with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def credential_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's credentials as ``kind:start:end``, and how many are of each base kind."""
 
