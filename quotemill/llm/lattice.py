@@ -14,9 +14,11 @@ from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from quotemill.llm.arrays import offsets_of, ranges, run_starts
+from quotemill.llm.arrays import offsets_of, ranges, run_starts, unpacked
 
 # UTF-8 never has this byte, so it parts words and sorts after all text.
 SEPARATOR = b"\xff"
@@ -109,9 +111,9 @@ class LatticeEncoder:
         self._vocabulary = vocabulary
         self._memo = np.full(1 << _MEMO_BITS, -1, np.int64)
 
-    def encode(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and where each word's begin."""
-        text = np.frombuffer(SEPARATOR.join([*words, b""]), np.uint8)
+        text, word_starts = unpacked(pc.binary_join_element_wise(words, b"", SEPARATOR))
         starts, pieces = self._edges(text)
         ends = starts + self._vocabulary.lengths[pieces]
 
@@ -128,7 +130,6 @@ class LatticeEncoder:
             self._relax(arrivals, is_cut, starts[edges], pieces[edges])
 
         on_path = self._trace_back(arrivals, is_cut)
-        word_starts = offsets_of(np.fromiter(map(len, words), np.int64, len(words)) + 1)
         return arrivals[on_path], offsets_of(on_path)[word_starts]
 
     def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

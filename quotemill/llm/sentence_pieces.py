@@ -5,8 +5,7 @@ distinct words of each batch and gives the library's ids.
 """
 
 import codecs
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,6 @@ from quotemill.llm.tokenizer import ID_TYPE, SLICE_BYTES, WordCache
 SPACE_MARK = "▁"
 
 _LATTICE_BYTES = 256 * 1024
-_WORD = re.compile(" +[^ ]*")
 _PROBE = "  A ﬁne  probe:\tnaïve ① 123 \U0001fae8 unbelievably\n"
 
 
@@ -50,7 +48,7 @@ class PieceModel:
         self._is_control = np.array([special.get(piece) == b"" for piece in ids])
         self._opens_word = np.array([text.startswith(" ") for text in texts])
 
-        probed = np.frombuffer(PieceEncoder(self).encode([_PROBE])[0], ID_TYPE).tolist()
+        probed = unpacked(PieceEncoder(self).encode(pa.array([_PROBE])), ID_TYPE)[0].tolist()
         if probed != library.encode(_PROBE) or any(" " in text.lstrip(" ") for text in pieces):
             raise ValueError(f"{path} is not a plain byte-pair model with byte fallback.")
 
@@ -74,16 +72,17 @@ class PieceEncoder:
         self._lattice = LatticeEncoder(model.vocabulary)
         self._words = WordCache()
 
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        spaced = (f" {text}".replace(SPACE_MARK, " ") if text else "" for text in texts)
-        return self._words.encode(list(map(_WORD.findall, spaced)), self._encode_words)
+    def encode(self, texts: pa.Array) -> pa.Array:
+        plain = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
+        spaced = pc.if_else(pc.equal(plain, ""), "", pc.binary_join_element_wise("", plain, " "))
+        is_start = unpacked(spaced)[0] == ord(" ")
+        is_start[1:] &= ~is_start[:-1]
+        return self._words.encode(spaced, is_start, self._encode_words)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        spelled, encoded = [word.encode() for word in words], []
-        for some in slices(np.array(list(map(len, spelled)), np.int64), _LATTICE_BYTES):
-            ids, offsets = self._lattice.encode(spelled[some])
-            encoded += packed(ids.astype(ID_TYPE), offsets).to_pylist()
-        return encoded
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        paths = map(self._lattice.encode, in_slices([words], _LATTICE_BYTES))
+        encoded = [packed(ids.astype(ID_TYPE), offsets) for ids, offsets in paths]
+        return pa.chunked_array(encoded, pa.binary()).combine_chunks()
 
 
 def with_piece_ids(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -97,8 +96,7 @@ def with_piece_ids(docs: DataFrame, model: PieceModel) -> DataFrame:
     def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PieceEncoder(model)
         for texts in in_slices(batches, SLICE_BYTES):
-            ids = pa.array(encoder.encode(texts.to_pylist()), pa.binary())
-            yield pc.if_else(texts.is_valid(), ids, None)
+            yield pc.if_else(texts.is_valid(), encoder.encode(texts), None)
 
     return docs.withColumn("ids", piece_ids("text"))
 

@@ -37,7 +37,7 @@ INDEX_ENTRY = np.dtype(
 FILE_TOKENS = 32 * 1024**2
 
 _TOKENS_AT_ONCE = 1024**2
-_ENCODED = "doc_id long, n_tokens long, control binary, data binary"
+_ENCODED = "task int, doc_id long, n_tokens long, control binary, data binary"
 _FILES = "file string, n_documents long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
@@ -57,9 +57,10 @@ def write_token_files(tokens: DataFrame, folder: str, file_tokens: int = FILE_TO
     with stored_meanwhile(tokens.select(F.col("doc_id").cast("long"), "ids")) as staged:
         ranked_ids, total = _ranked_ids(staged)
         _publish(uri, "ranks.bin", [ranked_ids])
+        bounds = _range_bounds(staged, partition_count(spark, total, file_tokens))
         files = (
-            staged.mapInArrow(lambda batches: _encoded(batches, ranked_ids), _ENCODED)
-            .repartitionByRange(partition_count(spark, total, file_tokens), "doc_id")
+            staged.mapInArrow(lambda batches: _encoded(batches, ranked_ids, bounds), _ENCODED)
+            .repartitionById(len(bounds) + 1, "task")
             .sortWithinPartitions("doc_id", "n_tokens", "control", "data")
             .mapInArrow(lambda batches: _write_files(batches, uri, file_tokens), _FILES)
         )
@@ -129,19 +130,30 @@ def _ranked_ids(tokens: DataFrame) -> tuple[np.ndarray, int]:
     return totals["id"].to_numpy().astype(ID_TYPE), int(totals["count"].to_numpy().sum())
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], ranked_ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _range_bounds(tokens: DataFrame, tasks: int) -> np.ndarray:
+    """The first id of every task but the first. Sampling the coded rows would code them twice."""
+    ranged = tokens.select("doc_id").dropna().repartitionByRange(tasks, "doc_id")
+    firsts = ranged.groupBy(F.spark_partition_id()).agg(F.min("doc_id").alias("first"))
+    return np.sort(firsts.toArrow()["first"].to_numpy())[1:]
+
+
+def _encoded(
+    batches: Iterator[pa.RecordBatch], ranked_ids: np.ndarray, bounds: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """Code the documents before they are sorted, so that the shuffle moves a third of the bytes."""
     rank_of = np.zeros(ranked_ids.max(initial=0) + 1, ID_TYPE)
     rank_of[ranked_ids] = np.arange(len(ranked_ids))
     for batch in batches:
+        doc_ids = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
+        tasks = np.searchsorted(bounds, doc_ids, "right").astype(np.int32)
         ids, offsets = unpacked(batch["ids"], ID_TYPE)
         counts = np.diff(offsets)
         for rows in slices(counts, _TOKENS_AT_ONCE):
             ranks = rank_of.take(ids[offsets[rows.start] : offsets[rows.stop]])
             control, data = encode_rows(ranks, counts[rows])
             yield pa.record_batch(
-                [batch["doc_id"][rows], pa.array(counts[rows]), control, data],
-                names=["doc_id", "n_tokens", "control", "data"],
+                [tasks[rows], batch["doc_id"][rows], counts[rows], control, data],
+                names=["task", "doc_id", "n_tokens", "control", "data"],
             )
 
 

@@ -6,29 +6,33 @@ integers. Spark moves and cuts such a value without looking at each id, and a tr
 """
 
 import os
-import re
-import struct
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+import string
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from quotemill.llm.arrays import in_slices
+from quotemill.llm.arrays import in_slices, offsets_of, packed, unpacked
 
 ID_TYPE = np.dtype("<u4")
-SLICE_BYTES = 2 * 1024**2
+SLICE_BYTES = 6 * 1024**2
 
-_CACHE_BYTES = 96 * 1024**2
-_ENTRY_OVERHEAD_BYTES = 130
-_TEXTS_AT_ONCE = 4096
-_WORD_START = re.compile(r" (?=\S)")
+_CACHE_BYTES = 32 * 1024**2
+_WORDS_PER_PHRASE = 64
+_PHRASE_BYTES_AT_ONCE = 64 * 1024
+
+_IS_LETTER = np.array([chr(byte) in string.ascii_letters for byte in range(256)])
+
+# The first bytes of characters that can't be white space. That starts with C2, E1, E2 or E3 if it
+# isn't ASCII.
+_IS_VISIBLE = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,20 +41,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """Add ``ids``: the tokenizer's ids of each whole ``text``, without special tokens, then ``end_id``.
+    """Add ``ids``: those of each whole ``text``, with no special tokens added, then ``end_id``.
 
     A null text counts as empty. The file is read here and sent to the executors.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
-    ending = struct.pack("<I", end_id)
+    ending = np.array([end_id], ID_TYPE).tobytes()
 
     @F.arrow_udf("binary")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TextEncoder(shared.value)
+        encoder = TextEncoder(definition)
         for texts in in_slices(batches, SLICE_BYTES):
-            encoded = encoder.encode(texts.fill_null("").to_pylist())
-            yield pa.array([ids + ending for ids in encoded], pa.binary())
+            yield pc.binary_join_element_wise(encoder.encode(texts), ending, b"")
 
     return docs.withColumn("ids", token_ids("text"))
 
@@ -59,60 +61,92 @@ class WordCache:
     """Encodes texts word by word, and each distinct word once until a memory limit is reached."""
 
     def __init__(self) -> None:
-        self._ids: dict[str, bytes] = {}
-        self._bytes = 0
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(
-        self, texts: Sequence[Sequence[str]], encode_words: Callable[[list[str]], list[bytes]]
-    ) -> list[bytes]:
-        if self._bytes > _CACHE_BYTES:
-            self._ids, self._bytes = {}, 0
-        unseen = list(set(chain.from_iterable(texts)).difference(self._ids))
-        encoded = encode_words(unseen)
-        self._ids.update(zip(unseen, encoded, strict=True))
-        self._bytes += sum(map(len, chain(unseen, encoded))) + _ENTRY_OVERHEAD_BYTES * len(unseen)
-        return [b"".join(map(self._ids.__getitem__, words)) for words in texts]
+        self, texts: pa.Array, is_start: np.ndarray, encode_words: Callable[[pa.Array], pa.Array]
+    ) -> pa.Array:
+        """Each text's ids. ``is_start`` marks the bytes inside the texts at which a word starts."""
+        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._words = self._ids = pa.array([], pa.binary())
+        data, text_offsets = unpacked(texts)
+        is_start = np.append(is_start, True)
+        is_start[text_offsets] = True
+        starts, known = np.flatnonzero(is_start), len(self._words)
+
+        numbered = pa.concat_arrays([self._words, packed(data, starts)]).dictionary_encode()
+        self._words = numbered.dictionary
+        self._ids = pa.concat_arrays([self._ids, encode_words(self._words[known:])])
+        ids, offsets = unpacked(self._ids.take(numbered.indices[known:]))
+        return packed(ids, offsets[np.searchsorted(starts, text_offsets)])
 
 
 class TextEncoder:
     """The ``tokenizers`` library behind a word cache, with the ids that it gives for whole texts.
 
-    A byte-level tokenizer starts a new token at every space before a word, so words can be encoded
-    on their own. Other tokenizers, and texts that hold a special token, are encoded whole.
+    A byte-level tokenizer never joins across the end of a run of letters, or across the start of a
+    space before a visible character. So the words between such places can be encoded on their own.
+    Other tokenizers, and texts that hold a special token, are encoded whole.
     """
 
     def __init__(self, definition: str) -> None:
         # Spark has given this task one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        splitter = self._tokenizer.pre_tokenizer
+        self._tokenizer = library = Tokenizer.from_str(definition)
+        library.no_truncation()
+        library.no_padding()
+        vocabulary, splitter = library.get_vocab(), library.pre_tokenizer
+        self._token_bytes = np.ones(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._special = [token.content for token in library.get_added_tokens_decoder().values()]
         self._splits_at_words = (
-            self._tokenizer.normalizer is None
+            library.normalizer is None
             and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
+            and (splitter.use_regex, splitter.add_prefix_space) == (True, False)
+            and vocabulary.keys() >= set(ByteLevel.alphabet())
+            and not any(" " in token for token in self._special)
         )
-        added = self._tokenizer.get_added_tokens_decoder()
-        self._special_tokens = [token.content for token in added.values()]
-        self._later_words = WordCache()
-
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        parts = [self._words(text) for text in texts]
-        heads = self._library_ids("", [words.pop(0) for words in parts])
-        tails = self._later_words.encode(parts, partial(self._library_ids, " "))
-        return [head + tail for head, tail in zip(heads, tails, strict=True)]
-
-    def _words(self, text: str) -> list[str]:
-        if self._splits_at_words and not any(token in text for token in self._special_tokens):
-            return _WORD_START.split(text)
-        return [text]
-
-    def _library_ids(self, prefix: str, texts: Sequence[str]) -> list[bytes]:
-        encoded = []
-        for first in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = [prefix + text for text in texts[first : first + _TEXTS_AT_ONCE]]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            encoded += [struct.pack(f"<{len(each)}I", *each.ids) for each in encodings]
-        return encoded
+        self._cache = WordCache()
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        data, offsets = unpacked(texts)
+        is_letter = _IS_LETTER[data]
+        is_start = _opens_word(data, offsets)
+        is_start[1:] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+        is_start &= np.repeat(self._is_divisible(texts), np.diff(offsets))
+        return self._cache.encode(texts, is_start, self._encode_words)
+
+    def _is_divisible(self, texts: pa.Array) -> np.ndarray:
+        is_divisible = np.full(len(texts), self._splits_at_words)
+        for token in self._special:
+            is_divisible &= pc.find_substring(texts, token).fill_null(-1).to_numpy() < 0
+        return is_divisible
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A call of the library is costly, so words that open with a space go as phrases."""
+        data, offsets = unpacked(words)
+        may_join = _opens_word(data, offsets)[offsets[:-1]] & self._is_divisible(words)
+        opens_phrase = np.ones(len(offsets), bool)
+        opens_phrase[1:-1] = ~(may_join[:-1] & may_join[1:])
+        opens_phrase[::_WORDS_PER_PHRASE] = True
+        phrase_offsets, phrase = offsets[opens_phrase], np.cumsum(opens_phrase) - 1
+
+        ids, id_offsets = self._library_ids(packed(data, phrase_offsets).cast(pa.string()))
+        spelled = offsets_of(self._token_bytes[ids])
+        word_starts = spelled[id_offsets[phrase]] + offsets - phrase_offsets[phrase]
+        return packed(ids, np.searchsorted(spelled, word_starts))
+
+    def _library_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        parts, counts = [np.empty(0, ID_TYPE)], []
+        for some in in_slices([texts], _PHRASE_BYTES_AT_ONCE):
+            encoded = self._tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)
+            parts.append(np.fromiter(chain.from_iterable(each.ids for each in encoded), ID_TYPE))
+            counts += map(len, encoded)
+        return np.concatenate(parts), offsets_of(np.array(counts, np.int64))
+
+
+def _opens_word(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which bytes are a space that a visible character follows in the same text."""
+    is_visible = np.append(_IS_VISIBLE[data], False)
+    is_visible[offsets] = False
+    return (data == ord(" ")) & is_visible[1:]

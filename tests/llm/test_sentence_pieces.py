@@ -37,7 +37,8 @@ def test_the_lattice_gives_the_ids_of_the_library(model, library):
     texts += pieces
     encoder = PieceEncoder(model)
     for some in (texts[::2], texts[1::2], [], [""]):
-        assert list(map(id_list, encoder.encode(some))) == [library.encode(text) for text in some]
+        encoded = encoder.encode(pa.array(some, pa.string())).to_pylist()
+        assert list(map(id_list, encoded)) == [library.encode(text) for text in some]
 
 
 def test_any_ids_decode_as_in_the_library(model, library):

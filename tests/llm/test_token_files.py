@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -27,13 +28,13 @@ def test_the_word_cache_changes_no_id(name, monkeypatch):
     rng = random.Random(6)
     pieces = [*" " * 6, *"\n\t \x1c\x85᠎ ", "it", "'s", "42", "!", "é", "😀", "'"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(3000)]
-    texts += [*ODD_TEXTS[1:], "a  <|endoftext|> b"]
+    texts += [*ODD_TEXTS[1:], "a  <|endoftext|> b", " a<|endoftext|>", " <|endoftext", "|>"]
     library = Tokenizer.from_file(tokenizer_file(name))
     encoder = TextEncoder(library.to_str())
     for first in range(0, len(texts), 100):
         some = texts[first : first + 100]
         expected = [each.ids for each in library.encode_batch(some, add_special_tokens=False)]
-        assert list(map(id_list, encoder.encode(some))) == expected
+        assert list(map(id_list, encoder.encode(pa.array(some)).to_pylist())) == expected
 
 
 def test_null_and_empty_texts_are_the_end_id_alone(spark):
