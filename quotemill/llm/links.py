@@ -44,13 +44,16 @@ def link_blocks(
     """
     sizes = members.groupBy(*block).agg(F.count("*").alias("members"), F.sum(load).alias("load"))
     parts = F.least(F.ceil("load"), "members").cast("int")
-    sizes = sizes.where(F.col("members") > 1).select(*block, parts.alias("parts"))
+    # Stored, so that Spark is free to split the join where one block holds many of the members.
+    sizes = checkpointed(sizes.where(F.col("members") > 1).select(*block, parts.alias("parts")))
     tiles = (
         members.join(sizes, list(block))
         .withColumn("part", F.pmod(F.hash("twin_key"), "parts"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
         .drop("parts", "other")
+        # Otherwise the join's partitions would be kept, and with them a block's tiles in one task.
+        .repartition(*block, "low", "high")
     )
 
     def summarize(tile: pa.Table) -> pa.Table:
@@ -81,7 +84,9 @@ def with_classes(items: DataFrame, summaries: DataFrame) -> DataFrame:
         .join(outward, "twin_key", "left")
         .where(n_links > 0)
         .join(roots, "least_twin", "left")
-        .select("twin_key", n_links.alias("n_links"), F.coalesce("root", "least_twin").alias("root"))
+        .select(
+            "twin_key", n_links.alias("n_links"), F.coalesce("root", "least_twin").alias("root")
+        )
     )
     has_key = F.col("twin_key").isNotNull()
     keyed = items.where(has_key).join(classes, "twin_key", "left")
@@ -95,7 +100,9 @@ def with_classes(items: DataFrame, summaries: DataFrame) -> DataFrame:
 
 def _summary(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
     ids, twins = tile["id"].to_numpy(), tile["twins"].to_numpy()
-    n_links = np.bincount(left, twins[right], len(tile)) + np.bincount(right, twins[left], len(tile))
+    n_links = np.bincount(left, twins[right], len(tile)) + np.bincount(
+        right, twins[left], len(tile)
+    )
     labels = _component_labels(len(tile), left, right)
     least = ids.copy()
     np.minimum.at(least, labels, ids)
