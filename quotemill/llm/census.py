@@ -6,8 +6,8 @@ fingerprints and sends each distinct one, packed with many others into a row, to
 its hash names. The bucket combines what all bundles sent and answers each row in kind. However
 common a phrase is, it reaches its bucket once per bundle.
 
-A row's bundle depends on that row alone, and questions on a bundle's content alone, so a task that is
-run again asks the same questions in the same order.
+A row's bundle depends on that row alone, and questions on a bundle's content alone, so a task that
+is run again asks the same questions in the same order.
 """
 
 from collections.abc import Callable
@@ -98,7 +98,7 @@ class Poll:
 
 
 class Bundles:
-    """Rows with a ``doc_id`` and a ``text``, shuffled once into bundles that are read many times."""
+    """Rows with a ``doc_id`` and a ``text``, shuffled once into bundles for several passes."""
 
     def __init__(self, docs: DataFrame, bundle_bytes: int = BUNDLE_BYTES) -> None:
         size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)

@@ -53,7 +53,9 @@ class CosineSearch:
 
     def cells(self, units: np.ndarray, planes: int, deals: int) -> np.ndarray:
         """Each vector's cell in each of the first ``deals`` deals."""
-        normals = np.random.default_rng([self.seed, 1]).normal(size=(deals * planes, units.shape[1]))
+        normals = np.random.default_rng([self.seed, 1]).normal(
+            size=(deals * planes, units.shape[1])
+        )
         sides = (units @ normals.T > 0).reshape(len(units), deals, planes)
         return sides @ (1 << np.arange(planes))
 
@@ -118,14 +120,18 @@ def _coded(vectors: DataFrame, search: CosineSearch) -> DataFrame:
     )
     space = F.concat(F.size("embedding").cast("string"), F.lit(":"), F.col("label").cast("string"))
     rows = vectors.select(
-        F.col("vec_id").cast("long").alias("id"), F.when(is_usable, space).alias("space"), "embedding"
+        F.col("vec_id").cast("long").alias("id"), F.when(
+            is_usable, space
+        ).alias("space"), "embedding"
     )
     return rows.withColumn("coded", code_of("space", "embedding")).select(*rows.columns, "coded.*")
 
 
 def _with_cells(distinct: DataFrame, search: CosineSearch) -> DataFrame:
     @F.arrow_udf("array<long>")
-    def cells_of(spaces: pa.Array, embeddings: pa.Array, planes: pa.Array, deals: pa.Array) -> pa.Array:
+    def cells_of(
+        spaces: pa.Array, embeddings: pa.Array, planes: pa.Array, deals: pa.Array
+    ) -> pa.Array:
         planes, deals = planes.to_numpy(), deals.to_numpy()
         offsets = offsets_of(deals)
         cells = np.empty(offsets[-1], np.int64)
@@ -143,7 +149,9 @@ def _with_cells(distinct: DataFrame, search: CosineSearch) -> DataFrame:
     return join_lookup(distinct, layouts, "space").withColumn("cells", cells).drop("deals")
 
 
-def _links_in_tile(tile: pa.Table, second: int, search: CosineSearch) -> tuple[np.ndarray, np.ndarray]:
+def _links_in_tile(
+    tile: pa.Table, second: int, search: CosineSearch
+) -> tuple[np.ndarray, np.ndarray]:
     """The linked pairs of a tile, but for those that have met in an earlier deal."""
     units = _units(tile["embedding"].combine_chunks())
     coded = tile[: second or len(tile)]

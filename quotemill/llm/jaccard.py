@@ -114,7 +114,11 @@ def _poll(shingles: np.ndarray) -> Poll:
 
 
 def _profiles(
-    ids: pa.ChunkedArray, shingles: np.ndarray, sizes: np.ndarray, counts: np.ndarray, least: Fraction
+    ids: pa.ChunkedArray,
+    shingles: np.ndarray,
+    sizes: np.ndarray,
+    counts: np.ndarray,
+    least: Fraction,
 ) -> pa.Table:
     """Each document's size and, if it may have a link, its shared shingles and their rarest.
 

@@ -48,7 +48,9 @@ class Vocabulary:
         reachable = {
             text: piece for text, piece in pieces.items() if self._trace(text, pieces, score_of)
         }
-        spelled = sorted((text.encode(), piece, len(text) == 1) for text, piece in reachable.items())
+        spelled = sorted(
+            (text.encode(), piece, len(text) == 1) for text, piece in reachable.items()
+        )
         texts, ids, is_character = zip(*spelled, strict=True)
         self.ids, self.is_character = np.array(ids, np.int32), np.array(is_character)
         self.lengths[self.ids] = list(map(len, texts))
@@ -98,7 +100,9 @@ class Vocabulary:
             if (best := max(offers)) == -np.inf:
                 return False
             self._next_score[piece, step] = best
-            self._first[piece, step], self._last[piece, step] = pieces[symbols[0]], pieces[symbols[-1]]
+            self._first[
+                piece, step
+            ], self._last[piece, step] = pieces[symbols[0]], pieces[symbols[-1]]
             at = offers.index(best)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return True

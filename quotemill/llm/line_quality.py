@@ -68,7 +68,7 @@ class QualityRules:
 
 
 def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Every row of ``docs`` with its ``clean_text``, the verdict ``kept`` and the figures behind it.
+    """Every row of ``docs`` with its ``clean_text``, the verdict ``kept`` and the figures for it.
 
     A document is kept unless it is ``base_failed`` (too few words, or too many in repeated windows)
     or its failing lines hold more than ``max_lost_share`` of its characters. ``n_<rule>_lines``

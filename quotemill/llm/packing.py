@@ -87,7 +87,9 @@ def join_sequences(placed: DataFrame) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids"))).ids
     return placed.groupBy("sequence_id").agg(
         F.aggregate(ordered, F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
-        F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece"))).alias("pieces"),
+        F.sort_array(
+            F.collect_list(F.struct("offset", "length", "doc_id", "piece"))
+        ).alias("pieces"),
     )
 
 
@@ -167,4 +169,6 @@ def _numbered(pieces: DataFrame) -> DataFrame:
     before = sizes.select("length", "salt", (through - F.col("count")).alias("before"))
     in_group = F.row_number().over(Window.partitionBy("length", "salt").orderBy("shuffled", "row"))
     numbered = rows.withColumn("in_group", in_group).join(before, ["length", "salt"])
-    return numbered.select("row", "length", (F.col("before") + F.col("in_group") - 1).alias("number"))
+    return numbered.select(
+        "row", "length", (F.col("before") + F.col("in_group") - 1).alias("number")
+    )

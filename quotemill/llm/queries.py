@@ -25,7 +25,9 @@ END_ID = 2
 BASE_KINDS = ("assign", "access", "hex")
 
 
-def token_file_index(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_file_index(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and read back each one's place, length and checksum."""
     output = scratch_folder(spark)
     write_token_files(_tokens(_texts(spark, folder), tokenizer_dir), output)
@@ -49,7 +51,9 @@ def shingle_classes(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_classes(_texts(spark, folder), shingle_words=4, threshold=0.85)
 
 
-def piece_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def piece_round_trip(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     model = PieceModel(tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir))
     return with_decoded_text(with_piece_ids(_texts(spark, folder), model), model).select(
@@ -78,7 +82,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs = _texts(spark, folder)
     model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
-    return with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    return with_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted"
+    )
 
 
 def credential_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +94,9 @@ def credential_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
 
     def listed(findings: Column | str) -> Column:
-        spans = F.transform(findings, lambda each: F.concat_ws(":", each.kind, each.start, each.end))
+        spans = F.transform(
+            findings, lambda each: F.concat_ws(":", each.kind, each.start, each.end)
+        )
         return F.array_join(spans, ",")
 
     return scan_credentials(_texts(spark, folder)).select(

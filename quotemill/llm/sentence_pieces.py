@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from quotemill.llm.arrays import in_slices, listed, offsets_of, packed, slices, unpacked
+from quotemill.llm.arrays import in_slices, listed, offsets_of, packed, unpacked
 from quotemill.llm.lattice import LatticeEncoder, Vocabulary
 from quotemill.llm.tokenizer import ID_TYPE, SLICE_BYTES, WordCache
 

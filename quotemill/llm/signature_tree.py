@@ -100,5 +100,7 @@ def token_bitmaps(tokens: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarr
     is_shared = (count > 1)[token]
     bit = (np.cumsum(count > 1) - 1)[token[is_shared]]
     bitmaps = np.zeros((n_rows, bit.max(initial=0) // 64 + 1), np.uint64)
-    np.bitwise_or.at(bitmaps, (rows[is_shared], bit // 64), np.uint64(1) << (bit % 64).view(np.uint64))
+    np.bitwise_or.at(
+        bitmaps, (rows[is_shared], bit // 64), np.uint64(1) << (bit % 64).view(np.uint64)
+    )
     return bitmaps

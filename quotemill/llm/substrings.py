@@ -109,7 +109,7 @@ class _Bundle:
         return Poll(_INDEX, keys, keys, self._is_block()[is_probe] * np.uint8(_IS_BLOCK))
 
     def extensions(self, answers: pa.Table) -> tuple[np.ndarray, Poll]:
-        """Where the hits' extensions start. Those of an anchor claim their words for its document."""
+        """Where the hits' extensions start. An anchor's claim their words for its document."""
         is_hit = self._fits(self.block_words)
         is_hit[is_hit.copy()] = self.probes().totals(answers) == _IS_BLOCK | _IS_REPEATED
         starts = np.flatnonzero(self._reaches(is_hit) & self._fits(self.min_words))

@@ -44,7 +44,9 @@ IDENTITY_TERMS = (
 )
 
 _STEM_BYTES = (4, 6)
-_IN_WORD = np.array([byte > 127 or chr(byte) in string.ascii_letters + string.digits for byte in range(256)])
+_IN_WORD = np.array(
+    [byte > 127 or chr(byte) in string.ascii_letters + string.digits for byte in range(256)]
+)
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"\w+")
@@ -89,7 +91,9 @@ class ToxicityModel:
         return (1 + np.tanh(logits / 2)) / 2
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> ToxicityModel:
     """Learn from the whole ``text`` of the documents that ``labels`` marks as ``toxic`` 0 or 1.
 
     Rows with a null id or label are ignored, a null text counts as empty, and copies of a text
@@ -122,8 +126,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     return ToxicityModel(features[weights != 0], weights[weights != 0], fitted.intercept)
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
-    """Add ``score``, from 0 to 1, and ``predicted``, which is 1 for a score of ``toxic_from`` or more.
+def with_toxicity(
+    docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM
+) -> DataFrame:
+    """Add ``score``, from 0 to 1, and ``predicted``: 1 for a score of ``toxic_from`` or more.
 
     Only ``text`` is read, whole and at any length, so repeated rows score alike. A null text scores
     like an empty one. Input columns named like the two new ones are replaced.
@@ -166,15 +172,21 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for label, texts in _by_label(batches):
             features, counts = np.unique(distinct_per_row(*_features(texts))[0], return_counts=True)
-            yield pa.record_batch({"feature": features.view(np.int64), "texts": counts, "toxic": label * counts})
+            yield pa.record_batch(
+                {"feature": features.view(np.int64), "texts": counts, "toxic": label * counts}
+            )
 
     def surprise(seen: Column, share: Column) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (F.col("texts") * share))).otherwise(0)
 
     share = examples.agg(F.avg("toxic")).scalar()
     counts = examples.mapInArrow(count, "feature long, texts long, toxic long")
-    totals = counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic")))
-    evidence = surprise(F.col("toxic"), share) + surprise(F.col("texts") - F.col("toxic"), 1 - share)
+    totals = counts.groupBy("feature").agg(
+        *(F.sum(name).alias(name) for name in ("texts", "toxic"))
+    )
+    evidence = surprise(F.col("toxic"), share) + surprise(
+        F.col("texts") - F.col("toxic"), 1 - share
+    )
     best = totals.where(2 * evidence >= _MIN_G).orderBy(evidence.desc(), "feature").limit(limit)
     return np.sort(best.toArrow()["feature"].to_numpy().view(np.uint64))
 
@@ -198,7 +210,9 @@ def _present(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """The row and the number of each known feature that a text has, once and in order."""
     features, offsets = _features(texts)
     numbers = pc.index_in(features, pa.array(known))
-    rows = np.searchsorted(offsets, pc.indices_nonzero(numbers.is_valid()).cast(pa.int64()), "right") - 1
+    rows = np.searchsorted(
+        offsets, pc.indices_nonzero(numbers.is_valid()).cast(pa.int64()), "right"
+    ) - 1
     cells = np.unique(rows * (len(known) + 1) + numbers.drop_null().to_numpy())
     return np.divmod(cells, len(known) + 1)
 

@@ -43,7 +43,9 @@ def test_base_spans_match_plain_regular_expressions(spark):
     texts += [*ODD_TEXTS, "token=secret: abcdefghijklmnop", "é token=abcdefghijklmnop " * 5000]
     for row in scanned(spark, texts):
         found = [(each.kind, each.start, each.end) for each in row.findings]
-        assert [span for span in found if span[0] in ("assign", "access", "hex")] == base_spans(row.text)
+        assert [
+            span for span in found if span[0] in ("assign", "access", "hex")
+        ] == base_spans(row.text)
 
 
 def test_weak_parts_need_a_complementary_part_in_their_scope(spark):
@@ -93,7 +95,9 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     rows = [(1, leak), (1, leak), (1, "clean"), (None, f"aa {ACCESS_ID}"), (None, "clean")]
     schema = "doc_id long, text string, findings int, doc int, cuts int"
     result = scan_credentials(frame(spark, [(*row, 0, 1, 2) for row in rows], schema)).collect()
-    seen = Counter((row.doc_id, row.doc, row.cuts, *(f.start for f in row.findings)) for row in result)
+    seen = Counter(
+        (row.doc_id, row.doc, row.cuts, *(f.start for f in row.findings)) for row in result
+    )
     assert seen == {(1, 1, 2, 2): 2, (1, 1, 2): 1, (None, 1, 2, 3): 1, (None, 1, 2): 1}
     assert scan_credentials(frame(spark, [])).collect() == []
 

@@ -76,7 +76,12 @@ def test_classes_and_link_counts_match_all_pairs(large_spark, search):
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(2 * unusable)]
-    rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0, 0.0], 1), (23, [3.0], 1)]
+    rows += [
+        (20, [1.0, 1.0], None),
+        (21, [1.0, 1.0], None),
+        (22, [1.0, 1.0, 0.0], 1),
+        (23, [3.0], 1),
+    ]
     alone = {(vec_id, 0, vec_id, True): 1 for vec_id, *_ in rows}
     rows += [(None, [1.0, 1.0], 1), (31, [1e300, 1e300], 1), *2 * [(30, [1e-300, 1.1e-300], 1)]]
     vectors = frame(spark, rows, SCHEMA).withColumns({"id": F.lit(0), "kept": F.lit("x")})

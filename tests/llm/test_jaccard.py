@@ -74,20 +74,34 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, "a b"), (4, "a b"), (4, "a b"), (9, "A  b"), (2, None), (3, None)]
-    docs = frame(spark, [(*row, 0, 0) for row in rows], "doc_id long, text string, id int, bundle int")
-    expected = {(None, 1, None, 0): 1, (4, 1, 4, 2): 2, (9, 1, 4, 2): 1, (2, 0, 2, 0): 1, (3, 0, 3, 0): 1}
+    docs = frame(
+        spark, [(*row, 0, 0) for row in rows], "doc_id long, text string, id int, bundle int"
+    )
+    expected = {
+        (None, 1, None, 0): 1,
+        (4, 1, 4, 2): 2,
+        (9, 1, 4, 2): 1,
+        (2, 0, 2, 0): 1,
+        (3, 0, 3, 0): 1,
+    }
     assert Counter(map(tuple, jaccard_classes(docs).collect())) == expected
     assert jaccard_classes(frame(spark, [])).collect() == []
 
 
 def test_the_query_matches_all_pairs_without_broadcasts(large_spark, sample_dir):
-    texts = dict(read_table(large_spark, sample_dir, "documents").select("doc_id", "text").collect())
+    texts = dict(
+        read_table(large_spark, sample_dir, "documents").select("doc_id", "text").collect()
+    )
     assert_matches_brute_force(shingle_classes(large_spark, sample_dir), texts, 4, 85)
 
 
 def test_the_traversal_dismisses_most_pairs_above_the_leaves(monkeypatch):
     rng = random.Random(5)
-    sets = [set(range(100 * group, 100 * group + 40 + size)) for group in range(150) for size in (0, 4, 9)]
+    sets = [
+        set(range(100 * group, 100 * group + 40 + size))
+        for group in range(150)
+        for size in (0, 4, 9)
+    ]
     rng.shuffle(sets)
     sizes = np.array([len(tokens) for tokens in sets])
     tokens = np.array([token for tokens in sets for token in tokens])

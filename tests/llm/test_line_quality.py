@@ -85,6 +85,8 @@ def test_nulls_repeats_and_clashing_columns(spark):
 def test_verdicts_follow_the_quality_labels_in_one_scan(spark, sample_dir):
     verdicts = document_quality(spark, sample_dir)
     assert not re.search("Exchange|Python|Arrow", executed_plan(verdicts))
-    judged = verdicts.where("not base_failed").join(read_table(spark, sample_dir, "labels"), "doc_id")
+    judged = verdicts.where("not base_failed").join(
+        read_table(spark, sample_dir, "labels"), "doc_id"
+    )
     kept_share = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept_share[1] > 0.99 and kept_share[0] < 0.1

@@ -63,7 +63,9 @@ def test_odd_rows_survive_the_round_trip(spark, model, library):
 
 def test_a_model_that_encodes_otherwise_is_refused(monkeypatch):
     encode = SentencePieceProcessor.encode
-    monkeypatch.setattr(SentencePieceProcessor, "encode", lambda self, text: encode(self, text.lower()))
+    monkeypatch.setattr(
+        SentencePieceProcessor, "encode", lambda self, text: encode(self, text.lower())
+    )
     with pytest.raises(ValueError, match="not a plain byte-pair model"):
         PieceModel(tokenizer_file(PIECE_MODEL_FILE))
 

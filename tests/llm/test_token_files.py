@@ -50,7 +50,9 @@ def test_control_and_data_bytes_of_a_worked_example():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(0, 32).map(lambda bits: 2**bits - 1) | st.integers(0, 70_000))))
+@given(
+    st.lists(st.lists(st.integers(0, 32).map(lambda bits: 2**bits - 1) | st.integers(0, 70_000)))
+)
 def test_any_rows_survive_the_coding(rows):
     values = np.array([value for row in rows for value in row], np.uint32)
     counts = np.array([len(row) for row in rows], np.int64)
@@ -76,7 +78,9 @@ def test_files_hold_every_row_in_id_order(spark, tmp_path):
     ranked = np.fromfile(folder / "ranks.bin", "<u4")
     assert ranked.tolist() == sorted(counts, key=lambda token: (-counts[token], token))
     files = [np.memmap(path, mode="r") for path in sorted(folder.glob("tokens-*.bin"))]
-    stored = [row for file in files for batch in decode_file(file, ranked) for row in batch.to_pylist()]
+    stored = [
+        row for file in files for batch in decode_file(file, ranked) for row in batch.to_pylist()
+    ]
     assert [(row["doc_id"], id_list(row["ids"])) for row in stored] == rows
     with pytest.raises(ValueError, match="length"):
         list(decode_file(files[0][:-1], ranked))

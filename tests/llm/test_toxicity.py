@@ -45,7 +45,9 @@ def model(spark, biased_examples):
 
 def test_only_sentences_that_name_a_group_are_swapped():
     pairs = list(counterfactuals("It rains. The Martians cook! Nonmartians too", TRAINING))
-    assert sorted(pairs) == [(" the martians cook", f" the {name} cook") for name in sorted(GROUPS[1:])]
+    assert sorted(pairs) == [
+        (" the martians cook", f" the {name} cook") for name in sorted(GROUPS[1:])
+    ]
 
 
 def test_pairing_clears_neutral_mentions_and_still_finds_insults(spark, biased_examples, model):
@@ -61,7 +63,11 @@ def test_odd_rows_get_a_score_from_their_whole_text(spark, model):
     rows = [(None, text) for text in 2 * ODD_TEXTS] + [(1, filler), (2, f"{filler} morons")]
     docs = frame(spark, rows).withColumns({"score": F.lit("x"), "predicted": F.lit("y")})
     scored = with_toxicity(docs, model).collect()
-    assert Counter((row.doc_id, row.predicted) for row in scored) == {(None, 0): 16, (1, 0): 1, (2, 1): 1}
+    assert Counter((row.doc_id, row.predicted) for row in scored) == {
+        (None, 0): 16,
+        (1, 0): 1,
+        (2, 1): 1,
+    }
     assert all(0 <= row.score <= 1 for row in scored)
     assert len({row.score for row in scored if not row.text}) == 1
     assert with_toxicity(frame(spark, []), model).collect() == []
@@ -83,7 +89,9 @@ def test_no_more_examples_are_used_than_allowed(spark):
 
 
 def test_held_out_documents_are_classified_well(spark, large_dir):
-    scored = toxicity_scores(spark, large_dir).join(read_table(spark, large_dir, "labels"), "doc_id")
+    scored = toxicity_scores(spark, large_dir).join(
+        read_table(spark, large_dir, "labels"), "doc_id"
+    )
     outcomes = Counter((row.toxic, row.predicted) for row in scored.where("held_out").collect())
     found = outcomes[1, 1]
     # About one toxic label in fifteen is on a short text without any insult.
