@@ -30,7 +30,8 @@ def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that 80% of five-word shingles chain together.
 
-    Of repeated rows one stays. Null and empty texts and rows without an id are in no group and stay.
+    Of repeated rows one stays. Null and empty texts and rows without an id are in no group and
+    stay.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     classes = jaccard_classes(docs, shingle_words=5, threshold=0.8)
