@@ -14,9 +14,12 @@ TICKS_PER_UNIT = 10.0**METRIC_DECIMALS
 
 # Upper bounds on the floating-point error of a mean or a percentage change, in units of the last
 # kept decimal: one part grows with the value, the other comes from subtracting two close prices.
-_RELATIVE_ERROR = 4e-15
+_RELATIVE_ERROR = 1.5e-15
 _ABSOLUTE_ERROR = 1e-9
-_FAST_ROUNDING_LIMIT = 1e7
+_MAX_PUSH = 0.25
+
+# From here on a double is a whole number, and there is nothing left to round.
+_WHOLE_FROM = 2.0**52
 
 
 def is_finite(value: Column) -> Column:
@@ -36,11 +39,18 @@ def rounded(value: Column, decimals: int = METRIC_DECIMALS) -> Column:
     error bound settles such ties, and avoids the BigDecimal that ``round`` makes for every row.
     """
     scale = 10.0**decimals
-    pushed = value * (scale * (1 + _RELATIVE_ERROR)) + F.signum(value) * _ABSOLUTE_ERROR
-    without_negative_zero = F.rint(pushed) / scale + 0.0
-    return F.when(F.abs(value) < _FAST_ROUNDING_LIMIT, without_negative_zero).otherwise(
-        F.round(value, decimals)
-    )
+    size = F.abs(value) * scale
+    push = F.least(size * _RELATIVE_ERROR + _ABSOLUTE_ERROR, F.lit(_MAX_PUSH))
+    without_negative_zero = F.signum(value) * F.rint(size + push) / scale + 0.0
+    return F.when(size < _WHOLE_FROM, without_negative_zero).otherwise(value)
+
+
+def rounded_sql(value: str) -> str:
+    """``rounded`` to a metric's decimals, as text for the definition of a view."""
+    size = f"abs({value}) * {TICKS_PER_UNIT}D"
+    push = f"least({size} * {_RELATIVE_ERROR}D + {_ABSOLUTE_ERROR}D, {_MAX_PUSH}D)"
+    result = f"signum({value}) * rint({size} + {push}) / {TICKS_PER_UNIT}D + 0D"
+    return f"if({size} < {_WHOLE_FROM}D, {result}, {value})"
 
 
 def in_ticks(metric: Column) -> Column:
@@ -58,6 +68,10 @@ def pct_change(value: Column, base: Column) -> Column:
     return F.try_divide(value - base, base) * 100
 
 
+def pct_change_sql(value: str, base: str) -> str:
+    return f"try_divide({value} - {base}, {base}) * 100"
+
+
 def log_change(value: Column, base: Column) -> Column:
     """The continuously compounded change from ``base`` to ``value`` in percent."""
     return F.ln(F.try_divide(value, base)) * 100

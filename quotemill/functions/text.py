@@ -3,7 +3,10 @@
 The rules are spelled as SQL because the staging views store them in the catalog as text.
 """
 
+import operator
 from collections.abc import Mapping
+from functools import cache, reduce
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +18,10 @@ _WHITE_SPACE = (
     *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
 
+# All letters that have a case lie in Unicode's first two planes.
+_CASED_BELOW = 0x20000
+_SPELLED_LETTERS = 4
+
 
 def trimmed_sql(column: str) -> str:
     """Trimming a set of characters is slow, so text with visible ASCII at both ends skips it."""
@@ -40,6 +47,24 @@ def clean_ticker(column: str = "ticker") -> Column:
     return F.expr(clean_ticker_sql(column))
 
 
+def as_ticker(text: str) -> str:
+    """``clean_ticker`` for a ticker that a caller has typed."""
+    return text.strip("".join(map(chr, _WHITE_SPACE))).upper()
+
+
+def may_spell(ticker: str, column: str = "ticker") -> Column:
+    """True for every spelling of a clean ticker, and for few others.
+
+    It asks only for the first letters in any case, which Parquet can check against a row group's
+    dictionary. Letters like ß, whose capital is two letters, are let through as they are.
+    """
+    head, capitals = ticker[:_SPELLED_LETTERS], _capitals()
+    forms = [[letter, *(low for low, up in capitals.items() if up == letter)] for letter in head]
+    joined = [low for low, up in capitals.items() if len(up) > 1 and up[0] in head]
+    parts = [*map("".join, product(*forms)), *joined]
+    return reduce(operator.or_, map(F.col(column).contains, parts))
+
+
 def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
     """An array of the labels whose condition is true."""
     return F.array_compact(F.array(*[F.when(test, label) for label, test in conditions.items()]))
@@ -48,3 +73,9 @@ def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
 def first_label_that_applies(conditions: Mapping[str, Column]) -> Column:
     """The first label whose condition is true; null if none is."""
     return F.coalesce(*[F.when(test, label) for label, test in conditions.items()])
+
+
+@cache
+def _capitals() -> dict[str, str]:
+    letters = map(chr, range(_CASED_BELOW))
+    return {letter: letter.upper() for letter in letters if letter != letter.upper()}

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numeric import finite_or_null
-from quotemill.functions.text import clean_ticker, trimmed
+from quotemill.functions.text import clean_ticker, clean_ticker_sql, trimmed, trimmed_sql
+from quotemill.operators.joins import key_filter
 from quotemill.sources.schemas import PRICES, STOCKS, Feed
 
 BAR_KEY = ["ticker", "date"]
@@ -76,6 +77,32 @@ def latest_bars(raw: DataFrame, feed: Feed = STOCKS, named: bool = False) -> Dat
     return greatest_per_key(usable_rows(raw, feed).withColumns(cleaned), BAR_KEY, precedence)
 
 
+def latest_stock_bars_query(raw_table: str) -> str:
+    """The stocks' ``latest_bars`` with their names, as text for the definition of a view."""
+    name = STOCKS.name_column
+    values = ", ".join([*BAR_PRECEDENCE, f"{trimmed_sql(name)} AS {name}"])
+    usable = (
+        f"SELECT {clean_ticker_sql()} AS ticker, date, struct({values}) AS bar FROM {raw_table} "
+        f"WHERE ticker IS NOT NULL AND date IS NOT NULL AND {sound_prices_sql(STOCKS)}"
+    )
+    winners = f"SELECT ticker, date, max(bar) AS winner FROM ({usable}) GROUP BY ticker, date"
+    return f"SELECT ticker, date, winner.* FROM ({winners})"
+
+
+def closes_covering(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The winning closes among usable ``rows``, for at least the tickers and dates in ``wanted``.
+
+    Most tickers are wanted for a few recent days, which a date filter finds in the scan. Older rows
+    are let through only for the tickers that reach further back. ``wanted`` is read twice.
+    """
+    day, since = F.col("date"), F.col("since")
+    firsts = wanted.groupBy("ticker").agg(F.unix_date(F.min(day)).alias("since"))
+    usual = F.lit(firsts.agg(F.percentile_approx(since, 0.25)).first()[0])
+    of_far_reaching = key_filter(firsts.where(since < usual).select("ticker"))
+    is_recent = day >= F.date_from_unix_date(usual)
+    return merged_closes(rows.where(is_recent).unionByName(of_far_reaching(rows.where(~is_recent))))
+
+
 def with_price_names(bars: DataFrame) -> DataFrame:
     """Rename ``close`` to ``close_price`` and so on, as the published relations have it."""
     return bars.withColumnsRenamed({name: f"{name}_price" for name in (*PRICES, "prev_close")})

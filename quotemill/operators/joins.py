@@ -1,6 +1,6 @@
 """Joins that Spark doesn't offer as such, and stacking of like frames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,7 @@ from quotemill.session import broadcast_limit, checkpointed
 _ROW_OVERHEAD_BYTES = 64
 
 _HOT_KEYS = 1000
+_LISTED_KEYS = 200
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
@@ -35,6 +36,21 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose key is in the one column of ``keys``.
+
+    The number of keys chooses only how: as a list that scans can skip files by, as a broadcast, or
+    by a shuffle.
+    """
+    (name,) = keys.columns
+    stored = checkpointed(keys)
+    listed = [key for (key,) in stored.take(_LISTED_KEYS + 1)]
+    if len(listed) <= _LISTED_KEYS:
+        return lambda rows: rows.where(F.col(name).isin(listed))
+    side = F.broadcast(stored) if fits_broadcast(stored) else stored
+    return lambda rows: rows.join(side, name, "left_semi")
+
+
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Inner or left join of facts, whose keys may be very uneven, to one lookup row per key.
 
@@ -59,19 +75,28 @@ def join_as_of(
     """Give each fact the columns of the latest ``series`` row on or before its ``day``, or nulls.
 
     Each series row is repeated for the days until the next one, which turns the search into an
-    equi-join that shuffles no facts. The repeated rows are broadcast, so ``series`` must hold a
-    fixed few ``keys``, such as the benchmark indices, with at most one row per key and date.
+    equi-join that shuffles no facts. Beyond its own year it is repeated only once per year, so a
+    stray date centuries away costs little. The repeated rows are broadcast, so ``series`` must hold
+    a fixed few ``keys``, such as the benchmark indices, with at most one row per key and date.
     """
     last_day = series.agg(F.max(series_date)).scalar()
     next_date = F.lead(series_date).over(Window.partitionBy(*keys).orderBy(series_date))
-    every_day = (
-        series.withColumn("_until", F.date_sub(next_date, 1))
-        .withColumn("_until", F.coalesce("_until", last_day))
-        .withColumn("_day", F.explode(F.sequence(series_date, "_until")))
-        .drop("_until")
+    spans = series.select(
+        *keys,
+        F.struct(*series.drop(*keys).columns).alias("_row"),
+        F.col(series_date).alias("_since"),
+        F.coalesce(F.date_sub(next_date, 1), last_day).alias("_until"),
     )
+    year_end = F.make_date(F.year("_since"), F.lit(12), F.lit(31))
+    days = F.sequence("_since", F.least("_until", year_end))
+    years = F.array_remove(F.sequence(F.year("_since"), F.year("_until")), F.year("_since"))
+    by_day = spans.select(*keys, F.explode(days).alias("_day"), F.col("_row").alias("_this_year"))
+    by_year = spans.select(*keys, F.explode(years).alias("_year"), F.col("_row").alias("_carried"))
     return (
         facts.withColumn("_day", F.when(day.isNotNull(), F.least(day, last_day)))
-        .join(F.broadcast(every_day), [*keys, "_day"], "left")
-        .drop("_day")
+        .withColumn("_year", F.year("_day"))
+        .join(F.broadcast(by_day), [*keys, "_day"], "left")
+        .join(F.broadcast(by_year), [*keys, "_year"], "left")
+        .withColumn("_row", F.coalesce("_this_year", "_carried"))
+        .select(*facts.columns, "_row.*")
     )

@@ -9,11 +9,16 @@ depends on nothing outside its own window, so one wild price can't blur later re
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.numeric import TICKS_PER_UNIT, annualized, in_ticks, pct_change, rounded
-from quotemill.operators.series import earlier, has_return, last_bars, with_returns
+from quotemill.functions.numeric import (
+    TICKS_PER_UNIT,
+    TRADING_DAYS_PER_YEAR,
+    pct_change_sql,
+    rounded_sql,
+)
+from quotemill.operators.series import BY_DATE_SQL, RETURN_STEPS, Step, earlier, with_steps
 
 
 @dataclass(frozen=True)
@@ -52,14 +57,20 @@ def with_rolling_metrics(bars: DataFrame, windows: RollingWindows = STANDARD_WIN
     Windows hold only bars that have a return, so a ticker's first bar is in none and has null
     metrics. Metrics that the caller doesn't select are pruned from the plan.
     """
-    close = F.when(has_return(), F.col("close"))
-    ticks = in_ticks(F.col("log_return_pct"))
-    pane = last_bars(windows.pane)
+    steps = rolling_steps(windows)
+    working_columns = [name for step in steps for name in step if name.startswith("_")]
+    return with_steps(bars, steps).drop(*working_columns)
+
+
+def rolling_steps(windows: RollingWindows = STANDARD_WINDOWS) -> list[Step]:
+    """The steps from bars to their rolling metrics: returns, panes, totals of panes, metrics."""
+    close = "if(bar_no > 1, close, NULL)"
+    ticks = f"rint(log_return_pct * {TICKS_PER_UNIT}D)"
     panes = {
-        "_ticks": F.sum(ticks).over(pane),
-        "_squares": F.sum(ticks * ticks).over(pane),
-        "_closes": F.sum(close).over(pane),
-        "_high": F.max(close).over(last_bars(min(windows.pane, windows.high))),
+        "_ticks": _over_last(f"sum({ticks})", windows.pane),
+        "_squares": _over_last(f"sum({ticks} * {ticks})", windows.pane),
+        "_closes": _over_last(f"sum({close})", windows.pane),
+        "_high": _over_last(f"max({close})", min(windows.pane, windows.high)),
     }
     summed = [(name, n) for n in windows.volatility for name in ("_ticks", "_squares")]
     summed += [("_closes", n) for n in windows.average]
@@ -67,15 +78,9 @@ def with_rolling_metrics(bars: DataFrame, windows: RollingWindows = STANDARD_WIN
     metrics = {
         **{f"volatility_{n}d": _volatility(n, windows) for n in windows.volatility},
         **{f"sma_{n}d": _average(n, windows) for n in windows.average},
-        "drawdown_from_52w_high_pct": rounded(pct_change(F.col("close"), F.col("high_52w"))),
+        "drawdown_from_52w_high_pct": rounded_sql(pct_change_sql("close", "high_52w")),
     }
-    return (
-        with_returns(bars)
-        .withColumns(panes)
-        .withColumns({**totals, "high_52w": _highest_of_panes(windows)})
-        .withColumns(metrics)
-        .drop(*panes, *totals)
-    )
+    return [*RETURN_STEPS, panes, {**totals, "high_52w": _highest_of_panes(windows)}, metrics]
 
 
 def with_crossovers(metrics: DataFrame, fast: str = "sma_30d", slow: str = "sma_90d") -> DataFrame:
@@ -101,34 +106,40 @@ def with_crossovers(metrics: DataFrame, fast: str = "sma_30d", slow: str = "sma_
     )
 
 
-def _sum_of_panes(pane_sum: str, length: int, pane: int) -> Column:
+def _over_last(aggregate: str, bars: int) -> str:
+    return f"{aggregate} OVER ({BY_DATE_SQL} ROWS {bars - 1} PRECEDING)"
+
+
+def _earlier(column: str, bars: int) -> str:
+    return f"lag({column}, {bars}) OVER ({BY_DATE_SQL})"
+
+
+def _sum_of_panes(pane_sum: str, length: int, pane: int) -> str:
     offsets = range(pane, length, pane)
-    earlier_panes = [F.coalesce(earlier(pane_sum, back), F.lit(0.0)) for back in offsets]
-    return sum(earlier_panes, F.col(pane_sum))
+    return " + ".join([pane_sum, *(f"coalesce({_earlier(pane_sum, n)}, 0D)" for n in offsets)])
 
 
-def _highest_of_panes(windows: RollingWindows) -> Column:
+def _highest_of_panes(windows: RollingWindows) -> str:
     """The oldest pane may overlap its neighbor, which does a maximum no harm."""
     oldest = max(windows.high - windows.pane, 0)
     offsets = [*range(windows.pane, oldest, windows.pane), oldest]
-    high = F.greatest("_high", *[earlier("_high", back) for back in offsets])
-    return F.when(_bars_in_window(windows.high, windows) > 0, high)
+    panes = ", ".join(["_high", *(_earlier("_high", back) for back in offsets)])
+    return f"if({_bars_in_window(windows.high, windows)} > 0, greatest({panes}), NULL)"
 
 
-def _bars_in_window(length: int, windows: RollingWindows) -> Column:
-    available = F.col("bar_no") - 1.0
+def _bars_in_window(length: int, windows: RollingWindows) -> str:
     if windows.full_only:
-        return F.when(available >= length, float(length))
-    return F.least(available, F.lit(float(length)))
+        return f"if(bar_no > {length}, {length}D, NULL)"
+    return f"least(bar_no - 1D, {length}D)"
 
 
-def _average(length: int, windows: RollingWindows) -> Column:
-    return rounded(F.try_divide(f"_closes_{length}", _bars_in_window(length, windows)))
+def _average(length: int, windows: RollingWindows) -> str:
+    return rounded_sql(f"try_divide(_closes_{length}, {_bars_in_window(length, windows)})")
 
 
-def _volatility(length: int, windows: RollingWindows) -> Column:
+def _volatility(length: int, windows: RollingWindows) -> str:
     """The sums are of whole numbers, so the one-pass variance loses nothing by cancellation."""
     count = _bars_in_window(length, windows)
-    total, squares = F.col(f"_ticks_{length}"), F.col(f"_squares_{length}")
-    variance = F.try_divide(F.abs(count * squares - total * total), count * (count - 1))
-    return rounded(annualized(F.sqrt(variance) / TICKS_PER_UNIT))
+    spread = f"abs({count} * _squares_{length} - _ticks_{length} * _ticks_{length})"
+    deviation = f"sqrt(try_divide({spread}, {count} * ({count} - 1))) / {TICKS_PER_UNIT}D"
+    return rounded_sql(f"{deviation} * sqrt({TRADING_DAYS_PER_YEAR})")

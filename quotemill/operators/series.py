@@ -4,12 +4,43 @@ All windows share one partitioning and one order, so a job that stacks any numbe
 groups by ticker, pays for a single shuffle and a single sort.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.functions.numeric import log_change, pct_change, rounded
+from quotemill.functions.numeric import log_change, pct_change_sql, rounded_sql
+
+# New columns by name, as SQL over the columns so far. A DataFrame and a view in the catalog are
+# made from the same steps, so they can't drift apart.
+Step = Mapping[str, str]
+
+BY_DATE_SQL = "PARTITION BY ticker ORDER BY date"
+
+RETURN_STEPS = (
+    {
+        "bar_no": f"row_number() OVER ({BY_DATE_SQL})",
+        "prev_close": f"lag(close) OVER ({BY_DATE_SQL})",
+    },
+    {
+        "daily_return_pct": rounded_sql(pct_change_sql("close", "prev_close")),
+        "log_return_pct": rounded_sql("ln(try_divide(close, prev_close)) * 100"),
+    },
+)
+
+
+def with_steps(rows: DataFrame, steps: Iterable[Step]) -> DataFrame:
+    for step in steps:
+        rows = rows.withColumns({name: F.expr(text) for name, text in step.items()})
+    return rows
+
+
+def steps_query(query: str, steps: Iterable[Step]) -> str:
+    """``with_steps`` for the text of a query."""
+    for step in steps:
+        columns = ", ".join(f"{text} AS {name}" for name, text in step.items())
+        query = f"SELECT *, {columns} FROM ({query})"
+    return query
 
 
 def by_date() -> WindowSpec:
@@ -52,16 +83,7 @@ def with_returns(bars: DataFrame) -> DataFrame:
     A ticker's first bar stays, with nulls: it has no return, but it is the base of the ticker's
     growth, and keeping it saves joining it back later.
     """
-    close, previous = F.col("close"), F.col("prev_close")
-    numbered = bars.withColumns(
-        {"bar_no": F.row_number().over(by_date()), "prev_close": earlier("close")}
-    )
-    return numbered.withColumns(
-        {
-            "daily_return_pct": rounded(pct_change(close, previous)),
-            "log_return_pct": rounded(log_change(close, previous)),
-        }
-    )
+    return with_steps(bars, RETURN_STEPS)
 
 
 def has_return() -> Column:

@@ -93,6 +93,13 @@ def add_file(folder: str | Path, table: str, rows: Sequence[dict]) -> None:
     pq.write_table(as_arrow(table, rows), table_folder / f"{uuid.uuid4().hex}.parquet")
 
 
+def dataset(folder: str | Path, **tables: Sequence[dict]) -> str:
+    """A folder with all input tables; those that aren't given are empty."""
+    for table, rows in (dict.fromkeys(INPUT_SCHEMAS, ()) | tables).items():
+        add_file(folder, table, rows)
+    return str(folder)
+
+
 def column(rows: DataFrame, name: str, order: str = "date") -> list:
     return [row[name] for row in rows.orderBy(order).collect()]
 

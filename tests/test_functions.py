@@ -35,6 +35,27 @@ def test_rounding_keeps_extreme_values_and_gives_no_negative_zero(spark):
     assert math.copysign(1, got[2]) == 1
 
 
+@pytest.mark.parametrize("as_text", [False, True])
+def test_one_tie_rule_holds_at_every_size(spark, as_text):
+    ends = ("00004999", "00005", "0001", "99995")
+    values = [
+        f"{sign}{whole}.{end}" for sign in "+-" for whole in (0, 12, 5_000_000) for end in ends
+    ]
+    values += ["20000000.00005", "20000000.000049", "3000000000.00025", "100000000000"]
+    rounded = F.expr(numeric.rounded_sql("x")) if as_text else numeric.rounded(F.col("x"))
+
+    got = evaluated(spark, rounded, "x double", [(float(value),) for value in values])
+
+    assert got == [half_up(Decimal(value)) for value in values]
+
+
+def test_the_scan_filter_for_a_ticker_lets_every_spelling_through(spark):
+    spellings = ["SSFI.X", "\u00a0ssfi.x\t", "sSfI.x", "ßFI.X", "ſſﬁ.x", "ssfı.x"]
+    rows = [(spelling,) for spelling in [*spellings, "SSFO.X"]]
+    assert {text.as_ticker(spelling) for spelling in spellings} == {"SSFI.X"}
+    assert evaluated(spark, text.may_spell("SSFI.X"), "ticker string", rows) == [True] * 6 + [False]
+
+
 def test_compound_growth_is_null_over_no_time_and_on_overflow(spark):
     growth = numeric.compound_annual_growth(F.col("last"), F.col("first"), F.col("days"))
     rows = [(121.0, 100.0, 730), (5.0, 5.0, 0), (900.0, 0.01, 1)]

@@ -2,6 +2,8 @@
 
 import statistics
 
+from datetime import date
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from quotemill.operators.components import component_roots
 from quotemill.operators.joins import fits_broadcast, join_as_of, join_lookup
 from quotemill.operators.ranking import medians, with_position, with_rank
 from tests.compare import assert_same_rows
+from tests.measure import rows_through
 from tests.rows import column, weekday
 
 
@@ -79,6 +82,25 @@ def test_as_of_join_carries_values_forward_but_never_back(spark):
     assert column(joined, "value") == [None, None, 10, 10, 30, 30, 30]
 
 
+def test_as_of_join_reaches_across_years_without_a_row_for_each_day(spark):
+    days = [date(2020, 12, 30), date(2023, 1, 2), date(9999, 12, 31)]
+    series = spark.createDataFrame([("a", day) for day in days], "key string, since date")
+    asked = [
+        date(2020, 12, 31),
+        date(2021, 6, 1),
+        date(2023, 1, 1),
+        days[1],
+        date(5000, 1, 1),
+        days[2],
+    ]
+    facts = spark.createDataFrame([("a", day) for day in asked], "key string, date date")
+
+    joined = join_as_of(facts, F.col("date"), series, "since", ["key"]).orderBy("date")
+
+    assert [row.since for row in joined.collect()] == [days[0]] * 3 + [days[1]] * 2 + [days[2]]
+    assert rows_through(joined, "BroadcastExchange") < 10_000
+
+
 def test_components_span_long_chains_and_ignore_loops(spark):
     chain = np.random.default_rng(0).permutation(60).tolist()
     star = [(199, leaf) for leaf in range(100, 120)]
