@@ -7,13 +7,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numeric import mean_of_metric, rebased
+from quotemill.functions.text import as_ticker
+from quotemill.layers.performance import STOCK_ROW
 from quotemill.operators.bars import with_price_names
 from quotemill.operators.rolling import with_crossovers, with_rolling_metrics
 from quotemill.operators.series import by_date, has_return, on_first_bar, on_last_bar
-from quotemill.sources.schemas import BAR_VALUES
 
 CANDLE_PERIODS = ("week", "month")
 
+DEEP_DIVE_MEASURES = (
+    "open_price",
+    "high_price",
+    "low_price",
+    "close_price",
+    "volume",
+    "sma_30d",
+    "sma_90d",
+    "golden_cross",
+    "death_cross",
+)
+
 
 def volatility_heatmap(metrics: DataFrame) -> DataFrame:
     """The mean 30-day volatility per stock and calendar month."""
@@ -27,12 +40,17 @@ def volatility_heatmap(metrics: DataFrame) -> DataFrame:
     )
 
 
-def deep_dive(bars: DataFrame, ticker: str) -> DataFrame:
-    """One stock's candles with its moving averages and crossover flags."""
-    selected = bars.where(F.col("ticker") == ticker.strip().upper())
-    rows = with_crossovers(with_rolling_metrics(selected)).where(has_return())
-    trend = ("sma_30d", "sma_90d", "golden_cross", "death_cross")
-    return with_price_names(rows.select("date", *BAR_VALUES, *trend))
+def deep_dive(bars: DataFrame) -> DataFrame:
+    """One stock's candles with its moving averages and crossover flags, from its bars."""
+    rows = with_crossovers(with_rolling_metrics(bars)).where(has_return())
+    return with_price_names(rows).select("date", *DEEP_DIVE_MEASURES)
+
+
+def stock_in_mart(daily_mart: DataFrame, ticker: str) -> DataFrame:
+    """One stock's rows of the stored daily mart, which only that stock's bucket is read for."""
+    return daily_mart.where(
+        (F.col("ticker") == as_ticker(ticker)) & (F.col("row_type") == STOCK_ROW)
+    )
 
 
 def candles(bars: DataFrame, periods: Sequence[str] = CANDLE_PERIODS) -> DataFrame:

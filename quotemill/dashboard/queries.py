@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.dashboard import charts, overview, rankings
 from quotemill.dataset import Dataset, Tables
 from quotemill.defaults import CURRENT_YEAR, REBASE_DAY, SELECTED_TICKER
+from quotemill.functions.text import as_ticker
 from quotemill.layers.performance import BENCHMARK_ROW, STOCK_ROW
 from quotemill.layers.summary import summary_of_closes
 from quotemill.operators.rolling import with_rolling_metrics
@@ -40,7 +41,10 @@ def ticker_deep_dive(
     spark: SparkSession, tables: Tables, *, ticker: str = SELECTED_TICKER
 ) -> DataFrame:
     """One stock's daily candles, moving averages and crossovers."""
-    return charts.deep_dive(Dataset.of(spark, tables).bars(), ticker)
+    data = Dataset.of(spark, tables)
+    if data.daily_mart is None:
+        return charts.deep_dive(data.bars_of(as_ticker(ticker)))
+    return charts.stock_in_mart(data.daily_mart, ticker).select("date", *charts.DEEP_DIVE_MEASURES)
 
 
 def weekly_monthly_candles(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -4,8 +4,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotemill.functions.text import may_spell
 from quotemill.operators.actions import latest_actions
 from quotemill.operators.bars import BAR_KEY, CLOSE_PRECEDENCE, latest_bars, latest_closes
 from quotemill.sources.files import read_files, stream_files
@@ -18,7 +20,8 @@ class Dataset:
 
     A table lies in ``folder`` as ``<name>.<format>``, one file or a folder of files, unless
     ``elsewhere`` lists Parquet paths for it. ``current_bars`` are stock bars that have been
-    compacted before; without them, the bars are worked out from the raw rows.
+    compacted before, and ``daily_mart`` is a mart built from the same raw rows. Without them,
+    everything is worked out from the raw rows.
     """
 
     spark: SparkSession
@@ -26,6 +29,7 @@ class Dataset:
     format: str = "parquet"
     elsewhere: Mapping[str, Sequence[str]] = field(default_factory=dict)
     current_bars: DataFrame | None = None
+    daily_mart: DataFrame | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, tables: "Tables") -> "Dataset":
@@ -70,6 +74,12 @@ class Dataset:
             return self.current_bars if named else self.current_bars.drop(feed.name_column)
         return latest_bars(self.raw(feed), feed, named)
 
+    def bars_of(self, ticker: str) -> DataFrame:
+        """One stock's bars, by its clean ticker. The scan skips row groups that can't hold it."""
+        if self.current_bars is not None:
+            return self.bars().where(F.col("ticker") == ticker)
+        return latest_bars(self.raw().where(may_spell(ticker))).where(F.col("ticker") == ticker)
+
     def _files(self, table: str) -> tuple[Sequence[str], StructType, str]:
         file_format = "parquet" if table in self.elsewhere else self.format
         return self.paths(table), StructType.fromDDL(INPUT_SCHEMAS[table]), file_format

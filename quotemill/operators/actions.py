@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.numeric import is_finite
 from quotemill.operators.bars import BAR_KEY, greatest_per_key
+from quotemill.sources.schemas import PRICES
 
 SPLIT = "split"
 DIVIDEND = "dividend"
@@ -24,17 +25,20 @@ def latest_actions(reports: DataFrame) -> DataFrame:
     return latest.select("ticker", F.col("ex_date").alias("date"), "kind", "amount")
 
 
-def with_actions(bars: DataFrame, actions: DataFrame) -> DataFrame:
+def with_actions(bars: DataFrame, actions: DataFrame, partitions: int | None = None) -> DataFrame:
     """Add the actions since the previous bar: ``split_ratio``, ``dividend`` and their counts.
 
     An action belongs to the first bar on or after its date. A bar without any has a ratio of 1,
-    and 0 as ``dividend``, ``splits`` and ``dividends``.
+    and 0 as ``dividend``, ``splits`` and ``dividends``. ``partitions`` fixes the width of the
+    shuffle by ticker, for a result that is to be stored in as many buckets.
     """
     values = [column for column in bars.columns if column not in BAR_KEY]
     bar_date = F.min(F.when(_is_bar(), F.col("date"))).over(_from_the_end())
+    timeline = bars.unionByName(actions, allowMissingColumns=True)
+    if partitions:
+        timeline = timeline.repartition(partitions, "ticker")
     return (
-        bars.unionByName(actions, allowMissingColumns=True)
-        .withColumn("date", bar_date)
+        timeline.withColumn("date", bar_date)
         .dropna(subset="date")
         .groupBy(BAR_KEY)
         .agg(
@@ -52,6 +56,22 @@ def holding_value() -> Column:
     return (F.col("close") + F.col("dividend")) * F.col("split_ratio")
 
 
+def restated(bars: DataFrame, actions: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Whole bars with their prices divided by ``adjustment_factor``, for all later actions.
+
+    The factor is the number of shares that one share held at the bar's close has become by the
+    ticker's last bar, with splits and reinvested dividends. Volumes stay as they are.
+    """
+    backwards = Window.partitionBy("ticker").orderBy(F.desc("date"))
+    step = (1 + F.col("dividend") / F.col("close")) * F.col("split_ratio")
+    later_steps = F.product(step).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        with_actions(bars, actions, partitions)
+        .select(*bars.columns, F.coalesce(later_steps, F.lit(1.0)).alias("adjustment_factor"))
+        .withColumns({price: F.try_divide(price, "adjustment_factor") for price in PRICES})
+    )
+
+
 def with_split_factor(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """Add ``split_factor``, the product of all of the ticker's splits after the bar's date."""
     timeline = bars.unionByName(actions.where(F.col("kind") == SPLIT), allowMissingColumns=True)

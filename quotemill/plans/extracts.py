@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from quotemill.dashboard import charts, overview, rankings
+from quotemill.dashboard import charts, overview, points, rankings
 from quotemill.plans.build import BAR_METRICS
-from quotemill.warehouse import Warehouse
+from quotemill.warehouse import DAILY_MART, SUMMARY_MART, Warehouse
 
 LAYER = "dashboard"
 
@@ -12,7 +12,7 @@ LAYER = "dashboard"
 def publish_extracts(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace every extract. They read stored metrics, so no window is rolled again."""
     metrics = warehouse.snapshot(*BAR_METRICS).read()
-    summary = warehouse.snapshot("marts", "risk_return_summary").read()
+    summary = warehouse.snapshot(*SUMMARY_MART).read()
     extracts = {
         "kpi_tiles": overview.headline_figures(summary),
         "top_movers_by_day": rankings.top_movers(metrics),
@@ -23,3 +23,12 @@ def publish_extracts(warehouse: Warehouse) -> dict[str, DataFrame]:
         "sector_risk_rollup": overview.risk_rollup(summary),
     }
     return {name: warehouse.publish_table(LAYER, name, rows) for name, rows in extracts.items()}
+
+
+def publish_charts(warehouse: Warehouse, ticker: str) -> dict[str, DataFrame]:
+    """Replace the points of each chart, made from the two stored marts alone."""
+    marts = (warehouse.attach_table(*mart) for mart in (DAILY_MART, SUMMARY_MART))
+    return {
+        chart: warehouse.publish_table(LAYER, f"{chart}_chart", rows)
+        for chart, rows in points.chart_points(*marts, ticker).items()
+    }

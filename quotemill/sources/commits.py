@@ -1,16 +1,18 @@
 """All-or-nothing Parquet writes."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.sources.files import file_system, hadoop_path
+from quotemill.sources.files import file_system, hadoop_path, read_json, write_json
 
 # Writes rows to a path that doesn't exist yet.
 Writer = Callable[[DataFrame, str], None]
 
+_NOTES = "_notes.json"
+
 
 def write_parquet(rows: DataFrame, path: str) -> None:
     rows.write.parquet(path)
@@ -58,14 +60,30 @@ class CommitFolder:
     def subfolders(self) -> list["CommitFolder"]:
         return [CommitFolder(self._spark, self.path_of(name)) for name in self.names()]
 
-    def commit(self, rows: DataFrame, name: str, write: Writer = write_parquet) -> bool:
-        """Publish ``rows`` as ``name``; if that name is taken, change nothing and return False."""
+    def commit(
+        self,
+        rows: DataFrame,
+        name: str,
+        write: Writer = write_parquet,
+        notes: Mapping | None = None,
+    ) -> bool:
+        """Publish ``rows`` as ``name``; if that name is taken, change nothing and return False.
+
+        ``notes`` are a few facts about the rows, and appear together with them.
+        """
         if self.has(name):
             return False
         pending = f"_pending-{uuid.uuid4().hex}"
         write(rows, self.path_of(pending))
+        if notes:
+            write_json(self._spark, self.path_of(f"{pending}/{_NOTES}"), notes)
         return self._publish(pending, name)
 
+    def latest_notes(self) -> dict:
+        """The notes of the last commit by name."""
+        names = self.names()
+        return read_json(self._spark, self.path_of(f"{names[-1]}/{_NOTES}")) if names else {}
+
     def _publish(self, pending: str, name: str) -> bool:
         source, target = (self._hadoop_path(self.path_of(part)) for part in (pending, name))
         if self._files.rename(source, target):

@@ -1,6 +1,8 @@
 """Reading the files under some paths with a declared schema, at once or as a stream."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from functools import reduce
 
 from py4j.java_gateway import JavaObject
@@ -55,6 +57,21 @@ def file_system(spark: SparkSession, path: str) -> JavaObject:
     return hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def write_json(spark: SparkSession, path: str, content: Mapping) -> None:
+    """Write a small new file of facts about a table."""
+    with closing(file_system(spark, path).create(hadoop_path(spark, path), False)) as output:
+        output.write(json.dumps(content).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """The object in a small JSON file; an empty one if there is no such file."""
+    files, file = file_system(spark, path), hadoop_path(spark, path)
+    if not files.exists(file):
+        return {}
+    with closing(files.open(file)) as source:
+        return json.loads(source.readAllBytes())
+
+
 def _combined(parts: Sequence[DataFrame], schema: StructType) -> DataFrame:
     return reduce(DataFrame.union, [part.select(schema.names) for part in parts])
 

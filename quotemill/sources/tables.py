@@ -4,8 +4,9 @@ Every write is one commit, so a job that is stopped leaves the table as it was,
 repeated recognizes its own earlier commit.
 """
 
+import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,20 +32,31 @@ def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
 class AppendTable:
     """An append-only table: one commit per load, after an optional history that is only read.
 
-    The paths of an existing table as ``history`` give a working copy without copying a byte.
+    The paths of an existing table as ``history`` give a working copy without copying a byte. If the
+    catalog has the loads ``listed_as`` a table, views on that table show each new load at once.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, history: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        history: Sequence[str] = (),
+        listed_as: str | None = None,
     ) -> None:
         self.spark = spark
         self.folder = CommitFolder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.history = history
+        self.listed_as = listed_as
 
     def append(self, rows: DataFrame, load_name: str) -> bool:
         """Add the rows, unless a load of that name is stored already; tell which it was."""
-        return self.folder.commit(conformed(rows, self.schema), load_name)
+        is_new = self.folder.commit(conformed(rows, self.schema), load_name)
+        if self.listed_as and self.spark.catalog.tableExists(self.listed_as):
+            # As after any insert, the session must forget which files the table had.
+            self.spark.catalog.refreshTable(self.listed_as)
+        return is_new
 
     def appended(self) -> DataFrame:
         """The rows of all loads, without the history. A table never written to has none."""
@@ -56,8 +68,23 @@ class AppendTable:
     def read(self) -> DataFrame:
         return read_files(self.spark, self.history, self.schema).unionByName(self.appended())
 
-    def read_load(self, load_name: str) -> DataFrame:
-        return read_files(self.spark, [self.folder.path_of(load_name)], self.schema)
+    def parts(self) -> dict[str, str]:
+        """The path of every load and history, under a name that changes if its files do."""
+        loads = {name: self.folder.path_of(name) for name in self.folder.names()}
+        return {
+            **{_digest(self.read_parts([path]).inputFiles()): path for path in self.history},
+            **loads,
+        }
+
+    def read_parts(self, paths: Sequence[str]) -> DataFrame:
+        rows = read_files(self.spark, [path for path in paths if path in self.history], self.schema)
+        if loads := [path for path in paths if path not in self.history]:
+            rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(*loads))
+        return rows
+
+    def state(self) -> str:
+        """A name for the table's present content, to tell later whether it has grown."""
+        return _digest(self.parts())
 
     def stream(self) -> DataFrame:
         """The history, and each load as it is committed."""
@@ -76,11 +103,15 @@ class SnapshotTable:
         self.folder = CommitFolder(spark, path)
         self.schema = schema
 
-    def replace(self, rows: DataFrame, write: Writer = write_parquet) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, write: Writer = write_parquet, notes: Mapping | None = None
+    ) -> DataFrame:
         """Store ``rows`` as the table's new content and return them as read back."""
         names = self.folder.names()
         name = _commit_name(_version_of(names[-1]) + 1 if names else 0) + _FULL
-        if not self.folder.commit(rows, name, write):
+        # A table without rows may have no file that tells its columns.
+        notes = {"schema": rows.schema.toNullable().toDDL(), **(notes or {})}
+        if not self.folder.commit(rows, name, write, notes):
             raise ConcurrentWriteError(self.folder.path)
         return self.spark.read.schema(rows.schema).parquet(self.folder.path_of(name))
 
@@ -93,11 +124,10 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The current snapshot. With a declared schema, a table never written to is empty."""
-        if self.schema is None:
-            return self.spark.read.parquet(self.location())
-        if not self.folder.names():
+        if self.schema and not self.folder.names():
             return no_rows(self.spark, StructType.fromDDL(self.schema))
-        return self.spark.read.schema(self.schema).parquet(self.location())
+        schema = self.schema or self.folder.latest_notes().get("schema")
+        return self.spark.read.load(self.location(), "parquet", schema)
 
 
 class KeyedTable:
@@ -114,12 +144,14 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         max_changes: int = 16,
+        write: Writer = write_parquet,
     ) -> None:
         self.spark = spark
         self.folder = CommitFolder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self._max_changes = max_changes
+        self._write = write
         self._change_schema = f"{schema}, _removed boolean, _version bigint"
 
     def version(self) -> int | None:
@@ -131,7 +163,13 @@ class KeyedTable:
         latest = self.version()
         return latest is not None and version <= latest
 
-    def upsert(self, rows: DataFrame, version: int, removed: str | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        version: int,
+        removed: str | None = None,
+        notes: Mapping | None = None,
+    ) -> None:
         """Insert or overwrite ``rows`` by key. A version that was applied before is skipped.
 
         ``removed`` names a boolean column that marks the rows whose key is to leave the table.
@@ -141,22 +179,22 @@ class KeyedTable:
         is_removed = F.col(removed) if removed else F.lit(False)
         marked = rows.withColumns({"_removed": is_removed, "_version": F.lit(version)})
         changes = conformed(marked, StructType.fromDDL(self._change_schema))
-        if 0 < len(self._live_paths()) <= self._max_changes:
-            written = self.folder.commit(changes, _commit_name(version))
-        else:
-            merged = self._overlaid(self.read(), changes)
-            written = self.folder.commit(merged, _commit_name(version) + _FULL)
-        if not written:
+        name = _commit_name(version)
+        if not 0 < len(self._live_paths()) <= self._max_changes:
+            changes, name = self._overlaid(self.read(), changes), name + _FULL
+        if not self.folder.commit(changes, name, self._write, notes):
             raise ConcurrentWriteError(self.folder.path)
 
-    def read(self) -> DataFrame:
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table, or the part that ``narrow`` picks by key before any rows are shuffled."""
         paths = self._live_paths()
         if not paths:
             return no_rows(self.spark, self.schema)
-        full_copy = self.spark.read.schema(self.schema).parquet(paths[0])
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        full_copy = narrow(reader.schema(self.schema).parquet(paths[0])).select(self.schema.names)
         if len(paths) == 1:
             return full_copy
-        changes = self.spark.read.schema(self._change_schema).parquet(*paths[1:])
+        changes = narrow(reader.schema(self._change_schema).parquet(*paths[1:]))
         values = F.struct(*[column for column in changes.columns if column not in self.keys])
         latest = changes.groupBy(self.keys).agg(F.max_by(values, "_version").alias("latest"))
         return self._overlaid(full_copy, latest.select(*self.keys, "latest.*"))
@@ -178,6 +216,10 @@ def superseded(folder: CommitFolder) -> list[str]:
     return [folder.path_of(name) for name in versions[: _last_full_copy(versions)]]
 
 
+def _digest(names: Iterable[str]) -> str:
+    return hashlib.sha256("\n".join(sorted(names)).encode()).hexdigest()
+
+
 def _last_full_copy(names: Sequence[str]) -> int:
     return max((at for at, name in enumerate(names) if name.endswith(_FULL)), default=0)
 

@@ -12,9 +12,13 @@ from quotemill.dataset import Dataset
 from quotemill.operators.bars import BAR_KEY
 from quotemill.session import scratch_folder
 from quotemill.sources.commits import CommitFolder, write_parquet
-from quotemill.sources.schemas import FEEDS, Feed
+from quotemill.sources.schemas import FEEDS, STOCKS, Feed
 from quotemill.sources.tables import AppendTable, KeyedTable, SnapshotTable, superseded
 
+# The layers and names of the two marts.
+DAILY_MART = ("marts", "stock_performance")
+SUMMARY_MART = ("marts", "risk_return_summary")
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -42,18 +46,19 @@ class Warehouse:
 
     def raw(self, feed: Feed) -> AppendTable:
         history = self.history.paths(feed.raw_table) if self.history else ()
-        return AppendTable(self.spark, self.path("raw", feed.raw_table), feed.raw_schema, history)
+        path, listed_as = self.path("raw", feed.raw_table), self.identifier("raw", _loads(feed))
+        return AppendTable(self.spark, path, feed.raw_schema, history, listed_as)
 
     def raw_tables(self) -> dict[Feed, DataFrame]:
         return {feed: self.raw(feed).read() for feed in FEEDS}
 
     def as_dataset(self, landing: Dataset) -> Dataset:
-        """For named queries: this warehouse's raw tables and company list, and the landed rest."""
+        """For named queries: this warehouse's tables, and the landed rest."""
         stored = {feed.raw_table: self.raw(feed).paths() for feed in FEEDS}
         seed = self.snapshot("seed", "sectors")
         if seed.folder.names():
             stored["sectors"] = [seed.location()]
-        return replace(landing, elsewhere=stored)
+        return replace(landing, elsewhere=stored, daily_mart=self.if_current(*DAILY_MART))
 
     def snapshot(self, layer: str, table: str, schema: str | None = None) -> SnapshotTable:
         return SnapshotTable(self.spark, self.path(layer, table), schema)
@@ -69,31 +74,44 @@ class Warehouse:
         return self.spark.table(self.identifier(layer, relation))
 
     def publish_table(
-        self, layer: str, table: str, rows: DataFrame, buckets: int | None = None
+        self,
+        layer: str,
+        table: str,
+        rows: DataFrame,
+        buckets: int | None = None,
+        raw_state: str | None = None,
     ) -> DataFrame:
         """Replace a table, point the catalog at the new snapshot and return it as read back.
 
-        With ``buckets``, bars are stored by ticker and read as already partitioned that way.
+        With ``buckets``, bars are stored by ticker: a filter on one ticker reads one bucket, and
+        nothing by ticker needs a shuffle. The rows should come partitioned that way, or each task
+        writes a file per bucket. ``raw_state`` is that of the raw stock table they were made from.
         """
         snapshot = self.snapshot(layer, table)
         write = partial(self._write_buckets, layer, buckets) if buckets else write_parquet
-        stored = snapshot.replace(rows, write)
+        stored = snapshot.replace(rows, write, {"buckets": buckets, "raw_state": raw_state})
         self._list_table(layer, table, stored.schema, snapshot.location(), buckets)
         return self.relation(layer, table)
 
-    def attach_table(self, layer: str, table: str, buckets: int | None = None) -> DataFrame:
+    def attach_table(self, layer: str, table: str) -> DataFrame:
         """Point the catalog at a table that an earlier run has stored, and return it."""
         snapshot = self.snapshot(layer, table)
+        buckets = snapshot.folder.latest_notes().get("buckets")
         self._list_table(layer, table, snapshot.read().schema, snapshot.location(), buckets)
         return self.relation(layer, table)
 
+    def if_current(self, layer: str, table: str) -> DataFrame | None:
+        """A stored table, unless it is missing or stock bars were loaded after it was made."""
+        made_from = self.snapshot(layer, table).folder.latest_notes().get("raw_state")
+        return self.attach_table(layer, table) if made_from == self.raw(STOCKS).state() else None
+
     def publish_view(self, layer: str, view: str, query: str) -> None:
         self._create_namespace(layer)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier(layer, view)} AS {query}")
 
     def publish_raw(self, feed: Feed) -> str:
         """List a raw table, history included, in the catalog, and return its identifier."""
-        table, loads = self.raw(feed), f"{feed.raw_table}_loads"
+        table, loads = self.raw(feed), _loads(feed)
         table.folder.create()
         self._list_table("raw", loads, table.schema, table.folder.path)
         parts = [self.identifier("raw", loads), *[f"parquet.`{path}`" for path in table.history]]
@@ -115,8 +133,8 @@ class Warehouse:
         """Spark writes buckets only for a listed table. Dropping it again leaves the files."""
         self._create_namespace(layer)
         scaffold = self.identifier(layer, f"writing_{uuid.uuid4().hex}")
-        writer = rows.repartition(buckets, "ticker").write.bucketBy(buckets, "ticker")
-        writer.sortBy(*BAR_KEY).saveAsTable(scaffold, "parquet", path=path)
+        writer = rows.write.bucketBy(buckets, "ticker").sortBy(*BAR_KEY)
+        writer.saveAsTable(scaffold, "parquet", path=path)
         self.spark.sql(f"DROP TABLE {scaffold}")
 
     def _list_table(
@@ -127,14 +145,22 @@ class Warehouse:
         if catalog.tableExists(identifier):
             if self.spark.table(identifier).schema.simpleString() != schema.simpleString():
                 raise ValueError(f"{identifier} is listed with other columns; drop it and rerun.")
-            self.spark.sql(f"ALTER TABLE {identifier} SET {self._location(path)}")
-            catalog.refreshTable(identifier)
-        else:
-            layout = f"CLUSTERED BY (ticker) INTO {buckets} BUCKETS" if buckets else ""
-            self.spark.sql(
-                f"CREATE TABLE {identifier} ({schema.toNullable().toDDL()}) USING parquet "
-                f"OPTIONS (recursiveFileLookup true) {layout} {self._location(path)}"
-            )
+            if self._listed_buckets(identifier) == buckets:
+                self.spark.sql(f"ALTER TABLE {identifier} SET {self._location(path)}")
+                catalog.refreshTable(identifier)
+                return
+            # A listing can't change its buckets. It is external, so dropping it leaves the files.
+            if catalog.getTable(identifier).tableType == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {identifier}")
+        layout = f"CLUSTERED BY (ticker) INTO {buckets} BUCKETS" if buckets else ""
+        self.spark.sql(
+            f"CREATE TABLE {identifier} ({schema.toNullable().toDDL()}) USING parquet "
+            f"OPTIONS (recursiveFileLookup true) {layout} {self._location(path)}"
+        )
+
+    def _listed_buckets(self, identifier: str) -> int | None:
+        details = self.spark.sql(f"DESCRIBE EXTENDED {identifier}").collect()
+        return next((int(value) for name, value, _ in details if name == "Num Buckets"), None)
 
     def _create_namespace(self, layer: str) -> None:
         location = self._location(self.path(layer))
@@ -144,3 +170,8 @@ class Warehouse:
         """The catalog would resolve a relative path against its own folder, so it is qualified."""
         qualified = CommitFolder(self.spark, path).path
         return "LOCATION '{}'".format(qualified.replace("\\", "\\\\").replace("'", "\\'"))
+
+
+def _loads(feed: Feed) -> str:
+    """The name in the catalog of a raw table's loads, without its history."""
+    return f"{feed.raw_table}_loads"
