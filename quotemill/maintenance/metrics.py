@@ -1,104 +1,67 @@
 """A stored rolling metrics table, brought up to date without a full rebuild.
 
-The table holds every bar's close, so a refresh reads only the new raw rows and takes the rest of
-each window from the table itself.
+The table holds every bar with the stamp that it won by. So a refresh reads only the new raw rows,
+sets them against the stored bars, and takes the rest of each window from the table itself.
 """
 
-from datetime import UTC, datetime, timedelta
+import math
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import as_utc
-from quotemill.operators.bars import BAR_KEY, greatest_per_key, latest_bars, usable_rows
-from quotemill.operators.joins import fits_broadcast
+from quotemill.layers.intermediate import VIEW_COLUMNS
+from quotemill.maintenance.histories import around_changes, history_table
+from quotemill.operators.bars import BAR_PRECEDENCE, latest_bars
 from quotemill.operators.rolling import STANDARD_WINDOWS, with_rolling_metrics
-from quotemill.operators.series import bars_so_far, by_date, later
-from quotemill.sources.tables import KeyedTable
+from quotemill.sources.schemas import STOCKS
+from quotemill.sources.tables import AppendTable, KeyedTable
 from quotemill.warehouse import Warehouse
 
 _SCHEMA = (
-    "date date, ticker string, company_name string, close_price double, daily_return_pct double, "
-    "log_return_pct double, volatility_30d double, volatility_60d double, volatility_90d double, "
-    "sma_30d double, sma_90d double, high_52w double, drawdown_from_52w_high_pct double"
+    f"{STOCKS.raw_schema}, daily_return_pct double, log_return_pct double, volatility_30d double, "
+    "volatility_60d double, volatility_90d double, sma_30d double, sma_90d double, "
+    "high_52w double, drawdown_from_52w_high_pct double"
 )
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_MICROSECOND = timedelta(microseconds=1)
-
 
 def metrics_table(warehouse: Warehouse, layer: str = "curated") -> KeyedTable:
     """The table that refreshes write to. Read it through ``stored_metrics``."""
-    return warehouse.keyed(layer, "rolling_metrics", _SCHEMA, BAR_KEY)
+    return history_table(warehouse, layer, "rolling_metrics", _SCHEMA)
 
 
 def stored_metrics(table: KeyedTable) -> DataFrame:
     """The table without each ticker's first bar, which is kept only for the return after it."""
-    return table.read().where(F.isnotnull("daily_return_pct"))
-
-
-def refresh_metrics(table: KeyedTable, raw: DataFrame, until: datetime | None = None) -> None:
-    """Take in the raw rows stamped since the last refresh and before ``until`` (default: all).
-
-    The cutoff is the version of the upsert, so the rows and the record of how far they reach are
-    committed together: a stopped refresh is redone, and a finished one is not. Rows must reach the
-    raw table in the order of their ``ingested_at``, as the daily load and the backfill stamp them.
-    Where they may not, use the streaming job ``LiveMetrics``, which keeps its progress by file.
-    """
-    stamp, since = F.col("ingested_at"), table.version()
-    unseen = raw if since is None else raw.where(stamp >= F.timestamp_micros(F.lit(since)))
-    if until is None:
-        newest = unseen.agg(F.unix_micros(F.max(stamp))).first()[0]
-        if newest is None:
-            return
-        cutoff = newest + 1
-    else:
-        cutoff = (as_utc(until) - _EPOCH) // _MICROSECOND
-
-    take_in(table, unseen.where(stamp < F.timestamp_micros(F.lit(cutoff))), cutoff)
-
-
-def take_in(table: KeyedTable, batch: DataFrame, version: int) -> None:
-    """Upsert every row that a batch of raw rows affects. The batch's bars replace stored ones."""
-    if table.version() is None:
-        metrics = with_rolling_metrics(latest_bars(batch, named=True))
-    else:
-        metrics = _affected_metrics(_updated_histories(table.read(), batch))
-    table.upsert(metrics.withColumnRenamed("close", "close_price"), version)
-
-
-def _updated_histories(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored bars, overwritten and extended by the batch's, which are marked ``is_new``.
-
-    If only a few tickers are touched, the others are dropped before the shuffle. If many are, that
-    would take a shuffle of its own, and the others are left for ``_affected_metrics`` to drop.
-    """
-    touched = usable_rows(batch).select("ticker").distinct()
-    if fits_broadcast(touched):
-        stored = stored.join(F.broadcast(touched), "ticker", "left_semi")
-    precedence = ("is_new", "close", "company_name")
-    old = stored.withColumns({"is_new": F.lit(False), "close": F.col("close_price")})
-    new = latest_bars(batch, named=True).withColumn("is_new", F.lit(True))
-    # With at most two rows per key, one shuffle by ticker serves this step and the windows.
-    both = old.unionByName(new, allowMissingColumns=True).repartition("ticker")
-    return greatest_per_key(both, BAR_KEY, precedence)
+    return table.read().where(~F.col("is_first")).selectExpr(*VIEW_COLUMNS["rolling_metrics"])
 
 
-def _affected_metrics(histories: DataFrame) -> DataFrame:
-    """The metrics of the bars whose windows hold a bar that ``is_new``.
+def refresh_metrics(table: KeyedTable, raw: AppendTable, until: datetime | None = None) -> None:
+    """Take in the raw rows that the table hasn't seen, or only those stamped before ``until``.
 
-    Only those bars and the ones that their windows look back on go through the rolling windows.
-    Every affected bar keeps its whole look-back, so the stretches left out change no result.
+    Each upsert notes how far every load has been taken in, in the same commit as its rows. So a
+    stopped refresh is redone, a finished one is not, and a load counts whatever its stamps are.
     """
-    reach = STANDARD_WINDOWS.longest
-    position, last_new = F.col("position"), F.col("last_new")
-    new_position = F.when(F.col("is_new"), position)
-    whole_history = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    last_new_in_reach = F.coalesce(later(last_new, reach), F.max(last_new).over(whole_history))
-    needed = (
-        histories.withColumn("position", F.row_number().over(by_date()))
-        .withColumn("last_new", F.max(new_position).over(bars_so_far()))
-        .withColumn("is_needed", last_new_in_reach >= position - reach)
-        .where("is_needed")
-    )
-    return with_rolling_metrics(needed).where(position - last_new <= reach)
+    taken_before = table.folder.latest_notes()
+    cutoff = as_utc(until).timestamp() if until else math.inf
+    parts = raw.parts()
+    progress = {name: taken_before.get(name, -math.inf) for name in parts}
+    due = [name for name in parts if progress[name] < cutoff]
+    if not due:
+        return
+
+    batch, stamp = raw.read_parts([parts[name] for name in due]), F.col("ingested_at")
+    if math.isfinite(since := min(progress.values())):
+        batch = batch.where(stamp >= datetime.fromtimestamp(since, UTC))
+    if until:
+        batch = batch.where(stamp < as_utc(until))
+    version = 0 if table.version() is None else table.version() + 1
+    notes = progress | dict.fromkeys(due, cutoff)
+    table.upsert(changed_metrics(table, batch), version, notes=notes)
+
+
+def changed_metrics(table: KeyedTable, batch: DataFrame) -> DataFrame:
+    """The rows to upsert for a batch of raw rows: those whose windows hold a bar that changed."""
+    reach, precedence = STANDARD_WINDOWS.longest, [*BAR_PRECEDENCE, STOCKS.name_column]
+    bars = around_changes(table, latest_bars(batch, named=True), precedence, reach)
+    return with_rolling_metrics(bars).where(F.col("since_change") <= reach)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.dataset import Dataset, Tables
 from quotemill.defaults import KNOWN_AT, METRICS_CUTOFFS
 from quotemill.maintenance import current, metrics, revisions
+from quotemill.sources.schemas import STOCKS
 from quotemill.warehouse import Warehouse
 
 
@@ -26,10 +27,10 @@ def incremental_metrics_refresh(
     spark: SparkSession, tables: Tables, *, cutoffs: Sequence[datetime] = METRICS_CUTOFFS
 ) -> DataFrame:
     """The stored rolling metrics after a refresh at each cutoff, and a last one for the rest."""
-    data = Dataset.of(spark, tables)
-    table = metrics.metrics_table(Warehouse.working_copy(data))
+    warehouse = Warehouse.working_copy(Dataset.of(spark, tables))
+    table = metrics.metrics_table(warehouse)
     for until in (*cutoffs, None):
-        metrics.refresh_metrics(table, data.raw(), until)
+        metrics.refresh_metrics(table, warehouse.raw(STOCKS), until)
     return metrics.stored_metrics(table)
 
 

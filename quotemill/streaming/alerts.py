@@ -3,67 +3,73 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.bars import BAR_KEY, merged_closes, with_price_names
-from quotemill.operators.joins import fits_broadcast
-from quotemill.operators.rolling import with_rolling_metrics
+from quotemill.maintenance.histories import (
+    around_changes,
+    history_table,
+    on_dates_of,
+    quarterly_table,
+)
+from quotemill.operators.bars import BAR_KEY, CLOSE_PRECEDENCE, merged_closes, with_price_names
+from quotemill.operators.rolling import STANDARD_WINDOWS, with_rolling_metrics
 from quotemill.operators.series import earlier
-from quotemill.sources.tables import AppendTable
+from quotemill.session import checkpointed
 from quotemill.streaming.job import CLOSE_SCHEMA, LAYER, StreamJob
 from quotemill.warehouse import Warehouse
 
 ALERT_BELOW_PCT = -20
 
-_FIGURES = ("close_price", "high_52w", "drawdown_pct")
-_ALERT_SCHEMA = "ticker string, date date, close_price double, high_52w double, drawdown_pct double"
+# An alert depends on a bar's window and on that of the bar before it.
+_REACH = STANDARD_WINDOWS.high + 1
 
+_FIGURES = ("close", "high_52w", "drawdown_pct")
+_ALERT_SCHEMA = "ticker string, date date, close double, high_52w double, drawdown_pct double"
 
-def breaches(closes: DataFrame, limit_pct: float = ALERT_BELOW_PCT) -> DataFrame:
-    """The bars on which a stock's drawdown from its 52-week high falls below the limit."""
+
+def with_breaches(closes: DataFrame, limit_pct: float = ALERT_BELOW_PCT) -> DataFrame:
+    """Add the 52-week high, the drawdown, and ``is_breach`` where that falls below the limit."""
+    drawdown = F.col("drawdown_pct")
+    is_breach = (drawdown < limit_pct) & (earlier(drawdown) >= limit_pct)
     return (
-        with_price_names(with_rolling_metrics(closes))
+        with_rolling_metrics(closes)
         .withColumnRenamed("drawdown_from_52w_high_pct", "drawdown_pct")
-        .withColumn("prev_drawdown_pct", earlier("drawdown_pct"))
-        .where((F.col("drawdown_pct") < limit_pct) & (F.col("prev_drawdown_pct") >= limit_pct))
-        .select(*BAR_KEY, *_FIGURES)
+        .select(
+            *closes.columns, "high_52w", drawdown, is_breach.eqNullSafe(True).alias("is_breach")
+        )
     )
 
 
 class DrawdownAlerts(StreamJob):
     """Keeps the standing alerts, raising, changing and withdrawing them as rows arrive.
 
-    A late bar can undo an alert from long ago, so the job keeps all closes in a narrow table of
-    its own. It judges the stocks in a batch anew and writes only the alerts that differ.
+    A late bar can undo an alert from long ago, so the job keeps one close per bar in a narrow table
+    of its own. It judges the bars within reach of a change and writes the alerts that differ.
     """
 
     name = "drawdown_alerts"
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.table = warehouse.keyed(LAYER, self.name, _ALERT_SCHEMA, BAR_KEY)
-        closes_path = warehouse.path(LAYER, f"{self.name}_closes")
-        self.closes = AppendTable(warehouse.spark, closes_path, CLOSE_SCHEMA)
+        self.table = quarterly_table(warehouse, LAYER, self.name, _ALERT_SCHEMA)
+        self.closes = history_table(warehouse, LAYER, f"{self.name}_closes", CLOSE_SCHEMA)
 
     def source(self) -> DataFrame:
         return self.arriving_closes()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        load_name = f"batch-{batch_id:09d}"
-        self.closes.append(merged_closes(batch), load_name)
-        touched = self.closes.read_load(load_name).select("ticker").distinct()
-        # As a broadcast, the join moves down to the scan, and other stocks are never shuffled.
-        if fits_broadcast(touched):
-            touched = F.broadcast(touched)
-
-        histories = merged_closes(self.closes.read()).join(touched, "ticker", "left_semi")
-        standing = self.table.read().join(touched, "ticker", "left_semi")
-        figures = F.struct(*_FIGURES)
-        changes = (
-            breaches(histories)
-            .join(standing.select(*BAR_KEY, figures.alias("standing")), BAR_KEY, "full")
-            .where(~figures.eqNullSafe(F.col("standing")))
-            .withColumn("is_withdrawn", F.isnull("drawdown_pct"))
-        )
-        self.table.upsert(changes, batch_id, removed="is_withdrawn")
+        bars = around_changes(self.closes, merged_closes(batch), CLOSE_PRECEDENCE, _REACH)
+        judged = checkpointed(with_breaches(bars).where(F.col("since_change") <= _REACH))
+        # The closes come last: once they are stored, the batch no longer shows as a change.
+        self.table.upsert(self._changes(judged), batch_id, removed="is_withdrawn")
+        self.closes.upsert(judged.where(F.col("since_change") <= 1), batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return with_price_names(self.table.read())
+
+    def _changes(self, judged: DataFrame) -> DataFrame:
+        figures = F.struct(*_FIGURES)
+        standing = self.table.read(on_dates_of(judged)).select(*BAR_KEY, figures.alias("standing"))
+        return (
+            judged.join(standing, BAR_KEY, "left")
+            .where(~F.when(F.col("is_breach"), figures).eqNullSafe(F.col("standing")))
+            .withColumn("is_withdrawn", ~F.col("is_breach"))
+        )

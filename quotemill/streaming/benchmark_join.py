@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.layers.benchmarks import BENCHMARKS, closes_side_by_side
+from quotemill.maintenance.histories import on_dates_of, quarterly_table
 from quotemill.operators.bars import BAR_KEY, CLOSE_PRECEDENCE, greatest_per_key, with_price_names
 from quotemill.session import cached
 from quotemill.sources.schemas import INDICES
@@ -27,7 +28,8 @@ class BenchmarkJoin(StreamJob):
         self.benchmarks = benchmarks
         self.columns = [f"{name}_close" for name in benchmarks]
         levels_schema = ", ".join(f"{column} double" for column in self.columns)
-        self.table = warehouse.keyed(LAYER, self.name, f"{CLOSE_SCHEMA}, {levels_schema}", BAR_KEY)
+        schema = f"{CLOSE_SCHEMA}, {levels_schema}"
+        self.table = quarterly_table(warehouse, LAYER, self.name, schema)
         self.levels = warehouse.snapshot(LAYER, "index_levels", f"date date, {levels_schema}")
 
     def source(self) -> DataFrame:
@@ -55,13 +57,10 @@ class BenchmarkJoin(StreamJob):
         return self.levels.replace(highest)
 
     def _changes(self, arrived: DataFrame, levels: DataFrame) -> DataFrame:
-        """Only stored rows on the batch's dates are compared. Both broadcasts are of dates."""
+        """Only stored rows on the batch's dates are read. The levels have one row per date."""
         bar, row = F.struct(*CLOSE_PRECEDENCE), F.struct(*CLOSE_PRECEDENCE, *self.columns)
-        stored = (
-            self.table.read()
-            .join(F.broadcast(arrived.select("date").distinct()), "date", "left_semi")
-            .select(*BAR_KEY, bar.alias("stored_bar"), row.alias("stored_row"))
-        )
+        stored = self.table.read(on_dates_of(arrived))
+        stored = stored.select(*BAR_KEY, bar.alias("stored_bar"), row.alias("stored_row"))
         offered = arrived.where(~F.col("is_index")).select(*BAR_KEY, bar.alias("new_bar"))
         return (
             stored.join(offered, BAR_KEY, "full")

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.operators.bars import BAR_KEY, CLOSE_PRECEDENCE, usable_rows
+from quotemill.sources.files import read_json, write_json
 from quotemill.sources.schemas import STOCKS, Feed
+from quotemill.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from quotemill.warehouse import Warehouse
 
 LAYER = "live"
@@ -23,6 +25,10 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = Lock()
 
 
+class ForeignTableError(RuntimeError):
+    """A table was filled under another checkpoint, whose batch numbers mean other rows."""
+
+
 class StreamJob(ABC):
     """A stream whose micro-batches are applied to stored tables.
 
@@ -30,8 +36,12 @@ class StreamJob(ABC):
     state store therefore holds only what is bounded by the clock; whatever grows with the number
     of stocks is kept in tables. After a stop, Spark hands over the unfinished batch again under
     the same number, and ``apply`` must come to the same result the second time.
+
+    A new checkpoint numbers its batches from 0 again, and the table would skip them as applied. So
+    a table records the stream that fills it, and any other stream fails before it writes.
     """
 
+    table: AppendTable | KeyedTable | SnapshotTable
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
 
@@ -41,6 +51,7 @@ class StreamJob(ABC):
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
+        self.checkpoint = warehouse.path("checkpoints", self.name)
 
     @abstractmethod
     def source(self) -> DataFrame:
@@ -59,8 +70,8 @@ class StreamJob(ABC):
         writer = (
             self.source()
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.warehouse.path("checkpoints", self.name))
-            .foreachBatch(self.apply)
+            .option("checkpointLocation", self.checkpoint)
+            .foreachBatch(self._apply_to_own_table)
         )
         if every is None:
             writer = writer.trigger(availableNow=True)
@@ -85,3 +96,15 @@ class StreamJob(ABC):
         """The usable rows of a raw table as a stream, with just the columns that pick a close."""
         rows = usable_rows(self.warehouse.raw(feed).stream(), feed)
         return rows.select(*BAR_KEY, *CLOSE_PRECEDENCE)
+
+    def _apply_to_own_table(self, batch: DataFrame, batch_id: int) -> None:
+        spark, owner_file = self.warehouse.spark, self.table.folder.path_of("_stream.json")
+        stream = read_json(spark, f"{self.checkpoint}/metadata")
+        if not (owner := read_json(spark, owner_file)):
+            write_json(spark, owner_file, stream)
+        elif owner["id"] != stream["id"]:
+            raise ForeignTableError(
+                f"{self.table.folder.path} was filled under another checkpoint than "
+                f"{self.checkpoint}. Restore that one, or start the table anew too."
+            )
+        self.apply(batch, batch_id)

@@ -1,37 +1,27 @@
 """The rolling metrics of every stock and day, kept up to date whatever order the rows come in."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from quotemill.maintenance.metrics import metrics_table, stored_metrics, take_in
+from quotemill.maintenance.metrics import changed_metrics, metrics_table, stored_metrics
 from quotemill.sources.schemas import STOCKS
 from quotemill.streaming.job import LAYER, StreamJob
 from quotemill.warehouse import Warehouse
 
 
 class LiveMetrics(StreamJob):
-    """Refreshes the stored metrics from the oldest stamp in each batch of new files.
-
-    A file may arrive after others with later stamps, whose rows must still win. So the batch only
-    tells how far to go back, and the rows from there on are read from the raw table.
-    """
+    """Sets each batch's bars against the stored ones, and rewrites the rows that they affect."""
 
     name = "rolling_metrics"
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.raw = warehouse.raw(STOCKS)
         self.table = metrics_table(warehouse, LAYER)
 
     def source(self) -> DataFrame:
-        return self.raw.stream().select("ingested_at")
+        return self.warehouse.raw(STOCKS).stream()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stamp = F.col("ingested_at")
-        oldest = batch.agg(F.unix_micros(F.min(stamp))).first()[0]
-        if oldest is not None:
-            rows = self.raw.read().where(stamp >= F.timestamp_micros(F.lit(oldest)))
-            take_in(self.table, rows, batch_id)
+        self.table.upsert(changed_metrics(self.table, batch), batch_id)
 
     def result(self) -> DataFrame:
         return stored_metrics(self.table)

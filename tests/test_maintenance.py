@@ -1,14 +1,31 @@
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 
+from quotemill.dataset import Dataset
+from quotemill.defaults import RUN_TIME
+from quotemill.ingest.backfill import backfill
+from quotemill.ingest.daily import load_feed
 from quotemill.layers.intermediate import view_rows
-from quotemill.maintenance.current import corrected_bars_table, merge_vendor_batch
-from quotemill.maintenance.metrics import metrics_table, refresh_metrics, stored_metrics
+from quotemill.maintenance.current import (
+    compact,
+    compacted,
+    corrected_bars_table,
+    merge_vendor_batch,
+)
+from quotemill.maintenance.metrics import (
+    changed_metrics,
+    metrics_table,
+    refresh_metrics,
+    stored_metrics,
+)
 from quotemill.operators.bars import latest_bars
 from quotemill.operators.rolling import with_rolling_metrics
 from quotemill.sources.schemas import STOCKS
+from quotemill.warehouse import Warehouse
 from tests.compare import assert_same_rows
+from tests.measure import rows_through
 from tests.rows import (
     bar,
     column,
@@ -22,7 +39,13 @@ from tests.rows import (
 )
 
 
-def test_refresh_rewrites_only_what_a_batch_affects_and_equals_a_full_build(spark, warehouse):
+def full_build(raw):
+    return view_rows("rolling_metrics", with_rolling_metrics(latest_bars(raw, named=True)))
+
+
+def test_refresh_rewrites_only_what_a_batch_affects_and_equals_a_full_build(
+    spark, warehouse, monkeypatch
+):
     cutoff = evening(weekday(1000))
     stored = [
         row
@@ -32,17 +55,19 @@ def test_refresh_rewrites_only_what_a_batch_affects_and_equals_a_full_build(spar
     ]
     arrivals = [("NEW_DAY", 900), ("CORRECTED", 5), ("CORRECTED", 890), ("EARLIER_START", -1)]
     arrivals += [("FILLED", 400), ("FRESH", 0), ("FRESH", 1)]
-    raw = frame(spark, stored + [bar(*key, 999, ingested_at=cutoff) for key in arrivals])
-    table = metrics_table(warehouse)
+    raw, table = warehouse.raw(STOCKS), metrics_table(warehouse)
+    raw.append(
+        frame(spark, stored + [bar(*key, 999, ingested_at=cutoff) for key in arrivals]), "all"
+    )
 
     refresh_metrics(table, raw, cutoff)
-    with pytest.raises(Exception, match="lost"):
-        refresh_metrics(table, failing(raw, "volume"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
+        patch.setattr(raw, "read_parts", lambda paths: failing(raw.read(), "volume"))
+        refresh_metrics(table, raw)
     refresh_metrics(table, raw)
     refresh_metrics(table, raw)
 
-    full_build = view_rows("rolling_metrics", with_rolling_metrics(latest_bars(raw, named=True)))
-    assert_same_rows(stored_metrics(table), full_build)
+    assert_same_rows(stored_metrics(table), full_build(raw.read()))
     _, upsert = table.folder.names()
     rewritten = spark.read.parquet(table.folder.path_of(upsert)).groupBy("ticker").count()
     assert dict(rewritten.collect()) == {
@@ -54,6 +79,41 @@ def test_refresh_rewrites_only_what_a_batch_affects_and_equals_a_full_build(spar
     }
 
 
+def test_a_backfill_with_the_stamp_of_the_last_load_is_taken_in(spark, odd_dir):
+    data = Dataset(spark, odd_dir)
+    warehouse = Warehouse.working_copy(data)
+    raw, table = warehouse.raw(STOCKS), metrics_table(warehouse)
+
+    load_feed(data, warehouse, STOCKS, RUN_TIME)
+    refresh_metrics(table, raw)
+    assert backfill(raw, *data.offer(), RUN_TIME).rows_loaded > 0
+    refresh_metrics(table, raw)
+
+    assert_same_rows(stored_metrics(table), full_build(raw.read()))
+
+
+def test_untouched_tickers_never_reach_the_windows_even_without_broadcasts(large_spark, warehouse):
+    table = metrics_table(replace(warehouse, spark=large_spark))
+    stored = [row for number in range(900) for row in history(f"T{number}", [1, 2, 3])]
+    table.upsert(changed_metrics(table, frame(large_spark, stored)), 0)
+
+    for touched in (1, 300):
+        batch = frame(large_spark, [bar(f"T{number}", 3, 4) for number in range(touched)])
+        changes = changed_metrics(table, batch)
+        assert len(changes.collect()) == touched
+        assert rows_through(changes, "Window") == 4 * touched
+
+
+def test_compacted_bars_take_in_later_loads(spark, warehouse):
+    warehouse.raw(STOCKS).append(frame(spark, history("A", [1, 2])), "first")
+    compact(warehouse, buckets=2)
+    assert column(compacted(warehouse, buckets=2), "close") == [1, 2]
+    assert warehouse.superseded_paths() == []
+
+    warehouse.raw(STOCKS).append(frame(spark, [bar("A", 2, 3)]), "second")
+    assert column(compacted(warehouse, buckets=2), "close") == [1, 2, 3]
+
+
 def test_a_merge_is_whole_or_absent_and_a_second_one_changes_nothing(spark, warehouse):
     warehouse.raw(STOCKS).append(frame(spark, history("A", [1, 2, 3])), "history")
     later = evening(weekday(9))
