@@ -4,11 +4,13 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quotemill.analytics import backtests, growth, market, ratios, relative, risk
+from quotemill.analytics import backtests, growth, market, portfolios, ratios, relative, risk
 from quotemill.dataset import Dataset, Tables
 from quotemill.defaults import AS_OF_DAY, CURRENT_YEAR
 from quotemill.layers.summary import summary_of_closes
+from quotemill.operators.rates import with_rate
 from quotemill.operators.rolling import with_rolling_metrics
 from quotemill.sources.schemas import INDICES
 
@@ -28,11 +30,19 @@ def split_adjusted_summary(
 
 
 def risk_adjusted_returns(
-    spark: SparkSession, tables: Tables, *, risk_free_pct: float = 0.0
+    spark: SparkSession, tables: Tables, *, missing_rate_pct: float = 0.0
 ) -> DataFrame:
-    """Each stock's Sharpe, Sortino and Calmar ratio, from its total returns."""
+    """Each stock's Sharpe, Sortino and Calmar ratio, against its currency's risk-free rate."""
     data = Dataset.of(spark, tables)
-    return ratios.reward_to_risk(data.closes(), data.actions(), risk_free_pct)
+    returns = ratios.holding_returns(data.closes(), data.actions())
+    rated = with_rate(returns, "prev_date", data.sectors(), data.read("risk_free_rates"))
+    return ratios.reward_to_risk(rated, F.coalesce("rate_pct", F.lit(missing_rate_pct)))
+
+
+def risk_reward_backtest(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The monthly total returns of five portfolios, from the calmest stocks to the wildest."""
+    data = Dataset.of(spark, tables)
+    return portfolios.volatility_portfolios(data.closes(), data.actions())
 
 
 def total_return_by_ticker(spark: SparkSession, tables: Tables) -> DataFrame:

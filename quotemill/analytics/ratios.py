@@ -1,44 +1,62 @@
-"""Return per unit of risk, by the textbook definitions that the summary mart only approximates."""
+"""Return per unit of risk, which the summary mart only approximates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.numeric import TRADING_DAYS_PER_YEAR, annualized, pct_change
+from quotemill.functions.numeric import (
+    TRADING_DAYS_PER_YEAR,
+    annualized,
+    compound_annual_growth,
+    log_change,
+    pct_change,
+)
 from quotemill.operators.actions import holding_value, with_actions
-from quotemill.operators.series import bars_so_far, earlier
+from quotemill.operators.series import bars_so_far, earlier, on_first_bar, on_last_bar
 
-MIN_OBSERVATIONS = 60
 
+def holding_returns(closes: DataFrame, actions: DataFrame) -> DataFrame:
+    """Per bar, with splits and reinvested dividends: the log return since ``prev_date``, and the
+    ``wealth`` of a holder with its ``peak`` so far."""
+    shares_held = F.product(holding_value() / F.col("close")).over(bars_so_far())
+    return (
+        with_actions(closes, actions)
+        .withColumn("prev_date", earlier("date"))
+        .withColumn("return_pct", log_change(holding_value(), earlier("close")))
+        .withColumn("wealth", shares_held * F.col("close"))
+        .withColumn("peak", F.max("wealth").over(bars_so_far()))
+    )
 
-def reward_to_risk(closes: DataFrame, actions: DataFrame, risk_free_pct: float = 0.0) -> DataFrame:
-    """Each stock's Sharpe, Sortino and Calmar ratio, with splits and reinvested dividends.
 
-    All three divide the mean yearly return above ``risk_free_pct``: by the volatility, by the
-    volatility of the days below that rate, and by the deepest fall from an earlier peak.
+def reward_to_risk(returns: DataFrame, risk_free_pct: Column) -> DataFrame:
+    """The Sharpe, Sortino and Calmar ratio of every stock that has one of ``holding_returns``.
+
+    Sharpe and Sortino divide the yearly log return above the mean risk-free rate by the volatility,
+    and by that of the days below the rate. Log returns cancel when a bad tick is undone. Calmar
+    divides compound yearly growth by the deepest fall from an earlier peak, so it is negative for
+    every stock that lost money. ``observations`` tells how far to trust a row.
     """
     excess = F.col("return_pct") - risk_free_pct / TRADING_DAYS_PER_YEAR
     shortfall = (excess - F.abs(excess)) / 2
-    reward = F.col("annual_return_pct") - risk_free_pct
-    shares_held = F.product(holding_value() / F.col("close")).over(bars_so_far())
+    days = F.datediff("date", "prev_date")
+    growth = compound_annual_growth(on_last_bar("wealth"), on_first_bar("wealth"), F.sum(days))
+    reward = F.col("annual_return_pct") - F.col("risk_free_pct")
     return (
-        with_actions(closes, actions)
-        .withColumn("return_pct", pct_change(holding_value(), earlier("close")))
-        .withColumn("wealth", shares_held * F.col("close"))
-        .withColumn("peak", F.max("wealth").over(bars_so_far()))
-        .groupBy("ticker")
+        returns.groupBy("ticker")
         .agg(
             F.count("return_pct").alias("observations"),
             (F.avg("return_pct") * TRADING_DAYS_PER_YEAR).alias("annual_return_pct"),
+            growth.alias("cagr_pct"),
+            (F.sum(risk_free_pct * days) / F.sum(days)).alias("risk_free_pct"),
             annualized(F.stddev_samp("return_pct")).alias("volatility_pct"),
             annualized(F.sqrt(F.avg(shortfall * shortfall))).alias("downside_volatility_pct"),
             F.min(pct_change(F.col("wealth"), F.col("peak"))).alias("max_drawdown_pct"),
         )
-        .where(F.col("observations") >= MIN_OBSERVATIONS)
+        .where(F.col("observations") > 0)
         .withColumns(
             {
                 "sharpe_ratio": F.try_divide(reward, "volatility_pct"),
                 "sortino_ratio": F.try_divide(reward, "downside_volatility_pct"),
-                "calmar_ratio": F.try_divide(reward, F.abs("max_drawdown_pct")),
+                "calmar_ratio": F.try_divide("cagr_pct", F.abs("max_drawdown_pct")),
             }
         )
     )

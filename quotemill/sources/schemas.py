@@ -30,6 +30,7 @@ INPUT_SCHEMAS = {
         "response_id bigint, ticker string, run_date date, attempt int, requested_at timestamp, "
         "http_status int, body string"
     ),
+    "risk_free_rates": "currency string, date date, rate_pct double, fetched_at timestamp",
 }
 
 

@@ -36,6 +36,7 @@ def odd_market() -> dict[str, list[dict]]:
         "vendor_index_bars": _vendor_rows(["^HOMEX"], whole_history_of="^WRLDX"),
         "vendor_actions": _actions(),
         "vendor_responses": _responses(),
+        "risk_free_rates": _rates(),
     }
 
 
@@ -243,6 +244,7 @@ def _responses() -> list[dict]:
         f" {REGULAR[0].lower()}": [(200, answer(quote(22, "94"), quote(22, "92")))],
         REGULAR[1]: [(200, answer(*odd_numbers, {"day": "2024-02-30"}, {}, {"day": None}))],
         REGULAR[2]: [(200, answer()), (503, good)],
+        REGULAR[7]: [(200, answer(quote(22, 41.5), json.dumps(quote(21, "41.5"))))],
         REGULAR[3]: [(200, good[:-5]), (200, "<html>Busy</html>"), (200, good + " extra")],
         REGULAR[4]: [(200, '{"bars":"none"}'), (200, f"[{good}]"), (None, None)],
         REGULAR[5]: [(200, ""), (200, '{"bars":null}'), (200, None)],
@@ -261,3 +263,23 @@ def _responses() -> list[dict]:
         for attempt, (status, body) in enumerate(tries, 1)
     ]
     return [{"response_id": number, **row} for number, row in enumerate(rows)]
+
+
+def _rates() -> list[dict]:
+    """One currency that starts late, turns negative and has an outage of three months."""
+
+    def rate(day: int, rate_pct, currency: str | None = "EUR", fetched: int = 1) -> dict:
+        dates = {"date": weekday(day), "fetched_at": evening(weekday(day + fetched))}
+        return {"currency": currency, "rate_pct": rate_pct, **dates}
+
+    return [
+        *[rate(day, 3 - day / 100) for day in range(10, DAYS) if not 200 <= day < 260],
+        *[rate(20, bad, fetched=2) for bad in (None, math.nan, math.inf)],
+        *[
+            rate(30, 9.0, "\teur ", fetched=5),
+            rate(40, 8.0),
+            rate(50, 7.0, None),
+            rate(60, 6.0, "X"),
+        ],
+        {**rate(70, 5.0), "date": None},
+    ]

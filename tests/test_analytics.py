@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill.analytics import backtests, queries, ratios
 from quotemill.layers.queries import risk_return_summary
@@ -29,7 +30,9 @@ def test_a_split_or_a_dividend_is_no_loss_and_the_risk_free_rate_is_no_reward(sp
     reports = [action("PAYS", 30, "split", 2.0), action("PAYS", 60, "dividend", 10.0)]
     actions = latest_actions(frame(spark, reports, "vendor_actions"))
 
-    result = ratios.reward_to_risk(closes_of(spark, rows), actions, risk_free_pct=3)
+    result = ratios.reward_to_risk(
+        ratios.holding_returns(closes_of(spark, rows), actions), F.lit(3)
+    )
 
     moves, pays = result.sort("ticker").collect()
     assert (pays.annual_return_pct, pays.max_drawdown_pct, pays.sharpe_ratio) == (0, 0, None)
@@ -37,6 +40,25 @@ def test_a_split_or_a_dividend_is_no_loss_and_the_risk_free_rate_is_no_reward(sp
     assert moves.max_drawdown_pct == pytest.approx(-100 / 11)
 
 
+def test_losers_have_a_negative_calmar_and_an_undone_tick_earns_nothing(spark):
+    falling = np.linspace(100, 95, 262).tolist()
+    rows = history("FALLS", falling) + history("TICK", [*falling[:99], 9800, *falling[100:]])
+    rows += history("RISES", [100, 90, *np.linspace(100, 120, 260)]) + history("YOUNG", [10, 9])
+    actions = latest_actions(frame(spark, [], "vendor_actions"))
+
+    result = ratios.reward_to_risk(
+        ratios.holding_returns(closes_of(spark, rows), actions), F.lit(0)
+    )
+
+    # The 262 weekdays span 365 days.
+    falls, rises, tick, young = result.sort("ticker").collect()
+    assert (falls.cagr_pct, falls.calmar_ratio) == pytest.approx((-5, -1))
+    assert (rises.cagr_pct, rises.calmar_ratio) == pytest.approx((20, 2))
+    assert tick.annual_return_pct == pytest.approx(falls.annual_return_pct)
+    assert max(tick.sharpe_ratio, tick.sortino_ratio, tick.calmar_ratio) < 0
+    assert (young.observations, young.sharpe_ratio) == (1, None)
+
+
 def test_backtest_tells_fair_volatility_from_one_that_misleads(spark):
     normal = np.random.default_rng(0).normal(0, 1, 600)
     crashes = np.where(np.arange(600) % 10 == 0, -9, 1 + normal / 10)
