@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.numeric import log_change
 from quotemill.operators.actions import holding_value, with_actions
-from quotemill.operators.bars import BAR_KEY, latest_bars, latest_closes
+from quotemill.operators.bars import BAR_KEY, latest_bars
 from quotemill.operators.joins import broadcast_if_small
 from quotemill.operators.sectors import with_sector
 from quotemill.operators.series import earlier, later, unrounded_returns
 from quotemill.quality.bar_checks import broken_rules
+from quotemill.session import checkpointed
 from quotemill.sources.schemas import BAR_VALUES
 
 # Scores are in typical deviations. A bar that can't be true gets a fixed score above the limit.
@@ -26,8 +27,8 @@ IMPOSSIBLE_BAR_SCORE = 25.0
 _LASTING_MOVE_WEIGHT = 0.5
 _VOLUME_WEIGHT = 0.5
 
-_MIN_SECTOR_MEMBERS = 5
-_RETURN_CAP_PCT = 10.0
+MIN_SECTOR_MEMBERS = 5
+RETURN_CAP_PCT = 10.0
 
 # The least scatter that is assumed, for stocks that have hardly any of their own.
 _MIN_MOVE_SCATTER_PCT = 0.5
@@ -38,18 +39,30 @@ _MAD_TO_DEVIATION = 1.4826
 
 
 def bar_scores(
-    raw: DataFrame, actions: DataFrame, sectors: DataFrame, market_closes: DataFrame
+    raw: DataFrame,
+    actions: DataFrame,
+    sectors: DataFrame,
+    market_closes: DataFrame,
+    min_sector_members: int = MIN_SECTOR_MEMBERS,
+    return_cap_pct: float = RETURN_CAP_PCT,
 ) -> DataFrame:
     """Per bar: its return and the expected one, a ``score``, and the ``evidence`` behind that.
 
-    ``market_closes`` are one index's, which stands in for a sector that is unknown or too small.
+    ``market_closes`` are one index's. It stands in for a sector that is unknown or has fewer than
+    ``min_sector_members`` returns that day. In means and betas a return counts for at most
+    ``return_cap_pct``.
     """
-    sector_moves = broadcast_if_small(_sector_moves(latest_closes(raw), sectors))
-    market_moves = (
-        unrounded_returns(market_closes).groupBy("date").agg(_capped_mean().alias("market_move"))
+    bars = checkpointed(latest_bars(raw).select(*BAR_KEY, *BAR_VALUES))
+    mean_move = F.avg(_capped(F.col("return_pct"), return_cap_pct))
+    sector_moves = broadcast_if_small(
+        with_sector(unrounded_returns(bars), sectors)
+        .groupBy("sector", "date")
+        .agg(F.when(F.count("*") >= min_sector_members, mean_move).alias("sector_move"))
     )
-    bars = with_actions(latest_bars(raw).select(*BAR_KEY, *BAR_VALUES), actions)
-    returns = bars.withColumn("return_pct", log_change(holding_value(), earlier("close")))
+    market_returns = unrounded_returns(market_closes)
+    market_moves = market_returns.groupBy("date").agg(mean_move.alias("market_move"))
+    total_return = log_change(holding_value(), earlier("close"))
+    returns = with_actions(bars, actions).withColumn("return_pct", total_return)
     compared = (
         with_sector(returns, sectors)
         .join(sector_moves, ["sector", "date"], "left")
@@ -61,7 +74,7 @@ def bar_scores(
         for evidence, score in _scores_by_evidence().items()
     ]
     return (
-        _with_surprises(compared)
+        _with_surprises(compared, return_cap_pct)
         .withColumn("strongest", F.greatest(*findings))
         .select(
             *BAR_KEY,
@@ -74,28 +87,17 @@ def bar_scores(
     )
 
 
-def _capped(return_pct: Column) -> Column:
-    return F.signum(return_pct) * F.least(F.abs(return_pct), F.lit(_RETURN_CAP_PCT))
-
-
-def _capped_mean() -> Column:
-    return F.avg(_capped(F.col("return_pct")))
-
-
-def _sector_moves(closes: DataFrame, sectors: DataFrame) -> DataFrame:
-    return (
-        with_sector(unrounded_returns(closes), sectors)
-        .groupBy("sector", "date")
-        .agg(F.when(F.count("*") >= _MIN_SECTOR_MEMBERS, _capped_mean()).alias("sector_move"))
-    )
+def _capped(return_pct: Column, cap_pct: float) -> Column:
+    return F.signum(return_pct) * F.least(F.abs(return_pct), F.lit(cap_pct))
 
 
-def _with_surprises(bars: DataFrame) -> DataFrame:
+def _with_surprises(bars: DataFrame, cap_pct: float) -> DataFrame:
     """Add how far the bar's ``move``, ``range`` and ``volume`` lie from the stock's usual."""
     stock = Window.partitionBy("ticker")
     own, peers = F.col("return_pct"), F.col("peer_move")
     # Adding one day of moving exactly with the peers keeps a short history's beta near 1.
-    beta = (F.sum(_capped(own) * peers).over(stock) + 1) / (F.sum(peers * peers).over(stock) + 1)
+    together = F.sum(_capped(own, cap_pct) * peers).over(stock)
+    beta = (together + 1) / (F.sum(peers * peers).over(stock) + 1)
     # A return across a gap of weeks is larger without being more surprising.
     trading_days = F.greatest(F.datediff("date", earlier("date")) * 5 / 7 - 2, F.lit(1.0))
     measures = {

@@ -7,8 +7,7 @@ a split says nothing about the month to come.
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,33 +23,37 @@ BASELINE_WINDOW = 30
 FEATURE_WINDOWS = (10, 30, 90, 252)
 
 # A return counts for at most this many times the past year's 90th percentile in size.
-_CAP_MULTIPLE = 3
+CAP_MULTIPLE = 3.0
 
-_MIN_TRAINING_ROWS = 30
+# How strongly the blend is pulled toward the plain mean of the features, as a ridge penalty.
+_SHRINKAGE = 1.0
 _FEATURES = [f"log_volatility_{bars}" for bars in FEATURE_WINDOWS]
 
 
-def volatility_forecasts(closes: DataFrame, year: int) -> DataFrame:
+def volatility_forecasts(
+    closes: DataFrame, year: int, cap_multiple: float = CAP_MULTIPLE
+) -> DataFrame:
     """The forecasts for ``year`` by a model that has seen only earlier years, and what came true.
 
-    With too little earlier data to learn from, the forecast is the plain mean of the features.
+    The model corrects the plain mean of the features. The fewer earlier months there are, the
+    smaller the correction comes out; with none it is zero.
     """
-    samples = checkpointed(month_end_samples(closes))
-    training = samples.where(F.col("outcome_date") < date(year, 1, 1)).select(
-        array_to_vector(F.array(*_FEATURES)).alias("features"), F.log1p("actual").alias("label")
-    )
-    intercept, weights = 0.0, [1 / len(_FEATURES)] * len(_FEATURES)
-    if training.count() >= _MIN_TRAINING_ROWS:
-        model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
-        intercept, weights = model.intercept, model.coefficients.toArray().tolist()
-    terms = (weight * F.col(feature) for weight, feature in zip(weights, _FEATURES, strict=True))
-    predicted = F.greatest(F.expm1(sum(terms, F.lit(intercept))), F.lit(0.0))
+    samples = checkpointed(month_end_samples(closes, cap_multiple))
+    terms = [F.lit(1.0), *map(F.col, _FEATURES)]
+    plain_mean = sum(terms[1:]) / len(_FEATURES)
+    columns = [*terms, F.log1p("actual") - plain_mean]
+    training = samples.where(F.col("outcome_date") < date(year, 1, 1))
+    sums = training.agg(*(F.sum(term * column) for term in terms for column in columns)).first()
+    moments = np.array([total or 0.0 for total in sums]).reshape(len(terms), len(columns))
+    weights = np.linalg.solve(moments[:, :-1] + _SHRINKAGE * np.eye(len(terms)), moments[:, -1])
+    correction = sum(term * weight for term, weight in zip(terms, weights.tolist(), strict=True))
+    predicted = F.greatest(F.expm1(plain_mean + correction), F.lit(0.0))
     return samples.where(F.year("date") == year).select(
         "ticker", "date", "baseline", "actual", predicted.alias("predicted")
     )
 
 
-def month_end_samples(closes: DataFrame) -> DataFrame:
+def month_end_samples(closes: DataFrame, cap_multiple: float = CAP_MULTIPLE) -> DataFrame:
     """Features from the bars up to each month's last, and the ``actual`` volatility after it."""
     position, age, value = F.col("position"), F.col("age"), F.col("value")
 
@@ -65,7 +68,7 @@ def month_end_samples(closes: DataFrame) -> DataFrame:
 
     past_bars = F.least(position, F.lit(max(FEATURE_WINDOWS)))
     first = position - past_bars + 1
-    cap = _CAP_MULTIPLE * size_quantile(F.slice("returns", first, past_bars), 0.9)
+    cap = cap_multiple * size_quantile(F.slice("returns", first, past_bars), 0.9)
     capped = F.least(F.abs(value), F.col("cap"))
     features = [
         F.log1p(annualized(F.sqrt(F.avg(in_last(bars, capped * capped))))).alias(name)

@@ -48,10 +48,14 @@ def risk_profile_clusters(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def volatility_forecast(
-    spark: SparkSession, tables: Tables, *, year: int = CURRENT_YEAR
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    year: int = CURRENT_YEAR,
+    cap_multiple: float = forecast.CAP_MULTIPLE,
 ) -> DataFrame:
     """Month-end forecasts of each stock's coming volatility, beside what came true."""
-    return forecast.volatility_forecasts(Dataset.of(spark, tables).closes(), year)
+    return forecast.volatility_forecasts(Dataset.of(spark, tables).closes(), year, cap_multiple)
 
 
 def sector_suggestions(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -66,9 +70,16 @@ def garch_volatility_fit(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def bad_bar_scores(
-    spark: SparkSession, tables: Tables, *, market_ticker: str = BENCHMARKS["home_index"]
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    market_ticker: str = BENCHMARKS["home_index"],
+    min_sector_members: int = anomalies.MIN_SECTOR_MEMBERS,
+    return_cap_pct: float = anomalies.RETURN_CAP_PCT,
 ) -> DataFrame:
     """A score for every bar of how likely it is a vendor's error."""
     data = Dataset.of(spark, tables)
     market = data.closes(INDICES).where(F.col("ticker") == market_ticker)
-    return anomalies.bar_scores(data.raw(), data.actions(), data.sectors(), market)
+    return anomalies.bar_scores(
+        data.raw(), data.actions(), data.sectors(), market, min_sector_members, return_cap_pct
+    )

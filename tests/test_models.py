@@ -16,6 +16,7 @@ from quotemill.models import anomalies, correlations, factors, queries, similari
 from quotemill.models.forecast import volatility_forecasts
 from quotemill.models.sector_classifier import suggest_sectors
 from quotemill.operators.actions import latest_actions
+from quotemill.operators.series import bars_so_far
 from tests.compare import assert_same_rows, run_sql, sql_part
 from tests.rows import (
     action,
@@ -74,9 +75,32 @@ def test_factor_loadings_are_the_top_eigenvector(spark, request, data, block_siz
     assert_same_rows(result, spark.createDataFrame(expected[result.columns]))
 
 
+@pytest.fixture
+def uncorrelated_dir(spark, tmp_path) -> str:
+    """Four thousand stocks that move independently, the hardest case for an approximate search."""
+    close = F.exp(F.sum(F.col("step")).over(bars_so_far()) / 100)
+    steps = spark.range(4000 * 80).select(
+        F.format_string("T%d", F.col("id") % 4000).alias("ticker"),
+        F.date_add(F.lit(date(2024, 1, 1)), (F.col("id") / 4000).cast("int")).alias("date"),
+        F.timestamp_seconds(F.lit(0)).alias("ingested_at"),
+        F.lit("Example Ltd").alias("company_name"),
+        F.lit(100).cast("bigint").alias("volume"),
+        F.randn(1).alias("step"),
+    )
+    bars = steps.withColumns(dict.fromkeys(("open", "high", "low", "close"), close))
+    bars.write.parquet(str(tmp_path / "raw_daily_prices.parquet"))
+    return str(tmp_path)
+
+
 @pytest.mark.parametrize(
     ("data", "cell_size", "allowed_loss"),
-    [("odd_dir", 1024, 1e-9), ("odd_dir", 2, 0.03), ("large_dir", 32, 0.03)],
+    [
+        ("odd_dir", 1024, 1e-9),
+        ("odd_dir", 2, 0.03),
+        ("large_dir", 32, 0.03),
+        ("large_dir", similarity.CELL_SIZE, 0.03),
+        ("uncorrelated_dir", similarity.CELL_SIZE, 0.03),
+    ],
 )
 def test_neighbors_are_about_the_most_similar(spark, request, data, cell_size, allowed_loss):
     data = Dataset(spark, request.getfixturevalue(data))
@@ -251,3 +275,15 @@ def test_planted_errors_are_suspect_but_splits_and_market_crashes_are_not(spark)
         ("S2", weekday(70), "lasting_jump"),
         ("S3", weekday(80), "impossible_values"),
     ]
+
+
+def test_the_forecast_learns_from_a_single_month(spark):
+    """Only the stock CALM has an earlier year, which ends quietly or wildly."""
+
+    def forecasts(last_moves):
+        moves = np.concatenate([np.resize([1.0, -1.0], 110), np.resize(last_moves, 21)])
+        rows = history("CALM", prices_from(moves)) + history("NEW", random_walk(150, 1), 262)
+        return np.array(column(volatility_forecasts(closes_of(spark, rows), 2025), "predicted"))
+
+    after_quiet, after_wild = forecasts([1, -1]), forecasts([5, -5])
+    assert len(after_quiet) > 0 and (after_wild > 2 * after_quiet).all()
