@@ -2,38 +2,55 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import day_after
 from quotemill.functions.text import clean_ticker
 from quotemill.ingest.daily import HISTORY
-from quotemill.operators.bars import usable_rows
 
 
-def fetch_windows(raw: DataFrame, gaps: DataFrame, tracked: DataFrame, run_day: date) -> DataFrame:
+def fetch_windows(
+    bars: DataFrame,
+    gaps: DataFrame,
+    tracked: DataFrame,
+    run_day: date,
+    answered: DataFrame | None = None,
+) -> DataFrame:
     """The days from ``start_date`` until before ``end_date`` that each tracked stock lacks.
 
-    The ``reason`` is 'history' for a stock without a usable bar, 'new_days' for the days since its
-    own last one, and 'gap' for missed trading days. No window reaches further back than a first
-    load does, or beyond the run day.
+    The ``reason`` is 'history' for the days before its first usable bar, or all days if it has
+    none; 'new_days' for those since its own last bar; and 'gap' for missed trading days. No window
+    reaches further back than a first load does, or beyond the run day.
+
+    The bars can't tell a stock that was listed late from one that was tracked late, so both are
+    asked for their history. That stops when a window lies within one that the vendor has
+    ``answered`` (``symbol, start_date, end_date``, as the client logs them), and at the latest
+    when the first bar is 730 days old.
     """
     wanted = tracked.select(F.col("ticker").alias("symbol"), clean_ticker().alias("ticker"))
-    last_dates = usable_rows(raw).groupBy("ticker").agg(F.max("date").alias("last_date"))
-    open_ends = wanted.join(last_dates, "ticker", "left").select(
-        "symbol",
-        F.when(F.isnull("last_date"), "history").otherwise("new_days").alias("reason"),
-        F.date_add("last_date", 1).alias("start_date"),
-    )
-    missed = wanted.join(gaps, "ticker").select(
-        "symbol",
-        F.lit("gap").alias("reason"),
-        F.col("gap_start").alias("start_date"),
-        F.date_add("gap_end", 1).alias("end_date"),
+    spans = bars.groupBy("ticker").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    open_ends = F.array(
+        _window("history", F.lit(None), F.col("first")),
+        F.when(F.isnotnull("last"), _window("new_days", F.date_add("last", 1), F.lit(None))),
     )
-    return (
-        open_ends.unionByName(missed, allowMissingColumns=True)
+    missed = F.array(_window("gap", F.col("gap_start"), F.date_add("gap_end", 1)))
+    windows = (
+        wanted.join(spans, "ticker", "left")
+        .select("symbol", F.inline(F.array_compact(open_ends)))
+        .unionByName(wanted.join(gaps, "ticker").select("symbol", F.inline(missed)))
         .withColumn("start_date", F.greatest("start_date", F.lit(run_day - HISTORY)))
         .withColumn("end_date", F.least("end_date", F.lit(day_after(run_day))))
         .where(F.col("start_date") < F.col("end_date"))
     )
+    if answered is None:
+        return windows
+    is_covered = F.expr(
+        "due.symbol = done.symbol "
+        "AND done.start_date <= due.start_date AND due.end_date <= done.end_date"
+    )
+    return windows.alias("due").join(answered.alias("done"), is_covered, "left_anti")
+
+
+def _window(reason: str, start: Column, end: Column) -> Column:
+    return F.struct(F.lit(reason).alias("reason"), start.alias("start_date"), end.alias("end_date"))

@@ -14,8 +14,10 @@ from quotemill.defaults import RUN_TIME
 from quotemill.functions.dates import as_utc
 from quotemill.ingest import backfill, daily, fetch_plan, responses, seed
 from quotemill.layers.benchmarks import BENCHMARKS
+from quotemill.operators.bars import BAR_KEY
 from quotemill.operators.joins import stacked
 from quotemill.quality.bar_checks import gaps
+from quotemill.session import checkpointed
 from quotemill.sources.schemas import FEEDS, INDICES, STOCKS
 from quotemill.warehouse import Warehouse
 
@@ -77,11 +79,12 @@ def vendor_fetch_plan(
     run_time: datetime = RUN_TIME,
     calendar_ticker: str = BENCHMARKS["home_index"],
 ) -> DataFrame:
-    """The date ranges to request for each tracked stock: new days, gaps or a whole history."""
+    """The date ranges to request for each tracked stock: new days, gaps and earlier history."""
     data = Dataset.of(spark, tables)
-    missed = gaps(data.closes(), data.closes(INDICES), calendar_ticker)
+    bars = checkpointed(data.closes().select(BAR_KEY))
+    missed = gaps(bars, data.closes(INDICES), calendar_ticker)
     tracked = data.read(STOCKS.tracked_table)
-    return fetch_plan.fetch_windows(data.raw(), missed, tracked, as_utc(run_time).date())
+    return fetch_plan.fetch_windows(bars, missed, tracked, as_utc(run_time).date())
 
 
 def load_sector_seed(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -1,22 +1,84 @@
 """Loading the second vendor's stored answers as daily bars."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotemill.operators.bars import BAR_KEY, greatest_per_key
-from quotemill.sources.schemas import BAR_VALUES
+from quotemill.functions.dates import as_utc
+from quotemill.functions.text import clean_ticker, first_label_that_applies
+from quotemill.ingest.daily import append_load
+from quotemill.operators.bars import BAR_KEY, greatest_per_key, has_sound_prices
+from quotemill.quality.vendor_audits import quoted_and_stored, reconciliation
+from quotemill.session import checkpointed
+from quotemill.sources.schemas import BAR_VALUES, STOCKS
 from quotemill.sources.vendor_json import parsed_responses, quoted_bars
 from quotemill.warehouse import Warehouse
 
 
-def latest_quoted_bars(responses: DataFrame) -> DataFrame:
+def latest_quoted_bars(quoted: DataFrame) -> DataFrame:
     """Per ticker and day the vendor's last word, even where an earlier one was more complete."""
     precedence = ("requested_at", "response_id", "place", *BAR_VALUES)
-    latest = greatest_per_key(quoted_bars(responses), BAR_KEY, precedence)
+    latest = greatest_per_key(quoted, BAR_KEY, precedence)
     return latest.select(*BAR_KEY, *BAR_VALUES, "response_id")
 
 
 def load_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Rebuild the table of that vendor's bars, and quarantine unusable answers with a reason."""
+    _quarantine_unusable(responses, warehouse)
+    bars = latest_quoted_bars(quoted_bars(responses))
+    return warehouse.publish_table("staging", "second_vendor_bars", bars)
+
+
+def append_responses(
+    responses: DataFrame, tracked: DataFrame, warehouse: Warehouse, run_time: datetime
+) -> DataFrame:
+    """Append that vendor's bars that the raw table lacks, and return each bar with its ``outcome``.
+
+    A bar is 'untracked', 'rejected' for its date or prices, 'stored' already, 'held' because most
+    of its stock's closes disagree with the stored ones, or else 'appended'. What is neither stored
+    nor appended is quarantined. A second run finds the appended bars stored.
+    """
+    table = warehouse.raw(STOCKS)
+    load_name = f"responses-{len(table.folder.names()):06d}"
+    _quarantine_unusable(responses, warehouse)
+    judged = _with_outcomes(responses, tracked, table.read(), as_utc(run_time).date())
+    outcomes = warehouse.snapshot("audit", "second_vendor_outcomes").replace(judged)
+    set_aside = outcomes.where(~F.col("outcome").isin("stored", "appended"))
+    quarantine = warehouse.snapshot("quarantine", "second_vendor_bars")
+    quarantine.replace(set_aside.withColumnRenamed("outcome", "reason"))
+    append_load(table, outcomes.where(F.col("outcome") == "appended"), run_time, load_name)
+    return outcomes.drop(STOCKS.name_column)
+
+
+def _quarantine_unusable(responses: DataFrame, warehouse: Warehouse) -> None:
     unusable = parsed_responses(responses).dropna(subset="reason").drop("bars")
     warehouse.snapshot("quarantine", "vendor_responses").replace(unusable)
-    return warehouse.publish_table("staging", "second_vendor_bars", latest_quoted_bars(responses))
+
+
+def _with_outcomes(
+    responses: DataFrame, tracked: DataFrame, raw: DataFrame, run_day: date
+) -> DataFrame:
+    """Every side has one row per ticker or per bar, so the calendar bounds each join key's rows."""
+    quoted, stored = quoted_and_stored(responses, raw)
+    stored = checkpointed(stored)
+    clean, yes = F.col("ticker").alias("clean"), F.lit(True)
+    disagrees = 2 * F.col("mismatches") > F.col("compared_days")
+    verdicts = reconciliation(quoted, stored).select(clean, disagrees.alias("disagrees"))
+    outcome = first_label_that_applies(
+        {
+            "untracked": F.isnull("is_tracked"),
+            "rejected": (F.col("date") > run_day) | ~has_sound_prices().eqNullSafe(yes),
+            "stored": F.col("is_stored"),
+            "held": F.col("disagrees"),
+            "appended": yes,
+        }
+    )
+    return (
+        latest_quoted_bars(quoted)
+        .join(tracked.withColumn("is_tracked", yes), "ticker", "left")
+        .withColumn("clean", clean_ticker())
+        .join(verdicts, "clean", "left")
+        .join(stored.select(clean, "date", yes.alias("is_stored")), ["clean", "date"], "left")
+        .select(*BAR_KEY, STOCKS.name_column, *BAR_VALUES, outcome.alias("outcome"))
+    )

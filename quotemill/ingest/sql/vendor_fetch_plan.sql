@@ -6,7 +6,8 @@ WITH wanted AS (
     FROM tracked_stocks
 ),
 windows (symbol, reason, first_day, last_day) AS (
-    SELECT symbol, 'history', NULL, NULL FROM wanted ANTI JOIN bars USING (ticker)
+    SELECT symbol, 'history', NULL, min(date) - 1
+    FROM wanted LEFT JOIN bars USING (ticker) GROUP BY 1
     UNION ALL
     SELECT symbol, 'new_days', max(date) + 1, NULL FROM wanted JOIN bars USING (ticker) GROUP BY 1
     UNION ALL

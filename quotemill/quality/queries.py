@@ -78,7 +78,8 @@ def sector_seed_coverage(spark: SparkSession, tables: Tables) -> DataFrame:
 def vendor_reconciliation(spark: SparkSession, tables: Tables) -> DataFrame:
     """The second vendor's closes against the stored ones, stock by stock."""
     data = Dataset.of(spark, tables)
-    return vendor_audits.reconciliation(data.read("vendor_responses"), data.closes())
+    quoted, stored = vendor_audits.quoted_and_stored(data.read("vendor_responses"), data.raw())
+    return vendor_audits.reconciliation(quoted, stored)
 
 
 def fetch_retry_audit(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -6,20 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.text import clean_ticker
-from quotemill.operators.bars import BAR_KEY, greatest_per_key
+from quotemill.operators.bars import BAR_KEY, closes_covering, greatest_per_key, usable_rows
+from quotemill.session import checkpointed
 from quotemill.sources.vendor_json import parsed_responses, quoted_bars
 
 MISMATCH_PCT = 0.1
 
 
+def quoted_and_stored(responses: DataFrame, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The bars in the responses, parsed once, and the stored closes of those stocks and days."""
+    quoted = checkpointed(quoted_bars(responses))
+    wanted = quoted.select(clean_ticker().alias("ticker"), "date")
+    return quoted, closes_covering(usable_rows(raw), wanted)
+
+
 def reconciliation(
-    responses: DataFrame, closes: DataFrame, mismatch_pct: float = MISMATCH_PCT
+    quoted: DataFrame, closes: DataFrame, mismatch_pct: float = MISMATCH_PCT
 ) -> DataFrame:
     """Per quoted stock: the days compared, and those on which the closes differ too much."""
-    quotes = (
-        quoted_bars(responses)
-        .where(F.col("close") > 0)
-        .withColumns({"ticker": clean_ticker(), "quote": F.col("close")})
+    quotes = quoted.where(F.col("close") > 0).withColumns(
+        {"ticker": clean_ticker(), "quote": F.col("close")}
     )
     difference = 100 * F.abs(F.col("quote") - F.col("close")) / F.col("close")
     mismatch = difference > mismatch_pct

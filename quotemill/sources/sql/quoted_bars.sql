@@ -3,12 +3,12 @@
 WITH fields AS (
     SELECT
         response_id, ticker, requested_at, place,
-        element ->> 'day' AS day,
-        element ->> 'open' AS open,
-        element ->> 'high' AS high,
-        element ->> 'low' AS low,
-        element ->> 'close' AS close,
-        element ->> 'volume' AS volume
+        if(json_type(element, '$.day') = 'VARCHAR', element ->> 'day', NULL) AS day,
+        if(json_type(element, '$.open') = 'VARCHAR', element ->> 'open', NULL) AS open,
+        if(json_type(element, '$.high') = 'VARCHAR', element ->> 'high', NULL) AS high,
+        if(json_type(element, '$.low') = 'VARCHAR', element ->> 'low', NULL) AS low,
+        if(json_type(element, '$.close') = 'VARCHAR', element ->> 'close', NULL) AS close,
+        if(json_type(element, '$.volume') = 'VARCHAR', element ->> 'volume', NULL) AS volume
     FROM (
         SELECT *, unnest(elements) AS element, generate_subscripts(elements, 1) AS place
         FROM answers

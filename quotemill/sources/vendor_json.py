@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import iso_date
 from quotemill.functions.numeric import finite_or_null
 from quotemill.functions.text import first_label_that_applies
-from quotemill.sources.schemas import PRICES
+from quotemill.sources.schemas import BAR_VALUES, PRICES
 
 # The bars are first taken as JSON text and parsed one by one, so that a malformed element
-# doesn't take its neighbors with it.
+# doesn't take its neighbors with it. Their fields keep their JSON types, since only strings count.
 ANSWER_SCHEMA = "struct<bars: array<string>>"
-BAR_SCHEMA = "day string, open string, high string, low string, close string, volume string"
+BAR_SCHEMA = "day variant, open variant, high variant, low variant, close variant, volume variant"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ESCAPED_QUOTE_OR_BACKSLASH = r'\\(["\\]|u0022)'
 _DECIMAL = r"\A[+-]?(\d+\.?\d*|\.\d+)\z"
 _INTEGER = r"\A[+-]?\d+\z"
 
@@ -28,7 +29,10 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
     in_array = F.concat(F.lit("["), F.col("body"), F.lit(","), marker, F.lit("]"))
     values = F.from_json(in_array, "array<string>", _STRICT_JSON)
     is_one_object = F.col("body").rlike(r"\A\s*\{") & (F.get(values, 1) == marker)
-    bars = F.from_json("body", ANSWER_SCHEMA, _STRICT_JSON)["bars"]
+    # Taken as text, a string that spells an object would pass for one. No valid field holds a
+    # quote, and without quotes no string can spell an object with a day.
+    unquoted = F.regexp_replace("body", _ESCAPED_QUOTE_OR_BACKSLASH, "?")
+    bars = F.from_json(unquoted, ANSWER_SCHEMA, _STRICT_JSON)["bars"]
     succeeded = F.col("http_status") == HTTPStatus.OK.value
     reason = first_label_that_applies(
         {
@@ -50,7 +54,9 @@ def quoted_bars(responses: DataFrame) -> DataFrame:
         *source, F.posexplode_outer("bars").alias("place", "text")
     )
     bar = F.from_json("text", BAR_SCHEMA, _STRICT_JSON)
-    fields = elements.select(*source, "place", F.inline(F.array(bar)))
+    typed = elements.select(*source, "place", F.inline(F.array(bar)))
+    strings = F.struct(*[_if_string(name).alias(name) for name in ("day", *BAR_VALUES)])
+    fields = typed.select(*source, "place", F.inline(F.array(strings)))
     return fields.select(
         *source,
         "place",
@@ -60,6 +66,10 @@ def quoted_bars(responses: DataFrame) -> DataFrame:
     ).dropna(subset="date")
 
 
+def _if_string(variant: str) -> Column:
+    return F.when(F.schema_of_variant(variant) == "STRING", F.col(variant).cast("string"))
+
+
 def _number(column: str, pattern: str, sql_type: str) -> Column:
     """A cast alone would also accept 'NaN', 'Infinity' and '1d'."""
     return F.when(F.col(column).rlike(pattern), F.col(column).try_cast(sql_type))

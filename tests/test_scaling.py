@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from quotemill import catalog
 from quotemill.dataset import Dataset
+from quotemill.defaults import RUN_TIME
+from quotemill.ingest.daily import append_load
 from quotemill.layers.benchmarks import benchmark_levels
 from quotemill.layers.performance import performance_mart, with_stock_columns
 from quotemill.layers.summary import summary_of_closes
 from quotemill.maintenance.current import compact
 from quotemill.operators.bars import latest_closes
 from quotemill.operators.rolling import with_rolling_metrics
-from quotemill.sources.schemas import INDICES
+from quotemill.sources.schemas import INDICES, STOCKS
 from quotemill.warehouse import Warehouse
 from tests.compare import assert_same_rows, run_sql
+from tests.measure import traffic
 from tests.rows import FIRST_DAY
 
 QUERIES = catalog.named_queries()
@@ -100,6 +103,35 @@ def test_the_daily_mart_reads_prices_once_and_broadcasts_only_dates(large, sampl
     assert not re.search("NestedLoop|Cartesian", plan)
 
 
+def test_a_deep_dive_pushes_its_ticker_into_the_raw_scan(large, sample_dir, plan_of):
+    plan = plan_of(QUERIES["ticker_deep_dive"](large, sample_dir, ticker=" velq.zq"))
+    assert "StringContains(ticker,VELQ)" in plan and "StringContains(ticker,velq)" in plan
+
+
+def test_reconciliation_scans_for_the_quoted_days(large, sample_dir, plan_of):
+    with traffic(large) as cost:
+        compared = QUERIES["vendor_reconciliation"](large, sample_dir)
+        compared.collect()
+    assert "GreaterThanOrEqual(date,2025-08-" in plan_of(compared)
+    assert cost.rows_shuffled < Dataset(large, sample_dir).raw().count() / 5
+
+
+def test_a_load_reads_its_rows_once(spark, warehouse, sample_dir):
+    rows = Dataset(spark, sample_dir).raw()
+    with traffic(spark) as cost:
+        loaded, _ = append_load(warehouse.raw(STOCKS), rows, RUN_TIME, "first")
+    assert loaded <= cost.rows_read < 1.1 * loaded
+
+
+def test_bad_bar_scores_share_one_pass_over_the_raw_rows(large, odd_dir, plan_of):
+    assert "raw_daily_prices" not in plan_of(QUERIES["bad_bar_scores"](large, odd_dir))
+
+
+def test_stocks_that_tie_get_their_rank_in_many_tasks(large, odd_dir, plan_of):
+    plan = plan_of(QUERIES["max_drawdown_ranking"](large, odd_dir))
+    assert re.search(r"SortMergeJoin \[.*_salt\]", plan)
+
+
 @pytest.mark.parametrize(
     "name",
     [
