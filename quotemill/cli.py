@@ -12,16 +12,18 @@ from datetime import UTC, date, datetime, timedelta
 
 from quotemill import catalog
 from quotemill.dataset import Dataset
+from quotemill.defaults import SELECTED_TICKER
 from quotemill.functions.dates import as_utc
+from quotemill.functions.text import as_ticker
 from quotemill.ingest.backfill import backfill
 from quotemill.ingest.daily import ingest
 from quotemill.ingest.responses import load_responses
 from quotemill.ingest.seed import load_sectors
 from quotemill.layers.benchmarks import BENCHMARKS
 from quotemill.maintenance.current import compact, compacted, merge_vendor_batch
-from quotemill.plans.build import attach, build, inventory
-from quotemill.plans.extracts import publish_extracts
-from quotemill.plans.refresh import refresh
+from quotemill.plans.build import attach, build, build_adjusted_mart, inventory
+from quotemill.plans.extracts import publish_charts, publish_extracts
+from quotemill.plans.refresh import refresh, refresh_from_responses
 from quotemill.quality.expectations import run_tests
 from quotemill.quality.freshness import table_freshness
 from quotemill.quality.raw_audits import quarantine_rejected_rows
@@ -107,12 +109,22 @@ def _rejects(options: Namespace) -> None:
 
 def _refresh(options: Namespace) -> None:
     """Do the weekday's work: ingest, check freshness, build and test."""
-    refresh(_landing(options), _warehouse(options), options.at, benchmarks=_benchmarks(options))
+    job = refresh_from_responses if options.second_vendor else refresh
+    job(_landing(options), _warehouse(options), options.at, benchmarks=_benchmarks(options))
 
 
 def _extracts(options: Namespace) -> None:
     """Rebuild the dashboard's tables from the last build."""
-    publish_extracts(_warehouse(options))
+    warehouse = _warehouse(options)
+    publish_extracts(warehouse)
+    publish_charts(warehouse, options.ticker)
+
+
+def _adjust(options: Namespace) -> None:
+    """Rebuild the daily mart whose prices are restated for splits and dividends."""
+    warehouse = _warehouse(options)
+    sectors = warehouse.attach_table("seed", "sectors")
+    build_adjusted_mart(warehouse, _landing(options).actions(), sectors, _benchmarks(options))
 
 
 def _compact(options: Namespace) -> None:
@@ -191,7 +203,7 @@ def _benchmark(text: str) -> tuple[str, str]:
     prefix, _, ticker = text.partition("=")
     if not (prefix.isidentifier() and ticker):
         raise ArgumentTypeError(f"expected COLUMN_PREFIX=TICKER, got {text!r}")
-    return prefix, ticker.strip().upper()
+    return prefix, as_ticker(ticker)
 
 
 def _keywords(settings: Sequence[str], defaults: Mapping[str, object]) -> dict[str, object]:
@@ -223,6 +235,8 @@ def _parser() -> ArgumentParser:
         "--format": {"choices": FORMATS, "default": "parquet", "help": "of the landed files"},
         "--at": {"type": _moment, "default": datetime.now(UTC), "help": "ISO time; default: now"},
         "--benchmark": {"type": _benchmark, "action": "append", "metavar": "COLUMN_PREFIX=TICKER"},
+        "--second-vendor": {"action": "store_true", "help": "load stock bars from its answers"},
+        "--ticker": {"default": SELECTED_TICKER, "help": "the stock of the deep dive chart"},
         "--csv": {"required": True, "help": "a CSV file, or a folder of them"},
         "--every": {"type": _seconds, "help": "keep running, a batch every so many seconds"},
         "--buckets": {"type": int, "help": "keep the current bars in so many buckets by ticker"},
@@ -243,8 +257,9 @@ def _parser() -> ArgumentParser:
         _test: warehouse,
         _freshness: (*warehouse, "--at"),
         _rejects: warehouse,
-        _refresh: (*warehouse, *landing, "--at", "--benchmark"),
-        _extracts: warehouse,
+        _refresh: (*warehouse, *landing, "--at", "--benchmark", "--second-vendor"),
+        _extracts: (*warehouse, "--ticker"),
+        _adjust: (*warehouse, *landing, "--benchmark"),
         _compact: (*warehouse, "--buckets"),
         _merge: (*warehouse, *landing),
         _land: (*warehouse, *landing, "--every"),

@@ -10,6 +10,9 @@ from datetime import UTC, date, datetime
 RUN_TIME = datetime(2025, 9, 12, 17, tzinfo=UTC)
 CURRENT_YEAR = RUN_TIME.year
 
+# The first daily load from the second vendor.
+SECOND_VENDOR_RUN_TIME = datetime(2025, 8, 29, 21, tzinfo=UTC)
+
 # When freshness is checked.
 FRESHNESS_CHECKS = (datetime(2025, 8, 31, 12, tzinfo=UTC), datetime(2025, 9, 4, 12, tzinfo=UTC))
 

@@ -3,12 +3,18 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.dataset import Dataset, Tables
-from quotemill.defaults import CURRENT_YEAR, RUN_TIME
-from quotemill.plans import build, refresh
+from quotemill.defaults import CURRENT_YEAR, RUN_TIME, SECOND_VENDOR_RUN_TIME, SELECTED_TICKER
+from quotemill.ingest.queries import backfill_missing_bars, load_daily_prices
+from quotemill.layers.performance import STOCK_ROW
+from quotemill.operators.bars import BAR_KEY
+from quotemill.operators.joins import stacked
+from quotemill.plans import build, extracts, refresh
 from quotemill.quality import expectations
-from quotemill.warehouse import Warehouse
+from quotemill.sources.schemas import STOCKS
+from quotemill.warehouse import DAILY_MART, Warehouse
 
 
 def build_all_layers(spark: SparkSession, tables: Tables, *, year: int = CURRENT_YEAR) -> DataFrame:
@@ -39,5 +45,51 @@ def weekday_refresh(
     return report.relations["risk_return_summary"]
 
 
+def second_vendor_refresh(
+    spark: SparkSession, tables: Tables, *, run_time: datetime = SECOND_VENDOR_RUN_TIME
+) -> DataFrame:
+    """Run the daily job on the second vendor's answers, and tell what became of each bar."""
+    data = Dataset.of(spark, tables)
+    warehouse = Warehouse.working_copy(data)
+    return refresh.refresh_from_responses(data, warehouse, run_time, data.sectors())[0]
+
+
+def adjusted_daily_mart(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The daily mart from prices restated for splits and dividends, so without false crashes."""
+    data = Dataset.of(spark, tables)
+    return build.build_adjusted_mart(Warehouse.working_copy(data), data.actions(), data.sectors())
+
+
+def publish_dashboard(
+    spark: SparkSession, tables: Tables, *, year: int = CURRENT_YEAR, ticker: str = SELECTED_TICKER
+) -> DataFrame:
+    """Build both marts, and publish every point of the dashboard's charts from them."""
+    data = Dataset.of(spark, tables)
+    warehouse = Warehouse.working_copy(data)
+    build.build(warehouse, year, data.sectors())
+    return stacked(extracts.publish_charts(warehouse, ticker).values())
+
+
+def live_views_after_load(
+    spark: SparkSession, tables: Tables, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """What the intermediate views show of loads since the build, beside the unchanged mart."""
+    data = Dataset.of(spark, tables)
+    warehouse = Warehouse.working_copy(data)
+    build.build(warehouse, run_time.year, data.sectors())
+    for load in (load_daily_prices, backfill_missing_bars):
+        warehouse.raw(STOCKS).append(load(spark, data, run_time=run_time), load.__name__)
+
+    returns = warehouse.relation("intermediate", "daily_returns")
+    stock_rows = warehouse.relation(*DAILY_MART).where(F.col("row_type") == STOCK_ROW)
+    as_built = stock_rows.select(*BAR_KEY, F.col("daily_return_pct").alias("mart_return_pct"))
+    metrics = warehouse.relation("intermediate", "rolling_metrics")
+    return (
+        metrics.join(returns.select(*BAR_KEY, "prev_close_price"), BAR_KEY, "left")
+        .join(as_built, BAR_KEY, "left")
+        .select(*metrics.columns, "prev_close_price", "mart_return_pct")
+    )
+
+
 def _built(data: Dataset, year: int) -> dict[str, DataFrame]:
     return build.build(Warehouse.working_copy(data), year, data.sectors())

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, Row
 from quotemill.dataset import Dataset
 from quotemill.functions.dates import as_utc
 from quotemill.ingest.daily import LoadReport, ingest
+from quotemill.ingest.responses import append_responses
 from quotemill.layers.benchmarks import BENCHMARKS
 from quotemill.plans.build import build
 from quotemill.quality.expectations import run_tests
 from quotemill.quality.freshness import table_freshness
+from quotemill.sources.schemas import STOCKS
 from quotemill.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,7 +47,29 @@ def refresh(
     Stale sources and failing tests are logged and kept in the audit layer. They don't hold the
     marts back: a mart with a few unlisted stocks is of more use than yesterday's.
     """
-    loads = ingest(landing, warehouse, run_time)
+    return _rebuild(ingest(landing, warehouse, run_time), warehouse, run_time, sectors, benchmarks)
+
+
+def refresh_from_responses(
+    landing: Dataset,
+    warehouse: Warehouse,
+    run_time: datetime,
+    sectors: DataFrame | None = None,
+    benchmarks: Mapping[str, str] = BENCHMARKS,
+) -> tuple[DataFrame, RefreshReport]:
+    """``refresh`` with the second vendor's stock bars; also returns what became of each bar."""
+    responses, tracked = landing.read("vendor_responses"), landing.read(STOCKS.tracked_table)
+    outcomes = append_responses(responses, tracked, warehouse, run_time)
+    return outcomes, _rebuild([], warehouse, run_time, sectors, benchmarks)
+
+
+def _rebuild(
+    loads: list[LoadReport],
+    warehouse: Warehouse,
+    run_time: datetime,
+    sectors: DataFrame | None,
+    benchmarks: Mapping[str, str],
+) -> RefreshReport:
     ages = table_freshness(warehouse.raw_tables(), [run_time])
     freshness = warehouse.publish_table("audit", "source_freshness", ages).collect()
     relations = build(warehouse, as_utc(run_time).year, sectors, benchmarks)
