@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm.expressions import or_empty
+from quotemill.llm.tables import shuffle_partitions
 
 ASSISTANT = "assistant"
 ROLE_OPEN, ROLE_CLOSE, TURN_END = "<|", "|>", "</s>"
@@ -56,7 +57,8 @@ def prefix_examples(
         transcripts.where(is_long)
         .withColumn("first", F.explode(firsts))
         .withColumn("targets", F.slice("targets", F.col("first"), EXAMPLES_PER_TASK))
-        .repartition("conv_id", "first")
+        # A fixed count, or Spark would merge the partitions by their size before they grow.
+        .repartition(shuffle_partitions(turns.sparkSession), "conv_id", "first")
         .drop("first")
     )
     targets = transcripts.where(~is_long).unionByName(spread)
@@ -141,7 +143,9 @@ def _transcripts(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
         .withColumns({"body": escape(F.col("text")), "is_reply": F.col("role") == ASSISTANT})
         .withColumn("formatted", F.concat(header, "body", F.lit(TURN_END)))
         .withColumn("text_chars", F.length("body"))
-        .withColumns({"end": F.sum(F.length("formatted")).over(so_far), "is_last": n_turns == last_turn})
+        .withColumns(
+            {"end": F.sum(F.length("formatted")).over(so_far), "is_last": n_turns == last_turn}
+        )
     )
     formatted = F.sort_array(F.collect_list(F.struct("n_turns", "formatted"))).formatted
     target = F.struct("n_turns", "is_last", "is_reply", "end", "text_chars")
