@@ -1,15 +1,20 @@
 """Corpus-wide totals for every fingerprint of every text, brought back to where the text is.
 
-A row per word would cost a shuffle many times the corpus, and a common phrase would flood one
-task. So documents are dealt into *bundles* of a few megabytes. A bundle combines its own
-fingerprints and sends each distinct one, packed with many others into a row, to the *bucket* that
-its hash names. The bucket combines what all bundles sent and answers each row in kind. However
-common a phrase is, it reaches its bucket once per bundle.
+A row per word would cost a shuffle many times the corpus, and a common phrase would flood one task.
+So documents are dealt into *bundles* of a few megabytes. A bundle combines its own fingerprints and
+sends each distinct one, packed with many others into a row, to the *bucket* that its hash names.
+The bucket combines what all bundles sent and answers each row in kind. However common a phrase is,
+it reaches its bucket once per sender.
+
+With millions of buckets, a row would hold a single key. So beyond ``MAX_FANOUT`` of them, questions
+go through *relays*. Each combines those of a few thousand bundles for a few thousand buckets and
+asks on their behalf. The totals are the same either way.
 
 A row's bundle depends on that row alone, and questions on a bundle's content alone, so a task that
 is run again asks the same questions in the same order.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -24,10 +29,13 @@ from quotemill.llm.arrays import packed, rows_of, run_starts, unpacked
 from quotemill.llm.tables import partition_count
 
 BUNDLE_BYTES = 6 * 1024**2
+MAX_FANOUT = 4096
 
+_TASK_BYTES = 256 * 1024**2
 _ROW_BYTES = 32
-_QUESTIONS = "bucket int, bundle int, keys binary, values binary"
-_ANSWERS = "census string, bucket int, bundle int, totals binary"
+_HALF = np.uint64(32)
+_QUESTIONS = "receiver int, sender int, keys binary, values binary, onward binary"
+_ANSWERS = "census string, receiver int, sender int, totals binary"
 
 
 @dataclass(frozen=True)
@@ -44,88 +52,99 @@ class Census:
     combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
 
     def answer(self, questions: pa.Table) -> pa.Table:
-        """Combine one bucket's values by key, and return the totals in the shape of the keys."""
-        keys, offsets = unpacked(questions["keys"], self.key_type)
-        values, _ = unpacked(questions["values"], self.value_type)
-        groups = _Groups(keys)
-        totals = groups.spread(self.combine(values[groups.order], groups.starts))
+        """A bucket's work: combine the values by key."""
+        groups = _Groups(unpacked(questions["keys"], self.key_type)[0])
+        values = unpacked(questions["values"], self.value_type)[0]
+        totals = self.combine(values[groups.order], groups.starts)
+        return self.as_answers(questions, groups.spread(totals))
+
+    def as_answers(self, questions: pa.Table, totals: np.ndarray) -> pa.Table:
+        """A row for each row of questions, with a total in the place of each key."""
+        offsets = unpacked(questions["values"], self.value_type)[1]
         return pa.table(
             {
                 "census": pa.repeat(self.name, len(questions)),
-                "bucket": questions["bucket"],
-                "bundle": questions["bundle"],
+                "receiver": questions["receiver"],
+                "sender": questions["sender"],
                 "totals": packed(totals.astype(self.value_type), offsets),
             }
         )
 
 
 class Poll:
-    """A bundle's part in a census: 64-bit ``keys`` with their ``values``.
+    """A sender's part in a census: 64-bit ``keys`` with their ``values``.
 
-    The high half of each key's ``route`` picks its bucket, and its low bits are sent there.
+    The high half of a key's entry in ``routes`` picks its bucket, and its low bits are sent there.
     """
 
     def __init__(self, census: Census, keys: np.ndarray, routes: np.ndarray, values: np.ndarray):
         self._census, self._keys, self._values = census, keys, values
         self._groups = _Groups(keys)
         self._firsts = self._groups.order[self._groups.starts]
-        self._routes = routes[self._firsts] >> np.uint64(32)
+        self._routes = routes[self._firsts] >> _HALF
         self._sent = np.argsort(self._routes, kind="stable")
 
-    def questions(self, bundle: int, buckets: int) -> pa.Table:
-        """One row for each bucket that the bundle has keys for."""
+    def questions(self, sender: int, buckets: int, span: int = 1, first: int = 0) -> pa.Table:
+        """A row per receiver. They count from ``first``, and each serves ``span`` buckets."""
         census, groups = self._census, self._groups
-        bucket = (self._routes[self._sent] * np.uint64(buckets)) >> np.uint64(32)
-        starts = run_starts(bucket)
+        bucket = (self._routes[self._sent] * np.uint64(buckets)) >> _HALF
+        receiver, onward = np.divmod(bucket.astype(np.int32), span)
+        starts = run_starts(receiver)
         offsets = np.append(starts, len(bucket))
         keys = self._keys[self._firsts[self._sent]]
         values = census.combine(self._values[groups.order], groups.starts)[self._sent]
         return pa.table(
             {
-                "bucket": bucket[starts].astype(np.int32),
-                "bundle": np.full(len(starts), bundle, np.int32),
+                "receiver": first + receiver[starts],
+                "sender": np.full(len(starts), sender, np.int32),
                 "keys": packed(keys.astype(census.key_type), offsets),
                 "values": packed(values.astype(census.value_type), offsets),
+                "onward": packed(onward.astype(np.uint16), offsets if span > 1 else 0 * offsets),
             }
         )
 
     def totals(self, answers: pa.Table) -> np.ndarray:
         """The corpus-wide total for each of the keys."""
-        own = answers.filter(pc.field("census") == self._census.name).sort_by("bucket")
+        own = answers.filter(pc.field("census") == self._census.name).sort_by("receiver")
         totals = np.empty(len(self._sent), self._census.value_type)
         totals[self._sent] = unpacked(own["totals"], totals.dtype)[0]
         return self._groups.spread(totals)
 
 
 class Bundles:
-    """Rows with a ``doc_id`` and a ``text``, shuffled once into bundles for several passes."""
+    """Rows with a ``doc_id`` and a ``text``, shuffled once into bundles for several passes.
+
+    There are as many buckets as bundles. A task works through its share of either one by one.
+    """
 
     def __init__(self, docs: DataFrame, bundle_bytes: int = BUNDLE_BYTES) -> None:
-        size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)
-        self.count = partition_count(docs.sparkSession, docs.agg(size).first()[0], bundle_bytes)
+        row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+        size = docs.agg(F.sum(row_bytes)).first()[0]
+        self._count = partition_count(docs.sparkSession, size, bundle_bytes)
+        self._tasks = partition_count(docs.sparkSession, size, _TASK_BYTES)
+        self._span = 1 if self._count <= MAX_FANOUT else math.isqrt(self._count)
+        self._fanout = math.ceil(self._count / self._span)
         spread = F.xxhash64("doc_id", F.left("text", F.lit(256)))
-        bundle = F.pmod(spread, F.lit(self.count)).cast("int")
+        bundle = F.pmod(spread, F.lit(self._count)).cast("int")
         self._rows = self._dealt(docs.withColumn("bundle", bundle), "bundle")
 
     def ask(
         self, census: Census, poll: Callable[..., Poll], earlier: DataFrame | None = None
     ) -> DataFrame:
         """The answers to ``poll(docs)`` of every bundle, or to ``poll(docs, earlier answers)``."""
-        buckets = self.count
+        buckets, span, fanout = self._count, self._span, self._fanout
 
-        def first_questions(docs: pa.Table) -> pa.Table:
-            return poll(docs).questions(docs["bundle"][0].as_py(), buckets)
-
-        def later_questions(docs: pa.Table, answers: pa.Table) -> pa.Table:
-            return poll(docs, answers).questions(docs["bundle"][0].as_py(), buckets)
+        def questions_of(docs: pa.Table, *answers: pa.Table) -> pa.Table:
+            bundle = docs["bundle"][0].as_py()
+            return poll(docs, *answers).questions(bundle, buckets, span, bundle - bundle % fanout)
 
         if earlier is None:
-            questions = self._rows.groupBy("bundle").applyInArrow(first_questions, _QUESTIONS)
+            bundles = self._rows.groupBy("bundle")
+            questions = bundles.applyInArrow(lambda docs: questions_of(docs), _QUESTIONS)
         else:
-            questions = self.with_answers(earlier, later_questions, _QUESTIONS)
-        by_bucket = self._dealt(questions, "bucket").groupBy("bucket")
-        answers = by_bucket.applyInArrow(lambda rows: census.answer(rows), _ANSWERS)
-        return self._dealt(answers, "bundle")
+            questions = self.with_answers(earlier, questions_of, _QUESTIONS)
+        answered = self._answered if span == 1 else self._relayed
+        return answered(census, questions)
 
     def with_answers(
         self,
@@ -134,11 +153,37 @@ class Bundles:
         schema: StructType | str,
     ) -> DataFrame:
         """Apply ``function`` to every bundle's documents and its answers."""
-        together = self._rows.groupBy("bundle").cogroup(answers.groupBy("bundle"))
-        return together.applyInArrow(function, schema)
+        together = self._rows.groupBy("bundle").cogroup(answers.groupBy("sender"))
+        return together.applyInArrow(lambda docs, own: function(docs, own), schema)
+
+    def _answered(self, census: Census, questions: DataFrame) -> DataFrame:
+        buckets = self._dealt(questions, "receiver").groupBy("receiver")
+        answers = buckets.applyInArrow(lambda asked: census.answer(asked), _ANSWERS)
+        return self._dealt(answers, "sender")
+
+    def _relayed(self, census: Census, questions: DataFrame) -> DataFrame:
+        span, fanout = self._span, self._fanout
+
+        def poll(asked: pa.Table) -> Poll:
+            """Keys stay apart by their bucket, which is given whole in place of a route."""
+            onward = unpacked(asked["onward"], np.uint16)[0].astype(np.uint64) << _HALF
+            keys = unpacked(asked["keys"], census.key_type)[0] ^ onward
+            return Poll(census, keys, onward, unpacked(asked["values"], census.value_type)[0])
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            relay = asked["receiver"][0].as_py()
+            return poll(asked).questions(relay, buckets=2**32, first=relay % fanout * span)
+
+        def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            return census.as_answers(asked, poll(asked).totals(answers))
+
+        relays = self._dealt(questions, "receiver").groupBy("receiver")
+        answers = self._answered(census, relays.applyInArrow(pass_on, _QUESTIONS))
+        passed_back = relays.cogroup(answers.groupBy("sender")).applyInArrow(pass_back, _ANSWERS)
+        return self._dealt(passed_back, "sender")
 
     def _dealt(self, rows: DataFrame, number: str) -> DataFrame:
-        return rows.repartition(self.count, number)
+        return rows.repartition(self._tasks, number)
 
 
 class _Groups:
