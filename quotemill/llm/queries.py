@@ -13,13 +13,11 @@ from quotemill.llm.sentence_pieces import PieceModel, with_decoded_text, with_pi
 from quotemill.llm.substrings import remove_repeats
 from quotemill.llm.tables import read_table
 from quotemill.llm.token_files import read_token_files, write_token_files
-from quotemill.llm.tokenizer import ID_TYPE, tokenizer_file, with_token_ids
+from quotemill.llm.tokenizer import ID_TYPE, tokenizer_file, with_byte_bpe_ids
 from quotemill.llm.toxicity import fit_toxicity, with_toxicity
 from quotemill.session import scratch_folder
 
-BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
-END_ID = 2
 
 # The findings that a single pattern settles, which ``credential_findings`` counts and digests.
 BASE_KINDS = ("assign", "access", "hex")
@@ -30,19 +28,14 @@ def token_file_index(
 ) -> DataFrame:
     """Write all documents as token files, and read back each one's place, length and checksum."""
     output = scratch_folder(spark)
-    write_token_files(_tokens(_texts(spark, folder), tokenizer_dir), output)
+    write_token_files(with_byte_bpe_ids(_texts(spark, folder), tokenizer_dir), output)
     documents = read_token_files(spark, output)
     return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens."""
-    return packing_layout(_texts(spark, folder), tokenizer_dir)
-
-
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``packed_pieces`` for any documents; a checksum stands in for each piece's ids."""
-    pieces = cut_pieces(_tokens(docs, tokenizer_dir))
+    pieces = cut_pieces(with_byte_bpe_ids(_texts(spark, folder), tokenizer_dir))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -118,7 +111,3 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
-
-
-def _tokens(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
-    return with_token_ids(docs, tokenizer_file(BYTE_BPE_FILE, tokenizer_dir), END_ID)

@@ -21,6 +21,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from quotemill.llm.arrays import in_slices, offsets_of, packed, unpacked
 
+BYTE_BPE_FILE = "byte_bpe_50k.json"
+END_ID = 2
+
 ID_TYPE = np.dtype("<u4")
 SLICE_BYTES = 6 * 1024**2
 
@@ -57,6 +60,11 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFra
     return docs.withColumn("ids", token_ids("text"))
 
 
+def with_byte_bpe_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``with_token_ids`` by the vocabulary and the end id that the named queries use."""
+    return with_token_ids(docs, tokenizer_file(BYTE_BPE_FILE, tokenizer_dir), END_ID)
+
+
 class WordCache:
     """Encodes texts word by word, and each distinct word once until a memory limit is reached."""
 

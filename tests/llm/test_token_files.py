@@ -12,10 +12,10 @@ from tokenizers import Tokenizer
 
 from quotemill.llm import tokenizer
 from quotemill.llm.arrays import unpacked
-from quotemill.llm.queries import BYTE_BPE_FILE, token_file_index
+from quotemill.llm.queries import token_file_index
 from quotemill.llm.tables import read_table
 from quotemill.llm.token_files import decode_file, read_token_files, write_token_files
-from quotemill.llm.tokenizer import TextEncoder, tokenizer_file, with_token_ids
+from quotemill.llm.tokenizer import BYTE_BPE_FILE, TextEncoder, tokenizer_file, with_token_ids
 from quotemill.llm.varbyte import decode_rows, encode_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, id_bytes, id_list
 
