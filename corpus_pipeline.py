@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from quotemill.llm.credentials import scan_credentials
 from quotemill.llm.jaccard import jaccard_classes
 from quotemill.llm.line_quality import clean_documents
-from quotemill.llm.queries import packing_layout
+from quotemill.llm.packing import cut_pieces, pack_pieces
 from quotemill.llm.substrings import remove_repeats
 from quotemill.llm.tables import DOCUMENT_COLUMNS, read_table, stored
+from quotemill.llm.tokenizer import with_byte_bpe_ids
 from quotemill.operators.joins import broadcast_if_small
 
 
@@ -57,12 +58,13 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of 1,024 tokens.
+    """Give every piece of every row, with its ``ids``, a place in a sequence of 1,024 tokens.
 
     A null or empty text is one piece, its end token. Repeated rows and rows without an id are
     placed like any other.
     """
-    return packing_layout(docs.select("doc_id", "text"))
+    pieces = cut_pieces(with_byte_bpe_ids(docs.select("doc_id", "text")))
+    return pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
