@@ -89,10 +89,11 @@ def scan_credentials(
     reported = parts.where("is_strong").unionByName(_weak_with_partner(parts, reach))
     found = broadcast_if_small(_by_document(reported))
 
-    own = docs.drop("findings", "redacted_text")
+    # With the key as a column, a caller who wants only the findings has no text shuffled.
+    own = docs.drop("findings", "redacted_text").withColumn("findings", key)
     redacted = F.when(found.cuts.isNotNull(), _redacted(own.text, found.cuts))
-    return own.join(found, key == found.doc, "left").select(
-        own["*"],
+    return own.join(found, own.findings == found.doc, "left").select(
+        *(own[f"`{name}`"] for name in own.columns[:-1]),
         F.coalesce(found.findings, F.array()).alias("findings"),
         F.coalesce(redacted, own.text).alias("redacted_text"),
     )
@@ -143,9 +144,7 @@ def _matches(text: Column, rule: PartRule, order: int) -> Column:
 
     def describe_all(wholes: Column) -> Column:
         values = F.regexp_extract_all(text, F.lit(rule.pattern), rule.value_group)
-        matches = F.zip_with(
-            wholes, values, lambda whole, value: F.struct(whole.alias("whole"), value.alias("value"))
-        )
+        matches = F.arrays_zip(wholes.alias("whole"), values.alias("value"))
         described = let(
             F.split(text, rule.pattern),
             lambda gaps: F.transform(matches, lambda match, i: describe(match, gaps[i], i)),
@@ -175,7 +174,7 @@ def _weak_with_partner(parts: DataFrame, reach: int) -> DataFrame:
 
 
 def _by_document(reported: DataFrame) -> DataFrame:
-    """Each document's findings, and the byte ranges of its text that stay before redacted values."""
+    """Each document's findings, and the byte ranges that stay before redacted values."""
     value_start = F.col("end_byte") - F.col("value_bytes")
     earlier = Window.partitionBy("doc").orderBy(value_start, "rule")
     covered = F.max("end_byte").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
@@ -200,7 +199,9 @@ def _redacted(text: Column, cuts: Column) -> Column:
     """Cut by bytes: finding a code point would take a scan of the text for every finding."""
 
     def rejoined(data: Column) -> Column:
-        before = F.transform(cuts.before, lambda at: F.substr(data, at.start + 1, at.end - at.start))
+        before = F.transform(
+            cuts.before, lambda at: F.substr(data, at.start + 1, at.end - at.start)
+        )
         pieces = F.array_append(before, F.substr(data, cuts.rest + 1))
         return F.array_join(pieces.cast("array<string>"), REDACTED)
 
