@@ -9,7 +9,7 @@ from quotemill.llm.expressions import words
 from quotemill.llm.jaccard import jaccard_classes
 from quotemill.llm.line_quality import RULES, clean_documents
 from quotemill.llm.packing import cut_pieces, pack_pieces
-from quotemill.llm.sentence_pieces import PieceModel, with_decoded_text, with_piece_ids
+from quotemill.llm.sentence_pieces import PieceModel, with_piece_ids
 from quotemill.llm.substrings import remove_repeats
 from quotemill.llm.tables import read_table
 from quotemill.llm.token_files import read_token_files, write_token_files
@@ -49,11 +49,11 @@ def piece_round_trip(
 ) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     model = PieceModel(tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir))
-    return with_decoded_text(with_piece_ids(_texts(spark, folder), model), model).select(
+    return with_piece_ids(_texts(spark, folder), model).select(
         "doc_id",
         (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+        "round_trip",
         "ids",
     )
 

@@ -16,11 +16,12 @@ from sentencepiece import SentencePieceProcessor
 
 from quotemill.llm.arrays import in_slices, listed, offsets_of, packed, unpacked
 from quotemill.llm.lattice import LatticeEncoder, Vocabulary
-from quotemill.llm.tokenizer import ID_TYPE, SLICE_BYTES, WordCache
+from quotemill.llm.tokenizer import ID_TYPE, WordCache
 
 # How a model's pieces spell a space.
 SPACE_MARK = "▁"
 
+_SLICE_BYTES = 3 * 1024**2
 _LATTICE_BYTES = 256 * 1024
 _PROBE = "  A ﬁne  probe:\tnaïve ① 123 \U0001fae8 unbelievably\n"
 
@@ -52,17 +53,18 @@ class PieceModel:
         if probed != library.encode(_PROBE) or any(" " in text.lstrip(" ") for text in pieces):
             raise ValueError(f"{path} is not a plain byte-pair model with byte fallback.")
 
-    def decode(self, rows: pa.Array) -> list[str]:
+    def decode(self, rows: pa.Array) -> pa.Array:
         ids, offsets = unpacked(rows, ID_TYPE)
         is_spelled = ~self._is_control[ids]
         ids, offsets = ids[is_spelled], offsets_of(is_spelled)[offsets]
         spelled = pc.binary_join(listed(self._spellings.take(ids), offsets), pa.scalar(b""))
         added_spaces = np.append(self._opens_word[ids], False)[offsets[:-1]].tolist()
         codecs.register_error("each_byte", lambda error: ("�", error.start + 1))
-        return [
+        texts = [
             text[skipped:].decode(errors="each_byte")
             for text, skipped in zip(spelled.to_pylist(), added_spaces, strict=True)
         ]
+        return pa.array(texts, pa.string())
 
 
 class PieceEncoder:
@@ -86,19 +88,24 @@ class PieceEncoder:
 
 
 def with_piece_ids(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``ids``: the model's ids of each whole ``text``, however long.
+    """Add the model's ``ids`` of each whole ``text``, and ``round_trip`` if they decode to it.
 
-    A null text has null ids and an empty one has none. Of equally good merges the leftmost is made.
-    Only ``text`` is read, so repeated rows get the same ids; a column named ``ids`` is replaced.
+    A null text has null ids and an empty one has none; both count as round trips. Texts may have
+    any length. Of equally good merges the leftmost is made. Only ``text`` is read, so repeated rows
+    get the same ids. Input columns named like the two new ones are replaced.
     """
 
-    @F.arrow_udf("binary")
-    def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("ids binary, round_trip boolean")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PieceEncoder(model)
-        for texts in in_slices(batches, SLICE_BYTES):
-            yield pc.if_else(texts.is_valid(), encoder.encode(texts), None)
+        for texts in in_slices(batches, _SLICE_BYTES):
+            ids = encoder.encode(texts)
+            round_trip = pc.equal(model.decode(ids), texts.fill_null(""))
+            fields = [pc.if_else(texts.is_valid(), ids, None), round_trip]
+            yield pa.StructArray.from_arrays(fields, ["ids", "round_trip"])
 
-    return docs.withColumn("ids", piece_ids("text"))
+    both = encoded("text")
+    return docs.withColumns({"ids": both.ids, "round_trip": both.round_trip})
 
 
 def with_decoded_text(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -111,7 +118,7 @@ def with_decoded_text(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in in_slices(batches, SLICE_BYTES):
-            yield pc.if_else(ids.is_valid(), pa.array(model.decode(ids), pa.string()), None)
+        for ids in in_slices(batches, _SLICE_BYTES):
+            yield pc.if_else(ids.is_valid(), model.decode(ids), None)
 
     return encoded.withColumn("decoded", decoded("ids"))

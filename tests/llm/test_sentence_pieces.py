@@ -14,7 +14,7 @@ from quotemill.llm.sentence_pieces import (
 )
 from quotemill.llm.tables import read_table
 from quotemill.llm.tokenizer import tokenizer_file
-from tests.llm.corpus import ODD_TEXTS, by_id, frame, id_bytes, id_list, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, executed_plan, frame, id_bytes, id_list, prose
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +45,7 @@ def test_any_ids_decode_as_in_the_library(model, library):
     rng = random.Random(11)
     rows = [[1, *rng.choices(range(3, 600), k=rng.randrange(8)), 2] for _ in range(3000)]
     rows += [[], [0], [0, 261], [259, 261], [library.piece_to_id("<0x20>"), 261]]
-    decoded = model.decode(pa.array(map(id_bytes, rows), pa.binary()))
+    decoded = model.decode(pa.array(map(id_bytes, rows), pa.binary())).to_pylist()
     assert decoded == [library.decode(ids) if ids else "" for ids in rows]
 
 
@@ -56,11 +56,16 @@ def test_odd_rows_survive_the_round_trip(spark, model, library):
     rows = with_decoded_text(with_piece_ids(docs, model), model).collect()
     assert len(rows) == len(texts)
     for row in rows:
-        assert row.decoded == row.text
+        assert row.decoded == row.text and row.round_trip
         assert row.ids is None if row.text is None else id_list(row.ids) == library.encode(row.text)
     assert with_decoded_text(with_piece_ids(frame(spark, []), model), model).collect() == []
 
 
+def test_a_text_that_does_not_come_back_is_reported_by_the_same_pass(spark, model):
+    rows = with_piece_ids(frame(spark, [(1, "a▁b")]), model)
+    assert rows.first().round_trip is False and executed_plan(rows).count("encoded(") == 1
+
+
 def test_a_model_that_encodes_otherwise_is_refused(monkeypatch):
     encode = SentencePieceProcessor.encode
     monkeypatch.setattr(
