@@ -53,9 +53,8 @@ class CosineSearch:
 
     def cells(self, units: np.ndarray, planes: int, deals: int) -> np.ndarray:
         """Each vector's cell in each of the first ``deals`` deals."""
-        normals = np.random.default_rng([self.seed, 1]).normal(
-            size=(deals * planes, units.shape[1])
-        )
+        random = np.random.default_rng([self.seed, 1])
+        normals = random.normal(size=(deals * planes, units.shape[1]))
         sides = (units @ normals.T > 0).reshape(len(units), deals, planes)
         return sides @ (1 << np.arange(planes))
 
@@ -120,9 +119,9 @@ def _coded(vectors: DataFrame, search: CosineSearch) -> DataFrame:
     )
     space = F.concat(F.size("embedding").cast("string"), F.lit(":"), F.col("label").cast("string"))
     rows = vectors.select(
-        F.col("vec_id").cast("long").alias("id"), F.when(
-            is_usable, space
-        ).alias("space"), "embedding"
+        F.col("vec_id").cast("long").alias("id"),
+        F.when(is_usable, space).alias("space"),
+        "embedding",
     )
     return rows.withColumn("coded", code_of("space", "embedding")).select(*rows.columns, "coded.*")
 

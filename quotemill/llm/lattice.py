@@ -100,9 +100,8 @@ class Vocabulary:
             if (best := max(offers)) == -np.inf:
                 return False
             self._next_score[piece, step] = best
-            self._first[
-                piece, step
-            ], self._last[piece, step] = pieces[symbols[0]], pieces[symbols[-1]]
+            self._first[piece, step] = pieces[symbols[0]]
+            self._last[piece, step] = pieces[symbols[-1]]
             at = offers.index(best)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return True

@@ -85,11 +85,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def join_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``pieces`` that an attention mask keeps apart."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids"))).ids
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece")))
     return placed.groupBy("sequence_id").agg(
         F.aggregate(ordered, F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
-        F.sort_array(
-            F.collect_list(F.struct("offset", "length", "doc_id", "piece"))
-        ).alias("pieces"),
+        pieces.alias("pieces"),
     )
 
 

@@ -29,9 +29,8 @@ def stored(frame: DataFrame, path: str | None = None) -> DataFrame:
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        frame.write.options(**{"parquet.enable.dictionary": "false"}).parquet(
-            path, compression="zstd"
-        )
+        writer = frame.write.option("parquet.enable.dictionary", False)
+        writer.parquet(path, compression="zstd")
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)

@@ -181,12 +181,9 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
 
     share = examples.agg(F.avg("toxic")).scalar()
     counts = examples.mapInArrow(count, "feature long, texts long, toxic long")
-    totals = counts.groupBy("feature").agg(
-        *(F.sum(name).alias(name) for name in ("texts", "toxic"))
-    )
-    evidence = surprise(F.col("toxic"), share) + surprise(
-        F.col("texts") - F.col("toxic"), 1 - share
-    )
+    totals = counts.groupBy("feature").sum("texts", "toxic").toDF(*counts.columns)
+    toxic, harmless = F.col("toxic"), F.col("texts") - F.col("toxic")
+    evidence = surprise(toxic, share) + surprise(harmless, 1 - share)
     best = totals.where(2 * evidence >= _MIN_G).orderBy(evidence.desc(), "feature").limit(limit)
     return np.sort(best.toArrow()["feature"].to_numpy().view(np.uint64))
 
@@ -210,9 +207,8 @@ def _present(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """The row and the number of each known feature that a text has, once and in order."""
     features, offsets = _features(texts)
     numbers = pc.index_in(features, pa.array(known))
-    rows = np.searchsorted(
-        offsets, pc.indices_nonzero(numbers.is_valid()).cast(pa.int64()), "right"
-    ) - 1
+    places = pc.indices_nonzero(numbers.is_valid()).cast(pa.int64())
+    rows = np.searchsorted(offsets, places, "right") - 1
     cells = np.unique(rows * (len(known) + 1) + numbers.drop_null().to_numpy())
     return np.divmod(cells, len(known) + 1)
 

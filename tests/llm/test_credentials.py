@@ -43,9 +43,8 @@ def test_base_spans_match_plain_regular_expressions(spark):
     texts += [*ODD_TEXTS, "token=secret: abcdefghijklmnop", "é token=abcdefghijklmnop " * 5000]
     for row in scanned(spark, texts):
         found = [(each.kind, each.start, each.end) for each in row.findings]
-        assert [
-            span for span in found if span[0] in ("assign", "access", "hex")
-        ] == base_spans(row.text)
+        base = [span for span in found if span[0] in ("assign", "access", "hex")]
+        assert base == base_spans(row.text)
 
 
 def test_weak_parts_need_a_complementary_part_in_their_scope(spark):
