@@ -6,7 +6,7 @@ repeated recognizes its own earlier commit.
 
 import hashlib
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,16 +76,12 @@ class AppendTable:
             **loads,
         }
 
-    def read_parts(self, paths: Sequence[str]) -> DataFrame:
+    def read_parts(self, paths: Collection[str]) -> DataFrame:
         rows = read_files(self.spark, [path for path in paths if path in self.history], self.schema)
         if loads := [path for path in paths if path not in self.history]:
             rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(*loads))
         return rows
 
-    def state(self) -> str:
-        """A name for the table's present content, to tell later whether it has grown."""
-        return _digest(self.parts())
-
     def stream(self) -> DataFrame:
         """The history, and each load as it is committed."""
         return stream_files(self.spark, [*self.history, self.folder.pattern()], self.schema)

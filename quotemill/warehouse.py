@@ -1,7 +1,7 @@
 """Where the layers live: a folder and a catalog namespace for each."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -79,17 +79,18 @@ class Warehouse:
         table: str,
         rows: DataFrame,
         buckets: int | None = None,
-        raw_state: str | None = None,
+        raw_parts: Iterable[str] | None = None,
     ) -> DataFrame:
         """Replace a table, point the catalog at the new snapshot and return it as read back.
 
         With ``buckets``, bars are stored by ticker: a filter on one ticker reads one bucket, and
         nothing by ticker needs a shuffle. The rows should come partitioned that way, or each task
-        writes a file per bucket. ``raw_state`` is that of the raw stock table they were made from.
+        writes a file per bucket. ``raw_parts`` name the raw stock table's parts behind the rows.
         """
         snapshot = self.snapshot(layer, table)
         write = partial(self._write_buckets, layer, buckets) if buckets else write_parquet
-        stored = snapshot.replace(rows, write, {"buckets": buckets, "raw_state": raw_state})
+        made_from = None if raw_parts is None else sorted(raw_parts)
+        stored = snapshot.replace(rows, write, {"buckets": buckets, "raw_parts": made_from})
         self._list_table(layer, table, stored.schema, snapshot.location(), buckets)
         return self.relation(layer, table)
 
@@ -102,8 +103,9 @@ class Warehouse:
 
     def if_current(self, layer: str, table: str) -> DataFrame | None:
         """A stored table, unless it is missing or stock bars were loaded after it was made."""
-        made_from = self.snapshot(layer, table).folder.latest_notes().get("raw_state")
-        return self.attach_table(layer, table) if made_from == self.raw(STOCKS).state() else None
+        made_from = self.snapshot(layer, table).folder.latest_notes().get("raw_parts")
+        is_current = made_from == sorted(self.raw(STOCKS).parts())
+        return self.attach_table(layer, table) if is_current else None
 
     def publish_view(self, layer: str, view: str, query: str) -> None:
         self._create_namespace(layer)

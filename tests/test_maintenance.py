@@ -22,10 +22,11 @@ from quotemill.maintenance.metrics import (
 )
 from quotemill.operators.bars import latest_bars
 from quotemill.operators.rolling import with_rolling_metrics
+from quotemill.plans.build import build
 from quotemill.sources.schemas import STOCKS
 from quotemill.warehouse import Warehouse
 from tests.compare import assert_same_rows
-from tests.measure import rows_through
+from tests.measure import rows_through, traffic
 from tests.rows import (
     bar,
     column,
@@ -104,14 +105,22 @@ def test_untouched_tickers_never_reach_the_windows_even_without_broadcasts(large
         assert rows_through(changes, "Window") == 4 * touched
 
 
-def test_compacted_bars_take_in_later_loads(spark, warehouse):
-    warehouse.raw(STOCKS).append(frame(spark, history("A", [1, 2])), "first")
+def test_queries_and_builds_start_from_compacted_bars_and_take_in_later_loads(spark, warehouse):
+    raw = warehouse.raw(STOCKS)
+    raw.append(frame(spark, history("A", [1, 2]) * 500), "first")
     compact(warehouse, buckets=2)
     assert column(compacted(warehouse, buckets=2), "close") == [1, 2]
     assert warehouse.superseded_paths() == []
 
-    warehouse.raw(STOCKS).append(frame(spark, [bar("A", 2, 3)]), "second")
-    assert column(compacted(warehouse, buckets=2), "close") == [1, 2, 3]
+    stale = bar("A", 0, 9, ingested_at=evening(weekday(-1)))
+    raw.append(frame(spark, [stale, bar("A", 1, 5), bar("A", 2, 3)]), "second")
+    mart = build(warehouse, 2024, frame(spark, [], "sectors"))["stock_performance"]
+    with traffic(spark) as cost:
+        bars = compacted(warehouse, buckets=3)
+
+    assert column(mart, "normalized_price") == [500, 300]
+    assert (column(bars, "close"), column(bars, "versions")) == ([1, 5, 3], [501, 501, 1])
+    assert cost.rows_read == 2 + 3
 
 
 def test_a_merge_is_whole_or_absent_and_a_second_one_changes_nothing(spark, warehouse):
