@@ -9,17 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quotemill.catalog import defining_sql
-from quotemill.sources.schemas import INPUT_SCHEMAS
 
 
 def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process connection with each input table of the folder as a view."""
+    """An in-process connection with each table of the folder as a view."""
     connection = duckdb.connect()
-    for table in INPUT_SCHEMAS:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 

@@ -12,27 +12,32 @@ QUERIES = catalog.named_queries()
 STATED = [name for name in QUERIES if name in catalog.sql_files()]
 
 
-@pytest.fixture(scope="module", params=STATED)
-def outcomes(request, spark, odd_dir, sample_dir, empty_dir) -> dict[str, Future]:
-    """One query's rows and its statement's, per dataset. Tiny jobs mostly wait, so all overlap."""
-    query, statement = QUERIES[request.param], catalog.defining_sql(request.param)
+@pytest.fixture(scope="module")
+def results(request, spark, odd_dir, sample_dir, empty_dir) -> dict[tuple[str, str], Future]:
+    """The rows of each selected query and dataset. Tiny jobs mostly wait, so several overlap."""
+    folders = {"odd_dir": odd_dir, "sample_dir": sample_dir, "empty_dir": empty_dir}
+    asked = [
+        item.callspec.params for item in request.session.items if "results" in item.fixturenames
+    ]
 
-    def both_results(data_dir):
-        return query(spark, data_dir).toArrow(), run_sql(data_dir, statement)
+    def rows_of(name, data):
+        return QUERIES[name](spark, folders[data]).toArrow()
 
-    folders = {"odd": odd_dir, "sample": sample_dir, "empty": empty_dir}
-    with ThreadPoolExecutor() as pool:
-        return {data: pool.submit(both_results, folder) for data, folder in folders.items()}
+    with ThreadPoolExecutor(6) as pool:
+        return {(each["name"], each["data"]): pool.submit(rows_of, **each) for each in asked}
 
 
-@pytest.mark.parametrize("data", ["odd", "sample", "empty"])
-def test_query_returns_what_its_statement_defines(outcomes, data):
-    assert_same_rows(*outcomes[data].result())
+@pytest.mark.parametrize("data", ["odd_dir", "sample_dir", "empty_dir"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_returns_what_its_statement_defines(request, results, name, data):
+    expected = run_sql(request.getfixturevalue(data), catalog.defining_sql(name))
+    assert_same_rows(results[name, data].result(), expected)
 
 
+@pytest.mark.parametrize("data", ["empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
-def test_query_without_a_statement_returns_nothing_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_query_without_a_statement_returns_nothing_for_empty_tables(results, name, data):
+    assert results[name, data].result().num_rows == 0
 
 
 @pytest.mark.parametrize(
