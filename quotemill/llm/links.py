@@ -89,7 +89,8 @@ def with_classes(items: DataFrame, summaries: DataFrame) -> DataFrame:
         )
     )
     has_key = F.col("twin_key").isNotNull()
-    keyed = items.where(has_key).join(classes, "twin_key", "left")
+    # Stored, so that Spark is free to split the join where one item has very many twins.
+    keyed = items.where(has_key).join(checkpointed(classes), "twin_key", "left")
     return (
         keyed.unionByName(items.where(~has_key), allowMissingColumns=True)
         .fillna(0, "n_links")
@@ -100,9 +101,7 @@ def with_classes(items: DataFrame, summaries: DataFrame) -> DataFrame:
 
 def _summary(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
     ids, twins = tile["id"].to_numpy(), tile["twins"].to_numpy()
-    n_links = np.bincount(left, twins[right], len(tile)) + np.bincount(
-        right, twins[left], len(tile)
-    )
+    n_links = np.bincount(np.append(left, right), twins[np.append(right, left)], len(tile))
     labels = _component_labels(len(tile), left, right)
     least = ids.copy()
     np.minimum.at(least, labels, ids)
