@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.components import component_roots
+from quotemill.operators.joins import broadcast_if_small
 from quotemill.session import checkpointed
 
 # Given a tile's rows and where its second part starts (0 if it has one part), returns the row
@@ -45,14 +46,15 @@ def link_blocks(
     sizes = members.groupBy(*block).agg(F.count("*").alias("members"), F.sum(load).alias("load"))
     parts = F.least(F.ceil("load"), "members").cast("int")
     # Stored, so that Spark is free to split the join where one block holds many of the members.
-    sizes = checkpointed(sizes.where(F.col("members") > 1).select(*block, parts.alias("parts")))
+    large = broadcast_if_small(sizes.where(parts > 1).select(*block, parts.alias("parts")))
     tiles = (
-        members.join(sizes, list(block))
+        members.join(large, list(block), "left")
+        .fillna(1, "parts")
         .withColumn("part", F.pmod(F.hash("twin_key"), "parts"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
         .drop("parts", "other")
-        # Otherwise the join's partitions would be kept, and with them a block's tiles in one task.
+        # Otherwise the join's partitions might be kept, and with them a block's tiles in one task.
         .repartition(*block, "low", "high")
     )
 
