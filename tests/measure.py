@@ -22,7 +22,9 @@ def traffic(spark: SparkSession) -> Iterator[Traffic]:
     context.listenerBus().waitUntilEmpty()
     tracker = spark.sparkContext.statusTracker()
     jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
-    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+    stage_ids = {stage_id for job in jobs for stage_id in job.stageIds}
+    # In a long session Spark soon forgets the stages that it skipped, which have no rows anyway.
+    for stage_id in filter(tracker.getStageInfo, stage_ids):
         stage = context.statusStore().lastStageAttempt(stage_id)
         counted.rows_read += stage.inputRecords()
         counted.rows_shuffled += stage.shuffleWriteRecords()
