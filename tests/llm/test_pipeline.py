@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from quotemill.llm.packing import join_sequences
 from quotemill.llm.tables import DOCUMENT_COLUMNS
+from quotemill.llm.token_files import read_token_files, write_token_files
 from quotemill.llm.tokenizer import BYTE_BPE_FILE, END_ID, tokenizer_file
 from tests.llm.corpus import frame, id_list, prose
 
@@ -35,14 +37,18 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
     rows = [(doc_id, text, "en", "web", 0) for doc_id, text in texts.items()]
     frame(spark, rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
 
-    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    sequences = join_sequences(packed).withColumnRenamed("sequence_id", "doc_id")
+    write_token_files(sequences, str(tmp_path / "tokens"))
 
+    pieces = packed.collect()
     library = Tokenizer.from_file(tokenizer_file(BYTE_BPE_FILE))
     expected = {1: original, 3: texts[3], 4: f"{own} password=[REDACTED]", 7: clean}
     assert {row.doc_id: id_list(row.ids) for row in pieces} == {
         doc_id: [*library.encode(text).ids, END_ID] for doc_id, text in expected.items()
     }
-    assert len({row.sequence_id for row in pieces}) == 3
+    lengths = [row.n_tokens for row in read_token_files(spark, str(tmp_path / "tokens")).collect()]
+    assert len(lengths) == 3 and sum(lengths) == sum(row.length for row in pieces)
 
 
 @pytest.mark.parametrize(
