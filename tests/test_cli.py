@@ -38,6 +38,19 @@ def test_a_new_warehouse_is_seeded_refreshed_and_checked(warehouse, landing, run
     assert run("freshness", "--at", "2024-01-11T17:01") == 1
 
 
+def test_the_second_vendor_feeds_the_adjusted_mart_and_the_charts(warehouse, landing, odd_dir, run):
+    stored = ["--history", odd_dir]
+    run("seed", "--csv", f"{landing}/sectors.csv")
+    run("refresh", "--second-vendor", *stored, "--landing", odd_dir, "--at", "2025-08-29T21:00")
+    run("adjust", *stored, "--landing", odd_dir)
+    run("extracts", "--ticker", " s00.x", "--name", f"{warehouse.name}_later")
+
+    assert not warehouse.snapshot("audit", "second_vendor_outcomes").read().isEmpty()
+    assert not warehouse.relation("marts", "adjusted_stock_performance").isEmpty()
+    chart = warehouse.snapshot("dashboard", "deep_dive_chart").read()
+    assert set(column(chart, "ticker")) == {"S00.X"}
+
+
 def test_streams_land_files_and_follow_the_raw_table(warehouse, landing, run):
     run("land", "--landing", landing)
     run("follow", "load_runs")
