@@ -10,8 +10,8 @@ With millions of buckets, a row would hold a single key. So beyond ``MAX_FANOUT`
 go through *relays*. Each combines those of a few thousand bundles for a few thousand buckets and
 asks on their behalf. The totals are the same either way.
 
-A row's bundle depends on that row alone, and questions on a bundle's content alone, so a task that
-is run again asks the same questions in the same order.
+A row's bundle is fixed before the first pass, and questions depend on a bundle's content alone, so
+a task that is run again asks the same questions in the same order.
 """
 
 import math
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.llm.arrays import packed, rows_of, run_starts, unpacked
+from quotemill.llm.spreading import evenly_spread
 from quotemill.llm.tables import partition_count
 
 BUNDLE_BYTES = 6 * 1024**2
@@ -115,18 +116,19 @@ class Bundles:
     """Rows with a ``doc_id`` and a ``text``, shuffled once into bundles for several passes.
 
     There are as many buckets as bundles. A task works through its share of either one by one.
+    Repeats of a row that would overfill a bundle are dealt over all of them.
     """
 
     def __init__(self, docs: DataFrame, bundle_bytes: int = BUNDLE_BYTES) -> None:
         row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
-        size = docs.agg(F.sum(row_bytes)).first()[0]
+        hashed = docs.withColumn("spread", F.xxhash64("doc_id", "text"))
+        docs, size = evenly_spread(hashed, row_bytes, bundle_bytes)
         self._count = partition_count(docs.sparkSession, size, bundle_bytes)
         self._tasks = partition_count(docs.sparkSession, size, _TASK_BYTES)
         self._span = 1 if self._count <= MAX_FANOUT else math.isqrt(self._count)
         self._fanout = math.ceil(self._count / self._span)
-        spread = F.xxhash64("doc_id", F.left("text", F.lit(256)))
-        bundle = F.pmod(spread, F.lit(self._count)).cast("int")
-        self._rows = self._dealt(docs.withColumn("bundle", bundle), "bundle")
+        bundle = F.pmod("spread", F.lit(self._count)).cast("int")
+        self._rows = self._dealt(docs.withColumn("bundle", bundle).drop("spread"), "bundle")
 
     def ask(
         self, census: Census, poll: Callable[..., Poll], earlier: DataFrame | None = None

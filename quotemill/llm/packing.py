@@ -18,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.llm.spreading import evenly_spread
 from quotemill.llm.tables import shuffle_partitions, stored
 from quotemill.llm.tokenizer import ID_TYPE
 
 CAPACITY = 1024
+MAX_TIED_PIECES = 10_000
 
 
 class Placement(NamedTuple):
@@ -63,8 +65,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give every row of ``cut_pieces`` a ``sequence_id`` from 0 and its ``offset`` in there.
 
     Each row is placed once, also repeated rows and rows without ``doc_id``. Ties in length are
-    broken by a hash of ``doc_id`` and ``piece``, then by the rest of the row. No rows give no
-    sequences. Other columns are kept, unless they are named like the two new ones.
+    broken by a hash of ``doc_id`` and ``piece``, then by the rest of the row; where more than
+    ``MAX_TIED_PIECES`` rows share both, by their place in the input. No rows give no sequences.
+    Other columns are kept, unless they are named like the two new ones.
     """
     spark = pieces.sparkSession
     pieces = stored(pieces.drop("sequence_id", "offset"))
@@ -156,17 +159,15 @@ def _as_table(plan: list[Placement]) -> pa.Table:
 def _numbered(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0, in salted groups so that no length floods a task."""
     groups = shuffle_partitions(pieces.sparkSession)
-    shuffled = F.xxhash64("doc_id", "piece")
-    rows = pieces.select(
-        F.struct("*").alias("row"),
-        "length",
-        shuffled.alias("shuffled"),
-        F.pmod(shuffled, F.lit(groups)).alias("salt"),
+    hashed = pieces.select(
+        F.struct("*").alias("row"), "length", F.xxhash64("doc_id", "piece").alias("spread")
     )
+    rows, _ = evenly_spread(hashed, F.lit(1), MAX_TIED_PIECES)
+    rows = rows.withColumn("salt", F.pmod("spread", F.lit(groups)))
     through = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     sizes = rows.groupBy("length", "salt").count()
     before = sizes.select("length", "salt", (through - F.col("count")).alias("before"))
-    in_group = F.row_number().over(Window.partitionBy("length", "salt").orderBy("shuffled", "row"))
+    in_group = F.row_number().over(Window.partitionBy("length", "salt").orderBy("spread", "row"))
     numbered = rows.withColumn("in_group", in_group).join(before, ["length", "salt"])
     return numbered.select(
         "row", "length", (F.col("before") + F.col("in_group") - 1).alias("number")

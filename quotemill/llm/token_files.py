@@ -21,10 +21,11 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import in_slices, offsets_of, packed, slices, unpacked
+from quotemill.llm.spreading import evenly_spread
 from quotemill.llm.tables import partition_count, stored_meanwhile
 from quotemill.llm.tokenizer import ID_TYPE
 from quotemill.llm.varbyte import control_bytes, decode_rows, encode_rows
@@ -37,7 +38,8 @@ INDEX_ENTRY = np.dtype(
 FILE_TOKENS = 32 * 1024**2
 
 _TOKENS_AT_ONCE = 1024**2
-_ENCODED = "task int, doc_id long, n_tokens long, control binary, data binary"
+_ORDER = np.dtype([("has_id", "?"), ("doc_id", "i8"), ("spread", "i8")])
+_ENCODED = "task int, doc_id long, spread long, n_tokens long, control binary, data binary"
 _FILES = "file string, n_documents long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
@@ -46,22 +48,31 @@ def write_token_files(tokens: DataFrame, folder: str, file_tokens: int = FILE_TO
     """Write the ``doc_id`` and ``ids`` of ``with_token_ids`` to a folder that doesn't exist yet.
 
     A file is closed once it has ``file_tokens`` ids; a document of any length stays in one file.
-    Every row is written, also repeated ones. Rows without an id come first, and rows that share
-    an id are ordered by their content. Null ids count as none, other columns are ignored, and no
-    rows give an empty manifest. A task that is run again writes the same files again.
+    Every row is written, also repeated ones. Rows without a ``doc_id`` come first. Rows that share
+    one are ordered by a hash, so that any number of them can be divided among tasks. Null ``ids``
+    count as none, other columns are ignored, and no rows give an empty manifest. A task that is run
+    again writes the same files again.
     """
     spark = tokens.sparkSession
     if file_system(spark, folder).exists(hadoop_path(spark, folder)):
         raise FileExistsError(folder)
     uri = _uri(spark, folder)
-    with stored_meanwhile(tokens.select(F.col("doc_id").cast("long"), "ids")) as staged:
-        ranked_ids, total = _ranked_ids(staged)
+    described = tokens.select(
+        F.col("doc_id").cast("long"),
+        "ids",
+        F.xxhash64("doc_id", "ids").alias("spread"),
+        (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+    )
+    with stored_meanwhile(described) as staged:
+        ranked_ids = _ranked_ids(staged)
         _publish(uri, "ranks.bin", [ranked_ids])
+        staged, total = evenly_spread(staged, F.col("n_tokens"), file_tokens)
+        staged = staged.select("doc_id", "ids", _order_key().alias("order"))
         bounds = _range_bounds(staged, partition_count(spark, total, file_tokens))
         files = (
             staged.mapInArrow(lambda batches: _encoded(batches, ranked_ids, bounds), _ENCODED)
             .repartitionById(len(bounds) + 1, "task")
-            .sortWithinPartitions("doc_id", "n_tokens", "control", "data")
+            .sortWithinPartitions("doc_id", "spread", "control", "data")
             .mapInArrow(lambda batches: _write_files(batches, uri, file_tokens), _FILES)
         )
         # One row per file.
@@ -115,8 +126,8 @@ def decode_file(
         )
 
 
-def _ranked_ids(tokens: DataFrame) -> tuple[np.ndarray, int]:
-    """The ids in use, at most a vocabulary, by falling count and then by value; and their total."""
+def _ranked_ids(tokens: DataFrame) -> np.ndarray:
+    """The ids in use, at most a vocabulary, by falling count and then by value."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids in in_slices((batch["ids"] for batch in batches), 16 * _TOKENS_AT_ONCE):
@@ -127,14 +138,26 @@ def _ranked_ids(tokens: DataFrame) -> tuple[np.ndarray, int]:
     partial_counts = tokens.select("ids").mapInArrow(count, "id long, count long")
     totals = partial_counts.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
     totals = totals.sort_by([("count", "descending"), ("id", "ascending")])
-    return totals["id"].to_numpy().astype(ID_TYPE), int(totals["count"].to_numpy().sum())
+    return totals["id"].to_numpy().astype(ID_TYPE)
+
+
+def _order_key() -> Column:
+    """The fields of ``_ORDER``. None is null, so NumPy sorts them as Spark does."""
+    doc_id = F.col("doc_id")
+    return F.struct(
+        doc_id.isNotNull().alias("has_id"), F.coalesce(doc_id, F.lit(0)).alias("doc_id"), "spread"
+    )
+
+
+def _order_keys(keys: pa.StructArray | pa.ChunkedArray) -> np.ndarray:
+    return np.rec.fromarrays([np.asarray(field) for field in keys.flatten()], _ORDER)
 
 
 def _range_bounds(tokens: DataFrame, tasks: int) -> np.ndarray:
-    """The first id of every task but the first. Sampling the coded rows would code them twice."""
-    ranged = tokens.select("doc_id").dropna().repartitionByRange(tasks, "doc_id")
-    firsts = ranged.groupBy(F.spark_partition_id()).agg(F.min("doc_id").alias("first"))
-    return np.sort(firsts.toArrow()["first"].to_numpy())[1:]
+    """The first key of every task but the first. Sampling the coded rows would code them twice."""
+    ranged = tokens.select("order").repartitionByRange(tasks, "order")
+    firsts = ranged.groupBy(F.spark_partition_id()).agg(F.min("order").alias("first"))
+    return np.sort(_order_keys(firsts.toArrow()["first"]))[1:]
 
 
 def _encoded(
@@ -144,16 +167,16 @@ def _encoded(
     rank_of = np.zeros(ranked_ids.max(initial=0) + 1, ID_TYPE)
     rank_of[ranked_ids] = np.arange(len(ranked_ids))
     for batch in batches:
-        doc_ids = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
-        tasks = np.searchsorted(bounds, doc_ids, "right").astype(np.int32)
+        tasks = np.searchsorted(bounds, _order_keys(batch["order"]), "right").astype(np.int32)
+        spread = batch["order"].field("spread")
         ids, offsets = unpacked(batch["ids"], ID_TYPE)
         counts = np.diff(offsets)
         for rows in slices(counts, _TOKENS_AT_ONCE):
             ranks = rank_of.take(ids[offsets[rows.start] : offsets[rows.stop]])
             control, data = encode_rows(ranks, counts[rows])
             yield pa.record_batch(
-                [tasks[rows], batch["doc_id"][rows], counts[rows], control, data],
-                names=["task", "doc_id", "n_tokens", "control", "data"],
+                [tasks[rows], batch["doc_id"][rows], spread[rows], counts[rows], control, data],
+                names=["task", "doc_id", "spread", "n_tokens", "control", "data"],
             )
 
 
