@@ -36,9 +36,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     classes = jaccard_classes(docs, shingle_words=5, threshold=0.8)
-    surplus = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    distinct = docs.repartition("doc_id").distinct()
-    return distinct.join(broadcast_if_small(surplus), "doc_id", "left_anti")
+    ids = classes.groupBy(F.col("doc_id").alias("id")).agg(
+        F.bool_or(~F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("is_surplus"),
+        (F.count("*") > 1).alias("is_repeated"),
+    )
+
+    def joined(condition: str, how: str) -> DataFrame:
+        listed = broadcast_if_small(ids.where(condition).select("id"))
+        return docs.join(listed, F.col("doc_id").eqNullSafe(F.col("id")), how)
+
+    # Only rows whose id repeats are compared, and by all their columns, so no id floods a task.
+    repeated = joined("is_repeated AND NOT is_surplus", "left_semi").distinct()
+    return joined("is_repeated OR is_surplus", "left_anti").unionByName(repeated)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

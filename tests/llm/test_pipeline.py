@@ -51,6 +51,17 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
     assert len(lengths) == 3 and sum(lengths) == sum(row.length for row in pieces)
 
 
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_one_of_each_repeated_row_stays_with_or_without_an_id(request, session):
+    spark = request.getfixturevalue(session)
+    staying = [(None, sentence(0, 30)), (None, sentence(1, 30)), (1, sentence(2, 30))]
+    staying += [(1, sentence(3, 30)), (2, sentence(4, 30))]
+    texts = staying + 20 * [*staying[1:3], (3, sentence(4, 30))]
+    docs = frame(spark, [(*row, "en", "web", 0) for row in texts], SCHEMA)
+    kept = STAGES["near_duplicates"](spark, docs, "").collect()
+    assert Counter(row[:2] for row in kept) == Counter(staying)
+
+
 @pytest.mark.parametrize(
     "name, kept",
     [
