@@ -96,9 +96,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole ``text`` of the documents that ``labels`` marks as ``toxic`` 0 or 1.
 
-    Rows with a null id or label are ignored, a null text counts as empty, and copies of a text
-    count once per label. Half an example of each label is added, so that one label alone, or none,
-    still gives a model: it scores every text by the share of toxic labels.
+    Rows with a null id or label are ignored, and a null text counts as empty. Repeated labels count
+    once, and copies of a text once per label. Half an example of each label is added, so that one
+    label alone, or none, still gives a model: it scores every text by the share of toxic labels.
     """
     examples = stored(_examples(docs, labels, training.max_examples))
     features = _telling_features(examples, training.max_features)
@@ -160,7 +160,8 @@ def counterfactuals(text: str, training: Training = Training()) -> Iterator[tupl
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
-    usable = usable.select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
+    usable = usable.select("doc_id", "toxic").distinct()
+    usable = usable.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     sample = usable.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     return labelled.select("toxic", "text").fillna("", "text").distinct()

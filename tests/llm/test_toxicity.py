@@ -88,6 +88,13 @@ def test_no_more_examples_are_used_than_allowed(spark):
     assert model.scores(pa.array([""])) == pytest.approx([0.5 / 10], abs=0.01)
 
 
+def test_repeated_labels_do_not_use_up_the_examples(spark):
+    docs = frame(spark, [(number, f"w{number}") for number in range(9)])
+    labels = frame(spark, 50 * [(number, 0) for number in range(9)], LABELS)
+    model = fit_toxicity(docs, labels, replace(TRAINING, max_examples=9))
+    assert model.scores(pa.array([""])) == pytest.approx([0.5 / 10], abs=0.01)
+
+
 def test_held_out_documents_are_classified_well(spark, large_dir):
     scored = toxicity_scores(spark, large_dir).join(
         read_table(spark, large_dir, "labels"), "doc_id"
