@@ -42,7 +42,8 @@ def prefix_examples(
     Columns: ``conv_id``, ``n_turns`` in the example, ``is_last`` of its conversation, the formatted
     ``text``, and the trainable code points ``[loss_start, loss_end)``. They cover the reply, and
     with ``train_turn_end`` its closing mark. Turns after the last reply are in no example unless
-    ``keep_unanswered`` adds one with nothing trainable.
+    ``keep_unanswered`` adds one with nothing trainable. ``is_spread`` marks the conversations with
+    more than ``EXAMPLES_PER_TASK`` examples; those of any other stay in one partition.
 
     Null texts and roles count as empty. Turns are ordered by number with nulls last, then by role
     and text; a repeated row is a turn of its own. Rows without ``conv_id`` form one conversation.
@@ -60,20 +61,22 @@ def prefix_examples(
         # A fixed count, or Spark would merge the partitions by their size before they grow.
         .repartition(shuffle_partitions(turns.sparkSession), "conv_id", "first")
         .drop("first")
+        .withColumn("is_spread", F.lit(True))
     )
-    targets = transcripts.where(~is_long).unionByName(spread)
+    targets = transcripts.where(~is_long).withColumn("is_spread", F.lit(False)).unionByName(spread)
 
     end = F.col("end")
     reply_end = end - len(TURN_END)
     loss_end = F.when(F.col("is_reply"), end if train_turn_end else reply_end)
     loss_start = F.when(F.col("is_reply"), reply_end - F.col("text_chars"))
-    return targets.select("conv_id", "transcript", F.inline("targets")).select(
+    return targets.select("conv_id", "transcript", "is_spread", F.inline("targets")).select(
         "conv_id",
         "n_turns",
         "is_last",
         F.left("transcript", end.cast("int")).alias("text"),
         F.coalesce(loss_start, end).alias("loss_start"),
         F.coalesce(loss_end, end).alias("loss_end"),
+        "is_spread",
     )
 
 
@@ -103,6 +106,12 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
     last example. ``loss_chars`` and ``loss_sha256`` cover the trainable text of all examples in
     order, and ``formatted_chars`` is the length of them all.
     """
+    # Taken apart, the examples that were never spread are grouped without a second shuffle.
+    is_spread = F.col("is_spread")
+    return _digests(examples.where(~is_spread)).unionByName(_digests(examples.where(is_spread)))
+
+
+def _digests(examples: DataFrame) -> DataFrame:
     read_back = examples.select(
         "conv_id",
         "n_turns",

@@ -14,6 +14,7 @@ from quotemill.llm.chat import (
     unescape,
 )
 from tests.llm.corpus import ODD_TEXTS, assert_runs_no_python, by_id, frame
+from tests.measure import traffic
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 FRAGMENTS = [*CONTROL_STRINGS, *"<>|\\/s[]\n😀", "INST", "|>\n", "<|assistant|>\n"]
@@ -88,6 +89,15 @@ def test_conversations_are_read_back_whole(spark):
         assert (row.loss_chars, row.loss_sha256) == (len(replies), sha256(replies))
 
 
+def test_short_conversations_are_shuffled_once(spark):
+    role = F.when(F.col("id") % 2 == 0, "user").otherwise("assistant")
+    columns = {"conv_id": F.floor(F.col("id") / 4), "turn": F.col("id") % 4, "role": role}
+    turns = spark.range(400).withColumns({**columns, "text": F.lit("Hello")})
+    with traffic(spark) as cost:
+        assert len(conversation_digests(prefix_examples(turns)).collect()) == 100
+    assert cost.rows_shuffled == 400
+
+
 def test_no_turns_and_no_replies_give_no_examples(spark):
     assert prefix_examples(frame(spark, [], SCHEMA), keep_unanswered=True).collect() == []
     assert prefix_examples(frame(spark, DIALOGUE[:2], SCHEMA)).collect() == []
