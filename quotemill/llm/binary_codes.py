@@ -2,42 +2,71 @@
 
 A code is the signs of a randomly rotated vector. Its correction factor is the cosine between the
 vector and the corner of the cube that the signs name. A query's product with that corner, divided
-by the factor, is an unbiased estimate of its product with the vector.
+by the factor, is an unbiased estimate of its product with the vector. It stays unbiased if the
+query is itself a *sketch* of four bits per dimension, so that neither vector need be at hand.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
+# A sketch's sixteen levels reach this many steps below zero, and one more above.
+_STEPS = 7
+
 
 class Codes(NamedTuple):
     bits: np.ndarray
     factors: np.ndarray
 
 
+class Sketches(NamedTuple):
+    """Rotated vectors as multiples of their ``steps``, two to a byte."""
+
+    levels: np.ndarray
+    steps: np.ndarray
+
+
 class Quantizer:
     """Makes and reads the codes of vectors of one length, under the rotation that a seed names."""
 
     def __init__(self, dimensions: int, seed: int) -> None:
         self.dimensions = dimensions
-        basis, triangle = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimensions,) * 2))
+        random = np.random.default_rng(seed)
+        basis, triangle = np.linalg.qr(random.normal(size=(dimensions,) * 2))
         self._rotation = (basis * np.sign(np.diag(triangle))).astype(np.float32)
+        # Added before rounding and taken off after, which makes the error independent of the value.
+        self._dither = _STEPS + random.random(dimensions, np.float32)
 
     def encode(self, units: np.ndarray) -> Codes:
         rotated = self._rotated(units)
         factors = np.abs(rotated).sum(axis=1) / np.float32(self.dimensions**0.5)
         return Codes(np.packbits(rotated > 0, axis=1), factors)
 
-    def estimates(self, codes: Codes, queries: np.ndarray) -> np.ndarray:
+    def sketch(self, units: np.ndarray) -> Sketches:
+        rotated = self._rotated(units)
+        steps = np.abs(rotated).max(axis=1) / _STEPS
+        levels = np.rint(rotated / steps[:, None] + self._dither).astype(np.uint8)
+        levels = np.pad(levels, [(0, 0), (0, self.dimensions % 2)])
+        return Sketches(levels[:, ::2] << 4 | levels[:, 1::2], steps)
+
+    def estimates(self, codes: Codes, queries: np.ndarray | Sketches) -> np.ndarray:
         """The estimated product of every coded vector (rows) with every unit query (columns)."""
         signs = np.unpackbits(codes.bits, axis=1, count=self.dimensions) * np.float32(2) - 1
         scaled = signs / (codes.factors[:, None] * np.float32(self.dimensions**0.5))
         return scaled @ self._rotated(queries).T
 
-    def standard_errors(self, codes: Codes, cosine: float) -> np.ndarray:
-        """The error of each code's estimate for a query at this cosine; closer ones have less."""
+    def standard_errors(
+        self, codes: Codes, cosine: float, steps: np.ndarray | float = 0.0
+    ) -> np.ndarray:
+        """The errors of the ``estimates`` for queries at this cosine; closer ones have less.
+
+        ``steps`` are those of the queries' sketches. Without them, one column serves all queries.
+        """
         spread = (1 - codes.factors**2).clip(0) * (1 - cosine**2) / max(self.dimensions - 1, 1)
-        return np.sqrt(spread) / codes.factors
+        return np.sqrt(spread[:, None] + steps**2 / 12) / codes.factors[:, None]
 
-    def _rotated(self, units: np.ndarray) -> np.ndarray:
-        return units.astype(np.float32) @ self._rotation
+    def _rotated(self, vectors: np.ndarray | Sketches) -> np.ndarray:
+        if not isinstance(vectors, Sketches):
+            return vectors.astype(np.float32) @ self._rotation
+        levels = np.stack(np.divmod(vectors.levels, 16), axis=2).reshape(len(vectors.steps), -1)
+        return (levels[:, : self.dimensions] - self._dither) * vectors.steps[:, None]

@@ -1,11 +1,13 @@
 """Classes of near-duplicate embeddings, screened by binary codes with confidence bounds.
 
-1. Every vector is stored with its code and correction factor from ``binary_codes``.
-2. A label's vectors are dealt into cells by random hyperplanes, several times over. Larger labels
+1. Every vector is stored with its code, correction factor and sketch from ``binary_codes``.
+2. A label's codes are dealt into cells by random hyperplanes, several times over. Larger labels
    get more planes, so that cells keep their size, and as many deals as it takes for a pair at the
    threshold to meet in one of them with all but ``miss_rate`` probability.
-3. In a cell, the codes estimate every pair's cosine. Only pairs whose upper confidence bound
-   reaches the threshold are computed exactly, in double precision, and only that makes a link.
+3. In a cell, codes and sketches estimate every pair's cosine. A pair stays undecided if its upper
+   confidence bound reaches the threshold.
+4. A vector follows its code only to the cells where it has undecided partners, and only once for
+   the same ones. There those pairs are computed in double precision, and only that makes a link.
 """
 
 import hashlib
@@ -17,15 +19,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from quotemill.llm.arrays import listed, offsets_of, ranges, unpacked
-from quotemill.llm.binary_codes import Codes, Quantizer
-from quotemill.llm.links import link_blocks, representatives, with_classes
+from quotemill.llm.binary_codes import Codes, Quantizer, Sketches
+from quotemill.llm.links import link_blocks, report_tiles, representatives, with_classes
 from quotemill.llm.tables import stored
-from quotemill.operators.joins import join_lookup
+from quotemill.operators.joins import broadcast_if_small, join_lookup
 from quotemill.session import checkpointed
 
-_CODED = "twin_key binary, code binary, factor float"
+_CELL = ("space", "deal", "cell")
+_CODED = "twin_key binary, code binary, factor float, sketch binary, step float"
+_PARTNERS = "twin_key binary, deal int, partners long"
 _VALUES_AT_ONCE = 1 << 20
 _SINGLE_PRECISION_SLACK = 1e-4
 
@@ -35,7 +41,7 @@ class CosineSearch:
     """The least cosine of a link, and how hard to look for links.
 
     A pair exactly at the threshold is missed by all cells with probability ``miss_rate``, and by
-    the bound of ``confidence`` standard errors 3 times in 10 million. Closer pairs fare better.
+    the bounds of ``confidence`` standard errors 6 times in 10 million. Closer pairs fare better.
     """
 
     threshold: float = 0.93
@@ -60,10 +66,21 @@ class CosineSearch:
 
     def undecided_pairs(self, codes: Codes, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a code and a query that the confidence bound can't rule out."""
-        quantizer = self.quantizer(queries.shape[1])
-        margins = self.confidence * quantizer.standard_errors(codes, self.threshold)
+        return self._undecided(self.quantizer(queries.shape[1]), codes, queries)
+
+    def undecided_sketches(
+        self, codes: Codes, sketches: Sketches, dimensions: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The same for sketched queries, whose rounding widens the bound."""
+        return self._undecided(self.quantizer(dimensions), codes, sketches)
+
+    def _undecided(
+        self, quantizer: Quantizer, codes: Codes, queries: np.ndarray | Sketches
+    ) -> tuple[np.ndarray, np.ndarray]:
+        steps = queries.steps if isinstance(queries, Sketches) else 0.0
+        margins = self.confidence * quantizer.standard_errors(codes, self.threshold, steps)
         least = self.threshold - margins - _SINGLE_PRECISION_SLACK
-        return np.nonzero(quantizer.estimates(codes, queries) >= least[:, None])
+        return np.nonzero(quantizer.estimates(codes, queries) >= least)
 
 
 def embedding_classes(vectors: DataFrame, search: CosineSearch | None = None) -> DataFrame:
@@ -81,11 +98,15 @@ def embedding_classes(vectors: DataFrame, search: CosineSearch | None = None) ->
     if not 0 < search.threshold < 1:
         raise ValueError("The threshold must be between 0 and 1.")
     coded = stored(_coded(vectors, search))
-    distinct = stored(representatives(coded))
-    members = stored(_with_cells(distinct, search))
+    members = stored(_with_cells(representatives(coded), search))
+    suspects = (
+        members.join(broadcast_if_small(_deals_with_new_partners(members, search)), "twin_key")
+        .withColumn("deal", F.explode("deals"))
+        .withColumn("cell", F.get("cells", "deal"))
+    )
     summaries = link_blocks(
-        members.select("*", F.posexplode("cells").alias("deal", "cell")).drop("cells"),
-        ["space", "deal", "cell"],
+        suspects.drop("cells", "deals", "sketch", "step"),
+        _CELL,
         F.lit(1 / search.part_vectors),
         lambda tile, second: _links_in_tile(tile, second, search),
     )
@@ -98,19 +119,20 @@ def embedding_classes(vectors: DataFrame, search: CosineSearch | None = None) ->
 
 def _coded(vectors: DataFrame, search: CosineSearch) -> DataFrame:
     """Every row with its code. Vectors that can be compared share a ``space``; others have none."""
+    coded_type = to_arrow_type(StructType.fromDDL(_CODED))
 
     @F.arrow_udf(_CODED)
     def code_of(spaces: pa.Array, embeddings: pa.Array) -> pa.Array:
         coded = [None] * len(spaces)
         for rows in _rows_by_space(spaces):
             units = _units(embeddings.take(rows))
-            codes = search.quantizer(units.shape[1]).encode(units)
+            quantizer = search.quantizer(units.shape[1])
+            parts = (*quantizer.encode(units), *quantizer.sketch(units))
             space = spaces[rows[0]].as_py().encode()
-            for row, unit, bits, factor in zip(rows, units, *codes, strict=True):
+            for row, unit, bits, factor, levels, step in zip(rows, units, *parts, strict=True):
                 twin_key = hashlib.blake2b(space + unit.tobytes(), digest_size=16).digest()
-                coded[row] = (twin_key, bits.tobytes(), factor)
-        fields = {"twin_key": pa.binary(), "code": pa.binary(), "factor": pa.float32()}
-        return pa.array(coded, pa.struct(fields))
+                coded[row] = (twin_key, bits.tobytes(), factor, levels.tobytes(), step)
+        return pa.array(coded, coded_type)
 
     is_usable = (
         F.col("vec_id").isNotNull()
@@ -148,16 +170,42 @@ def _with_cells(distinct: DataFrame, search: CosineSearch) -> DataFrame:
     return join_lookup(distinct, layouts, "space").withColumn("cells", cells).drop("deals")
 
 
+def _deals_with_new_partners(members: DataFrame, search: CosineSearch) -> DataFrame:
+    """The ``deals`` in which a vector has a set of undecided partners for the first time.
+
+    The first deal in which a pair meets is such a deal for both. No vector is shuffled here.
+    """
+
+    def screen(tile: pa.Table, second: int) -> tuple[np.ndarray, np.ndarray]:
+        dimensions = int(tile["space"][0].as_py().partition(":")[0])
+        queries = tile[second:]
+        sketches = Sketches(_byte_rows(queries["sketch"]), queries["step"].to_numpy())
+        left, right = search.undecided_sketches(_codes(tile, second), sketches, dimensions)
+        return tuple(_ordered_pairs(left, right + second))
+
+    dealt = members.select("*", F.posexplode("cells").alias("deal", "cell"))
+    codes = dealt.select(*_CELL, *StructType.fromDDL(_CODED).names)
+    seen = report_tiles(codes, _CELL, F.lit(1 / search.part_vectors), screen, _partners, _PARTNERS)
+    firsts = seen.groupBy("twin_key", "partners").agg(F.min("deal").alias("deal"))
+    return firsts.groupBy("twin_key").agg(F.collect_set("deal").alias("deals"))
+
+
+def _partners(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
+    """For each row that is in a pair, a fingerprint of the set of its partners."""
+    ours, theirs = np.append(left, right), np.append(right, left)
+    partners = np.zeros(len(tile), np.int64)
+    np.bitwise_xor.at(partners, ours, _byte_rows(tile["twin_key"]).view(np.int64)[theirs, 0])
+    seen = tile.select(["twin_key", "deal"]).append_column("partners", pa.array(partners))
+    return seen.filter(np.bincount(ours, minlength=len(tile)) > 0)
+
+
 def _links_in_tile(
     tile: pa.Table, second: int, search: CosineSearch
 ) -> tuple[np.ndarray, np.ndarray]:
     """The linked pairs of a tile, but for those that have met in an earlier deal."""
     units = _units(tile["embedding"].combine_chunks())
-    coded = tile[: second or len(tile)]
-    codes = Codes(unpacked(coded["code"])[0].reshape(len(coded), -1), coded["factor"].to_numpy())
-    left, right = search.undecided_pairs(codes, units[second:])
-    pairs = np.stack([left, right + second])
-    pairs = pairs[:, pairs[0] < pairs[1]]
+    left, right = search.undecided_pairs(_codes(tile, second), units[second:])
+    pairs = _ordered_pairs(left, right + second)
     for cells in search.cells(units, tile["planes"][0].as_py(), tile["deal"][0].as_py()).T:
         pairs = pairs[:, cells[pairs[0]] != cells[pairs[1]]]
 
@@ -166,6 +214,20 @@ def _links_in_tile(
     return tuple(pairs[:, cosines >= search.threshold])
 
 
+def _codes(tile: pa.Table, second: int) -> Codes:
+    """The codes of a tile's first part, which may be all of it."""
+    part = tile[: second or len(tile)]
+    return Codes(_byte_rows(part["code"]), part["factor"].to_numpy())
+
+
+def _ordered_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.stack([left, right])[:, left < right]
+
+
+def _byte_rows(column: pa.ChunkedArray) -> np.ndarray:
+    return unpacked(column)[0].reshape(len(column), -1)
+
+
 def _rows_by_space(spaces: pa.Array) -> Iterator[np.ndarray]:
     """The row numbers of each space that isn't null."""
     numbers = spaces.dictionary_encode().indices.fill_null(-1).to_numpy()

@@ -43,6 +43,19 @@ def link_blocks(
     ``members`` has a row per representative and block. ``load`` is the share of a part that a
     member fills. ``find_links`` must report a pair that shares several blocks in only one.
     """
+    schema = "twin_key binary, id long, root long, n_links long"
+    return report_tiles(members, block, load, find_links, _summary, schema)
+
+
+def report_tiles(
+    members: DataFrame,
+    block: Sequence[str],
+    load: Column,
+    find_links: LinkFinder,
+    report: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """The rows that ``report`` makes of each tile and both ends of its links."""
     sizes = members.groupBy(*block).agg(F.count("*").alias("members"), F.sum(load).alias("load"))
     parts = F.least(F.ceil("load"), "members").cast("int")
     # Stored, so that Spark is free to split the join where one block holds many of the members.
@@ -63,9 +76,8 @@ def link_blocks(
         second = int(np.searchsorted(tile["part"].to_numpy(), tile["high"][0].as_py()))
         lacks_a_part = tile["low"][0] != tile["high"][0] and second in (0, len(tile))
         links = np.empty((2, 0), np.int64) if lacks_a_part else find_links(tile, second)
-        return _summary(tile, *links)
+        return report(tile, *links)
 
-    schema = "twin_key binary, id long, root long, n_links long"
     return tiles.groupBy(*block, "low", "high").applyInArrow(summarize, schema)
 
 

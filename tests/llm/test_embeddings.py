@@ -57,6 +57,27 @@ def test_the_bound_keeps_pairs_at_the_threshold_and_hardly_any_others():
     assert (left == right).sum() == 2000 and (left != right).sum() < 10
 
 
+@pytest.mark.parametrize("dimensions", [33, 64])
+def test_estimates_from_sketches_are_unbiased_too(dimensions):
+    vector = np.eye(dimensions)[:1]
+    query = turned(np.random.default_rng(0), vector, 0.99)
+    deviations = []
+    for seed in range(1000):
+        quantizer = Quantizer(dimensions, seed)
+        codes, sketches = quantizer.encode(vector), quantizer.sketch(query)
+        error = quantizer.estimates(codes, sketches).item() - 0.99
+        deviations.append(error / quantizer.standard_errors(codes, 0.99, sketches.steps[0]).item())
+    assert abs(np.mean(deviations)) < 0.1 and np.std(deviations) == pytest.approx(1, abs=0.1)
+
+
+def test_sketches_keep_pairs_at_the_threshold_and_hardly_any_others():
+    rng, search = np.random.default_rng(1), CosineSearch()
+    vectors, quantizer = units(rng.normal(size=(2000, 64))), search.quantizer(64)
+    sketches = quantizer.sketch(turned(rng, vectors, 0.93))
+    left, right = search.undecided_sketches(quantizer.encode(vectors), sketches, 64)
+    assert (left == right).sum() == 2000 and (left != right).sum() < 10
+
+
 @pytest.mark.parametrize("search", [CosineSearch(), CosineSearch(cell_vectors=64, part_vectors=40)])
 def test_classes_and_link_counts_match_all_pairs(large_spark, search):
     rng = np.random.default_rng(2)
