@@ -8,6 +8,7 @@ integers. Spark moves and cuts such a value without looking at each id, and a tr
 import os
 import string
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -53,7 +54,7 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFra
 
     @F.arrow_udf("binary")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TextEncoder(definition)
+        encoder = _worker_encoder(definition)
         for texts in in_slices(batches, SLICE_BYTES):
             yield pc.binary_join_element_wise(encoder.encode(texts), ending, b"")
 
@@ -153,6 +154,12 @@ class TextEncoder:
         return np.concatenate(parts), offsets_of(np.array(counts, np.int64))
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str) -> TextEncoder:
+    """One encoder per Python worker, so that a task starts with the words of those before it."""
+    return TextEncoder(definition)
+
+
 def _opens_word(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Which bytes are a space that a visible character follows in the same text."""
     is_visible = np.append(_IS_VISIBLE[data], False)
