@@ -1,9 +1,11 @@
 """The dashboard's extracts: small tables made from the last build, so that charts open at once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.dashboard import charts, overview, points, rankings
-from quotemill.plans.build import BAR_METRICS
+from quotemill.layers.performance import STOCK_ROW
+from quotemill.operators.series import by_date
 from quotemill.warehouse import DAILY_MART, SUMMARY_MART, Warehouse
 
 LAYER = "dashboard"
@@ -11,7 +13,9 @@ LAYER = "dashboard"
 
 def publish_extracts(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace every extract. They read stored metrics, so no window is rolled again."""
-    metrics = warehouse.snapshot(*BAR_METRICS).read()
+    stock_rows = warehouse.attach_table(*DAILY_MART).where(F.col("row_type") == STOCK_ROW)
+    # The mart begins with each stock's second bar.
+    metrics = stock_rows.withColumn("bar_no", F.row_number().over(by_date()) + 1)
     summary = warehouse.snapshot(*SUMMARY_MART).read()
     extracts = {
         "kpi_tiles": overview.headline_figures(summary),
