@@ -18,7 +18,7 @@ from quotemill.sources.schemas import INDICES
 def split_adjusted_closes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every close restated for the splits that came after it."""
     data = Dataset.of(spark, tables)
-    return growth.adjusted_closes(data.closes(), data.actions())
+    return growth.adjusted_closes(*data.closes_and_actions())
 
 
 def split_adjusted_summary(
@@ -48,7 +48,7 @@ def risk_reward_backtest(spark: SparkSession, tables: Tables) -> DataFrame:
 def total_return_by_ticker(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each stock's growth with splits and reinvested dividends."""
     data = Dataset.of(spark, tables)
-    return growth.total_returns(data.closes(), data.actions())
+    return growth.total_returns(*data.closes_and_actions())
 
 
 def calendar_period_returns(
