@@ -66,7 +66,7 @@ def flat_price_runs(spark: SparkSession, tables: Tables) -> DataFrame:
 def price_jump_causes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Extreme one-day jumps, with splits told apart from bad ticks."""
     data = Dataset.of(spark, tables)
-    return bar_checks.price_jumps(data.closes(), data.actions())
+    return bar_checks.price_jumps(*data.closes_and_actions())
 
 
 def sector_seed_coverage(spark: SparkSession, tables: Tables) -> DataFrame:
