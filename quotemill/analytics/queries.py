@@ -42,7 +42,7 @@ def risk_adjusted_returns(
 def risk_reward_backtest(spark: SparkSession, tables: Tables) -> DataFrame:
     """The monthly total returns of five portfolios, from the calmest stocks to the wildest."""
     data = Dataset.of(spark, tables)
-    return portfolios.volatility_portfolios(data.closes(), data.actions())
+    return portfolios.volatility_portfolios(*data.closes_and_actions())
 
 
 def total_return_by_ticker(spark: SparkSession, tables: Tables) -> DataFrame:
