@@ -109,10 +109,10 @@ def market_breadth(spark: SparkSession, tables: Tables) -> DataFrame:
 def sector_daily_index(spark: SparkSession, tables: Tables) -> DataFrame:
     """An equal-weighted daily index for every sector."""
     data = Dataset.of(spark, tables)
-    return market.sector_indices(data.closes(), data.sectors())
+    return market.sector_indices(data.closes(), data.companies())
 
 
 def approx_return_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """The approximate tails and median of each sector's daily returns."""
     data = Dataset.of(spark, tables)
-    return market.return_quantiles(data.closes(), data.sectors())
+    return market.return_quantiles(data.closes(), data.companies())

@@ -67,7 +67,7 @@ def rebased_comparison_series(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def price_endpoints(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each stock's first and last close, and its compound annual growth."""
-    return summary.endpoints(Dataset.of(spark, tables).closes())
+    return summary.endpoints(Dataset.of(spark, tables).closes(gathered=False))
 
 
 def period_returns(spark: SparkSession, tables: Tables, *, year: int = CURRENT_YEAR) -> DataFrame:

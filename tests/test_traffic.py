@@ -93,3 +93,7 @@ def test_joining_bars_in_a_timeline_equals_a_left_join(spark):
     right = right.select(*bars.BAR_KEY, F.col("close").alias("other"))
     expected = left.join(right, bars.BAR_KEY, "left").select(*left.columns, "other")
     assert_same_rows(join_bars(left, right), expected)
+
+
+def test_joining_the_company_list_moves_no_close_a_third_time(moves_per_bar):
+    assert moves_per_bar("approx_return_quantiles") < 2.2
