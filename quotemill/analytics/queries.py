@@ -34,8 +34,8 @@ def risk_adjusted_returns(
 ) -> DataFrame:
     """Each stock's Sharpe, Sortino and Calmar ratio, against its currency's risk-free rate."""
     data = Dataset.of(spark, tables)
-    returns = ratios.holding_returns(data.closes(), data.actions())
-    rated = with_rate(returns, "prev_date", data.sectors(), data.read("risk_free_rates"))
+    returns = ratios.holding_returns(*data.closes_and_actions())
+    rated = with_rate(returns, "prev_date", data.companies(), data.read("risk_free_rates"))
     return ratios.reward_to_risk(rated, F.coalesce("rate_pct", F.lit(missing_rate_pct)))
 
 
