@@ -85,7 +85,7 @@ def stock_performance(
     """Rebuild the daily mart of prices, trend, risk and benchmark comparison."""
     data = Dataset.of(spark, tables)
     mart = performance.performance_mart(
-        performance.with_stock_columns(with_rolling_metrics(data.bars()), data.sectors()),
+        performance.with_stock_columns(with_rolling_metrics(data.bars()), data.companies()),
         data.bars(INDICES, named=True),
         benchmark_levels(data.raw(INDICES), benchmarks),
     )

@@ -55,7 +55,7 @@ def missing_trading_days(
 
 def ohlc_consistency_violations(spark: SparkSession, tables: Tables) -> DataFrame:
     """The bars that can't be true, such as a high below the low."""
-    return bar_checks.impossible_bars(Dataset.of(spark, tables).bars())
+    return bar_checks.impossible_bars(Dataset.of(spark, tables).bars(gathered=False))
 
 
 def flat_price_runs(spark: SparkSession, tables: Tables) -> DataFrame:
