@@ -10,8 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.bars import BAR_KEY, greatest_per_key
+from quotemill.maintenance.bar_tables import BarTable, write_quarters
+from quotemill.operators.bars import BAR_KEY, greatest_per_bar
 from quotemill.operators.joins import key_filter
+from quotemill.operators.partitions import by_ticker
 from quotemill.operators.series import bars_so_far, by_date, later
 from quotemill.session import checkpointed
 from quotemill.sources.tables import KeyedTable
@@ -24,13 +26,13 @@ _DAYS_PER_BAR = 1.65
 def quarterly_table(warehouse: Warehouse, layer: str, name: str, schema: str) -> KeyedTable:
     """A table by ticker and date whose files each hold one quarter, for date filters to skip."""
     return KeyedTable(
-        warehouse.spark, warehouse.path(layer, name), schema, BAR_KEY, write=_by_quarter
+        warehouse.spark, warehouse.path(layer, name), schema, BAR_KEY, write=write_quarters
     )
 
 
-def history_table(warehouse: Warehouse, layer: str, name: str, schema: str) -> KeyedTable:
+def history_table(warehouse: Warehouse, layer: str, name: str, schema: str) -> BarTable:
     """A table for ``around_changes``. It marks first bars, before which none need be sought."""
-    return quarterly_table(warehouse, layer, name, f"{schema}, is_first boolean")
+    return BarTable(warehouse, layer, name, f"{schema}, is_first boolean", quarterly=True)
 
 
 def on_dates_of(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -41,7 +43,7 @@ def on_dates_of(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
 
 def around_changes(
-    table: KeyedTable, arrived: DataFrame, precedence: Sequence[str], reach: int
+    table: BarTable, arrived: DataFrame, precedence: Sequence[str], reach: int, partitions: int
 ) -> DataFrame:
     """The merged bars from ``reach`` before each change to ``reach`` after it.
 
@@ -49,14 +51,17 @@ def around_changes(
     bars may arrive in any order, and again. ``since_change`` counts the bars since the last change.
     Rows where that is at most ``reach`` have their whole look-back. Those where it is at most 1
     must be written back, since ``is_first`` may have changed for them.
+
+    With the ``partitions`` that the table has made room for, no stored bar is shuffled.
     """
-    both = arrived.select(*BAR_KEY, *precedence, F.lit(False).alias("is_stored"))
-    if table.version() is not None:
-        both = checkpointed(both)
-        stored = _stored_from_reach(table, both, reach).withColumn("is_stored", F.lit(True))
-        both = both.unionByName(stored.select(both.columns))
-    # With at most two rows per key, one shuffle by ticker serves this step and the windows.
-    merged = greatest_per_key(both.repartition("ticker"), BAR_KEY, [*precedence, "is_stored"])
+    merged = arrived.select(*BAR_KEY, *precedence, F.lit(False).alias("is_stored"))
+    if table.version() is None:
+        merged = by_ticker(merged, partitions)
+    else:
+        merged = by_ticker(checkpointed(merged), partitions)
+        stored = _stored_from_reach(table, merged, reach).withColumn("is_stored", F.lit(True))
+        both = by_ticker(merged.unionByName(stored.select(merged.columns)), partitions)
+        merged = greatest_per_bar(both, [*precedence, "is_stored"])
 
     position, last_change = F.col("position"), F.col("last_change")
     whole_history = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -71,7 +76,7 @@ def around_changes(
     )
 
 
-def _stored_from_reach(table: KeyedTable, arrived: DataFrame, reach: int) -> DataFrame:
+def _stored_from_reach(table: BarTable, arrived: DataFrame, reach: int) -> DataFrame:
     """For each ticker that arrived, its stored bars from at least ``reach`` before the arrivals."""
     day = F.unix_date("date")
     touched = arrived.groupBy("ticker").agg(F.min(day).alias("since"))
@@ -81,12 +86,9 @@ def _stored_from_reach(table: KeyedTable, arrived: DataFrame, reach: int) -> Dat
     of_touched = key_filter(touched.select("ticker"))
     recent = table.read(lambda rows: of_touched(rows.where(is_recent)))
     has_enough = (F.count_if(day < F.col("since")) >= reach) | F.bool_or("is_first")
-    served = recent.join(touched, "ticker").groupBy("ticker").agg(has_enough.alias("has_enough"))
+    # Under a join, Spark recognizes the partitions of stacked frames only by a freshly named key.
+    dated = recent.withColumnRenamed("ticker", "_key").join(touched, F.expr("_key = ticker"))
+    served = dated.groupBy("ticker").agg(has_enough.alias("has_enough"))
     needy = touched.join(served.where("has_enough"), "ticker", "left_anti")
     of_needy = key_filter(needy.select("ticker"))
     return recent.unionByName(table.read(lambda rows: of_needy(rows.where(~is_recent))))
-
-
-def _by_quarter(rows: DataFrame, path: str) -> None:
-    quartered = rows.withColumn("quarter", F.trunc("date", "quarter"))
-    quartered.sortWithinPartitions("quarter", *BAR_KEY).write.parquet(path, partitionBy="quarter")

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import as_utc
 from quotemill.layers.intermediate import VIEW_COLUMNS
+from quotemill.maintenance.bar_tables import BarTable
 from quotemill.maintenance.histories import around_changes, history_table
 from quotemill.operators.bars import BAR_PRECEDENCE, latest_bars
 from quotemill.operators.rolling import STANDARD_WINDOWS, with_rolling_metrics
 from quotemill.sources.schemas import STOCKS
-from quotemill.sources.tables import AppendTable, KeyedTable
+from quotemill.sources.tables import AppendTable
 from quotemill.warehouse import Warehouse
 
 _SCHEMA = (
@@ -26,17 +27,17 @@ _SCHEMA = (
 )
 
 
-def metrics_table(warehouse: Warehouse, layer: str = "curated") -> KeyedTable:
+def metrics_table(warehouse: Warehouse, layer: str = "curated") -> BarTable:
     """The table that refreshes write to. Read it through ``stored_metrics``."""
     return history_table(warehouse, layer, "rolling_metrics", _SCHEMA)
 
 
-def stored_metrics(table: KeyedTable) -> DataFrame:
+def stored_metrics(table: BarTable) -> DataFrame:
     """The table without each ticker's first bar, which is kept only for the return after it."""
     return table.read().where(~F.col("is_first")).selectExpr(*VIEW_COLUMNS["rolling_metrics"])
 
 
-def refresh_metrics(table: KeyedTable, raw: AppendTable, until: datetime | None = None) -> None:
+def refresh_metrics(table: BarTable, raw: AppendTable, until: datetime | None = None) -> None:
     """Take in the raw rows that the table hasn't seen, or only those stamped before ``until``.
 
     Each upsert notes how far every load has been taken in, in the same commit as its rows. So a
@@ -60,8 +61,10 @@ def refresh_metrics(table: KeyedTable, raw: AppendTable, until: datetime | None
     table.upsert(changed_metrics(table, batch), version, notes=notes)
 
 
-def changed_metrics(table: KeyedTable, batch: DataFrame) -> DataFrame:
+def changed_metrics(table: BarTable, batch: DataFrame) -> DataFrame:
     """The rows to upsert for a batch of raw rows: those whose windows hold a bar that changed."""
     reach, precedence = STANDARD_WINDOWS.longest, [*BAR_PRECEDENCE, STOCKS.name_column]
-    bars = around_changes(table, latest_bars(batch, named=True), precedence, reach)
+    partitions = table.make_room(batch)
+    arrived = latest_bars(batch, named=True, partitions=partitions)
+    bars = around_changes(table, arrived, precedence, reach, partitions)
     return with_rolling_metrics(bars).where(F.col("since_change") <= reach)

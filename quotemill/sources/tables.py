@@ -175,10 +175,11 @@ class KeyedTable:
         is_removed = F.col(removed) if removed else F.lit(False)
         marked = rows.withColumns({"_removed": is_removed, "_version": F.lit(version)})
         changes = conformed(marked, StructType.fromDDL(self._change_schema))
-        name = _commit_name(version)
-        if not 0 < len(self._live_paths()) <= self._max_changes:
-            changes, name = self._overlaid(self.read(), changes), name + _FULL
-        if not self.folder.commit(changes, name, self._write, notes):
+        name, write = _commit_name(version), self._write
+        if self._needs_full_copy():
+            changes = self._overlaid(self.read(), changes)
+            name, write = name + _FULL, self._write_full_copy
+        if not self.folder.commit(changes, name, write, notes):
             raise ConcurrentWriteError(self.folder.path)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
@@ -186,20 +187,32 @@ class KeyedTable:
         paths = self._live_paths()
         if not paths:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.option("recursiveFileLookup", True)
-        full_copy = narrow(reader.schema(self.schema).parquet(paths[0])).select(self.schema.names)
+        full_copy = narrow(self._read_full_copy(paths[0])).select(self.schema.names)
         if len(paths) == 1:
             return full_copy
-        changes = narrow(reader.schema(self._change_schema).parquet(*paths[1:]))
+        reader = self.spark.read.schema(self._change_schema)
+        changes = narrow(reader.parquet(*paths[1:], recursiveFileLookup=True))
         values = F.struct(*[column for column in changes.columns if column not in self.keys])
         latest = changes.groupBy(self.keys).agg(F.max_by(values, "_version").alias("latest"))
         return self._overlaid(full_copy, latest.select(*self.keys, "latest.*"))
 
     def _overlaid(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         columns = self.schema.names
-        untouched = stored.join(changes, self.keys, "left_anti").select(columns)
+        untouched = self._untouched(stored, changes).select(columns)
         return untouched.unionByName(changes.where(~F.col("_removed")).select(columns))
 
+    def _untouched(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.join(changes, self.keys, "left_anti")
+
+    def _needs_full_copy(self) -> bool:
+        return not 0 < len(self._live_paths()) <= self._max_changes
+
+    def _write_full_copy(self, rows: DataFrame, path: str) -> None:
+        self._write(rows, path)
+
+    def _read_full_copy(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)
+
     def _live_paths(self) -> list[str]:
         """The last full copy, then the changes since."""
         names = self.folder.names()

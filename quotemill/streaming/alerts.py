@@ -56,7 +56,8 @@ class DrawdownAlerts(StreamJob):
         return self.arriving_closes()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        bars = around_changes(self.closes, merged_closes(batch), CLOSE_PRECEDENCE, _REACH)
+        arrived, partitions = merged_closes(batch), self.closes.make_room(batch)
+        bars = around_changes(self.closes, arrived, CLOSE_PRECEDENCE, _REACH, partitions)
         judged = checkpointed(with_breaches(bars).where(F.col("since_change") <= _REACH))
         # The closes come last: once they are stored, the batch no longer shows as a change.
         self.table.upsert(self._changes(judged), batch_id, removed="is_withdrawn")

@@ -88,7 +88,7 @@ class Warehouse:
         writes a file per bucket. ``raw_parts`` name the raw stock table's parts behind the rows.
         """
         snapshot = self.snapshot(layer, table)
-        write = partial(self._write_buckets, layer, buckets) if buckets else write_parquet
+        write = partial(self.write_buckets, layer, buckets) if buckets else write_parquet
         made_from = None if raw_parts is None else sorted(raw_parts)
         stored = snapshot.replace(rows, write, {"buckets": buckets, "raw_parts": made_from})
         self._list_table(layer, table, stored.schema, snapshot.location(), buckets)
@@ -131,14 +131,29 @@ class Warehouse:
         tables = [table for layer in layers for table in layer.subfolders()]
         return [path for table in tables for path in superseded(table)]
 
-    def _write_buckets(self, layer: str, buckets: int, rows: DataFrame, path: str) -> None:
-        """Spark writes buckets only for a listed table. Dropping it again leaves the files."""
+    def write_buckets(
+        self, layer: str, buckets: int, rows: DataFrame, path: str, folders: str | None = None
+    ) -> None:
+        """Write bars in buckets by ticker, within a folder for each value of column ``folders``.
+
+        Spark writes buckets only for a listed table. Dropping it again leaves the files.
+        """
         self._create_namespace(layer)
         scaffold = self.identifier(layer, f"writing_{uuid.uuid4().hex}")
         writer = rows.write.bucketBy(buckets, "ticker").sortBy(*BAR_KEY)
-        writer.saveAsTable(scaffold, "parquet", path=path, compression=COMPRESSION)
+        writer.saveAsTable(
+            scaffold, "parquet", partitionBy=folders, path=path, compression=COMPRESSION
+        )
         self.spark.sql(f"DROP TABLE {scaffold}")
 
+    def read_buckets(self, layer: str, buckets: int, schema: StructType, path: str) -> DataFrame:
+        """What ``write_buckets`` wrote. The frame knows its buckets after the listing is gone."""
+        scaffold = f"reading_{uuid.uuid4().hex}"
+        self._list_table(layer, scaffold, schema, path, buckets)
+        rows = self.relation(layer, scaffold).select(schema.names)
+        self.spark.sql(f"DROP TABLE {self.identifier(layer, scaffold)}")
+        return rows
+
     def _list_table(
         self, layer: str, table: str, schema: StructType, path: str, buckets: int | None = None
     ) -> None:

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill import catalog
-from quotemill.operators import bars
+from quotemill.maintenance.bar_tables import BarTable
+from quotemill.operators import bars, partitions
 from quotemill.operators.series import join_bars
 from quotemill.plans.build import build
 from quotemill.sources.schemas import STOCKS
@@ -97,3 +98,28 @@ def test_joining_bars_in_a_timeline_equals_a_left_join(spark):
 
 def test_joining_the_company_list_moves_no_close_a_third_time(moves_per_bar):
     assert moves_per_bar("approx_return_quantiles") < 2.2
+
+
+def test_refreshes_leave_the_stored_metrics_where_they_are(moves_per_bar):
+    assert moves_per_bar("incremental_metrics_refresh") < 1.3
+
+
+@pytest.mark.parametrize("quarterly", [False, True])
+def test_a_table_gets_buckets_and_more_of_them_for_a_large_batch(
+    spark, warehouse, monkeypatch, quarterly
+):
+    monkeypatch.setattr(partitions, "ROWS_PER_PARTITION", 1)
+    place = ("curated", "bars", STOCKS.raw_schema)
+    warehouse.keyed(*place, bars.BAR_KEY).upsert(frame(spark, history("A", [1, 2, 3])), 0)
+    batches = [history("A", [4]), history("A", [5], 1), history("B", [6] * 10), history("B", [7])]
+
+    widths = []
+    for version, batch in enumerate(batches, 1):
+        table, rows = BarTable(warehouse, *place, quarterly), frame(spark, batch)
+        widths.append(table.make_room(rows))
+        table.upsert(rows, version)
+
+    assert widths == [8, 8, 13, 13]
+    assert [name.endswith("-full") for name in table.folder.names()[1:]] == [True, False] * 2
+    closes = [row.close for row in table.read().sort(bars.BAR_KEY).collect()]
+    assert closes == [4, 5, 3, 7] + [6] * 9
