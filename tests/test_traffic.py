@@ -123,3 +123,7 @@ def test_a_table_gets_buckets_and_more_of_them_for_a_large_batch(
     assert [name.endswith("-full") for name in table.folder.names()[1:]] == [True, False] * 2
     closes = [row.close for row in table.read().sort(bars.BAR_KEY).collect()]
     assert closes == [4, 5, 3, 7] + [6] * 9
+
+
+def test_a_merge_leaves_the_stored_bars_where_they_are(moves_per_bar):
+    assert moves_per_bar("upsert_vendor_corrections") < 1.2
