@@ -127,3 +127,13 @@ def test_a_table_gets_buckets_and_more_of_them_for_a_large_batch(
 
 def test_a_merge_leaves_the_stored_bars_where_they_are(moves_per_bar):
     assert moves_per_bar("upsert_vendor_corrections") < 1.2
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "adjusted_daily_mart",
+    ],
+)
+def test_jobs_that_store_metrics_move_each_bar_once(moves_per_bar, name):
+    assert moves_per_bar(name) < 1.2
