@@ -135,6 +135,7 @@ def test_a_merge_leaves_the_stored_bars_where_they_are(moves_per_bar):
         "adjusted_daily_mart",
         "publish_dashboard",
         "weekday_refresh",
+        "build_all_layers",
     ],
 )
 def test_jobs_that_store_metrics_move_each_bar_once(moves_per_bar, name):
