@@ -138,6 +138,7 @@ def test_a_merge_leaves_the_stored_bars_where_they_are(moves_per_bar):
         "build_all_layers",
         "data_test_failures_by_ticker",
         "declared_data_tests",
+        "stream_rolling_metrics",
     ],
 )
 def test_jobs_that_store_metrics_move_each_bar_once(moves_per_bar, name):
