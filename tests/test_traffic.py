@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill import catalog
+from quotemill.dataset import Dataset
 from quotemill.maintenance.bar_tables import BarTable
 from quotemill.operators import bars, partitions
 from quotemill.operators.series import join_bars
@@ -139,7 +140,16 @@ def test_a_merge_leaves_the_stored_bars_where_they_are(moves_per_bar):
         "data_test_failures_by_ticker",
         "declared_data_tests",
         "stream_rolling_metrics",
+        "second_vendor_refresh",
     ],
 )
 def test_jobs_that_store_metrics_move_each_bar_once(moves_per_bar, name):
     assert moves_per_bar(name) < 1.2
+
+
+def test_the_scan_sets_floods_apart_by_their_spellings(large_spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(bars, "_FLOOD_ROWS", 2)
+    large_spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    folder = dataset(tmp_path, raw_daily_prices=history("hot", [1, 2, 3]) + history("A", [1]))
+    bars.latest_bars(Dataset(large_spark, folder).raw(), partitions=2).explain()
+    assert " EqualTo(ticker,hot)" in capsys.readouterr().out
