@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from quotemill.dataset import Dataset
 from quotemill.operators.bars import BAR_KEY
+from quotemill.operators.partitions import short_scans
 from quotemill.session import scratch_folder
 from quotemill.sources.commits import COMPRESSION, CommitFolder, write_parquet
 from quotemill.sources.schemas import FEEDS, STOCKS, Feed
@@ -136,14 +137,16 @@ class Warehouse:
     ) -> None:
         """Write bars in buckets by ticker, within a folder for each value of column ``folders``.
 
-        Spark writes buckets only for a listed table. Dropping it again leaves the files.
+        Spark writes buckets only for a listed table. Dropping it again leaves the files. Raw bars
+        are sorted in their scan tasks on the way here, so those tasks are kept short.
         """
         self._create_namespace(layer)
         scaffold = self.identifier(layer, f"writing_{uuid.uuid4().hex}")
         writer = rows.write.bucketBy(buckets, "ticker").sortBy(*BAR_KEY)
-        writer.saveAsTable(
-            scaffold, "parquet", partitionBy=folders, path=path, compression=COMPRESSION
-        )
+        with short_scans(self.spark):
+            writer.saveAsTable(
+                scaffold, "parquet", partitionBy=folders, path=path, compression=COMPRESSION
+            )
         self.spark.sql(f"DROP TABLE {scaffold}")
 
     def read_buckets(self, layer: str, buckets: int, schema: StructType, path: str) -> DataFrame:

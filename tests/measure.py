@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 class Traffic:
     rows_read: int = 0
     rows_shuffled: int = 0
+    # The mean over a stage's tasks, in the stage where that is greatest.
+    rows_shuffled_per_task: float = 0
 
 
 @contextmanager
@@ -28,6 +30,8 @@ def traffic(spark: SparkSession) -> Iterator[Traffic]:
         stage = context.statusStore().lastStageAttempt(stage_id)
         counted.rows_read += stage.inputRecords()
         counted.rows_shuffled += stage.shuffleWriteRecords()
+        per_task = stage.shuffleWriteRecords() / max(stage.numTasks(), 1)
+        counted.rows_shuffled_per_task = max(counted.rows_shuffled_per_task, per_task)
 
 
 def rows_through(collected: DataFrame, node_name: str) -> int:
