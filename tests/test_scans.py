@@ -26,6 +26,7 @@ def market(tmp_path_factory) -> str:
     "name",
     [
         "publish_dashboard",
+        "build_all_layers",
     ],
 )
 def test_no_task_sorts_more_than_a_short_scan(large_spark, market, monkeypatch, name):
