@@ -146,7 +146,7 @@ def _follow(options: Namespace) -> None:
     """Keep a live table up to date with the raw tables."""
     job = _LIVE_TABLES[options.table]
     choices = {"benchmarks": _benchmarks(options)} if job is BenchmarkJoin else {}
-    job(_warehouse(options), **choices).start(options.every).awaitTermination()
+    job(_warehouse(options), **choices).run(options.every)
 
 
 def _superseded(options: Namespace) -> None:

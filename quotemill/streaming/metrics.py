@@ -1,8 +1,11 @@
 """The rolling metrics of every stock and day, kept up to date whatever order the rows come in."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from quotemill.maintenance.metrics import changed_metrics, metrics_table, stored_metrics
+from quotemill.operators.partitions import short_scans
 from quotemill.sources.schemas import STOCKS
 from quotemill.streaming.job import LAYER, StreamJob
 from quotemill.warehouse import Warehouse
@@ -25,3 +28,8 @@ class LiveMetrics(StreamJob):
 
     def result(self) -> DataFrame:
         return stored_metrics(self.table)
+
+    def run(self, every: timedelta | None = None) -> None:
+        """A backlog is sorted in its scan tasks, which Spark cuts before ``apply`` sees them."""
+        with short_scans(self.warehouse.spark):
+            super().run(every)
