@@ -26,6 +26,7 @@ def market(tmp_path_factory) -> str:
     "name",
     [
         "publish_dashboard",
+        "weekday_refresh",
         "build_all_layers",
         "data_test_failures_by_ticker",
         "declared_data_tests",
